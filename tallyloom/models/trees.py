@@ -1,0 +1,86 @@
+"""The arithmetic of one decision tree over binned features, as it runs inside a task.
+
+A tree is an array of nodes. A node's right child follows its left one; a leaf is its own left child, with a cut that
+no bin exceeds. Splits reduce squared error, which for 0/1 labels is the same as reducing Gini impurity.
+"""
+
+import numpy as np
+
+BINS = 64
+NODE = np.dtype([("feature", "i2"), ("cut", "u1"), ("depth", "u1"), ("left", "i4"), ("value", "f4"), ("weight", "f4")])
+
+# A gain below this share of a node's squared mean is rounding noise.
+_LEAST_GAIN = 1e-22
+
+
+def leaves(count: int, first_id: int = 0, depth: int = 0) -> np.ndarray:
+    """New leaves that have seen no rows."""
+    nodes = np.zeros(count, NODE)
+    nodes["cut"], nodes["depth"], nodes["left"], nodes["value"] = BINS, depth, first_id + np.arange(count), np.nan
+    return nodes
+
+
+def descend(tree: np.ndarray, bins: np.ndarray, steps: int, at: np.ndarray | None = None) -> np.ndarray:
+    """Move each row ``steps`` levels down, from the root or from the nodes ``at``, and return where it ends."""
+    feature, left = tree["feature"].astype(np.intp), tree["left"].astype(np.intp)
+    cut, flat, row_starts = tree["cut"].copy(), bins.ravel(), np.arange(len(bins)) * bins.shape[1]
+    at = np.zeros(len(bins), np.intp) if at is None else at
+    for _ in range(min(steps, tree["depth"].max())):
+        at = left.take(at) + (flat.take(row_starts + feature.take(at)) > cut.take(at))
+    return at
+
+
+def histogram(rows: np.ndarray, slots: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """Sum weights and weighted labels into an array of shape (2, open nodes, candidate features, bins)."""
+    width = candidates.shape[1]
+    cells = (slots[:, None] * width + np.arange(width)) * BINS + np.take_along_axis(rows["bins"], candidates[slots], 1)
+    sums = [
+        np.bincount(cells.ravel(), np.repeat(amount, width), candidates.size * BINS)
+        for amount in (rows["weight"], rows["weight"] * rows["label"])
+    ]
+    return np.reshape(sums, (2, *candidates.shape, BINS))
+
+
+def split(tree: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, sums: np.ndarray, min_leaf: float) -> np.ndarray:
+    """The tree with each of the open ``nodes`` split at its best cut, where one helps."""
+    running = sums.cumsum(-1).reshape(2, len(nodes), -1)
+    (left_weight, left_total), (weight, total) = running, running[:, :, -1:]
+    right_weight = weight - left_weight
+    allowed = np.minimum(left_weight, right_weight) >= min_leaf
+    gain = allowed * (left_total * weight - total * left_weight) ** 2 / np.maximum(left_weight * right_weight, 1)
+    best = gain.argmax(1)
+    helps = np.flatnonzero(gain[np.arange(len(nodes)), best] > _LEAST_GAIN * total[:, 0] ** 2)
+    best = best[helps]
+
+    lower = running[:, helps, best]
+    child_weight, child_total = np.stack([lower, running[:, helps, -1] - lower], -1).reshape(2, -1)
+    children = leaves(2 * len(helps), len(tree), tree["depth"][nodes[0]] + 1)
+    children["weight"], children["value"] = child_weight, child_total / child_weight
+
+    grown = np.concatenate([tree, children])
+    grown["weight"][nodes] = weight[:, 0]
+    grown["value"][nodes] = total[:, 0] / np.where(weight[:, 0] > 0, weight[:, 0], np.nan)
+    grown["feature"][nodes[helps]] = candidates[helps, best // BINS]
+    grown["cut"][nodes[helps]] = best % BINS
+    grown["left"][nodes[helps]] = children["left"][::2]
+    return grown
+
+
+def graft(tree: np.ndarray, branches: list[tuple[int, np.ndarray]]) -> np.ndarray:
+    """The tree with some leaves replaced by the subtrees that were grown from them."""
+    parts, size = [tree.copy()], len(tree)
+    for node, branch in branches:
+        moved = branch.copy()
+        moved["left"] = np.where(branch["left"] == 0, node, branch["left"] + size - 1)
+        parts[0][node] = moved[0]
+        parts.append(moved[1:])
+        size += len(moved) - 1
+    return np.concatenate(parts)
+
+
+def error_reductions(tree: np.ndarray, n_features: int) -> np.ndarray:
+    """How much squared error the splits on each feature remove."""
+    forks = tree[tree["cut"] < BINS]
+    left, right = tree[forks["left"]], tree[forks["left"] + 1]
+    gains = left["weight"] / forks["weight"] * right["weight"] * (left["value"].astype(float) - right["value"]) ** 2
+    return np.bincount(forks["feature"], gains, n_features)
