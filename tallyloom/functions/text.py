@@ -17,11 +17,10 @@ def _matches(text: Column | str, pattern: str) -> Column:
 def title_case(text: Column) -> Column:
     """Give each run of letters one leading capital and lower-case the rest: ``o'neil e-BOOK`` is ``O'Neil E-Book``.
 
-    ``initcap`` alone starts a word only after a space, so it serves as a short cut for plain labels.
+    ``initcap`` starts a word only after a space, so each run is lent one for the duration.
     """
-    runs = _matches(text, r"\p{L}+|\P{L}+")
-    cased = F.transform(runs, lambda run: F.when(run.rlike(r"^\p{L}"), F.initcap(run)).otherwise(run))
-    return F.when(text.rlike(r"\A[A-Za-z ]*\z"), F.initcap(text)).otherwise(F.array_join(cased, ""))
+    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
+    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
 
 
 def tidy_label(text: Column | str) -> Column:

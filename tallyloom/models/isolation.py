@@ -12,6 +12,7 @@ from tallyloom.functions.draws import DEFAULT_SEED, Draws
 from tallyloom.operators.batches import as_matrix, vector
 from tallyloom.operators.columns import drop_missing
 from tallyloom.operators.quantiles import column_quantiles
+from tallyloom.session import spread
 from tallyloom.sources.workspace import staged
 
 
@@ -72,7 +73,7 @@ def isolation_forest(
     """Add to the complete rows an ``anomaly_score`` from 0 to 1, and ``is_anomaly`` for the top ``contamination``.
 
     By design each tree learns from only ``sample_size`` random rows. They come from a pool of at most
-    ``n_trees * sample_size`` rows, drawn evenly from the whole table in one pass. Every row is scored.
+    ``n_trees * sample_size`` rows, drawn evenly from the whole table in one pass. Every id is scored once.
     """
     complete = drop_missing(df, features)
     lots = complete.select(*features, Draws(id_col, seed).bits("isolation").alias("_lot"))
@@ -80,6 +81,7 @@ def isolation_forest(
     pool = slots.agg(vector([F.min_by(name, "_lot") for name in features]).alias("point")).toArrow().sort_by("slot")
     points = as_matrix(pool["point"]) if len(pool) else np.zeros((1, len(features)))
 
-    scored = staged(complete.withColumn("anomaly_score", _anomaly_score(points, features, n_trees, sample_size, seed)))
+    distinct = spread(complete.dropDuplicates([id_col]), id_col)
+    scored = staged(distinct.withColumn("anomaly_score", _anomaly_score(points, features, n_trees, sample_size, seed)))
     (limit,) = column_quantiles(scored, ["anomaly_score"], [1 - contamination])["anomaly_score"]
     return scored.withColumn("is_anomaly", F.col("anomaly_score") > F.lit(limit))

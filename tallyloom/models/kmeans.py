@@ -1,33 +1,85 @@
-"""K-means clustering on unscaled features."""
+"""K-means clustering on unscaled features.
+
+Restarting on the whole table would take hundreds of passes. The starts are tried instead on a weighted summary of
+fixed size, a lightweight coreset (Bachem, Lucic and Krause 2018), and only the best is refined on all rows.
+"""
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.functions.formulas import squared_distance
-from tallyloom.operators.batches import vector
+from tallyloom.operators.batches import as_matrix, vector
 from tallyloom.operators.columns import drop_missing
-from tallyloom.session import concurrently
 
 Centre = tuple[float, ...]
 
+CORESET_SIZE = 4096
+
+_MAX_ITERATIONS = 100
+# Refining stops once a pass over the table lowers the cost by less than this share.
+_LEAST_GAIN = 1e-3
+
+
+def _coreset(points: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """About ``size`` points with weights. Far-flung points are likelier to be drawn, so small clusters are kept."""
+    features = points.columns
+    means, variances = (vector([stat(name) for name in features]) for stat in (F.avg, F.var_pop))
+    count, mean, variance = points.agg(F.count("*"), means, variances).first()
+    if count == 0:
+        return np.empty((0, len(features))), np.empty(0)
+    remoteness = squared_distance(features, mean) / (sum(variance) or 1.0)
+    chances = points.select(vector(features).alias("point"), ((1 + remoteness) * size / (2 * count)).alias("chance"))
+    drawn = chances.where(F.rand(seed) < F.col("chance")).toArrow()
+    return as_matrix(drawn["point"]), 1 / np.minimum(drawn["chance"], 1)
+
 
-def kmeans(df: DataFrame, features: Sequence[str], k: int, restarts: int = 10, seed: int = DEFAULT_SEED) -> list[Centre]:
+def _one_start(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> tuple[float, list[Centre]]:
+    """Seed by k-means++ and run Lloyd's algorithm on weighted points. Returns the cost and the centres."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((points.T[:, None] - centres.T[:, :, None]) ** 2).sum(0)
+
+    centres, odds = points[:0], weights
+    while len(centres) < k and odds.any():
+        centres = np.vstack([centres, rng.choice(points, p=odds / odds.sum())])
+        odds = weights * distances(centres).min(0)
+    for _ in range(_MAX_ITERATIONS):
+        nearest = distances(centres).argmin(0)
+        members = (nearest == np.unique(nearest)[:, None]) * weights
+        previous, centres = centres, members @ points / members.sum(1, keepdims=True)
+        if np.array_equal(previous, centres):
+            break
+    return weights @ distances(centres).min(0), list(map(tuple, centres.tolist()))
+
+
+def kmeans(
+    df: DataFrame,
+    features: Sequence[str],
+    k: int,
+    restarts: int = 10,
+    seed: int = DEFAULT_SEED,
+    coreset_size: int = CORESET_SIZE,
+) -> list[Centre]:
     """The centres of the best of several starts, in ascending order; fewer than ``k`` if the distinct points are."""
-    points = drop_missing(df, features).select(array_to_vector(vector(features)).alias("features")).persist()
-    try:
-        if points.isEmpty():
-            return []
-        starts = [partial(KMeans(k=k, seed=seed + start).fit, points) for start in range(restarts)]
-        best = min(concurrently(df.sparkSession, *starts), key=lambda model: model.summary.trainingCost)
-    finally:
-        points.unpersist()
-    return sorted({tuple(centre.tolist()) for centre in best.clusterCenters()})
+    points = drop_missing(df.select(*features))
+    summary, weights = _coreset(points, coreset_size, seed)
+    if not len(summary):
+        return []
+    rng = np.random.default_rng(seed)
+    _, centres = min(_one_start(summary, weights, k, rng) for _ in range(restarts))
+
+    scatter = F.count("*") * sum(map(F.var_pop, features))
+    figures = [vector([F.avg(name) for name in features]), F.sum("squared_distance"), scatter]
+    for _ in range(_MAX_ITERATIONS):
+        _, means, costs, new_costs = zip(*assign_clusters(points, features, centres).groupBy("cluster").agg(*figures).collect())
+        centres = sorted(map(tuple, means))
+        if sum(new_costs) >= (1 - _LEAST_GAIN) * sum(costs):
+            break
+    return centres
 
 
 def assign_clusters(df: DataFrame, features: Sequence[str], centres: Sequence[Centre]) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyloom.operators.columns import drop_missing
 from tallyloom.operators.ordering import Ordered
 from tallyloom.operators.scaling import fit_scales
 from tallyloom.operators.series import lag_features
-from tallyloom.sources.workspace import checkpointed
+from tallyloom.sources.workspace import staged
 
 _LEAST_CHANCE = 1e-15
 
@@ -69,7 +69,7 @@ def lstm_predict(
     """
     lags = range(lookback, 0, -1)
     history = [f"{col}_lag{k}" for k in lags]
-    examples = checkpointed(drop_missing(lag_features(series, col, lags).table(), [col, *history]))
+    examples = staged(drop_missing(lag_features(series, col, lags).table(), [col, *history]))
     scale = fit_scales(examples, [col])[col]
     model = train(examples.withColumn("_target", scale.standardized(col)), history, ["_target"], Lstm(units), schedule)
     return examples.withColumn("predicted", model.outputs(history)[0] * scale.stddev + scale.mean)

@@ -50,7 +50,7 @@ def naive_bayes(docs: DataFrame, id_col: str, text: str, label: str) -> DataFram
 
 
 def linear_svm(
-    docs: DataFrame, id_col: str, text: str, label: str, c: float = 1.0, max_weights: int = 2**20
+    docs: DataFrame, id_col: str, text: str, label: str, c: float = 1.0, max_weights: int = 2**20, iterations: int = 50
 ) -> DataFrame:
     """A linear support vector classifier on unscaled counts: each document's ``decision_value``, and ``predicted``.
 
@@ -60,7 +60,7 @@ def linear_svm(
     negatives, positives = _class_sizes(docs, label)
     if not (negatives and positives):
         return _verdicts(docs, [id_col, label], "decision_value", F.lit(None))
-    listed = checkpointed(docs.select(id_col, label, F.coalesce(terms(text), F.array()).alias("terms")))
+    listed = staged(docs.select(id_col, label, F.coalesce(terms(text), F.array()).alias("terms")))
     training = listed.where(F.col(label).isin(CLASSES))
     n_terms = training.select(F.explode("terms")).distinct().count()
     if 0 < n_terms <= max_weights:
@@ -68,6 +68,9 @@ def linear_svm(
     else:
         counter = HashingTF(inputCol="terms", outputCol="features", numFeatures=max_weights if n_terms else 1)
 
-    classifier = LinearSVC(labelCol=label, regParam=1 / (c * (negatives + positives)), standardization=False)
-    scored = classifier.fit(counter.transform(training)).transform(counter.transform(listed))
+    # Every iteration is a job, so the examples are stored in few partitions and without the vocabulary's lineage.
+    n_examples = negatives + positives
+    examples = staged(counter.transform(training).select(label, "features").hint("rebalance"))
+    classifier = LinearSVC(labelCol=label, regParam=1 / (c * n_examples), standardization=False, maxIter=iterations)
+    scored = classifier.fit(examples).transform(counter.transform(listed))
     return _verdicts(scored, [id_col, label], "decision_value", vector_to_array("rawPrediction")[1])

@@ -4,6 +4,8 @@ A tree is an array of nodes. A node's right child follows its left one; a leaf i
 no bin exceeds. Splits reduce squared error, which for 0/1 labels is the same as reducing Gini impurity.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 
 BINS = 64
@@ -78,6 +80,20 @@ def graft(tree: np.ndarray, branches: list[tuple[int, np.ndarray]]) -> np.ndarra
     return np.concatenate(parts)
 
 
+def mean_answers(trees: list[np.ndarray], bins: np.ndarray, sizes: Sequence[tuple[int, int]]) -> np.ndarray:
+    """One column of predictions for each ``(count, depth)``: the mean of the first trees, cut off at that depth."""
+    depths = sorted({depth for _, depth in sizes})
+    sums, voters, means = np.zeros((len(depths), len(bins))), 0, {}
+    for count, tree in enumerate(trees, 1):
+        if not np.isnan(tree["value"][0]):
+            at, voters = None, voters + 1
+            for level, steps in enumerate(np.diff([0, *depths])):
+                at = descend(tree, bins, steps, at)
+                sums[level] += tree["value"][at]
+        means |= {size: sums[depths.index(size[1])] / max(voters, 1) for size in sizes if size[0] == count}
+    return np.column_stack([means[size] for size in sizes])
+
+
 def error_reductions(tree: np.ndarray, n_features: int) -> np.ndarray:
     """How much squared error the splits on each feature remove."""
     forks = tree[tree["cut"] < BINS]

@@ -1,4 +1,4 @@
-"""Repairs: filling missing values, removing repeats and correcting values that break a rule."""
+"""Repairs: tidying labels, filling missing values, removing repeats and correcting values that break a rule."""
 
 from collections.abc import Sequence
 
@@ -6,13 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.missing import nan_to_null
+from tallyloom.functions.text import tidy_label
 from tallyloom.operators.columns import update_where
-from tallyloom.operators.joins import balanced_join
+from tallyloom.operators.joins import balanced_join, size_in_bytes
 from tallyloom.operators.quantiles import column_medians, group_quantiles
 from tallyloom.operators.scaling import fit_scales
 from tallyloom.sources.workspace import checkpointed
 
 
+def normalize_labels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Strip and title-case label columns, so that ``" OLD town"`` and ``"old Town"`` become the same label.
+
+    Each distinct spelling is tidied once and looked up, which costs a large table a fraction of tidying every row.
+    On a stream or a small table, use the expression ``tidy_label`` directly.
+    """
+    spellings = df.select(F.explode(F.array(*cols)).alias("spelling")).dropna().distinct()
+    changes = checkpointed(spellings.withColumn("_tidy", tidy_label("spelling")))
+    size = changes.agg(size_in_bytes(changes)).first()[0]
+    for name in cols:
+        joined = balanced_join(df, changes.withColumnRenamed("spelling", name), [name], "left", size)
+        df = joined.withColumn(name, F.col("_tidy")).drop("_tidy")
+    return df
+
+
 def impute_group_median(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Fill missing values with the exact median of their group.
 

@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import CALENDAR_PARTS
 from tallyloom.functions.formulas import magnitude
 from tallyloom.functions.missing import all_known
-from tallyloom.functions.text import tidy_label
-
-
-def normalize_labels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Strip and title-case label columns, so that ``" OLD town"`` and ``"old Town"`` become the same label."""
-    return df.withColumns({name: tidy_label(name) for name in cols})
 
 
 def calendar_parts(df: DataFrame, col: str, parts: Sequence[str] = ("year", "month"), prefix: str = "") -> DataFrame:

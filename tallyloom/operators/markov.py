@@ -1,6 +1,8 @@
 """A Markov model of sentences whose state is the last two words. The empty string marks beginnings and ends."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED, Draws
@@ -12,8 +14,9 @@ from tallyloom.sources.workspace import checkpointed, staged
 
 STATE = ["word1", "word2"]
 
-# Each occurrence of a state is a lottery ticket. A walk finds its ticket in a book of this many.
-_BOOK = 256
+# The successors of a state that occurs more often than this are indexed by that many slices of the unit interval.
+_COMMON = 2048
+_SLICES = 256
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -25,48 +28,49 @@ def split_sentences(docs: DataFrame, text: str) -> DataFrame:
 def _count_transitions(corpus: DataFrame) -> DataFrame:
     closed = corpus.select(F.array_append(F.split("sentence", " "), "").alias("_words"))
     runs = closed.select(F.inline(with_predecessors(F.col("_words")))).withColumnRenamed("word", "next_word")
-    return checkpointed(runs.groupBy(*STATE, "next_word").agg(F.count("*").alias("n_occurrences")))
+    return staged(runs.groupBy(*STATE, "next_word").agg(F.count("*").alias("n_occurrences")))
 
 
-def _state_totals(counts: DataFrame) -> DataFrame:
-    return checkpointed(counts.groupBy(*STATE).agg(F.sum("n_occurrences").alias("tickets")))
+def _with_sums(corpus: DataFrame) -> DataFrame:
+    """The transitions with the ``running`` and the ``total`` count of their state, however many successors it has."""
+    successors = Ordered.long(_count_transitions(corpus), ["next_word"], STATE)
+    return successors.running_sum(F.col("n_occurrences"), "running", "total").table()
 
 
 def markov_transitions(corpus: DataFrame) -> DataFrame:
     """How often each ``next_word`` follows ``word1`` and ``word2`` in the sentences, and its ``probability``."""
-    counts = _count_transitions(corpus)
-    joined = balanced_join(counts, _state_totals(counts), STATE)
-    return joined.withColumn("probability", F.expr("n_occurrences / tickets")).drop("tickets")
+    return _with_sums(corpus).selectExpr(*STATE, "next_word", "n_occurrences", "n_occurrences / total AS probability")
 
 
-def _ticket_books(counts: DataFrame, totals: DataFrame) -> DataFrame:
-    """The model laid out for drawing, so that a step is one equi-join however many words can follow a state.
+def _moves(corpus: DataFrame) -> DataFrame:
+    """The model laid out for drawing: each transition owns the lots from ``low`` to below ``high`` of its state.
 
-    A transition owns its state's tickets ``first`` to ``last``, is listed in each ``book`` that holds some of them,
-    and knows the ``next_tickets`` of the state it leads to.
+    Those of a common state are listed under each ``slice`` that they overlap, so a walk meets few of them. Those of
+    other states are all listed under -1.
     """
-    ranked = Ordered.long(counts, ["next_word"], STATE).running_sum(F.col("n_occurrences"), "_sold").table()
-    onward = totals.toDF("word2", "next_word", "next_tickets")
-    linked = balanced_join(ranked, onward, ["word2", "next_word"], "left")
-    moves = linked.selectExpr(*STATE, "next_word", "_sold - n_occurrences AS first", "_sold - 1 AS last", "next_tickets")
+    moves = _with_sums(corpus).selectExpr(
+        *STATE,
+        "next_word",
+        "(running - n_occurrences) / total AS low",
+        "running / total AS high",
+        f"total > {_COMMON} AS common",
+    )
     # No word contains a space, so this state is free for finished walks to idle in.
-    idle = counts.sparkSession.range(1, numPartitions=1).selectExpr("' '", "' '", "''", "0L", "0L", "bigint(NULL)")
-    books = F.explode(F.expr(f"sequence(first DIV {_BOOK}, last DIV {_BOOK})"))
-    return staged(moves.union(idle).withColumn("book", books))
+    idle = corpus.sparkSession.range(1, numPartitions=1).selectExpr("' '", "' '", "''", "0D", "1D", "false")
+    slices = f"if(common, sequence(int(low * {_SLICES}), int(high * {_SLICES})), array(-1))"
+    return staged(moves.union(idle).withColumn("slice", F.explode(F.expr(slices))).drop("common"))
 
 
-def _advance(walks: DataFrame, books: DataFrame, step: int, max_chars: int, seed: int, size: int) -> DataFrame:
+def _advance(walks: DataFrame, moves: DataFrame, lot: Column, max_chars: int, size: int) -> DataFrame:
     """Draw one more word for all walks at once, and give up those that grow too long."""
-    drawn = walks.withColumn("ticket", Draws("walk", seed).integer(f"step{step}", 0, F.col("tickets") - 1))
-    drawn = drawn.withColumn("book", F.expr(f"ticket DIV {_BOOK}"))
-    moved = balanced_join(books, drawn, [*STATE, "book"], table_bytes=size).where("ticket BETWEEN first AND last")
+    drawn = walks.withColumn("lot", lot).selectExpr("*", f"explode(array(-1, int(lot * {_SLICES}))) AS slice")
+    moved = balanced_join(moves, drawn, [*STATE, "slice"], table_bytes=2 * size).where("lot >= low AND lot < high")
     return moved.selectExpr(
         "walk",
-        "concat_ws(' ', sentence, nullif(next_word, '')) AS sentence",
+        "concat_ws(' ', sentence, if(next_word = '', NULL, next_word)) AS sentence",
         "if(next_word = '', ' ', word2) AS word1",
         "if(next_word = '', ' ', next_word) AS word2",
-        "coalesce(next_tickets, 1) AS tickets",
-    ).where(F.char_length("sentence") <= max_chars)
+    ).where(f"char_length(sentence) <= {max_chars}")
 
 
 def markov_sentences(
@@ -77,21 +81,16 @@ def markov_sentences(
     Each ``sentence`` is the first of ``tries`` random walks that has at most ``max_chars`` characters and is not
     itself in the corpus; NULL if none succeeds.
     """
-    spark = corpus.sparkSession
-    counts = _count_transitions(corpus)
-    totals = _state_totals(counts)
-    books = _ticket_books(counts, totals)
-
-    openings = totals.where("word1 = '' AND word2 = ''").select("tickets").scalar()
+    spark, moves, draw = corpus.sparkSession, _moves(corpus), Draws("walk", seed)
     walks = spark.range(n * tries).selectExpr("id AS walk", "string(NULL) AS sentence", "'' AS word1", "'' AS word2")
-    walks = walks.withColumn("tickets", openings)
     # A walk holds its sentence and two of its words, at up to four bytes a character.
     size = n * tries * (64 + 8 * max_chars)
-    step = 0
-    while step == 0 or not walks.where("word2 != ' '").isEmpty():
-        for step in range(step + 1, step + 1 + _STEPS_PER_CHECKPOINT):
-            walks = _advance(walks, books, step, max_chars, seed, size)
-        walks = checkpointed(walks)
+    for step in count(1):
+        walks = _advance(walks, moves, draw.uniform(f"word{step}"), max_chars, size)
+        if step % _STEPS_PER_CHECKPOINT == 0:
+            walks = checkpointed(walks)
+            if walks.where("word2 != ' '").isEmpty():
+                break
 
     copies = balanced_join(corpus, walks.select("sentence").distinct(), ["sentence"], "left_semi", size).distinct()
     original = walks.join(copies, "sentence", "left_anti")

@@ -9,11 +9,14 @@ A row's range follows from its own values, so nothing has to be stored and a ret
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyloom.functions.evaluation import computed_once
+from tallyloom.functions.missing import quoted
 from tallyloom.operators.joins import balanced_join
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.workspace import checkpointed
@@ -30,19 +33,48 @@ def up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, 0)
 
 
-def _sorted_sample(df: DataFrame, cols: Sequence[str], draw: Column, size: int) -> list[dict]:
-    """Up to ``size`` random sort keys in order, found in one pass: the row with the lowest draw in each slot."""
-    slots = df.select(*cols, draw.alias("_draw")).groupBy(F.pmod("_draw", F.lit(size)))
-    sample = slots.agg(F.struct(*[F.min_by(name, "_draw").alias(name) for name in cols]).alias("key"))
-    return json.loads(sample.agg(F.to_json(F.sort_array(F.collect_list("key")))).first()[0])
+def _series_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *map(quoted, keys)])})"
 
 
-def _search_tree(sample: list[dict], levels: int) -> tuple[str, ...]:
-    """The pivots of a binary search as one JSON array per level: the median, the two quartiles, and so on."""
-    return tuple(
-        json.dumps([sample[(2 * node + 1) * len(sample) // 2 ** (level + 1)] for node in range(2**level)])
-        for level in range(levels)
-    )
+@dataclass(frozen=True)
+class Pivots:
+    """The borders between ranges.
+
+    ``levels`` are the steps of a binary search, as JSON arrays: the median, the two quartiles, and so on. ``series``
+    are hashes of the series that a pivot falls in. ``flooded`` says that copies of one row would fill a whole range.
+    """
+
+    levels: tuple[str, ...]
+    series: frozenset[int]
+    flooded: bool
+
+    @classmethod
+    def sampled(cls, df: DataFrame, order: Sequence[str], keys: Sequence[str]) -> "Pivots":
+        """Draw them in one pass: rows fall into a fixed number of random slots, and each slot keeps one at random."""
+        depth = min(_MAX_LEVELS, (4 * shuffle_partitions(df.sparkSession) - 1).bit_length())
+        cols = [quoted(name) for name in (*keys, *order)]
+        lots = df.selectExpr(*cols, f"{_series_hash(keys)} AS _series", f"bigint(rand(0) * {2**53}) AS _draw")
+        winner = ", ".join(f"min_by({name}, _draw) AS {name}" for name in (*cols, "_series"))
+        slots = lots.groupBy(F.col("_draw") % (_SAMPLES_PER_RANGE * 2**depth)).agg(F.expr(f"struct({winner}) AS row"))
+        drawn = json.loads(slots.selectExpr("to_json(sort_array(collect_list(row)))").first()[0]) or [{"_series": 0}]
+
+        sample, repeats = zip(*((row, len(list(copies))) for row, copies in groupby(drawn)))
+        levels = [
+            [sample[(2 * node + 1) * len(sample) // 2 ** (level + 1)] for node in range(2**level)]
+            for level in range(depth)
+        ]
+        series = frozenset(pivot["_series"] for level in levels for pivot in level)
+        return cls(tuple(map(json.dumps, levels)), series, max(repeats) >= _SAMPLES_PER_RANGE)
+
+    def assign(self, df: DataFrame, cols: Sequence[str]) -> DataFrame:
+        """Add each row's range, with one projection for each halving."""
+        pivot_type = ArrayType(df.select(*cols).schema)
+        df = df.withColumns({"_place": F.struct(*cols), RANGE: F.lit(0)})
+        for level in self.levels:
+            beyond = F.col("_place") >= F.get(F.from_json(F.lit(level), pivot_type), RANGE)
+            df = df.withColumn(RANGE, F.expr(f"2 * {RANGE}") + F.when(beyond, 1).otherwise(0))
+        return df.withColumn(RANGE, computed_once(F.col(RANGE))).drop("_place")
 
 
 @dataclass(frozen=True)
@@ -55,18 +87,12 @@ class Ordered:
     rows: DataFrame
     order: tuple[str, ...]
     keys: tuple[str, ...]
-    pivots: tuple[str, ...] = ()
+    pivots: Pivots | None = None
 
     @classmethod
-    def long(
-        cls, df: DataFrame, order: Sequence[str], keys: Sequence[str] = (), drop_copies: bool = False
-    ) -> "Ordered":
-        """Series of any length. With ``drop_copies``, rows that are equal in all columns count once."""
-        cols = [*keys, *order]
-        levels = min(_MAX_LEVELS, (4 * shuffle_partitions(df.sparkSession) - 1).bit_length())
-        sample = _sorted_sample(df, cols, F.xxhash64(*cols), _SAMPLES_PER_RANGE * 2**levels)
-        pivots = _search_tree(sample or [{}], levels)
-        return cls(df, tuple(order), tuple(keys), pivots).arrange(df.distinct() if drop_copies else df)
+    def long(cls, df: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> "Ordered":
+        """Series of any length."""
+        return cls(df, tuple(order), tuple(keys), Pivots.sampled(df, order, keys)).arrange(df)
 
     @classmethod
     def short(cls, df: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> "Ordered":
@@ -74,19 +100,13 @@ class Ordered:
         return cls(df, tuple(order), tuple(keys))
 
     def arrange(self, df: DataFrame) -> "Ordered":
-        """Order another table in the same way and with the same pivots. Each halving is one projection."""
-        cols = [*self.keys, *self.order]
-        pivot_type, number = ArrayType(df.select(*cols).schema), F.lit(0)
-        for level in self.pivots:
-            pivot = F.get(F.from_json(F.lit(level), pivot_type), number)
-            df = df.withColumn(RANGE, number * 2 + F.when(F.struct(*cols) >= pivot, 1).otherwise(0))
-            number = F.col(RANGE)
-        return self.over(df)
+        """Order another table in the same way and with the same pivots."""
+        return self.over(self.pivots.assign(df, [*self.keys, *self.order]) if self.split else df)
 
     @property
     def split(self) -> bool:
         """Whether series are cut into pieces."""
-        return bool(self.pivots)
+        return self.pivots is not None
 
     @property
     def piece(self) -> list[str]:
@@ -129,34 +149,62 @@ class Ordered:
         """Remove columns."""
         return self.over(self.rows.drop(*names))
 
+    def distinct(self) -> "Ordered":
+        """Keep one of each set of copies, which are the only rows allowed to tie in the order.
+
+        The sort brings copies together at no extra cost. Only a flood of them is thinned out before the shuffle.
+        """
+        if self.split and self.pivots.flooded:
+            return self.over(self.rows.distinct())
+        ranked = self.rows.withColumn("_first", F.rank().over(self.forward) == F.row_number().over(self.forward))
+        return self.over(ranked.where("_first").drop("_first"))
+
+    def _split_series(self) -> DataFrame:
+        """The rows of the series that hold a pivot. They form fewer than two pieces for each range."""
+        hashes = ", ".join(f"{value}L" for value in sorted(self.pivots.series))
+        return self.rows.where(f"{_series_hash(self.keys)} IN ({hashes})") if self.keys else self.rows
+
     def carry(self, summaries: Mapping[str, Column], pass_on: Callable[[DataFrame], DataFrame]) -> "Ordered":
-        """Give each row what its piece has to know about the other pieces of its series.
+        """Give each row of long series what its piece has to know about the other pieces.
 
         ``summaries`` aggregate a piece. ``pass_on`` gets the table of pieces and adds columns, usually over
-        ``earlier_pieces``; those are joined to the rows, and are NULL in a series that has only one piece.
+        ``earlier_pieces``; those are joined to the rows, and may be NULL in a series that has only one piece.
         """
-        pieces = self.rows.groupBy(*self.piece).agg(*[value.alias(name) for name, value in summaries.items()])
-        if self.keys:
-            # Each pivot splits at most one series, so fewer than two pieces per range remain.
-            n_pieces = F.count("*").over(Window.partitionBy(*self.keys))
-            pieces = pieces.withColumn("_pieces", n_pieces).where("_pieces > 1").drop("_pieces")
+        pieces = self._split_series().groupBy(*self.piece).agg(*[agg.alias(name) for name, agg in summaries.items()])
         identity = F.struct(*self.piece)
         carried = pass_on(pieces).withColumn("_piece", identity).drop(*self.piece, *summaries)
         return self.over(self.rows.join(F.broadcast(carried), identity == F.col("_piece"), "left").drop("_piece"))
 
-    def running_sum(self, value: Column, out: str) -> "Ordered":
-        """Add the sum of ``value`` over the series up to and including each row. NULL counts as 0."""
-        local = F.coalesce(F.sum(value).over(up_to_here(self.forward)), F.lit(0))
+    def running_sum(self, value: Column, out: str, total: str | None = None) -> "Ordered":
+        """Add the sum of ``value`` up to and including each row, and if asked the series' ``total``. NULL counts as 0."""
+        whole = self.forward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        frames = {out: up_to_here(self.forward)} | ({total: whole} if total else {})
+        sums = {name: F.coalesce(F.sum(value).over(frame), F.lit(0)) for name, frame in frames.items()}
         if not self.split:
-            return self.with_columns({out: local})
-        carried = self.carry(
-            {"_sum": F.sum(value)}, lambda pieces: pieces.withColumn("_start", F.sum("_sum").over(self.earlier_pieces))
-        )
-        return carried.with_columns({out: F.coalesce("_start", F.lit(0)) + local}).drop("_start")
-
-    def numbered(self, out: str) -> "Ordered":
-        """Add each row's position in its series, from 0."""
-        return self.running_sum(F.lit(1), out).with_columns({out: F.col(out) - 1})
+            return self.with_columns(sums)
+        beside = {"_earlier": F.sum("_sum").over(self.earlier_pieces), "_later": F.sum("_sum").over(self.later_pieces)}
+        carried = self.carry({"_sum": F.sum(value)}, lambda pieces: pieces.withColumns(beside))
+        outside = {out: "coalesce(_earlier, 0)", total: "coalesce(_earlier, 0) + coalesce(_later, 0)"}
+        return carried.with_columns({name: F.expr(outside[name]) + inside for name, inside in sums.items()}).drop(*beside)
+
+    def lagged(self, col: str, lags: Mapping[str, int]) -> "Ordered":
+        """For each ``{name: k}``, add the value of ``col`` that lies ``k`` rows earlier in the series."""
+        inside = {name: F.lag(col, k).over(self.forward) for name, k in lags.items()}
+        if not self.split:
+            return self.with_columns(inside)
+        reach = max(lags.values())
+        aged = self.with_columns({"_age": F.row_number().over(self.backward)})
+        newest = F.sort_array(F.collect_list(F.when(F.col("_age") <= reach, F.struct("_age", col))))[col]
+        nearest_first = F.reverse(F.collect_list("_newest").over(self.earlier_pieces.rowsBetween(-reach, -1)))
+        history = F.slice(F.flatten(nearest_first), 1, reach)
+        carried = aged.carry({"_newest": newest}, lambda pieces: pieces.withColumn("_history", history))
+        row = F.row_number().over(self.forward)
+        columns = {name: F.coalesce(inside[name], F.get("_history", k - row)) for name, k in lags.items()}
+        return carried.with_columns(columns).drop("_age", "_history")
+
+    def numbered(self, out: str, length: str | None = None) -> "Ordered":
+        """Add each row's position in its series, from 0, and if asked the series' ``length``."""
+        return self.running_sum(F.lit(1), out, length).with_columns({out: F.col(out) - 1})
 
     def with_totals(self, aggregates: Mapping[str, Column]) -> "Ordered":
         """Add aggregates of the whole series to each of its rows."""
@@ -174,7 +222,7 @@ class Ordered:
     def _lent_rows(self, count: int, to_later: bool) -> DataFrame:
         """Copies of the ``count`` rows before (or after) each piece, labelled with that piece's range."""
         from_edge = self.backward if to_later else self.forward
-        edges = self.rows.withColumn("_rank", F.row_number().over(from_edge)).where(F.col("_rank") <= count)
+        edges = self._split_series().withColumn("_rank", F.row_number().over(from_edge)).where(F.col("_rank") <= count)
         onward = Window.partitionBy(*self.keys).orderBy(*map(F.asc if to_later else F.desc, self.order))
         borrowers = F.array_remove(F.collect_set(RANGE).over(onward.rowsBetween(1, count)), F.col(RANGE))
         return edges.withColumn("_to", borrowers).withColumn(RANGE, F.explode("_to")).drop("_rank", "_to")

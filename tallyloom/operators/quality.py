@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.formulas import percent
 from tallyloom.functions.missing import all_known, nan_to_null
+from tallyloom.operators.joins import side_by_side
 
 # A sketch with 2^16 registers counts distinct values with a standard error of 0.4%.
 _SKETCH_BITS = 16
@@ -61,16 +62,14 @@ def quality_index(
 def cleaning_impact(before: DataFrame, after: DataFrame, cols: Sequence[str]) -> DataFrame:
     """For each column, how many values it has and what they average before and after a repair."""
 
-    def side(df: DataFrame, repaired: bool) -> DataFrame:
-        return nan_to_null(df.select(F.lit(repaired).alias("_after"), *[F.col(name).cast("double") for name in cols]))
+    def figures(df: DataFrame, stage: str) -> DataFrame:
+        pairs = [F.struct(F.count(name).alias("n"), F.avg(name).cast("double").alias("mean")) for name in cols]
+        return nan_to_null(df, cols).agg(F.array(*pairs).alias(stage))
 
-    values = side(before, False).unionByName(side(after, True)).unpivot("_after", list(cols), "column_name", "value")
-    old, new = F.when(~F.col("_after"), F.col("value")), F.when(F.col("_after"), F.col("value"))
-    return values.groupBy("column_name").agg(
-        F.count(old).alias("n_before"),
-        F.count(new).alias("n_after"),
-        F.avg(old).alias("mean_before"),
-        F.avg(new).alias("mean_after"),
+    both = side_by_side(figures(before, "before"), figures(after, "after"))
+    rows = both.select(F.inline(F.arrays_zip(F.lit(list(cols)).alias("column_name"), "before", "after")))
+    return rows.selectExpr(
+        "column_name", "before.n AS n_before", "after.n AS n_after", "before.mean AS mean_before", "after.mean AS mean_after"
     )
 
 

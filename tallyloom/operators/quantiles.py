@@ -3,70 +3,138 @@
 Spark's ``percentile`` gathers all distinct values of a group in one place. Here each pass builds a histogram, which
 is combined before the shuffle, and keeps only the buckets that contain a wanted rank. The next pass looks inside
 those, until each bucket holds a single value. Discrete columns need one pass, most others two, 10^12 rows about four.
+
+A bucket is described by its ``_rows``, its ``_low`` and ``_high`` value, and the number of values ``_before`` it.
 """
 
-from collections.abc import Sequence
+import math
+from collections import Counter
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.missing import quoted
 from tallyloom.operators.joins import balanced_join, size_in_bytes
 from tallyloom.sources.workspace import checkpointed
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# The first pass knows nothing of the values, so it cuts the whole number line into logarithmic buckets.
+# The first pass knows nothing of the values, so it cuts the whole number line into 182,000 logarithmic buckets.
 _FIRST_BUCKET = "floor(signum(_value) * log1p(abs(_value)) * 128)"
 
 # Later passes list the values of a bucket with up to this many rows, and cut a fuller one into this many slices.
 SLICES = 8192
+_FINER_BUCKET = "if(_rows <= {0}, _value, floor((_value - _low) / (_high - _low) * {0}))"
 
 
-def _position(probability: float) -> str:
-    return f"{float(probability)!r}D * (_total - 1)"
+class _Bucket(NamedTuple):
+    column: int
+    before: int
+    rows: int
+    low: float
+    high: float
+
 
+def _values(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    numbers = ", ".join(f"double({quoted(name)})" for name in cols)
+    return df.selectExpr(*map(quoted, by), f"posexplode(array({numbers})) AS (_column, _value)").dropna()
 
-def _holds(rank: str) -> str:
-    return f"{rank} BETWEEN _before AND _before + _rows - 1"
 
+def _histogram(values: DataFrame, keys: Sequence[Column | str], bucket: str) -> DataFrame:
+    figures = map(F.expr, ["count(*) AS _rows", "min(_value) AS _low", "max(_value) AS _high"])
+    return values.groupBy(*keys, F.expr(f"{bucket} AS _bucket")).agg(*figures).drop("_bucket")
 
-def _histogram(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
-    return values.groupBy(*keys, F.expr(bucket)).agg(
-        F.count("*").alias("_rows"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+
+def _fetch(histogram: DataFrame) -> list[_Bucket]:
+    """Fetch a histogram by ``_column`` and ``_before``, in order and with each bucket's own count of earlier values."""
+    buckets, passed = [], Counter()
+    for bucket in sorted(map(_Bucket._make, histogram.collect()), key=lambda bucket: (bucket.column, bucket.low)):
+        buckets.append(bucket._replace(before=bucket.before + passed[bucket[:2]]))
+        passed[bucket[:2]] += bucket.rows
+    return buckets
+
+
+def _look_inside(values: DataFrame, buckets: Collection[_Bucket], slices: int) -> list[_Bucket]:
+    cases = " ".join(
+        f"WHEN _column = {column} AND _value BETWEEN {low!r}D AND {high!r}D "
+        f"THEN struct({before}L AS _before, {rows}L AS _rows, {low!r}D AS _low, {high!r}D AS _high)"
+        for column, before, rows, low, high in buckets
     )
+    inside = values.selectExpr("*", f"CASE {cases} END AS _outer").where("_outer IS NOT NULL").select("*", "_outer.*")
+    return _fetch(_histogram(inside, ["_column", "_before"], _FINER_BUCKET.format(slices)))
+
+
+def column_quantiles(
+    df: DataFrame, cols: Sequence[str], probabilities: Sequence[float], slices: int = SLICES
+) -> dict[str, list[float | None]]:
+    """The linearly interpolated quantiles of whole columns, without NULL and NaN; None if a column has no values.
+
+    Without groups the histograms have a fixed bound, so they are collected and searched directly.
+    """
+    values = _values(df, cols)
+    buckets = _fetch(_histogram(values, ["_column", F.lit(0).alias("_before")], _FIRST_BUCKET))
+    last_rank = {bucket.column: bucket.before + bucket.rows - 1 for bucket in buckets}
+    sides = (math.floor, math.ceil)
+    ranks = {(column, side(p * last)) for column, last in last_rank.items() for p in probabilities for side in sides}
+    holders = {}
+    while buckets:
+        for column, rank in ranks:
+            holders |= {(column, rank): b for b in buckets if b.column == column and 0 <= rank - b.before < b.rows}
+        mixed = {bucket for bucket in holders.values() if bucket.low < bucket.high}
+        buckets = _look_inside(values, mixed, slices) if mixed else []
+
+    def quantile(column: int, probability: float) -> float | None:
+        if column not in last_rank:
+            return None
+        position = probability * last_rank[column]
+        below, above = (holders[column, side(position)].low for side in sides)
+        return below + (above - below) * (position % 1)
+
+    return {name: [quantile(column, p) for p in probabilities] for column, name in enumerate(cols)}
+
+
+def column_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
+    """The exact medians of whole columns, by column name."""
+    return {name: median for name, (median,) in column_quantiles(df, cols, [0.5]).items()}
+
+
+def _position(probability: float) -> str:
+    return f"{float(probability)!r}D * (_total - 1)"
+
+
+def _holds(side: str, probability: float) -> str:
+    rank = f"{side}({_position(probability)})"
+    return f"({rank} >= _before AND {rank} < _before + _rows)"
 
 
 def _wanted(histogram: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
-    """Work out how many values lie ``_before`` each bucket, and keep the buckets next to a quantile."""
+    """Work out each bucket's own ``_before``, and keep the buckets next to a quantile."""
     siblings = Window.partitionBy(*keys, "_before").orderBy("_low").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = histogram.withColumn("_before", F.col("_before") + F.sum("_rows").over(siblings) - F.col("_rows"))
-    tests = [_holds(f"{side}({_position(p)})") for p in probabilities for side in ("floor", "ceil")]
+    ranked = histogram.withColumn("_before", F.sum("_rows").over(siblings) + F.expr("_before - _rows"))
+    tests = [_holds(side, p) for p in probabilities for side in ("floor", "ceil")]
     return ranked.where(" OR ".join(tests)).select(*keys, "_total", "_before", "_rows", "_low", "_high")
 
 
-def _interpolated(column: int, probability: float) -> Column:
-    position = _position(probability)
-    parts = [f"if({_holds(f'{side}({position})')}, _low, NULL)" for side in ("floor", "ceil")] + [f"{position} % 1"]
+def _interpolated(column: int, probability: float) -> str:
+    parts = [f"if({_holds(side, probability)}, _low, NULL)" for side in ("floor", "ceil")]
+    parts.append(f"{_position(probability)} % 1")
     below, above, fraction = (f"max({part}) FILTER (WHERE _column = {column})" for part in parts)
-    return F.expr(f"{below} + ({above} - {below}) * {fraction}")
+    return f"{below} + ({above} - {below}) * {fraction}"
 
 
 def group_quantiles(
-    df: DataFrame, cols: Sequence[str], probabilities: Sequence[float], by: Sequence[str] = (), slices: int = SLICES
+    df: DataFrame, cols: Sequence[str], probabilities: Sequence[float], by: Sequence[str], slices: int = SLICES
 ) -> DataFrame:
     """One row per group, in which each of ``cols`` holds the array of its linearly interpolated quantiles.
 
-    NULL and NaN values are skipped, and so are rows with a NULL key. Groups without any value give no row.
+    NULL and NaN values are skipped, and so are rows with a NULL key. Groups without any value give no row. There may
+    be any number of groups, so the buckets stay in a table.
     """
-    keys = [*by, "_column"]
-    numbers = F.array(*[F.col(name).cast("double") for name in cols])
-    values = df.select(*by, F.posexplode(numbers).alias("_column", "_value")).dropna()
-
-    histogram = _histogram(values, keys, _FIRST_BUCKET).withColumns(
-        {"_total": F.sum("_rows").over(Window.partitionBy(*keys)), "_before": F.lit(0)}
-    )
-    buckets = _wanted(histogram, keys, probabilities)
-    finer = f"if(_rows <= {slices}, _value, floor((_value - _low) / (_high - _low) * {slices}))"
+    keys, values = [*by, "_column"], _values(df, cols, by)
+    whole = {"_total": F.sum("_rows").over(Window.partitionBy(*keys)), "_before": F.lit(0)}
+    buckets = _wanted(_histogram(values, keys, _FIRST_BUCKET).withColumns(whole), keys, probabilities)
     while True:
         buckets = checkpointed(buckets)
         mixed = buckets.where("_low < _high")
@@ -74,21 +142,10 @@ def group_quantiles(
         if fullest is None:
             break
         inside = balanced_join(values, mixed, keys, table_bytes=size).where("_value BETWEEN _low AND _high")
-        histogram = _histogram(inside, [*keys, "_total", "_before"], finer)
+        histogram = _histogram(inside, [*keys, "_total", "_before"], _FINER_BUCKET.format(slices))
         buckets = buckets.where("_low = _high").unionByName(_wanted(histogram, keys, probabilities))
         if fullest <= slices:
             break
 
-    return buckets.groupBy(*by).agg(
-        *[F.array(*[_interpolated(i, p) for p in probabilities]).alias(name) for i, name in enumerate(cols)]
-    )
-
-
-def column_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence[float]) -> dict[str, list]:
-    """The exact quantiles of whole columns, by column name. They are None for a column without values."""
-    return group_quantiles(df, cols, probabilities).first().asDict()
-
-
-def column_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
-    """The exact medians of whole columns, by column name."""
-    return {name: median for name, (median,) in column_quantiles(df, cols, [0.5]).items()}
+    lists = [", ".join(_interpolated(column, p) for p in probabilities) for column in range(len(cols))]
+    return buckets.groupBy(*by).agg(*[F.expr(f"array({items}) AS {quoted(name)}") for name, items in zip(cols, lists)])

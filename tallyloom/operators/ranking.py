@@ -76,7 +76,7 @@ def _block_start(block: str, total: str, n: int) -> str:
 
 def equal_blocks(series: Ordered, n: int, out: str = "block") -> Ordered:
     """Cut each series into ``n`` consecutive blocks numbered from 1, like ``ntile`` but for series of any length."""
-    placed = series.with_totals({"_total": F.count("*")}).numbered("_position")
+    placed = series.numbered("_position", "_total")
     starts_passed = " + ".join(f"int(_position >= {_block_start(str(block), '_total', n)})" for block in range(n))
     return placed.with_columns({out: F.expr(starts_passed)}).drop("_position", "_total")
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.ordering import Ordered, up_to_here
+from tallyloom.functions.missing import quoted
+from tallyloom.operators.ordering import Ordered
 
 # Differences smaller than this are taken for rounding noise.
 NOISE = 1e-9
@@ -31,7 +32,7 @@ def rolling_mean(series: Ordered, col: str, out: str, n: int = 7) -> Ordered:
 
 def lag_features(series: Ordered, col: str, lags: Sequence[int] = (1,)) -> Ordered:
     """Add ``<col>_lag<k>``, the value ``k`` rows earlier, for each lag. It is NULL in the first ``k`` rows."""
-    return series.sliding({f"{col}_lag{k}": F.lag(col, k).over(series.forward) for k in lags}, before=max(lags))
+    return series.lagged(col, {f"{col}_lag{k}": k for k in lags})
 
 
 def decimate(series: Ordered, step: int = 3, position: str = "position") -> Ordered:
@@ -42,9 +43,9 @@ def decimate(series: Ordered, step: int = 3, position: str = "position") -> Orde
 
 def _between_known(series: Ordered, col: str) -> Ordered:
     """Add each row's ``_step`` in its series, and the ``_earlier`` and ``_later`` nearest known (step, value)."""
-    known = F.when(F.col(col).isNotNull(), F.struct(F.col("_step").alias("step"), F.col(col).alias("value")))
-    earlier = F.max(known).over(up_to_here(series.forward))
-    later = F.min(known).over(up_to_here(series.backward))
+    point = f"if({quoted(col)} IS NULL, NULL, struct(_step AS step, {quoted(col)} AS value))"
+    known = F.expr(point)
+    earlier, later = (F.coalesce(known, F.expr(f"{look}({point}) IGNORE NULLS").over(series.forward)) for look in ("lag", "lead"))
     stepped = series.with_columns({"_step": F.row_number().over(series.forward).cast("bigint")})
     if not series.split:
         return stepped.with_columns({"_earlier": earlier, "_later": later})

@@ -61,11 +61,11 @@ def ar_filter(series: Ordered, col: str, out: str, alpha: float = 0.8) -> Ordere
 
     The result is exact for series of any length: no old value is cut off, however little it still weighs.
     """
-    pieces = series.over(series.rows.repartition(*(series.piece or [1])))
     if series.split:
-        pieces = _with_incoming_state(pieces, col, alpha)
+        pieces = _with_incoming_state(series, col, alpha)
     else:
-        pieces = pieces.with_columns({"_incoming": F.lit(None).cast("double")})
+        pieces = series.with_columns({"_incoming": F.lit(None).cast("double")})
+    # This window also brings each piece into one partition.
     opens = F.row_number().over(series.forward) == 1
     value = F.coalesce(col, F.lit(0.0))
     factor = F.when(opens, 0.0).otherwise(float(alpha))

@@ -14,7 +14,7 @@ from tallyloom.operators.ordering import Ordered
 from tallyloom.operators.sampling import sample_rows
 from tallyloom.plans.energy.readings import MEASUREMENTS
 from tallyloom.plans.energy.series import USABLE, daily_loads
-from tallyloom.session import small_table, spread
+from tallyloom.session import small_table
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.workspace import checkpointed
 
@@ -68,7 +68,7 @@ def bayesian_power_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def isolation_forest_anomalies(spark: SparkSession, data_dir: str, contamination: float = 0.01) -> DataFrame:
     """Flag the most unusual readings by power and temperature with an isolation forest."""
     readings = read_table(spark, data_dir, "meter_readings", MEASUREMENTS).select("reading_id", *MEASUREMENTS)
-    return isolation_forest(spread(readings.distinct(), "reading_id"), "reading_id", MEASUREMENTS, contamination)
+    return isolation_forest(readings, "reading_id", MEASUREMENTS, contamination)
 
 
 def arima_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ USABLE = ["consumer_id", "read_at", "power_kw"]
 def _reading_series(spark: SparkSession, data_dir: str, required: Sequence[str]) -> Ordered:
     """Every reading once, in time order per consumer. One large site may hold a good part of them."""
     readings = read_table(spark, data_dir, "meter_readings", required).select("reading_id", *USABLE)
-    return Ordered.long(readings, ["read_at", "reading_id"], ["consumer_id"], drop_copies=True)
+    return Ordered.long(readings, ["read_at", "reading_id"], ["consumer_id"]).distinct()
 
 
 def _daily_sums(spark: SparkSession, data_dir: str) -> Ordered:

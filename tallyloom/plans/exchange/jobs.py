@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.columns import normalize_labels
+from tallyloom.operators.cleaning import normalize_labels
 from tallyloom.operators.joins import concat, merge_sources
 from tallyloom.session import concurrently, spread
 from tallyloom.sources.databases import read_sql, write_sql

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.evaluation import computed_once
 from tallyloom.operators.columns import vector_magnitude
 from tallyloom.operators.outliers import zscore_outliers
 from tallyloom.operators.scaling import Scale
@@ -18,8 +19,7 @@ _SAMPLE_LINE = rf"\A(?:{_DECIMAL},){{4}}[^,]++\z"
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``kind``: ``sample``, ``header`` or ``quarantined``; and a sample's fields and ``magnitude``."""
     fields = F.when(F.col("raw_line").rlike(_SAMPLE_LINE), F.split("raw_line", ","))
-    # A generator keeps later filters from repeating the match for every field that they look at.
-    split = lines.withColumn("_fields", F.explode(F.array(fields)))
+    split = lines.withColumn("_fields", computed_once(fields))
     numbers = {name: F.col("_fields")[i].cast("double") for i, name in enumerate(_NUMBERS)}
     parsed = split.withColumns({**numbers, "place": F.col("_fields")[4]}).drop("_fields")
     finite = F.greatest(*map(F.abs, _NUMBERS)) < float("inf")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import strict_date
 from tallyloom.functions.formulas import line_total
 from tallyloom.operators.aggregates import group_sum
-from tallyloom.operators.cleaning import dedup_first, impute_group_median, reconcile, repair_range
-from tallyloom.operators.columns import normalize_labels
+from tallyloom.operators.cleaning import dedup_first, impute_group_median, normalize_labels, reconcile, repair_range
 from tallyloom.operators.joins import concat, lookup_join, side_by_side, unmatched_share
 from tallyloom.operators.ordering import Ordered
 from tallyloom.operators.outliers import Fences
@@ -17,7 +16,7 @@ from tallyloom.operators.quality import cleaning_impact, missing_report, quality
 from tallyloom.operators.ranking import top_cells
 from tallyloom.operators.scaling import fit_scales
 from tallyloom.operators.series import running_total
-from tallyloom.session import concurrently, spread
+from tallyloom.session import concurrently
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.workspace import JobOutput, staged
 
@@ -25,9 +24,9 @@ VALID_RATINGS = (1, 5)
 ORDER_NUMBERS = ["quantity", "price", "discount", "rating", "total"]
 
 
-def tidy_orders(orders: DataFrame) -> DataFrame:
-    """Give cities and products one spelling each, and turn the date text into dates."""
-    return normalize_labels(orders, ["city", "product"]).withColumn("order_date", strict_date("order_date"))
+def tidy_orders(orders: DataFrame, *labels: str) -> DataFrame:
+    """Give the named label columns one spelling per label, and turn the date text into dates."""
+    return normalize_labels(orders, labels).withColumn("order_date", strict_date("order_date"))
 
 
 def _true_total() -> Column:
@@ -48,8 +47,8 @@ class OrderCleaning:
     @cached_property
     def reconciled(self) -> DataFrame:
         """The first row of each order, tidied, with its total recomputed. Stored, since later stages reread it."""
-        firsts = spread(dedup_first(self.imputed, ["order_id"], ["row_id"]), "order_id")
-        return staged(reconcile(tidy_orders(firsts), "total", _true_total()))
+        firsts = dedup_first(tidy_orders(self.imputed, "city", "product"), ["order_id"], ["row_id"])
+        return staged(reconcile(firsts, "total", _true_total()))
 
     @cached_property
     def is_outlier(self) -> Column:
@@ -107,7 +106,10 @@ def orders_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: output.report("missing_values", missing_report(cleaning.raw)),
         lambda: cleaning.enriched(read_table(spark, data_dir, "product_catalog")),
     )
-    return output.publish({"clean_orders": clean}, {"validation": cleaning.findings()})["clean_orders"]
+    stored, _ = concurrently(
+        spark, lambda: output.table("clean_orders", clean), lambda: output.report("validation", cleaning.findings())
+    )
+    return stored
 
 
 def orders_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,5 +147,5 @@ def orders_top_cells(spark: SparkSession, data_dir: str, out_dir: str | None = N
     cell = ["city", "product"]
     stages = {"before": cleaning.reconciled, "after": cleaning.inliers}
     revenue = {name: group_sum(df.withColumnRenamed("total", "revenue"), cell, "revenue") for name, df in stages.items()}
-    stored = JobOutput(spark, "order-cells", out_dir).publish({f"cells_{name}": df for name, df in revenue.items()})
+    stored = JobOutput(spark, "order-cells", out_dir).tables({f"cells_{name}": df for name, df in revenue.items()})
     return top_cells({name: stored[f"cells_{name}"] for name in stages}, cell, "revenue").withColumnRenamed("rank", "cell_rank")

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import strict_date
 from tallyloom.functions.formulas import percent
 from tallyloom.functions.missing import sum_or_zero
+from tallyloom.functions.text import tidy_label
 from tallyloom.models.linear import compare_models, corr_matrix
 from tallyloom.operators.aggregates import best_month, group_delta, group_profile, group_sum, seasonal_range, with_percent
-from tallyloom.operators.cleaning import dedup_first
-from tallyloom.operators.columns import filter_in, normalize_labels
+from tallyloom.operators.cleaning import dedup_first, normalize_labels
+from tallyloom.operators.columns import filter_in
 from tallyloom.operators.joins import lookup_join, side_by_side
 from tallyloom.operators.ordering import Ordered
 from tallyloom.operators.ranking import leader, top_with_other
 from tallyloom.operators.resampling import daily_means
 from tallyloom.operators.series import lag_regression, rolling_mean, running_total, share_reached
 from tallyloom.plans.retail.cleaning import OrderCleaning, tidy_orders
-from tallyloom.session import spread
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.workspace import JobOutput, checkpointed, staged
+from tallyloom.sources.workspace import JobOutput, checkpointed
 
 REVENUE_MODELS = {"full": ["price", "quantity", "discount"], "price_only": ["price"]}
 FLAGSHIP_CITIES = ("Velmora", "Ostrelle")
@@ -40,7 +40,7 @@ def orders_sales_report(spark: SparkSession, data_dir: str, out_dir: str | None
     """Store the product, daily and seasonal revenue tables of the cleaned orders, and return the headline figures."""
     cleaning = OrderCleaning(read_table(spark, data_dir, "retail_orders"))
     clean = cleaning.enriched(read_table(spark, data_dir, "product_catalog"))
-    tables = JobOutput(spark, "sales", out_dir).publish(
+    tables = JobOutput(spark, "sales", out_dir).tables(
         {
             "product_revenue": _product_profile(cleaning.inliers),
             "daily_revenue": _daily_revenue(cleaning.inliers).table(),
@@ -76,22 +76,22 @@ def orders_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_sales_month(spark: SparkSession, data_dir: str, cities: Sequence[str] = FLAGSHIP_CITIES) -> DataFrame:
     """Find the month with the highest mean order total in the chosen cities."""
-    chosen = filter_in(tidy_orders(read_table(spark, data_dir, "retail_orders", ["city", "total"])), "city", cities)
-    return best_month(chosen, "order_date", "total").withColumnRenamed("mean", "mean_total")
+    orders = tidy_orders(read_table(spark, data_dir, "retail_orders", ["city", "total"]), "city")
+    return best_month(filter_in(orders, "city", cities), "order_date", "total").withColumnRenamed("mean", "mean_total")
 
 
 def dedup_revenue_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much revenue each city loses when repeated order ids are removed."""
-    orders = read_table(spark, data_dir, "retail_orders").select("order_id", "row_id", "city", "total")
-    before, after = (normalize_labels(df, ["city"]) for df in (orders, dedup_first(orders, ["order_id"], ["row_id"])))
-    delta = group_delta(before, after, ["city"], "total")
+    raw = read_table(spark, data_dir, "retail_orders").select("order_id", "row_id", "city", "total")
+    orders = normalize_labels(raw, ["city"])
+    delta = group_delta(orders, dedup_first(orders, ["order_id"], ["row_id"]), ["city"], "total")
     return delta.toDF("city", "revenue_before", "revenue_after", "revenue_removed", "rows_removed")
 
 
 def catalog_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up each ordered product in the catalog, with its share of the order rows."""
     spellings = read_table(spark, data_dir, "retail_orders").groupBy("product").count()
-    products = normalize_labels(spellings, ["product"]).groupBy("product").agg(F.sum("count").alias("n_rows"))
+    products = spellings.groupBy(tidy_label("product").alias("product")).agg(F.sum("count").alias("n_rows"))
     catalog = read_table(spark, data_dir, "product_catalog").select("product", "unit_cost")
     matched = lookup_join(with_percent(products, "n_rows", "rows_percent"), catalog, ["product"])
     return matched.select("product", "match_kind", "unit_cost", "n_rows", "rows_percent")
@@ -100,19 +100,19 @@ def catalog_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_revenue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every product's revenue statistics and its share of all revenue."""
     orders = read_table(spark, data_dir, "retail_orders", ["product"]).select("product", "total")
-    return _product_profile(staged(normalize_labels(spread(orders, "total"), ["product"])))
+    return _product_profile(normalize_labels(orders, ["product"]))
 
 
 def top_products_with_other(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five products with the most revenue, and one row for all the rest."""
     spellings = group_sum(read_table(spark, data_dir, "retail_orders"), ["product"], "total")
-    report = top_with_other(normalize_labels(spellings, ["product"]), "product", "total")
+    report = top_with_other(spellings.withColumn("product", tidy_label("product")), "product", "total")
     return report.toDF("product_rank", "product", "n_products", "revenue", "revenue_percent")
 
 
 def city_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum each city's revenue by month of the year, and mark the city with the strongest seasons."""
-    orders = tidy_orders(read_table(spark, data_dir, "retail_orders", ["city", "order_date"]))
+    orders = tidy_orders(read_table(spark, data_dir, "retail_orders", ["city", "order_date"]), "city")
     cities = checkpointed(seasonal_range(orders, "order_date", ["city"], "total"))
     return cities.withColumn("most_seasonal", F.col("city") == cities.agg(leader("city", "seasonal_range")).scalar())
 
@@ -127,6 +127,6 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, predict the day's mean price from that of the previous day on which it was sold."""
-    orders = tidy_orders(read_table(spark, data_dir, "retail_orders", ["product", "order_date", "price"]))
+    orders = tidy_orders(read_table(spark, data_dir, "retail_orders", ["product", "order_date", "price"]), "product")
     prices = daily_means(orders, "order_date", ["price"], ["product"])
     return lag_regression(prices, "price").withColumnRenamed("next_value", "next_price")

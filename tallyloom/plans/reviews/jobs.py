@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.models.text_classifiers import linear_svm, naive_bayes
 from tallyloom.operators import markov, text
-from tallyloom.operators.cleaning import dedup_first
-from tallyloom.operators.columns import normalize_labels
+from tallyloom.operators.cleaning import dedup_first, normalize_labels
 from tallyloom.operators.series import NOISE
 from tallyloom.plans.retail.cleaning import VALID_RATINGS
 from tallyloom.session import spread
@@ -60,9 +59,9 @@ def product_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("polarity").alias("polarity"),
     )
     orders = read_table(spark, data_dir, "retail_orders").select("order_id", "row_id", "product", "rating")
-    reviewed = dedup_first(orders, ["order_id"], ["row_id"]).where("product IS NOT NULL").join(opinions, "order_id")
+    firsts = dedup_first(normalize_labels(orders, ["product"]), ["order_id"], ["row_id"])
     times_rated = F.when(F.col("rating").between(*VALID_RATINGS), F.col("n"))
-    products = normalize_labels(reviewed, ["product"]).groupBy("product")
+    products = firsts.where("product IS NOT NULL").join(opinions, "order_id").groupBy("product")
     return products.agg(
         F.sum("n").alias("n_reviews"),
         F.sum("positive").alias("n_positive"),

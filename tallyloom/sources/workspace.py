@@ -4,9 +4,12 @@ import json
 import logging
 import tempfile
 import uuid
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.session import concurrently
 from tallyloom.sources import filesystem
 from tallyloom.sources.files import write_and_read
 
@@ -58,6 +61,10 @@ class JobOutput:
         log.info("writing %s", self.path(name))
         return write_and_read(df, self.path(name), file_format)
 
+    def tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several tables side by side, and return them as stored."""
+        return dict(zip(tables, concurrently(self.spark, *[partial(self.table, *named) for named in tables.items()])))
+
     def report(self, name: str, figures: DataFrame) -> None:
         """Log a summary with a fixed number of rows and keep it as ``<name>.json``."""
         text = json.dumps([row.asDict() for row in figures.collect()], ensure_ascii=False, default=str)

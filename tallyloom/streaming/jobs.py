@@ -1,4 +1,4 @@
-"""Streaming jobs. Each replays a table from its ``arrivals`` folder and returns what it has stored.
+"""Streaming jobs. Each replays a table from ``<out_dir>/arrivals/<table>`` and returns what it has stored.
 
 Run one again with the same ``out_dir`` to resume after a stop, or to take in files added to that folder.
 """
@@ -6,15 +6,15 @@ Run one again with the same ``out_dir`` to resume after a stop, or to take in fi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import week_end
+from tallyloom.functions.dates import strict_date, week_end
 from tallyloom.functions.formulas import line_total
+from tallyloom.functions.text import tidy_label
 from tallyloom.operators.cleaning import dedup_first, reconcile
 from tallyloom.operators.columns import drop_missing
 from tallyloom.operators.scaling import read_scales, scale_table
 from tallyloom.plans.energy.readings import demand_rows
 from tallyloom.plans.energy.series import USABLE
 from tallyloom.plans.magnetic.recordings import parse_lines, samples, score_samples
-from tallyloom.plans.retail.cleaning import tidy_orders
 from tallyloom.sources.files import load_or_create, read_parquet
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.workspace import JobOutput
@@ -22,15 +22,25 @@ from tallyloom.streaming.feeds import catch_up, replay
 from tallyloom.streaming.sinks import StoredTable, id_blocks
 
 
+def _arrivals(output: JobOutput, data_dir: str, table: str, batches: int) -> DataFrame:
+    return replay(read_table(output.spark, data_dir, table), output.path(f"arrivals/{table}"), batches)
+
+
 def stream_energy_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Append the weather-adjusted demand of arriving readings to a stored table, each reading once."""
     output = JobOutput(spark, "stream", out_dir)
-    demand = demand_rows(replay(read_table(spark, data_dir, "meter_readings"), output.path("arrivals/readings"), batches))
+    demand = demand_rows(_arrivals(output, data_dir, "meter_readings", batches))
     table = StoredTable(output.path("demand"), demand.schema, id_blocks("reading_id"))
     catch_up(demand.writeStream.foreachBatch(table.append_new("reading_id")), output.path("checkpoints/demand"))
     return table.read(spark)
 
 
+def _as_days(readings: DataFrame) -> DataFrame:
+    return drop_missing(readings, USABLE).selectExpr(
+        "consumer_id", "date(read_at) AS read_date", "1L AS n_readings", "power_kw AS total_kw", "power_kw AS peak_kw"
+    )
+
+
 def _add_up_days(days: DataFrame) -> DataFrame:
     return days.groupBy("consumer_id", "read_date").agg(
         F.sum("n_readings").alias("n_readings"), F.sum("total_kw").alias("total_kw"), F.max("peak_kw").alias("peak_kw")
@@ -40,24 +50,26 @@ def _add_up_days(days: DataFrame) -> DataFrame:
 def stream_daily_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Keep each consumer's daily power totals up to date as readings arrive, however late they are."""
     output = JobOutput(spark, "stream", out_dir)
-    readings = replay(read_table(spark, data_dir, "meter_readings"), output.path("arrivals/readings"), batches)
-    days = drop_missing(readings, USABLE).selectExpr(
-        "consumer_id", "date(read_at) AS read_date", "1L AS n_readings", "power_kw AS total_kw", "power_kw AS peak_kw"
-    )
-    table = StoredTable(output.path("daily_totals"), days.schema, week_end("read_date"))
-    catch_up(days.writeStream.foreachBatch(table.merge(_add_up_days)), output.path("checkpoints/daily_totals"))
+    readings = _arrivals(output, data_dir, "meter_readings", batches)
+    table = StoredTable(output.path("daily_totals"), _as_days(readings).schema, week_end("read_date"))
+    upsert = table.merge(_as_days, _add_up_days)
+    catch_up(readings.writeStream.foreachBatch(upsert), output.path("checkpoints/daily_totals"))
     return table.read(spark)
 
 
+def _checked_orders(rows: DataFrame) -> DataFrame:
+    tidy = {"order_date": strict_date("order_date"), "city": tidy_label("city"), "product": tidy_label("product")}
+    checked = reconcile(rows.withColumns(tidy), "total", line_total("quantity", "price", "discount"))
+    return checked.select("order_id", "row_id", *tidy, "total", "total_was_wrong")
+
+
 def stream_first_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Keep one tidy row per order id as export rows arrive: the earliest in the export, even if it arrives last."""
     output = JobOutput(spark, "stream", out_dir)
-    rows = replay(read_table(spark, data_dir, "retail_orders"), output.path("arrivals/orders"), batches)
-    checked = reconcile(tidy_orders(rows), "total", line_total("quantity", "price", "discount"))
-    orders = checked.select("order_id", "row_id", "order_date", "city", "product", "total", "total_was_wrong")
-    table = StoredTable(output.path("first_orders"), orders.schema, id_blocks("order_id"))
-    keep_first = table.merge(lambda candidates: dedup_first(candidates, ["order_id"], ["row_id"]))
-    catch_up(orders.writeStream.foreachBatch(keep_first), output.path("checkpoints/first_orders"))
+    rows = _arrivals(output, data_dir, "retail_orders", batches)
+    table = StoredTable(output.path("first_orders"), _checked_orders(rows).schema, id_blocks("order_id"))
+    upsert = table.merge(_checked_orders, lambda candidates: dedup_first(candidates, ["order_id"], ["row_id"]))
+    catch_up(rows.writeStream.foreachBatch(upsert), output.path("checkpoints/first_orders"))
     return table.read(spark)
 
 
@@ -70,7 +82,7 @@ def stream_magnetic_spikes(
     baseline = load_or_create(
         spark, output.path("magnetic_baseline"), lambda: scale_table(samples(parse_lines(lines)), ["magnitude"])
     )
-    arriving = samples(parse_lines(replay(lines, output.path("arrivals/magnetic_lines"), batches)))
+    arriving = samples(parse_lines(_arrivals(output, data_dir, "magnetic_lines", batches)))
     alerts = score_samples(arriving, read_scales(baseline)["magnitude"]).where("is_spike").drop("is_spike")
     stored = output.path("magnetic_alerts")
     catch_up(alerts.writeStream.format("parquet").option("path", stored), output.path("checkpoints/magnetic_alerts"))

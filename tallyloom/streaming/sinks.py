@@ -11,6 +11,7 @@ from tallyloom.sources import filesystem
 from tallyloom.sources.files import read_parquet, write_parquet
 
 BatchWriter = Callable[[DataFrame, int], None]
+Step = Callable[[DataFrame], DataFrame]
 
 _PARTITION = "part"
 
@@ -58,8 +59,8 @@ class StoredTable:
 
         return write
 
-    def merge(self, combine: Callable[[DataFrame], DataFrame]) -> BatchWriter:
-        """Upsert each batch; ``combine`` reduces stored and new rows to one per key.
+    def merge(self, prepare: Step, combine: Step) -> BatchWriter:
+        """Upsert each batch. ``prepare`` gives it the table's columns; ``combine`` reduces rows to one per key.
 
         The new contents of the touched partitions are written aside and marked with the batch's number before they
         replace the old ones. A batch that finds its own mark only repeats that last step.
@@ -69,7 +70,8 @@ class StoredTable:
         def write(batch: DataFrame, batch_id: int) -> None:
             spark, mark = batch.sparkSession, f"{pending}/_BATCH_{batch_id}"
             if not filesystem.exists(spark, mark):
-                write_parquet(self._clustered(combine(self._touched(batch).unionByName(batch))), pending)
+                rows = prepare(batch)
+                write_parquet(self._clustered(combine(self._touched(rows).unionByName(rows))), pending)
                 filesystem.write_text(spark, mark, "")
             merged = read_parquet(spark, pending, self.schema).withColumn(_PARTITION, self.partition)
             replacing = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
