@@ -1,10 +1,10 @@
 """Run a ready-made job from the command line: ``python -m tallyloom JOB DATA_DIR [--out OUT_DIR]``."""
 
-import argparse
 import importlib
 import inspect
 import logging
 import pkgutil
+from argparse import ArgumentParser, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -30,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show the start of its result; with ``--out``, store the result under the job's name."""
     jobs = find_jobs()
     listing = "\n".join(f"  {name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
-    parser = argparse.ArgumentParser("tallyloom", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)
+    parser = ArgumentParser("tallyloom", epilog=f"jobs:\n{listing}", formatter_class=RawTextHelpFormatter)
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder with the input tables")
     parser.add_argument("--out", metavar="OUT_DIR", help="the folder for the result and the job's other outputs")

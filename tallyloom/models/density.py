@@ -34,7 +34,8 @@ def _in_cells_nearby(rows: DataFrame, side: float, eps: float) -> DataFrame:
     """A copy of each row in every cell that may hold a neighbour of its own cell's points."""
     reach = math.floor(eps / side) + 1
     for axis in _CELL:
-        rows = rows.withColumn(axis, F.explode(F.array_distinct(F.array(*[F.col(axis) + d for d in range(-reach, reach + 1)]))))
+        shifted = F.array(*[F.col(axis) + shift for shift in range(-reach, reach + 1)])
+        rows = rows.withColumn(axis, F.explode(F.array_distinct(shifted)))
     return rows
 
 
@@ -68,14 +69,17 @@ def _crowded_links(points: DataFrame, side: float, eps: float) -> DataFrame:
         finer = {"parent": F.col("box"), "box": F.xxhash64("box", *_cell_of(side))}
         points = checkpointed(balanced_join(points, wanted, ["box"], "left_semi").withColumns(finer))
         parts = _boxes(points, ["parent"]).select("parent", "outline")
-        pairs = balanced_join(balanced_join(undecided, parts.toDF("box_a", "a"), ["box_a"]), parts.toDF("box_b", "b"), ["box_b"])
+        pairs = undecided
+        for end in ("a", "b"):
+            pairs = balanced_join(pairs, parts.toDF(f"box_{end}", end), [f"box_{end}"])
 
 
 def _neighbourhoods(points: DataFrame, searchers: DataFrame, side: float, eps: float) -> DataFrame:
     """For each searching point: its anchor ``src``, the ``count`` of its neighbours and their distinct ``anchors``."""
-    probes = _in_cells_nearby(searchers.selectExpr(*_CELL, "id AS probe", "anchor AS src", "x AS px", "y AS py"), side, eps)
-    pairs = balanced_join(points, probes, _CELL).where(_within("x - px", "y - py", eps))
-    return checkpointed(pairs.groupBy("probe", "src").agg(F.count("*").alias("count"), F.collect_set("anchor").alias("anchors")))
+    probes = searchers.selectExpr(*_CELL, "id AS probe", "anchor AS src", "x AS px", "y AS py")
+    pairs = balanced_join(points, _in_cells_nearby(probes, side, eps), _CELL).where(_within("x - px", "y - py", eps))
+    groups = pairs.groupBy("probe", "src")
+    return checkpointed(groups.agg(F.count("*").alias("count"), F.collect_set("anchor").alias("anchors")))
 
 
 def dbscan(
@@ -106,4 +110,4 @@ def dbscan(
     touched = contacts.where(~core).join(cores.withColumnRenamed("anchor", "dst"), "dst")
     borders = touched.groupBy("src").agg(F.lit(False), F.min("cluster_id"))
     labelled = balanced_join(points.select("id", "anchor"), checkpointed(cores.union(borders)), ["anchor"], "left")
-    return labelled.fillna({"is_core": False, "cluster_id": NOISE}).select(F.col("id").alias(id_col), "is_core", "cluster_id")
+    return labelled.drop("anchor").fillna({"is_core": False, "cluster_id": NOISE}).withColumnRenamed("id", id_col)

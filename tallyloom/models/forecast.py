@@ -49,7 +49,7 @@ def _additive(days: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def arima_forecast(days: Ordered, col: str, p: int = 5, d: int = 1, steps: int = 10) -> DataFrame:
-    """For each series of at least ``MIN_DAYS`` values: ``step_no``, ``forecast_date`` and ARIMA(p, d, 0) ``forecast``."""
+    """Per series of ``MIN_DAYS`` or more: ``step_no``, ``forecast_date`` and the ARIMA(p, d, 0) ``forecast``."""
 
     def forecast(dates: np.ndarray, values: np.ndarray) -> tuple:
         ahead = np.arange(1, steps + 1)
@@ -60,9 +60,9 @@ def arima_forecast(days: Ordered, col: str, p: int = 5, d: int = 1, steps: int =
 
 
 def additive_forecast(days: Ordered, col: str, steps: int = 10, coverage: float = 0.8) -> DataFrame:
-    """For each day of a series and ``steps`` more: ``actual``, ``trend``, ``weekly``, ``forecast``, ``lower``, ``upper``.
+    """For each day of a series and ``steps`` more: ``actual``, ``trend``, ``weekly`` and their sum ``forecast``.
 
-    The interval comes from the quantiles of the series' residuals, and widens as the trend is extended.
+    The interval from ``lower`` to ``upper`` follows the series' residuals, and widens as the trend is extended.
     """
 
     def forecast(dates: np.ndarray, values: np.ndarray) -> tuple:
@@ -73,7 +73,8 @@ def additive_forecast(days: Ordered, col: str, steps: int = 10, coverage: float
         below, above = np.quantile(values - fitted[:known], [(1 - coverage) / 2, (1 + coverage) / 2])
         widening = np.append(np.ones(known), np.sqrt(1 + leverage[known:]))
         actual = np.append(values, np.full(steps, np.nan))
-        return dates, actual, trend, weekly, fitted, fitted + min(below, 0) * widening, fitted + max(above, 0) * widening
+        lower, upper = fitted + min(below, 0) * widening, fitted + max(above, 0) * widening
+        return dates, actual, trend, weekly, fitted, lower, upper
 
     (day,) = days.order
     schema = f"{day} date, actual double, trend double, weekly double, forecast double, lower double, upper double"

@@ -34,7 +34,8 @@ def _coreset(points: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.nd
     remoteness = squared_distance(features, mean) / (sum(variance) or 1.0)
     chances = points.select(vector(features).alias("point"), ((1 + remoteness) * size / (2 * count)).alias("chance"))
     drawn = chances.where(F.rand(seed) < F.col("chance")).toArrow()
-    return as_matrix(drawn["point"]), 1 / np.minimum(drawn["chance"], 1)
+    distinct, copies = np.unique(as_matrix(drawn["point"]), axis=0, return_inverse=True)
+    return distinct, np.bincount(copies, 1 / np.minimum(drawn["chance"], 1))
 
 
 def _one_start(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> tuple[float, list[Centre]]:
@@ -75,7 +76,8 @@ def kmeans(
     scatter = F.count("*") * sum(map(F.var_pop, features))
     figures = [vector([F.avg(name) for name in features]), F.sum("squared_distance"), scatter]
     for _ in range(_MAX_ITERATIONS):
-        _, means, costs, new_costs = zip(*assign_clusters(points, features, centres).groupBy("cluster").agg(*figures).collect())
+        clusters = assign_clusters(points, features, centres).groupBy("cluster").agg(*figures).collect()
+        _, means, costs, new_costs = zip(*clusters)
         centres = sorted(map(tuple, means))
         if sum(new_costs) >= (1 - _LEAST_GAIN) * sum(costs):
             break

@@ -26,7 +26,7 @@ def mlp_classify(
     hidden: Sequence[int] = (64, 32),
     schedule: Schedule = Schedule(learning_rate=0.003),
 ) -> DataFrame:
-    """Learn a 0/1 label where it is known, and add ``probability`` and ``predicted`` to all rows with known features."""
+    """Learn a 0/1 label, and add ``probability`` and ``predicted`` to all rows with known features."""
     model = train(df, features, [label], Dense((len(features), *hidden, 1), log_loss=True), schedule)
     return with_prediction(drop_missing(df, features), model.outputs(features)[0] if model.n_rows else F.lit(None))
 
@@ -53,7 +53,8 @@ def autoencode(
     given = vector(features)
     n_missing = len(features) - F.size(F.array_compact(given))
     rebuilt = nan_to_null(df, features).withColumns({"n_missing": n_missing, "reconstruction": model.outputs(features)})
-    return rebuilt.withColumn("restored", F.zip_with(given, "reconstruction", lambda own, guess: F.coalesce(own, guess)))
+    restored = F.zip_with(given, "reconstruction", lambda own, guess: F.coalesce(own, guess))
+    return rebuilt.withColumn("restored", restored)
 
 
 def lstm_predict(

@@ -69,7 +69,7 @@ def group_profile(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
 
 
 def group_delta(before: DataFrame, after: DataFrame, by: Sequence[str], col: str) -> DataFrame:
-    """What each group lost when ``before`` was thinned to ``after``: both sums, ``sum_removed`` and ``rows_removed``."""
+    """What each group lost between ``before`` and ``after``: both sums, ``sum_removed`` and ``rows_removed``."""
 
     def totals(df: DataFrame, stage: str) -> DataFrame:
         figures = {"rows": F.count("*"), "values": F.count_if(F.col(col) != 0), "sum": sum_or_zero(col)}
@@ -105,7 +105,7 @@ def pivot_sum(df: DataFrame, index: Sequence[str], columns: str, col: str, value
 
 
 def seasonal_range(df: DataFrame, ts: str, by: Sequence[str], col: str) -> DataFrame:
-    """Per group, the sums ``m01`` to ``m12`` by month of the year, and the ``seasonal_range`` between their extremes."""
+    """Per group, the sums ``m01`` to ``m12`` by month of the year, and the ``seasonal_range`` that they span."""
     names = [f"m{month:02d}" for month in range(1, 13)]
     months = pivot_sum(df.withColumn("_month", F.month(ts)), by, "_month", col, range(1, 13)).toDF(*by, *names)
     return months.withColumn("seasonal_range", F.greatest(*names) - F.least(*names))
@@ -140,7 +140,7 @@ def sampled_integral(df: DataFrame, col: str, keys: Sequence[str] = (), span: fl
 def layout_grid(
     df: DataFrame, by: str, col: str, layout: Mapping[str, tuple[int, int]], shape: tuple[int, int] = (3, 3)
 ) -> DataFrame:
-    """One row per ``grid_row`` and ``grid_col``, with the label that ``layout`` puts there, ``n_values`` and ``mean``."""
+    """One row per ``grid_row`` and ``grid_col``, with its label in ``layout``, ``n_values`` and ``mean``."""
     labels = {cell: label for label, cell in layout.items()}
     cells = []
     for row in range(shape[0]):

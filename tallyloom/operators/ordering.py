@@ -56,8 +56,10 @@ class Pivots:
         cols = [quoted(name) for name in (*keys, *order)]
         lots = df.selectExpr(*cols, f"{_series_hash(keys)} AS _series", f"bigint(rand(0) * {2**53}) AS _draw")
         winner = ", ".join(f"min_by({name}, _draw) AS {name}" for name in (*cols, "_series"))
-        slots = lots.groupBy(F.col("_draw") % (_SAMPLES_PER_RANGE * 2**depth)).agg(F.expr(f"struct({winner}) AS row"))
-        drawn = json.loads(slots.selectExpr("to_json(sort_array(collect_list(row)))").first()[0]) or [{"_series": 0}]
+        n_slots = _SAMPLES_PER_RANGE * 2**depth
+        slots = lots.groupBy(F.col("_draw") % n_slots).agg(F.expr(f"struct({winner}) AS row"))
+        texts = slots.orderBy("row").select(F.to_json("row")).head(n_slots)
+        drawn = [json.loads(text) for (text,) in texts] or [{"_series": 0}]
 
         sample, repeats = zip(*((row, len(list(copies))) for row, copies in groupby(drawn)))
         levels = [
@@ -176,7 +178,7 @@ class Ordered:
         return self.over(self.rows.join(F.broadcast(carried), identity == F.col("_piece"), "left").drop("_piece"))
 
     def running_sum(self, value: Column, out: str, total: str | None = None) -> "Ordered":
-        """Add the sum of ``value`` up to and including each row, and if asked the series' ``total``. NULL counts as 0."""
+        """Add the sum of ``value`` up to each row, and if asked the series' ``total``. NULL counts as 0."""
         whole = self.forward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         frames = {out: up_to_here(self.forward)} | ({total: whole} if total else {})
         sums = {name: F.coalesce(F.sum(value).over(frame), F.lit(0)) for name, frame in frames.items()}
@@ -185,7 +187,8 @@ class Ordered:
         beside = {"_earlier": F.sum("_sum").over(self.earlier_pieces), "_later": F.sum("_sum").over(self.later_pieces)}
         carried = self.carry({"_sum": F.sum(value)}, lambda pieces: pieces.withColumns(beside))
         outside = {out: "coalesce(_earlier, 0)", total: "coalesce(_earlier, 0) + coalesce(_later, 0)"}
-        return carried.with_columns({name: F.expr(outside[name]) + inside for name, inside in sums.items()}).drop(*beside)
+        columns = {name: F.expr(outside[name]) + inside for name, inside in sums.items()}
+        return carried.with_columns(columns).drop(*beside)
 
     def lagged(self, col: str, lags: Mapping[str, int]) -> "Ordered":
         """For each ``{name: k}``, add the value of ``col`` that lies ``k`` rows earlier in the series."""

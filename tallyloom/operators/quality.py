@@ -68,9 +68,8 @@ def cleaning_impact(before: DataFrame, after: DataFrame, cols: Sequence[str]) ->
 
     both = side_by_side(figures(before, "before"), figures(after, "after"))
     rows = both.select(F.inline(F.arrays_zip(F.lit(list(cols)).alias("column_name"), "before", "after")))
-    return rows.selectExpr(
-        "column_name", "before.n AS n_before", "after.n AS n_after", "before.mean AS mean_before", "after.mean AS mean_after"
-    )
+    flat = [f"{stage}.{figure} AS {figure}_{stage}" for figure in ("n", "mean") for stage in ("before", "after")]
+    return rows.selectExpr("column_name", *flat)
 
 
 def downcast_error(col: str) -> Column:

@@ -45,7 +45,8 @@ def _between_known(series: Ordered, col: str) -> Ordered:
     """Add each row's ``_step`` in its series, and the ``_earlier`` and ``_later`` nearest known (step, value)."""
     point = f"if({quoted(col)} IS NULL, NULL, struct(_step AS step, {quoted(col)} AS value))"
     known = F.expr(point)
-    earlier, later = (F.coalesce(known, F.expr(f"{look}({point}) IGNORE NULLS").over(series.forward)) for look in ("lag", "lead"))
+    earlier = F.coalesce(known, F.expr(f"lag({point}) IGNORE NULLS").over(series.forward))
+    later = F.coalesce(known, F.expr(f"lead({point}) IGNORE NULLS").over(series.forward))
     stepped = series.with_columns({"_step": F.row_number().over(series.forward).cast("bigint")})
     if not series.split:
         return stepped.with_columns({"_earlier": earlier, "_later": later})
@@ -75,7 +76,8 @@ def fill_gaps(
     ``forward`` repeats the nearest earlier value and ``backward`` the nearest later one. ``linear`` draws a straight
     line between the two by row position; it leaves a leading gap open and holds the last value in a trailing one.
     """
-    line = "_earlier.value + (_later.value - _earlier.value) * try_divide(_step - _earlier.step, _later.step - _earlier.step)"
+    progress = "try_divide(_step - _earlier.step, _later.step - _earlier.step)"
+    line = f"_earlier.value + (_later.value - _earlier.value) * {progress}"
     fills = {forward: "_earlier.value", backward: "_later.value", linear: f"coalesce({line}, _earlier.value)"}
     columns = {out: F.expr(formula) for out, formula in fills.items() if out}
     return _between_known(series, col).with_columns(columns).drop("_step", "_earlier", "_later")
@@ -98,23 +100,20 @@ def interpolate_linear(series: Ordered, col: str) -> Ordered:
 
 def _lag_moments(series: Ordered, col: str) -> DataFrame:
     """Per series, the moments of the pairs of each value ``x`` and its successor ``y``, and the ``last`` value."""
-    x = F.when(F.col(col).isNotNull(), F.col(f"{col}_lag1"))
-    y = F.when(x.isNotNull(), F.col(col))
-    groups = lag_features(series, col).rows.groupBy(*series.keys)
-    return groups.agg(
-        F.count(x).alias("n_pairs"),
-        F.covar_pop(x, y).alias("covariance"),
+    lagged = series.lagged(col, {"_previous": 1}).rows
+    paired = F.col(col).isNotNull() & F.col("_previous").isNotNull()
+    pairs = lagged.withColumns({"_x": F.when(paired, F.col("_previous")), "_y": F.when(paired, F.col(col))})
+    per_side = ["avg(_{0}) AS mean_{0}", "var_pop(_{0}) AS var_{0}", "max(_{0}) - min(_{0}) AS span_{0}"]
+    return pairs.groupBy(*series.keys).agg(
+        F.count("_x").alias("n_pairs"),
+        F.covar_pop("_x", "_y").alias("covariance"),
         F.max_by(col, F.struct(*series.order)).alias("last"),
-        *[
-            figure.alias(f"{name}_{side}")
-            for side, value in (("x", x), ("y", y))
-            for name, figure in (("mean", F.avg(value)), ("var", F.var_pop(value)), ("span", F.max(value) - F.min(value)))
-        ],
+        *[F.expr(figure.format(side)) for side in "xy" for figure in per_side],
     )
 
 
 def autocorrelation(series: Ordered, col: str) -> DataFrame:
-    """Per series, ``n_pairs`` of consecutive values and their Pearson ``autocorrelation``; NULL if a side is constant."""
+    """Per series, ``n_pairs`` of neighbours and their Pearson ``autocorrelation``; NULL if a side is constant."""
     pearson = "if(span_x > 0 AND span_y > 0, try_divide(covariance, sqrt(var_x) * sqrt(var_y)), NULL)"
     return _lag_moments(series, col).select(*series.keys, "n_pairs", F.expr(pearson).alias("autocorrelation"))
 

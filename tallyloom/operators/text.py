@@ -31,7 +31,8 @@ def normalize_tokens(docs: DataFrame, id_col: str, text: str, lexicon: DataFrame
 
 def word_frequencies(tokens: DataFrame, id_col: str) -> DataFrame:
     """For each ``term``, its ``n_occurrences`` and the ``n_documents`` that hold it."""
-    return tokens.groupBy("term").agg(F.count("*").alias("n_occurrences"), F.count_distinct(id_col).alias("n_documents"))
+    groups = tokens.groupBy("term")
+    return groups.agg(F.count("*").alias("n_occurrences"), F.count_distinct(id_col).alias("n_documents"))
 
 
 def term_counts(docs: DataFrame, keep: Sequence[str], text: str) -> DataFrame:

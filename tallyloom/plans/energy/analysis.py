@@ -24,7 +24,7 @@ _EXPORT = "readings_csv"
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "meter_readings"), "reading_id")
+    return spread(read_table(spark, data_dir, "meter_readings"))
 
 
 def _cache_rows(readings: DataFrame) -> DataFrame:

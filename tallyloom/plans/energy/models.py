@@ -25,7 +25,9 @@ def _loads(spark: SparkSession, data_dir: str) -> Ordered:
 
 def load_regimes(readings: DataFrame, k: int = 3, fraction: float = 0.1) -> DataFrame:
     """Centres of power and temperature fitted on a sample, each with the size and spread of its cluster in all rows."""
-    centres = kmeans(sample_rows(readings.select(*MEASUREMENTS), None, fraction), MEASUREMENTS, k)
+    sample = sample_rows(readings.select(*MEASUREMENTS), None, fraction)
+    # A handful of readings may leave the sample empty.
+    centres = kmeans(sample, MEASUREMENTS, k) or kmeans(readings, MEASUREMENTS, k)
     clusters = assign_clusters(readings, MEASUREMENTS, centres).groupBy(
         F.col("cluster").alias("cluster_no"),
         F.col("centre")[0].alias("centre_power"),

@@ -132,7 +132,8 @@ FROM calendar GROUP BY 1, 2"""
 DECOMPOSITION = f"""{_CALENDAR},
 trends AS (
     SELECT *, isodow(read_date) AS phase, CASE WHEN count(*) OVER around = 7 THEN avg(total_kw) OVER around END AS trend
-    FROM calendar WINDOW around AS (PARTITION BY consumer_id ORDER BY read_date ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)
+    FROM calendar
+    WINDOW around AS (PARTITION BY consumer_id ORDER BY read_date ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)
     QUALIFY count(*) OVER (PARTITION BY consumer_id) >= 14
 ),
 pattern AS (
@@ -145,7 +146,8 @@ FROM trends JOIN pattern USING (consumer_id, phase)"""
 
 FILLED_READINGS = f"""{_SERIES},
 around AS (
-    SELECT *, last(power_kw IGNORE NULLS) OVER rising AS forward_kw, last(power_kw IGNORE NULLS) OVER falling AS backward_kw,
+    SELECT *, last(power_kw IGNORE NULLS) OVER rising AS forward_kw,
+        last(power_kw IGNORE NULLS) OVER falling AS backward_kw,
         max(step) FILTER (power_kw IS NOT NULL) OVER rising AS step_before,
         min(step) FILTER (power_kw IS NOT NULL) OVER falling AS step_after
     FROM series

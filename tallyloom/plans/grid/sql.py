@@ -8,8 +8,9 @@ WITH RECURSIVE nodes AS (
     ) WHERE node_id IS NOT NULL
 ),
 neighbours AS (
-    SELECT * FROM (SELECT from_id AS node_id, to_id AS other FROM grid_links UNION SELECT to_id, from_id FROM grid_links)
-    WHERE node_id != other
+    SELECT * FROM (
+        SELECT from_id AS node_id, to_id AS other FROM grid_links UNION SELECT to_id, from_id FROM grid_links
+    ) WHERE node_id != other
 )"""
 
 _COMPONENTS = f"""{_GRAPH},

@@ -34,4 +34,5 @@ def samples(parsed: DataFrame) -> DataFrame:
 
 def score_samples(measured: DataFrame, baseline: Scale | None = None) -> DataFrame:
     """Add the absolute ``z_score`` of each magnitude and ``is_spike``, against all the samples or a ``baseline``."""
-    return zscore_outliers(measured, "magnitude", flag="is_spike", scale=baseline).withColumn("z_score", F.abs("z_score"))
+    scored = zscore_outliers(measured, "magnitude", flag="is_spike", scale=baseline)
+    return scored.withColumn("z_score", F.abs("z_score"))

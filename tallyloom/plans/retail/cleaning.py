@@ -137,15 +137,17 @@ def orders_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the data quality of the orders before and after cleaning."""
     cleaning = OrderCleaning(read_table(spark, data_dir, "retail_orders"))
     stages = {"raw": cleaning.raw, "clean": cleaning.enriched(read_table(spark, data_dir, "product_catalog"))}
-    scores = [quality_index(df.drop("row_id"), "order_id").withColumn("stage", F.lit(name)) for name, df in stages.items()]
+    scores = [
+        quality_index(df.drop("row_id"), "order_id").withColumn("stage", F.lit(name)) for name, df in stages.items()
+    ]
     return concat(scores).select("stage", "n_rows", "missing_share", "repeated_share", "quality_index")
 
 
 def orders_top_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store revenue by city and product before and after price outliers go, and return the best three of each."""
     cleaning = OrderCleaning(read_table(spark, data_dir, "retail_orders"))
-    cell = ["city", "product"]
-    stages = {"before": cleaning.reconciled, "after": cleaning.inliers}
-    revenue = {name: group_sum(df.withColumnRenamed("total", "revenue"), cell, "revenue") for name, df in stages.items()}
-    stored = JobOutput(spark, "order-cells", out_dir).tables({f"cells_{name}": df for name, df in revenue.items()})
-    return top_cells({name: stored[f"cells_{name}"] for name in stages}, cell, "revenue").withColumnRenamed("rank", "cell_rank")
+    cell, stages = ["city", "product"], {"before": cleaning.reconciled, "after": cleaning.inliers}
+    sums = {f"cells_{name}": group_sum(df, cell, "total") for name, df in stages.items()}
+    stored = JobOutput(spark, "order-cells", out_dir).tables(sums)
+    best = top_cells(dict(zip(stages, stored.values())), cell, "total")
+    return best.withColumnsRenamed({"rank": "cell_rank", "total": "revenue"})

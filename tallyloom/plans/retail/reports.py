@@ -10,7 +10,14 @@ from tallyloom.functions.formulas import percent
 from tallyloom.functions.missing import sum_or_zero
 from tallyloom.functions.text import tidy_label
 from tallyloom.models.linear import compare_models, corr_matrix
-from tallyloom.operators.aggregates import best_month, group_delta, group_profile, group_sum, seasonal_range, with_percent
+from tallyloom.operators.aggregates import (
+    best_month,
+    group_delta,
+    group_profile,
+    group_sum,
+    seasonal_range,
+    with_percent,
+)
 from tallyloom.operators.cleaning import dedup_first, normalize_labels
 from tallyloom.operators.columns import filter_in
 from tallyloom.operators.joins import lookup_join, side_by_side

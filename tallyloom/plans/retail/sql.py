@@ -13,7 +13,9 @@ tidied AS (SELECT * REPLACE ({_TIDIED}) FROM raw)"""
 
 _STAGES = f"""{_ORDERS},
 imputed AS (
-    SELECT raw.* REPLACE (coalesce(quantity, usual_quantity) AS quantity, coalesce(discount, usual_discount) AS discount)
+    SELECT raw.* REPLACE (
+        coalesce(quantity, usual_quantity) AS quantity, coalesce(discount, usual_discount) AS discount
+    )
     FROM raw LEFT JOIN (
         SELECT product, median(quantity) AS usual_quantity, median(discount) AS usual_discount FROM raw GROUP BY 1
     ) USING (product)

@@ -8,7 +8,9 @@ _REVIEWS = "WITH distinct_reviews AS (SELECT DISTINCT * FROM reviews)"
 
 WORD_FREQUENCIES = f"""{_REVIEWS}
 SELECT coalesce(lemma, word) AS term, count(*) AS n_occurrences, count(DISTINCT review_id) AS n_reviews
-FROM (SELECT review_id, unnest(regexp_extract_all(replace(lower(body), '.', ''), {_WORD})) AS word FROM distinct_reviews)
+FROM (
+    SELECT review_id, unnest(regexp_extract_all(replace(lower(body), '.', ''), {_WORD})) AS word FROM distinct_reviews
+)
 LEFT JOIN lexicon USING (word) WHERE is_stop IS NOT TRUE GROUP BY 1"""
 
 BAG_OF_WORDS = f"""
@@ -30,7 +32,9 @@ prior AS (
 )
 SELECT review_id, liked, odds + coalesce(evidence, 0) AS log_odds, (log_odds > 1e-9)::INT AS predicted
 FROM prior, distinct_reviews
-LEFT JOIN (SELECT review_id, sum(evidence) AS evidence FROM tokens JOIN model USING (term) GROUP BY 1) USING (review_id)"""
+LEFT JOIN (
+    SELECT review_id, sum(evidence) AS evidence FROM tokens JOIN model USING (term) GROUP BY 1
+) USING (review_id)"""
 
 _SENTIMENT = rf"""{_REVIEWS},
 tokens AS (

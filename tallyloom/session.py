@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyloom.sources.filesystem import reads_few_small_files
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +22,7 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_ONE_TASK_BYTES = 128 * 2**20
 _BYTES_PER_UNIT = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
@@ -41,11 +44,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * _BYTES_PER_UNIT[unit]
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Share costly per-row work among all cores when the input has too few files to do so. Large inputs stay put."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if 0 < len(df.inputFiles()) < cores else df
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Share costly per-row work among all cores when the input is too small to occupy them. Large inputs stay put."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *keys) if reads_few_small_files(df, cores, _ONE_TASK_BYTES) else df
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -65,9 +65,9 @@ def _write_sqlite(df: DataFrame, file: Path, table: str) -> None:
     columns = ", ".join(f"{_identifier(name)} {_STORAGE_CLASSES[kind]}" for name, kind in types.items())
 
     def insert(rows: Iterator) -> None:
+        part = TaskContext.get().partitionId()
         with _transaction(file, writing=True) as database:
-            receipt = database.execute(f"INSERT OR IGNORE INTO {receipts} VALUES (?)", [TaskContext.get().partitionId()])
-            if receipt.rowcount:
+            if database.execute(f"INSERT OR IGNORE INTO {receipts} VALUES (?)", [part]).rowcount:
                 database.executemany(f"INSERT INTO {incoming} VALUES ({', '.join('?' * len(types))})", rows)
 
     file.parent.mkdir(parents=True, exist_ok=True)
@@ -87,7 +87,8 @@ def _read_sqlite(spark: SparkSession, file: Path, table: str, schema: StructType
     arrow_schema, source = to_arrow_schema(stored), _identifier(table)
     query = f"SELECT {', '.join(map(quoted, schema.names))} FROM {source} WHERE rowid BETWEEN ? AND ?"
     with _transaction(file) as database:
-        low, high = (database.execute(f"SELECT {end}(rowid) FROM {source}").fetchone()[0] or 0 for end in ("min", "max"))
+        low = database.execute(f"SELECT min(rowid) FROM {source}").fetchone()[0] or 0
+        high = database.execute(f"SELECT max(rowid) FROM {source}").fetchone()[0] or 0
     span = high - low + 1
     tasks = min(1 + span // _ROWIDS_PER_TASK, shuffle_partitions(spark))
 

@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -22,6 +24,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if not name.startswith(("_", "."))]
 
 
+def reads_few_small_files(df: DataFrame, count: int, size: int) -> bool:
+    """Whether a table comes from fewer than ``count`` files, none of them larger than ``size`` bytes."""
+    files = df._jdf.inputFiles()
+    located = (_locate(df.sparkSession, unquote(file)) for file in files)
+    return 0 < len(files) < count and all(system.getFileStatus(file).getLen() <= size for system, file in located)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished folder its final name."""
     system, location = _locate(spark, source)

@@ -33,7 +33,7 @@ def _property(name: str, kind: DataType) -> Column:
 def geo_features(sheets: DataFrame, keep: Sequence[str], geojson: str, properties: str) -> DataFrame:
     """One row per feature: ``feature_no``, the declared ``properties``, ``geometry_type`` and ``geometry_json``.
 
-    A property that is absent or does not have its declared type is NULL. Unreadable texts give no rows.
+    An absent property is NULL, and so is a numeric one that holds no such number. Unreadable texts give no rows.
     """
     features = sheets.select(*keep, F.posexplode(features_of(geojson)).alias("feature_no", "_feature"))
     geometry = F.to_json(F.try_variant_get("_feature", "$.geometry", "variant"))

@@ -25,7 +25,17 @@ def _with_copies(rng: random.Random, rows: list) -> list:
 
 
 def _orders(rng: random.Random) -> list:
-    cities = ["velmora", f"{NO_BREAK}VELMORA\t", "Ostrelle ", "kel'voran", "нова тулімка", "éSKAVEL-on-sea", "", " ", None]
+    cities = [
+        "velmora",
+        f"{NO_BREAK}VELMORA\t",
+        "Ostrelle ",
+        "kel'voran",
+        "нова тулімка",
+        "éSKAVEL-on-sea",
+        "",
+        " ",
+        None,
+    ]
     products = ["lamp"] * 6 + ["Lamp ", "drive 2tb", "DRIVE 2TB", "e-reader", "other", "x_y", "", None]
     bad_dates = [None, "", "2026-02-30", "2026-3-7", "2026-01-05 ", "20260105", "2026-01-05\n", "2026-13-01"]
     rows = [(-5, -1, "2025-01-01", "Lonely", "never priced", None, None, None, None, None)]
@@ -35,7 +45,9 @@ def _orders(rng: random.Random) -> list:
         price = _sometimes(rng, round(rng.uniform(5, 90), 2), 50.0, 9000.0 + row_id % 97, -700.0)
         total = _sometimes(rng, quantity * price * (1 - discount) + rng.choice([0, 0, 0, 500]))
         numbers = [_sometimes(rng, value) for value in (quantity, price, discount)]
-        order_id, rating = rng.choice([7, rng.randrange(900), rng.randrange(900)]), rng.choice([None, -1, 0, 1, 2, 4, 5, 8])
+        order_id, rating = rng.choice(
+            [7, rng.randrange(900), rng.randrange(900)]
+        ), rng.choice([None, -1, 0, 1, 2, 4, 5, 8])
         rows.append((row_id, order_id, day, rng.choice(cities), rng.choice(products), *numbers, rating, total))
     return rows
 
@@ -44,14 +56,18 @@ def _readings(rng: random.Random) -> list:
     start = datetime(2025, 12, 29)
     # The second time does not exist on the clocks of the test session's zone.
     facts = [(datetime(2026, 1, 15), 2, 3.0), (datetime(2026, 3, 8, 2, 30, 0, 123456), 1, 4.5), (start, 9, None)]
-    facts += [(start + timedelta(day), 5, 0.0) for day in range(45)] + [(start, 6, 1.5), (start + timedelta(13), 6, 2.5)]
+    facts += [
+        (start + timedelta(day), 5, 0.0) for day in range(45)
+    ] + [(start, 6, 1.5), (start + timedelta(13), 6, 2.5)]
     for _ in range(1500):
         consumer, hours = rng.choice([1, 1, 1, 2, 3, 2**40]), rng.choice([*rng.sample(range(24 * 60), 4), 100])
         power = round(rng.gauss(5 + 4 * (hours > 700) + hours // 24 % 7, 2), 2)
         if not 240 <= hours < 360:
             silent = consumer == 1 and (hours < 20 or 500 < hours < 760)
             power = None if silent else _sometimes(rng, power, None, NAN, -2.0, 80.0)
-            facts.append((_sometimes(rng, start + timedelta(hours=hours), None), _sometimes(rng, consumer, None), power))
+            facts.append(
+                (_sometimes(rng, start + timedelta(hours=hours), None), _sometimes(rng, consumer, None), power)
+            )
     categories = ["home", "home", "Home", "business ", "", None, 'a "b", c']
     rows = [
         (3 * number, *fact, _sometimes(rng, round(rng.uniform(-10, 30), 1), None, NAN, 20.0), rng.choice(categories))
@@ -82,11 +98,15 @@ def _links(rng: random.Random) -> list:
 
 
 def _solar_days(rng: random.Random) -> list:
-    rows = [(plant, date(2026, 3, 1 + 2 * day), 3.0 + day, 9.0 - day**2) for plant in (1, 2, 3, 4) for day in range(plant)]
+    rows = [
+        (plant, date(2026, 3, 1 + 2 * day), 3.0 + day, 9.0 - day**2) for plant in (1, 2, 3, 4) for day in range(plant)
+    ]
     rows += [(5, date(2026, 3, 1 + day), 4.0, 0.0) for day in range(6)] + [(6, None, 1.0, 1.0)]
     for _ in range(200):
         day = _sometimes(rng, date(2026, 3, 1) + timedelta(rng.randrange(70)), None)
-        rows.append((rng.choice([7, 7, 8]), day, _sometimes(rng, rng.uniform(0, 8)), _sometimes(rng, rng.uniform(0, 90))))
+        rows.append(
+            (rng.choice([7, 7, 8]), day, _sometimes(rng, rng.uniform(0, 8)), _sometimes(rng, rng.uniform(0, 90)))
+        )
     return _with_copies(rng, rows)
 
 
@@ -113,7 +133,9 @@ def _risk_profiles(rng: random.Random) -> list:
         values[4] = values[3]
         score = 0.9 * values[0] + 0.2 * values[1] - 0.3 * values[3] + rng.gauss(0, 0.02)
         values[2] = _sometimes(rng, values[2])
-        rows.append((profile_id, *values, _sometimes(rng, score), _sometimes(rng, int(rng.gauss(score, 0.08) > 0.4), None)))
+        rows.append(
+            (profile_id, *values, _sometimes(rng, score), _sometimes(rng, int(rng.gauss(score, 0.08) > 0.4), None))
+        )
     return rows
 
 
@@ -157,7 +179,13 @@ def _photos(rng: random.Random) -> list:
 
 def _map_sheets(_: random.Random) -> list:
     outline = {"type": "Polygon", "coordinates": [[[0, 1.10], [1e-7, 0.12345678901234568], [-3, 2], [0, 1.10]]]}
-    properties = [("Aland", 10, 25), ("Antarctica", 5, 1), ("antarctica", 2**40, 1.5), (None, 4.0, "7"), ("Half", 2.5, 1)]
+    properties = [
+        ("Aland", 10, 25),
+        ("Antarctica", 5, 1),
+        ("antarctica", 2**40, 1.5),
+        (None, 4.0, "7"),
+        ("Half", 2.5, 1),
+    ]
     properties += [("Text", "12", 1), ("Empty", 0, 1), ("Sunk", -3, 1), ("Unknown", None, 1), ("Flag", True, 1)]
     features = [
         {"properties": {"name": name, "pop_est": people, "gdp_md_est": gdp}, "geometry": outline}

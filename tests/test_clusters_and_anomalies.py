@@ -61,7 +61,9 @@ def test_fewer_distinct_points_than_centres(spark):
 
 def test_isolation_forest_flags_the_outskirts(spark, data_dir):
     found = frame(isolation_forest_anomalies(spark, data_dir), "reading_id")
-    assert list(found.reading_id) == sorted(set(load(data_dir, "meter_readings").dropna(subset=MEASUREMENTS).reading_id))
+    assert list(found.reading_id) == sorted(
+        set(load(data_dir, "meter_readings").dropna(subset=MEASUREMENTS).reading_id)
+    )
     assert found.anomaly_score.between(0, 1).all()
     assert found.groupby(MEASUREMENTS).anomaly_score.nunique().max() == 1
     assert list(found.is_anomaly) == list(found.anomaly_score > found.anomaly_score.quantile(0.99))
@@ -71,7 +73,9 @@ def test_isolation_forest_flags_the_outskirts(spark, data_dir):
     assert remoteness[found.is_anomaly].mean() > 2 * remoteness[~found.is_anomaly].mean()
 
 
-@pytest.mark.parametrize(("values", "anomalies"), [([5.0], []), ([5.0] * 300, []), ([*np.linspace(0, 1, 99), 9.0], [9.0])])
+@pytest.mark.parametrize(
+    ("values", "anomalies"), [([5.0], []), ([5.0] * 300, []), ([*np.linspace(0, 1, 99), 9.0], [9.0])]
+)
 def test_isolation_forest_on_small_tables(spark, values, anomalies):
     found = frame(isolation_forest(spark.createDataFrame(pd.DataFrame({"x": values}).reset_index()), "index", ["x"]))
     assert found.anomaly_score.between(0, 1).all()
@@ -80,7 +84,9 @@ def test_isolation_forest_on_small_tables(spark, values, anomalies):
 
 def test_approximate_quartiles_are_within_a_thousandth_in_rank(spark, data_dir):
     groups = load(data_dir, "meter_readings").dropna(subset="power_kw").groupby("category").power_kw
-    for row, (category, power) in zip(frame(approx_power_fences(spark, data_dir), "category").itertuples(), groups, strict=True):
+    for row, (category, power) in zip(
+        frame(approx_power_fences(spark, data_dir), "category").itertuples(), groups, strict=True
+    ):
         assert (row.category, row.n_values) == (category, len(power))
         for share, estimate in ((0.25, row.q1), (0.5, row.q2), (0.75, row.q3)):
             assert (power < estimate).mean() - 0.001 <= share <= (power <= estimate).mean() + 0.001

@@ -14,7 +14,9 @@ SOBEL = {-1: 1, 0: 2, 1: 1}
 def gray_photos(spark, data_dir):
     for photo_id, height, width, channels, pixels in read_table(spark, data_dir, "photos").collect():
         if min(height or 0, width or 0) > 0 and channels == 3 and len(pixels or b"") == height * width * 3:
-            mixes = (Fraction(114 * b + 587 * g + 299 * r, 1000) for b, g, r in zip(pixels[::3], pixels[1::3], pixels[2::3]))
+            mixes = (
+                Fraction(114 * b + 587 * g + 299 * r, 1000) for b, g, r in zip(pixels[::3], pixels[1::3], pixels[2::3])
+            )
             yield photo_id, height, width, bytes(math.floor(mix + Fraction(1, 2)) for mix in mixes)
 
 

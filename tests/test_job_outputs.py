@@ -31,7 +31,9 @@ def reported(tmp_path):
     return lambda name: json.loads((tmp_path / f"{name}.json").read_text())
 
 
-def test_cleaning_replaces_its_table_and_reports_what_it_found(spark, sample_dir, awkward_dir, tmp_path, stored, reported):
+def test_cleaning_replaces_its_table_and_reports_what_it_found(
+    spark, sample_dir, awkward_dir, tmp_path, stored, reported
+):
     for data_dir in (sample_dir, awkward_dir):
         orders_clean_table(spark, data_dir, str(tmp_path))
     assert_matches_sql(stored("clean_orders"), awkward_dir, retail_sql.CLEAN_ORDERS)
@@ -45,23 +47,33 @@ def test_cleaning_replaces_its_table_and_reports_what_it_found(spark, sample_dir
 def test_sales_tables_add_up_to_the_clean_orders(spark, awkward_dir, tmp_path, stored):
     orders_sales_report(spark, awkward_dir, str(tmp_path))
     clean = run_sql(awkward_dir, retail_sql.CLEAN_ORDERS).to_pandas()
-    keys = {"product_revenue": ["product"], "daily_revenue": ["order_date"], "city_month_revenue": ["city", "order_date"]}
+    keys = {
+        "product_revenue": ["product"],
+        "daily_revenue": ["order_date"],
+        "city_month_revenue": ["city", "order_date"],
+    }
     for name, needed in keys.items():
         amounts = stored(name).toPandas().filter(regex=r"^(revenue|m\d\d)$")
         assert amounts.sum().sum() == pytest.approx(clean.dropna(subset=needed).total.sum())
 
 
-def test_energy_analysis_stores_its_reports_and_replaces_the_cache(spark, sample_dir, awkward_dir, tmp_path, stored, reported):
+def test_energy_analysis_stores_its_reports_and_replaces_the_cache(
+    spark, sample_dir, awkward_dir, tmp_path, stored, reported
+):
     energy_cache_build(spark, sample_dir, str(tmp_path))
     energy_load_analysis(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(stored("readings_cache"), awkward_dir, energy_sql.CACHE_ROWS)
     assert_matches_sql(stored("category_totals"), awkward_dir, energy_sql.CATEGORY_TOTALS)
-    total, high = load(awkward_dir, "meter_readings").power_kw.sum(), len(run_sql(awkward_dir, energy_sql.ABOVE_MEDIANS))
+    total, high = load(awkward_dir, "meter_readings").power_kw.sum(), len(
+        run_sql(awkward_dir, energy_sql.ABOVE_MEDIANS)
+    )
     assert reported("power_summary") == [{"total_kw": pytest.approx(total), "n_above_medians": high}]
     assert len(reported("load_regimes")) == 3
 
 
-def test_magnetic_job_accounts_for_every_line_and_keeps_its_input(spark, sample_dir, awkward_dir, tmp_path, stored, reported):
+def test_magnetic_job_accounts_for_every_line_and_keeps_its_input(
+    spark, sample_dir, awkward_dir, tmp_path, stored, reported
+):
     magnetic_survey(spark, awkward_dir, str(tmp_path))
     scored = magnetic_survey(spark, sample_dir, str(tmp_path))
     assert_matches_sql(scored, awkward_dir, magnetic_sql.SCORED_SAMPLES)
@@ -90,8 +102,12 @@ def test_the_register_is_stored_with_indicators_in_place_of_the_category(spark,
 
 
 def test_tokens_are_stored_with_their_positions(spark, tmp_path, stored):
-    write_table(tmp_path, "lexicon", [("the", True, False, None, None, None), ("owls", False, False, "owl", None, None)])
-    word_frequencies(spark, write_table(tmp_path, "reviews", [(1, None, "The OWLS. hoot, the owl", None)] * 2), str(tmp_path))
+    write_table(
+        tmp_path, "lexicon", [("the", True, False, None, None, None), ("owls", False, False, "owl", None, None)]
+    )
+    word_frequencies(
+        spark, write_table(tmp_path, "reviews", [(1, None, "The OWLS. hoot, the owl", None)] * 2), str(tmp_path)
+    )
     assert_rows(stored("review_tokens"), [(1, 1, "owl"), (1, 2, "hoot,"), (1, 4, "owl")])
 
 
@@ -102,7 +118,12 @@ def test_the_catalog_can_come_over_jdbc(spark, awkward_dir):
 
 @pytest.mark.parametrize("name", [name for name, job in find_jobs().items() if job not in EXPECTED])
 def test_jobs_without_sql_accept_empty_tables(spark, empty_dir, name):
-    fixed_sizes = {"approx_quality_index": 1, "forest_risk_importance": 3, "forest_grid_search": 9, "markov_sentences": 1000}
+    fixed_sizes = {
+        "approx_quality_index": 1,
+        "forest_risk_importance": 3,
+        "forest_grid_search": 9,
+        "markov_sentences": 1000,
+    }
     assert len(find_jobs()[name](spark, empty_dir).collect()) == fixed_sizes.get(name, 0)
 
 

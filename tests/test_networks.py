@@ -23,7 +23,11 @@ def squared_error(output, truth):
 
 @pytest.mark.parametrize(
     ("network", "n_outputs", "loss"),
-    [(Dense((3, 6, 4, 1), True), 1, log_loss), (Dense((3, 2, 3), False), 3, squared_error), (Lstm(4), 1, squared_error)],
+    [
+        (Dense((3, 6, 4, 1), True), 1, log_loss),
+        (Dense((3, 2, 3), False), 3, squared_error),
+        (Lstm(4), 1, squared_error),
+    ],
 )
 def test_gradients_match_finite_differences(network, n_outputs, loss):
     rng = np.random.default_rng(0)

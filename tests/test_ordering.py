@@ -54,7 +54,11 @@ def test_rolling_mean(case):
 
 @pytest.mark.parametrize(
     ("fill", "method"),
-    [(ops.fill_forward, pd.Series.ffill), (ops.fill_backward, pd.Series.bfill), (ops.interpolate_linear, pd.Series.interpolate)],
+    [
+        (ops.fill_forward, pd.Series.ffill),
+        (ops.fill_backward, pd.Series.bfill),
+        (ops.interpolate_linear, pd.Series.interpolate),
+    ],
 )
 def test_gaps_of_any_length_are_filled(case, fill, method):
     series, groups = case

@@ -58,7 +58,9 @@ def test_backtest(spark, data_dir):
     for row, (consumer, days) in zip(found.itertuples(), daily_loads(data_dir, 38).items(), strict=True):
         seen, unseen = np.split(days.to_numpy(), [-10])
         assert (row.consumer_id, row.n_train) == (consumer, len(seen))
-        assert_allclose([row.naive_error, row.arima_error], [abs(unseen - guess).mean() for guess in (seen[-1], arima(seen))])
+        assert_allclose(
+            [row.naive_error, row.arima_error], [abs(unseen - guess).mean() for guess in (seen[-1], arima(seen))]
+        )
     assert list(found.best_model + "_error") == list(found.filter(like="_error").idxmin(axis=1))
 
 

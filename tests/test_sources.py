@@ -20,7 +20,10 @@ from tests.support import assert_rows, load, rows_of
 def tricky(spark):
     moment = datetime(2026, 3, 8, 2, 30, 0, 1)
     texts = [*TRICKY_TEXTS, '"', '""', "\r", "\\N", "x" * 70_000]
-    rows = [(text, 2**62 + i, 0.1 + i / 3, moment, date(1999, 12, 31), i % 2 == 0, Decimal("1.50")) for i, text in enumerate(texts)]
+    rows = [
+        (text, 2**62 + i, 0.1 + i / 3, moment, date(1999, 12, 31), i % 2 == 0, Decimal("1.50"))
+        for i, text in enumerate(texts)
+    ]
     schema = "text string, id bigint, x double, moment timestamp_ntz, day date, flag boolean, money decimal(9, 2)"
     return spark.createDataFrame([*rows, (None,) * 7], schema)
 
@@ -89,7 +92,9 @@ def test_jdbc_with_an_embedded_database(spark):
 
 
 def test_filters_on_required_columns_reach_the_scan(spark, sample_dir, capsys):
-    read_table(spark, sample_dir, "meter_readings", ["power_kw"]).where("power_kw > 9").select("reading_id").explain("formatted")
+    read_table(
+        spark, sample_dir, "meter_readings", ["power_kw"]
+    ).where("power_kw > 9").select("reading_id").explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThan(power_kw,9.0)" in plan
     assert "ReadSchema: struct<reading_id:bigint,power_kw:double>" in plan

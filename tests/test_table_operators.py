@@ -30,7 +30,15 @@ def values_of(df):
 
 
 def test_labels_are_tidied_like_python_strings(spark):
-    labels = ["\ta-b o'c x_y ", "\N{NO-BREAK SPACE}ÉSKAVEL\N{IDEOGRAPHIC SPACE}", "drive  2TB", "нова ТУЛІМКА", "ΟΣ", "ßa", " "]
+    labels = [
+        "\ta-b o'c x_y ",
+        "\N{NO-BREAK SPACE}ÉSKAVEL\N{IDEOGRAPHIC SPACE}",
+        "drive  2TB",
+        "нова ТУЛІМКА",
+        "ΟΣ",
+        "ßa",
+        " ",
+    ]
     df = spark.createDataFrame([(label, label) for label in [*labels, None]], "raw string, x string")
     assert_rows(normalize_labels(df, ["x"]), [(label, label.strip().title()) for label in labels] + [(None, None)])
 
@@ -111,19 +119,25 @@ def test_quality_index_with_measured_shares(spark, approximate):
 
 
 def test_top_groups_and_the_rest(spark):
-    sales = spark.createDataFrame([("other", 4.0), ("b", 2.0), ("a", 2.0), ("c", 2.0), (None, 9.0)], "g string, x double")
+    sales = spark.createDataFrame(
+        [("other", 4.0), ("b", 2.0), ("a", 2.0), ("c", 2.0), (None, 9.0)], "g string, x double"
+    )
     assert_rows(top_groups(sales, ["g"], "x", 2).select("rank", "g", "percent"), [(1, "other", 40.0), (2, "a", 20.0)])
     expected = [(1, "other", 1, 4.0, 40.0), (2, "a", 1, 2.0, 20.0), (3, "other", 2, 4.0, 40.0)]
     assert_rows(top_with_other(sales, "g", "x", 2), expected)
 
 
 def test_pivot_tells_an_absent_cell_from_one_without_values(spark):
-    sales = spark.createDataFrame([("x", "a", 1.0), ("x", "a", 2.0), ("y", "b", None)], "city string, item string, v double")
+    sales = spark.createDataFrame(
+        [("x", "a", 1.0), ("x", "a", 2.0), ("y", "b", None)], "city string, item string, v double"
+    )
     assert_rows(pivot_sum(sales, ["city"], "item", "v"), [("x", 3.0, None), ("y", None, 0.0)])
 
 
 def test_weeks_end_on_sunday_and_empty_days_count_as_zero(spark):
-    rows = spark.createDataFrame([(date(2024, 3, 3), 1.0), (date(2024, 3, 4), 2.0), (date(2024, 3, 6), 4.0)], "t date, x double")
+    rows = spark.createDataFrame(
+        [(date(2024, 3, 3), 1.0), (date(2024, 3, 4), 2.0), (date(2024, 3, 6), 4.0)], "t date, x double"
+    )
     weeks = resample_weekly(resample_daily(rows, "t", "x"), "x")
     assert_rows(weeks, [(date(2024, 3, 3), 1, 0, 1.0), (date(2024, 3, 10), 3, 1, 2.0)])
 

@@ -38,7 +38,9 @@ def test_one_class_gives_no_verdicts(spark, classify):
 
 @pytest.mark.parametrize("classify", [naive_bayes, linear_svm])
 def test_without_any_terms_the_commoner_class_wins(spark, classify):
-    docs = spark.createDataFrame([(1, "a", 1), (2, None, 1), (3, "", 0), (4, "unseen", None)], "id int, text string, y int")
+    docs = spark.createDataFrame(
+        [(1, "a", 1), (2, None, 1), (3, "", 0), (4, "unseen", None)], "id int, text string, y int"
+    )
     assert list(frame(classify(docs, "id", "text", "y")).predicted) == [1] * 4
 
 
@@ -58,7 +60,17 @@ def test_generated_sentences_follow_the_model_and_are_new(spark, data_dir):
 
 @pytest.mark.parametrize("copies", [1, 1000], ids=["rare states", "common states"])
 def test_words_are_drawn_in_proportion_to_their_counts(spark, copies):
-    corpus = spark.range(10 * copies).selectExpr("elt(1 + int(id % 10 > 5) + int(id % 10 > 8), 'a m n x', 'b m n y', 'c m n z')")
+    corpus = spark.range(10 * copies).selectExpr(
+        "elt(1 + int(id % 10 > 5) + int(id % 10 > 8), 'a m n x', 'b m n y', 'c m n z')"
+    )
     found = Counter(frame(markov.markov_sentences(corpus.toDF("sentence"), 5000, tries=1)).sentence)
-    chances = {None: 0.46, "a m n y": 0.18, "b m n x": 0.18, "a m n z": 0.06, "c m n x": 0.06, "b m n z": 0.03, "c m n y": 0.03}
+    chances = {
+        None: 0.46,
+        "a m n y": 0.18,
+        "b m n x": 0.18,
+        "a m n z": 0.06,
+        "c m n x": 0.06,
+        "b m n z": 0.03,
+        "c m n y": 0.03,
+    }
     assert {sentence: count / 5000 for sentence, count in found.items()} == pytest.approx(chances, abs=0.025)
