@@ -57,8 +57,13 @@ class OrderCleaning:
 
     @cached_property
     def inliers(self) -> DataFrame:
-        """The reconciled orders without price outliers."""
-        return self.reconciled.where(~self.is_outlier).select(*self.raw.columns)
+        """The reconciled orders without price outliers, marked if they are ``undated``."""
+        return self.reconciled.where(~self.is_outlier).withColumn("undated", F.isnull("order_date"))
+
+    @cached_property
+    def timeline(self) -> Ordered:
+        """The inliers by date and then by their place in the export, the undated ones last."""
+        return Ordered.long(self.inliers, ["undated", "order_date", "row_id"])
 
     @cached_property
     def rated(self) -> DataFrame:
@@ -67,14 +72,13 @@ class OrderCleaning:
 
     def enriched(self, catalog: DataFrame) -> DataFrame:
         """The clean table: the rated orders with running total, unit cost, scaled price and month."""
-        undated = F.col("order_date").isNull()
         rated, scales, timeline = concurrently(
             self.inliers.sparkSession,
             lambda: lookup_join(self.rated, catalog.select("product", "unit_cost"), ["product"]),
             lambda: fit_scales(self.inliers, ["price"]),
-            lambda: Ordered.long(self.inliers.withColumn("undated", undated), ["undated", "order_date", "row_id"]),
+            lambda: self.timeline,
         )
-        summed = running_total(timeline.arrange(rated.withColumn("undated", undated)), "total", "cum_total").table()
+        summed = running_total(timeline.arrange(rated), "total", "cum_total").table()
         return summed.select(
             *self.raw.columns,
             "cum_total",

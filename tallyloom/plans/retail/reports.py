@@ -26,6 +26,7 @@ from tallyloom.operators.ranking import leader, top_with_other
 from tallyloom.operators.resampling import daily_means
 from tallyloom.operators.series import lag_regression, rolling_mean, running_total, share_reached
 from tallyloom.plans.retail.cleaning import OrderCleaning, tidy_orders
+from tallyloom.session import concurrently
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.workspace import JobOutput, checkpointed
 
@@ -43,31 +44,32 @@ def _daily_revenue(orders: DataFrame) -> Ordered:
     return rolling_mean(Ordered.short(days, ["order_date"]), "revenue", "rolling_mean")
 
 
+def _half_of_revenue(timeline: Ordered) -> DataFrame:
+    """Undated orders come last, so the earliest date past the halfway mark is that of the first order past it."""
+    revenue = F.lit(timeline.rows.agg(sum_or_zero("total")).first()[0])
+    past_half = running_total(timeline, "total", "cum_total").rows.where(F.col("cum_total") >= revenue / 2)
+    return past_half.agg(revenue.alias("revenue"), F.min("order_date").alias("half_revenue_date"))
+
+
 def orders_sales_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the product, daily and seasonal revenue tables of the cleaned orders, and return the headline figures."""
     cleaning = OrderCleaning(read_table(spark, data_dir, "retail_orders"))
-    clean = cleaning.enriched(read_table(spark, data_dir, "product_catalog"))
-    tables = JobOutput(spark, "sales", out_dir).tables(
-        {
-            "product_revenue": _product_profile(cleaning.inliers),
-            "daily_revenue": _daily_revenue(cleaning.inliers).table(),
-            "city_month_revenue": seasonal_range(cleaning.inliers, "order_date", ["city"], "total"),
-        }
+    output, orders = JobOutput(spark, "sales", out_dir), cleaning.inliers
+    products, cities, halfway, _ = concurrently(
+        spark,
+        lambda: output.table("product_revenue", _product_profile(orders)),
+        lambda: output.table("city_month_revenue", seasonal_range(orders, "order_date", ["city"], "total")),
+        lambda: checkpointed(_half_of_revenue(cleaning.timeline)),
+        lambda: output.table("daily_revenue", _daily_revenue(orders).table()),
+    )
+    top_product = products.agg(
+        leader("product", "revenue").alias("top_product"),
+        percent(F.max("revenue"), F.sum("revenue")).alias("top_product_percent"),
     )
-    revenue = cleaning.inliers.agg(sum_or_zero("total").alias("revenue"))
-    # Undated orders come last, so the earliest date past the halfway mark is that of the first row past it.
-    halfway = clean.where(F.col("cum_total") >= revenue.scalar() / 2)
-    return side_by_side(
-        revenue,
-        halfway.agg(F.min("order_date").alias("half_revenue_date")),
-        tables["product_revenue"].agg(
-            leader("product", "revenue").alias("top_product"),
-            percent(F.max("revenue"), F.sum("revenue")).alias("top_product_percent"),
-        ),
-        tables["city_month_revenue"].agg(
-            leader("city", "seasonal_range").alias("seasonal_city"), F.max("seasonal_range").alias("seasonal_range")
-        ),
+    top_city = cities.agg(
+        leader("city", "seasonal_range").alias("seasonal_city"), F.max("seasonal_range").alias("seasonal_range")
     )
+    return side_by_side(halfway, top_product, top_city)
 
 
 def orders_revenue_models(spark: SparkSession, data_dir: str) -> DataFrame:
