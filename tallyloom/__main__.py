@@ -14,14 +14,19 @@ from tallyloom.session import build_session
 from tallyloom.sources.workspace import JobOutput
 
 
+def _is_job(function: Callable) -> bool:
+    parameters = inspect.signature(function).parameters.values()
+    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
+
+
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """All public functions of ``(spark, data_dir)`` among the batch and the streaming jobs, by name."""
     jobs = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                own = function.__module__ == module.name and not name.startswith("_")
-                if own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                if function.__module__ == module.name and _is_job(function):
                     jobs[name] = function
     return jobs
 

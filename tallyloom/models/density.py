@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from tallyloom.operators.columns import drop_missing
 from tallyloom.operators.graph import connected_components
 from tallyloom.operators.joins import balanced_join, concat
+from tallyloom.session import concurrently
 from tallyloom.sources.workspace import checkpointed
 
 NOISE = -1
 
 _CELL = ["i", "j"]
 _REFINEMENT = 4
+_ROUNDING_MARGIN = 1.000001
 
 
 def _within(dx: str, dy: str, eps: float) -> Column:
@@ -76,8 +78,10 @@ def _crowded_links(points: DataFrame, side: float, eps: float) -> DataFrame:
 
 def _neighbourhoods(points: DataFrame, searchers: DataFrame, side: float, eps: float) -> DataFrame:
     """For each searching point: its anchor ``src``, the ``count`` of its neighbours and their distinct ``anchors``."""
-    probes = searchers.selectExpr(*_CELL, "id AS probe", "anchor AS src", "x AS px", "y AS py")
-    pairs = balanced_join(points, _in_cells_nearby(probes, side, eps), _CELL).where(_within("x - px", "y - py", eps))
+    to_cell = (f"greatest(0, abs({axis} - {cell} * {side!r}D) - {side / 2!r}D)" for axis, cell in zip("xy", _CELL))
+    in_reach = _in_cells_nearby(searchers, side, eps).where(_within(*to_cell, eps * _ROUNDING_MARGIN))
+    probes = in_reach.selectExpr(*_CELL, "id AS probe", "anchor AS src", "x AS px", "y AS py")
+    pairs = balanced_join(points, probes, _CELL).where(_within("x - px", "y - py", eps))
     groups = pairs.groupBy("probe", "src")
     return checkpointed(groups.agg(F.count("*").alias("count"), F.collect_set("anchor").alias("anchors")))
 
@@ -100,10 +104,14 @@ def dbscan(
     points = checkpointed(balanced_join(located, cells, _CELL).withColumn("anchor", anchor))
 
     crowded, core = F.col("size") > max(crowd, min_samples), F.col("count") >= min_samples
-    found = _neighbourhoods(points, points.where(~crowded), side, eps)
+    found, between_crowds = concurrently(
+        df.sparkSession,
+        lambda: _neighbourhoods(points, points.where(~crowded), side, eps),
+        lambda: _crowded_links(points.where(crowded), side, eps),
+    )
     contacts = found.select("src", "count", F.explode("anchors").alias("dst"))
     links = contacts.where(core).join(found.where(~core).selectExpr("src AS dst"), "dst", "left_anti")
-    links = links.select("src", "dst").unionByName(_crowded_links(points.where(crowded), side, eps))
+    links = links.select("src", "dst").unionByName(between_crowds)
     clusters = connected_components(cells.where(crowded).selectExpr("anchor AS node"), links)
 
     cores = clusters.selectExpr("node AS anchor", "true AS is_core", "component_id AS cluster_id")

@@ -58,8 +58,13 @@ def _contract(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
     The first step works on the edges where they lie, which leaves a hub just one outgoing edge per chunk. The second
     brings each node's edges together, so that only the first of a whole neighbourhood can remain a centre.
     """
-    stars, schema = partial(_stars, seed=seed, edges_per_task=edges_per_task), "src bigint, dst bigint"
-    merged = edges.mapInArrow(stars, schema).repartition("src").mapInArrow(stars, schema)
+
+    def as_stars(rows: DataFrame) -> DataFrame:
+        # Sorted rows form the same chunks when a task runs again, so its output fits that of the first attempt.
+        local = partial(_stars, seed=seed, edges_per_task=edges_per_task)
+        return rows.sortWithinPartitions("src", "dst").mapInArrow(local, "src bigint, dst bigint")
+
+    merged = as_stars(as_stars(edges).repartition("src"))
     return checkpointed(merged.groupBy(F.col("src").alias("node")).agg(F.collect_set("dst").alias("centres")))
 
 

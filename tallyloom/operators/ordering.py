@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -239,21 +239,3 @@ class Ordered:
             if count:
                 rows = rows.unionByName(self._lent_rows(count, to_later).withColumn("_own", F.lit(False)))
         return self.over(rows.withColumns(dict(columns)).where("_own").drop("_own"))
-
-    def range_spans(self) -> dict[int, range]:
-        """The positions that each range covers, for one long series without keys."""
-        spans, start = {}, 0
-        for number, size in sorted(self.rows.groupBy(RANGE).count().collect()):
-            spans[number] = range(start, start + size)
-            start += size
-        return spans
-
-    def row_at(self, position: Callable[[int], int]) -> Row | None:
-        """The row at ``position(number of rows)`` of one long series without keys. Only its range is sorted."""
-        spans = self.range_spans()
-        wanted = position(sum(map(len, spans.values())))
-        for number, span in spans.items():
-            if wanted in span:
-                ranked = self.rows.where(F.col(RANGE) == number).withColumn("_rank", F.row_number().over(self.forward))
-                return ranked.where(F.col("_rank") == wanted - span.start + 1).drop(RANGE, "_rank").first()
-        return None

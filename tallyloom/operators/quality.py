@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.formulas import percent
-from tallyloom.functions.missing import all_known, nan_to_null
+from tallyloom.functions.missing import nan_to_null, quoted
 from tallyloom.operators.joins import side_by_side
 
 # A sketch with 2^16 registers counts distinct values with a standard error of 0.4%.
@@ -15,12 +15,10 @@ _SKETCH_BITS = 16
 
 def missing_report(df: DataFrame) -> DataFrame:
     """``column_name``, ``n_missing`` and ``missing_percent`` for each column that has NULL or NaN values."""
-    counts = [
-        F.struct(F.lit(name).alias("column_name"), F.count_if(~all_known(df, [name])).alias("n_missing"))
-        for name in df.columns
-    ]
-    totals = df.agg(F.count("*").alias("n_rows"), F.array(*counts).alias("columns"))
-    incomplete = totals.select("n_rows", F.inline("columns")).where("n_missing > 0")
+    counts = ", ".join(f"count(*) - count({quoted(name)})" for name in df.columns)
+    totals = nan_to_null(df).selectExpr("count(*) AS n_rows", f"array({counts}) AS n_missing")
+    named = F.arrays_zip(F.lit(df.columns).alias("column_name"), "n_missing")
+    incomplete = totals.select("n_rows", F.inline(named)).where("n_missing > 0")
     return incomplete.select("column_name", "n_missing", percent("n_missing", "n_rows").alias("missing_percent"))
 
 
@@ -47,10 +45,10 @@ def quality_index(
         known = F.least(estimate, F.count(id_col)) if approximate else F.count_distinct(id_col)
         distinct = known + (F.count(id_col) < rows).cast("int")
 
-    missing_cells = sum(F.count_if(~all_known(df, [name])) for name in df.columns)
+    missing_cells = F.sum(F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in df.columns)))
     missing = F.try_divide(missing_cells, rows * len(df.columns))
     repeated = F.try_divide(rows - distinct, rows)
-    return df.agg(
+    return nan_to_null(df).agg(
         rows.alias("n_rows"),
         missing.alias("missing_share"),
         distinct.alias("distinct_ids"),

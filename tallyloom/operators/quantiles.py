@@ -3,17 +3,19 @@
 Spark's ``percentile`` gathers all distinct values of a group in one place. Here each pass builds a histogram, which
 is combined before the shuffle, and keeps only the buckets that contain a wanted rank. The next pass looks inside
 those, until each bucket holds a single value. Discrete columns need one pass, most others two, 10^12 rows about four.
+The input must give the same values each time it is read.
 
 A bucket is described by its ``_rows``, its ``_low`` and ``_high`` value, and the number of values ``_before`` it.
 """
 
 import math
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyloom.functions.missing import quoted
 from tallyloom.operators.joins import balanced_join, size_in_bytes
@@ -22,13 +24,20 @@ from tallyloom.sources.workspace import checkpointed
 QUARTILES = (0.25, 0.5, 0.75)
 
 # The first pass knows nothing of the values, so it cuts the whole number line into 182,000 logarithmic buckets.
-_FIRST_BUCKET = "floor(signum(_value) * log1p(abs(_value)) * 128)"
+_FIRST_BUCKET = "floor(signum(_value) * log1p(abs(double(_value))) * 128)"
 
 # Later passes list the values of a bucket with up to this many rows, and cut a fuller one into this many slices.
 SLICES = 8192
 _FINER_BUCKET = "if(_rows <= {0}, _value, floor((_value - _low) / (_high - _low) * {0}))"
 
 
+class Ranked(NamedTuple):
+    """The ``count`` of a column's known values, and the values ``at`` some of their ranks."""
+
+    count: int
+    at: dict[int, int | float]
+
+
 class _Bucket(NamedTuple):
     column: int
     before: int
@@ -37,8 +46,8 @@ class _Bucket(NamedTuple):
     high: float
 
 
-def _values(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    numbers = ", ".join(f"double({quoted(name)})" for name in cols)
+def _values(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), kind: str = "double") -> DataFrame:
+    numbers = ", ".join(f"{kind}({quoted(name)})" for name in cols)
     return df.selectExpr(*map(quoted, by), f"posexplode(array({numbers})) AS (_column, _value)").dropna()
 
 
@@ -57,42 +66,64 @@ def _fetch(histogram: DataFrame) -> list[_Bucket]:
 
 
 def _look_inside(values: DataFrame, buckets: Collection[_Bucket], slices: int) -> list[_Bucket]:
+    kind = "D" if dict(values.dtypes)["_value"] == "double" else "L"
     cases = " ".join(
-        f"WHEN _column = {column} AND _value BETWEEN {low!r}D AND {high!r}D "
-        f"THEN struct({before}L AS _before, {rows}L AS _rows, {low!r}D AS _low, {high!r}D AS _high)"
+        f"WHEN _column = {column} AND _value BETWEEN {low!r}{kind} AND {high!r}{kind} "
+        f"THEN struct({before}L AS _before, {rows}L AS _rows, {low!r}{kind} AS _low, {high!r}{kind} AS _high)"
         for column, before, rows, low, high in buckets
     )
     inside = values.selectExpr("*", f"CASE {cases} END AS _outer").where("_outer IS NOT NULL").select("*", "_outer.*")
     return _fetch(_histogram(inside, ["_column", "_before"], _FINER_BUCKET.format(slices)))
 
 
-def column_quantiles(
-    df: DataFrame, cols: Sequence[str], probabilities: Sequence[float], slices: int = SLICES
-) -> dict[str, list[float | None]]:
-    """The linearly interpolated quantiles of whole columns, without NULL and NaN; None if a column has no values.
+def _holder(buckets: Sequence[_Bucket], column: int, rank: int) -> _Bucket:
+    for bucket in buckets:
+        if bucket.column == column and bucket.before <= rank < bucket.before + bucket.rows:
+            return bucket
+    raise ValueError("the table changed between two passes; store it before asking for its quantiles")
+
+
+def order_statistics(
+    df: DataFrame, cols: Sequence[str], ranks: Callable[[int], Iterable[int]], slices: int = SLICES
+) -> dict[str, Ranked]:
+    """For each column, the sorted values at the 0-based ``ranks(count)``. Integer columns stay exact.
 
     Without groups the histograms have a fixed bound, so they are collected and searched directly.
     """
-    values = _values(df, cols)
+    whole = all(isinstance(df.schema[name].dataType, IntegralType) for name in cols)
+    values = _values(df, cols, kind="bigint" if whole else "double")
     buckets = _fetch(_histogram(values, ["_column", F.lit(0).alias("_before")], _FIRST_BUCKET))
-    last_rank = {bucket.column: bucket.before + bucket.rows - 1 for bucket in buckets}
-    sides = (math.floor, math.ceil)
-    ranks = {(column, side(p * last)) for column, last in last_rank.items() for p in probabilities for side in sides}
-    holders = {}
-    while buckets:
-        for column, rank in ranks:
-            holders |= {(column, rank): b for b in buckets if b.column == column and 0 <= rank - b.before < b.rows}
-        mixed = {bucket for bucket in holders.values() if bucket.low < bucket.high}
-        buckets = _look_inside(values, mixed, slices) if mixed else []
-
-    def quantile(column: int, probability: float) -> float | None:
-        if column not in last_rank:
-            return None
-        position = probability * last_rank[column]
-        below, above = (holders[column, side(position)].low for side in sides)
+    counts = {bucket.column: bucket.before + bucket.rows for bucket in buckets}
+    found = [Ranked(counts.get(column, 0), {}) for column in range(len(cols))]
+    wanted = {(column, rank) for column, count in counts.items() for rank in ranks(count) if 0 <= rank < count}
+    while True:
+        mixed = {}
+        for column, rank in wanted:
+            bucket = _holder(buckets, column, rank)
+            if bucket.low == bucket.high:
+                found[column].at[rank] = bucket.low
+            else:
+                mixed[column, rank] = bucket
+        if not mixed:
+            return dict(zip(cols, found))
+        wanted, buckets = set(mixed), _look_inside(values, set(mixed.values()), slices)
+
+
+def column_quantiles(
+    df: DataFrame, cols: Sequence[str], probabilities: Sequence[float], slices: int = SLICES
+) -> dict[str, list[float | None]]:
+    """The linearly interpolated quantiles of whole columns, without NULL and NaN; None if a column has no values."""
+
+    def neighbours(count: int) -> list[int]:
+        return [side(p * (count - 1)) for p in probabilities for side in (math.floor, math.ceil)]
+
+    def quantile(column: Ranked, probability: float) -> float:
+        position = float(probability) * (column.count - 1)
+        below, above = column.at[math.floor(position)], column.at[math.ceil(position)]
         return below + (above - below) * (position % 1)
 
-    return {name: [quantile(column, p) for p in probabilities] for column, name in enumerate(cols)}
+    columns = order_statistics(df, cols, neighbours, slices).items()
+    return {name: [quantile(column, p) if column.count else None for p in probabilities] for name, column in columns}
 
 
 def column_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:

@@ -1,14 +1,19 @@
 """Sorting, top-k reports and equal consecutive blocks."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.formulas import percent
+from tallyloom.functions.missing import quoted, sum_or_zero
 from tallyloom.operators.aggregates import group_sum, with_percent
+from tallyloom.operators.columns import drop_missing
 from tallyloom.operators.joins import concat
-from tallyloom.operators.ordering import RANGE, Ordered
+from tallyloom.operators.quantiles import order_statistics
+from tallyloom.session import small_table
 from tallyloom.sources.workspace import checkpointed
 
 # monotonically_increasing_id() keeps a row's number within its partition in the lower 33 bits.
@@ -69,46 +74,45 @@ def top_cells(stages: Mapping[str, DataFrame], by: Sequence[str], col: str, k: i
     ).select("stage", "rank", *by, col)
 
 
-def _block_start(block: str, total: str, n: int) -> str:
-    """SQL for the first position of a 0-based block, when earlier blocks take the extra rows."""
-    return f"({block}) * ({total} DIV {n}) + least({block}, {total} % {n})"
+def _block_starts(count: int, n: int) -> list[int]:
+    """The first position of each of ``n`` blocks, when earlier blocks take the extra rows."""
+    return [block * (count // n) + min(block, count % n) for block in range(n)]
 
 
-def equal_blocks(series: Ordered, n: int, out: str = "block") -> Ordered:
-    """Cut each series into ``n`` consecutive blocks numbered from 1, like ``ntile`` but for series of any length."""
-    placed = series.numbered("_position", "_total")
-    starts_passed = " + ".join(f"int(_position >= {_block_start(str(block), '_total', n)})" for block in range(n))
-    return placed.with_columns({out: F.expr(starts_passed)}).drop("_position", "_total")
+def _borders_passed(order: str, borders: Iterable, comparison: str) -> Column:
+    return F.expr(" + ".join(["0", *(f"int({quoted(order)} {comparison} {border!r})" for border in borders)]))
+
+
+def equal_blocks(df: DataFrame, order: str, n: int, strata: Sequence[Column] = ()) -> Column:
+    """Each row's number, from 1, among ``n`` equal consecutive blocks by a unique integer: ``ntile`` without a sort.
+
+    With ``strata``, conditions that exclude one another, the rows that meet each are cut on their own.
+    """
+    members = {f"_stratum{i}": condition for i, condition in enumerate(strata or [F.lit(True)])}
+    ids = df.select(*[F.when(condition, F.col(order)).alias(name) for name, condition in members.items()])
+    firsts = order_statistics(ids, list(members), partial(_block_starts, n=n))
+    numbers = {name: _borders_passed(order, firsts[name].at.values(), ">=") for name in members}
+    return F.coalesce(*[F.when(condition, numbers[name]) for name, condition in members.items()])
 
 
 def block_means(df: DataFrame, col: str, order: str, n: int) -> DataFrame:
     """Summarise ``n`` equal consecutive blocks: ``block``, ``n_rows``, ``first`` and ``last`` order value, ``mean``.
 
-    Rows with the same order value must be copies. The table is neither sorted nor shuffled: a range of rows that
-    lies within one block is summed up as a whole, and only the ranges that a border crosses are taken row by row.
+    ``order`` is an integer, and rows that tie in it must be copies. Nothing is sorted: the rows between two borders
+    are summed up as one run, and the copies on a border as another, which the blocks on both sides share.
     """
-    series = Ordered.long(df.select(order, col), [order])
-    spans = series.range_spans()
-    total = sum(map(len, spans.values()))
-    borders = [block * (total // n) + min(block, total % n) for block in range(1, n)]
-    crossed = [number for number, span in spans.items() if any(border in span for border in borders)]
-
-    runs = series.rows.groupBy(RANGE, F.when(F.col(RANGE).isin(crossed), F.col(order)).alias("_row")).agg(
-        F.count("*").alias("_size"),
-        F.min(order).alias(order),
-        F.max(order).alias("_last"),
-        F.sum(col).alias("_total"),
-        F.count(col).alias("_values"),
-    )
-    runs = series.over(checkpointed(runs)).running_sum(F.col("_size"), "_end").table()
-
-    start, stop = (_block_start(block, f"{total}L", n) for block in ("block - 1", "block"))
-    shares = runs.withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(n))))
-    shares = shares.withColumn("_inside", F.expr(f"least(_end, {stop}) - greatest(_end - _size, {start})"))
-    blocks = shares.where("_inside > 0").groupBy("block")
-    return blocks.agg(
-        F.sum("_inside").alias("n_rows"),
-        F.min(order).alias("first"),
-        F.max("_last").alias("last"),
-        F.expr("try_divide(sum(_inside / _size * _total), sum(_inside / _size * _values))").alias("mean"),
-    )
+    count, firsts = order_statistics(df, [order], partial(_block_starts, n=n))[order]
+    run = _borders_passed(order, firsts.values(), ">=") + _borders_passed(order, firsts.values(), ">")
+    figures = [F.count("*"), F.min(order), F.max(order), sum_or_zero(col), F.count(col)]
+    summed = drop_missing(df, [order]).groupBy(run).agg(*figures)
+    runs = sorted(summed.toDF("run", "size", "first", "last", "total", "n_values").collect())
+    ends = list(accumulate(run.size for run in runs))
+
+    blocks = []
+    for number, (start, stop) in enumerate(pairwise([*_block_starts(count, n)[:count], count]), 1):
+        overlaps = [(run, min(end, stop) - max(end - run.size, start)) for run, end in zip(runs, ends)]
+        shares = [(run, rows / run.size) for run, rows in overlaps if rows > 0]
+        n_values = sum(run.n_values * share for run, share in shares)
+        mean = sum(run.total * share for run, share in shares) / n_values if n_values else None
+        blocks.append((number, stop - start, shares[0][0].first, shares[-1][0].last, mean))
+    return small_table(df.sparkSession, blocks, "block int, n_rows bigint, first bigint, last bigint, mean double")

@@ -167,13 +167,13 @@ def decompose(series: Ordered, col: str, period: int = 7) -> Ordered:
     if period % 2 == 0:
         total -= (F.first(col).over(frame) + F.last(col).over(frame)) / 2
     trend = F.when(F.count(col).over(frame) == 2 * half + 1, total / period)
-    smoothed = series.numbered("_position").sliding({"trend": trend}, before=half, after=half)
+    smoothed = series.numbered("_position", "_length").sliding({"trend": trend}, before=half, after=half)
 
     phase, detrended = (F.col("_position") % period).cast("int"), F.col(col) - F.col("trend")
     means = {f"_phase{i}": F.avg(F.when(phase == i, detrended)) for i in range(period)}
     seasonal = F.get(F.array(*means), phase) - sum(map(F.col, means)) / period
     parts = {"trend": F.col("trend"), "seasonal": seasonal, "residual": detrended - seasonal}
-    summed = smoothed.with_totals({"_length": F.count("*"), **means})
+    summed = smoothed.with_totals(means)
     long_enough = F.col("_length") >= 2 * period
     split = summed.with_columns({name: F.when(long_enough, part) for name, part in parts.items()})
     return split.drop("_position", "_length", *means)

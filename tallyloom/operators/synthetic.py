@@ -1,4 +1,4 @@
-"""Invented tables for drills, load tests and sharing. Each row is a function of the seed and its id alone."""
+"""Invented tables for drills, load tests and sharing. Every draw is a function of the seed and the row's id alone."""
 
 from collections.abc import Mapping
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.draws import DEFAULT_SEED, Draws
 from tallyloom.functions.formulas import line_total
 from tallyloom.operators.columns import update_where
+from tallyloom.operators.ordering import Ordered
+from tallyloom.operators.signals import ar_filter
 
 # Invented labels, untidy on purpose.
 _CITIES = (" Marrowby ", "quillhaven", " TESSADOR", "Undermoor ")
@@ -21,6 +23,8 @@ _RATINGS = (-1, 0, 3, 4, 5, 8)
 _WRONG_TOTAL_CHANCE = 0.02
 _WRONG_TOTAL_EXCESS = 500
 
+_CATEGORIES = ("home", "business", "factory")
+
 _CONSONANTS = "bdfghklmnprstvz"
 _VOWELS = "aeiou"
 _TRADES = ("Works", "Foods", "Logistics", "Textiles", "Metals", "Trading", "Farms", "Systems")
@@ -87,6 +91,18 @@ def synth_loads(df: DataFrame, id_col: str, seed: int = DEFAULT_SEED) -> DataFra
     )
 
 
+def synth_readings(series: Ordered, id_col: str, alpha: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add uniform ``power_kw``, ``temperature_c`` and ``category``, and a ``drift`` with autocorrelation ``alpha``."""
+    draw = Draws(id_col, seed)
+    drifting = ar_filter(series.with_columns({"_noise": draw.normal("noise")}), "_noise", "drift", alpha)
+    invented = {
+        "power_kw": draw.uniform("power", 0.5, 10.0),
+        "temperature_c": draw.uniform("temperature", -10.0, 35.0),
+        "category": draw.choice("category", _CATEGORIES),
+    }
+    return drifting.table().drop("_noise").withColumns(invented)
+
+
 def synth_field(
     df: DataFrame, key: Column, place: str, levels: Mapping[str, tuple[float, float, float]], seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyloom.functions import formulas
 from tallyloom.functions.dates import year_month
 from tallyloom.operators import aggregates
-from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.outliers import above_medians, approx_box_stats, iqr_outliers
 from tallyloom.operators.ranking import block_means, sort_rows
 from tallyloom.operators.sampling import sample_rows
@@ -103,11 +102,11 @@ def district_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     months = readings.groupBy("consumer_id", F.trunc(F.to_date("read_at"), "month").alias("month")).agg(
         F.count("*").alias("n"), F.sum("demand_kw").alias("total"), F.max("demand_kw").alias("peak")
     )
-    register = read_table(spark, data_dir, "consumers").select("consumer_id", "district")
-    located = lookup_join(months, register, ["consumer_id"])
+    register = read_table(spark, data_dir, "consumers").selectExpr("consumer_id", "district", "true AS registered")
+    located = months.join(register, "consumer_id", "left")
     districts = located.groupBy("district", year_month("month").alias("year_month")).agg(
         F.sum("n").alias("n_readings"),
-        F.sum(F.expr("if(match_kind = 'both', 0, n)")).alias("n_unmatched"),
+        F.sum(F.expr("if(registered, 0, n)")).alias("n_unmatched"),
         F.count("consumer_id").alias("n_consumers"),
         F.sum("total").alias("total_demand"),
         F.max("peak").alias("peak_demand"),

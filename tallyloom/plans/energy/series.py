@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators import synthetic
 from tallyloom.operators.ordering import Ordered
 from tallyloom.operators.resampling import daily_means, resample_daily, resample_weekly
 from tallyloom.operators.series import (
@@ -72,6 +73,12 @@ def power_ar_filter(spark: SparkSession, data_dir: str, alpha: float = 0.8) -> D
     return ar_filter(_reading_series(spark, data_dir, USABLE), "power_kw", "filtered", alpha).table()
 
 
+def synth_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make invented measurements, one of them autocorrelated, on the real meters' timetable, for load tests."""
+    timetable = _reading_series(spark, data_dir, ["consumer_id", "read_at"]).drop("power_kw")
+    return synthetic.synth_readings(timetable, "reading_id")
+
+
 def daily_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each consumer's daily load with its seven-row mean and its values one and seven rows earlier."""
     loads = daily_loads(read_table(spark, data_dir, "meter_readings", USABLE))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.aggregates import layout_grid
+from tallyloom.operators.columns import update_where
 from tallyloom.operators.outliers import anomaly_timeline, box_stats
 from tallyloom.operators.ranking import first_rows
 from tallyloom.operators.synthetic import synth_field
-from tallyloom.plans.magnetic.recordings import parse_lines, samples, score_samples
+from tallyloom.plans.magnetic.recordings import AXES, parse_lines, samples, score_samples
 from tallyloom.session import concurrently
 from tallyloom.sources.files import load_or_create
 from tallyloom.sources.tables import SCHEMAS, read_table
@@ -60,8 +61,8 @@ def magnetic_survey(spark: SparkSession, data_dir: str, out_dir: str | None = No
     lines = load_or_create(
         spark, output.path("input"), lambda: read_table(spark, data_dir, "magnetic_lines"), SCHEMAS["magnetic_lines"]
     )
-    parsed = parse_lines(lines)
-    measured = staged(samples(parsed))
+    parsed = staged(update_where(parse_lines(lines), F.col("kind") == "sample", "raw_line", None).drop(*AXES))
+    measured = samples(parsed)
     scored = score_samples(measured)
     counts = scored.agg(F.count("*").alias("n_samples"), F.count_if("is_spike").alias("n_spikes"))
     concurrently(

@@ -1,4 +1,4 @@
-"""Revenue reports. The first three work on the cleaned orders, the others on totals as the tills reported them."""
+"""Revenue reports. Those named ``orders_*`` work on the cleaned orders, the others on totals as reported."""
 
 from collections.abc import Sequence
 
@@ -22,7 +22,7 @@ from tallyloom.operators.cleaning import dedup_first, normalize_labels
 from tallyloom.operators.columns import filter_in
 from tallyloom.operators.joins import lookup_join, side_by_side
 from tallyloom.operators.ordering import Ordered
-from tallyloom.operators.ranking import leader, top_with_other
+from tallyloom.operators.ranking import leader, top_groups, top_with_other
 from tallyloom.operators.resampling import daily_means
 from tallyloom.operators.series import lag_regression, rolling_mean, running_total, share_reached
 from tallyloom.plans.retail.cleaning import OrderCleaning, tidy_orders
@@ -72,6 +72,12 @@ def orders_sales_report(spark: SparkSession, data_dir: str, out_dir: str | None
     return side_by_side(halfway, top_product, top_city)
 
 
+def orders_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the five products with the most revenue in the cleaned orders, and their shares."""
+    top = top_groups(OrderCleaning(read_table(spark, data_dir, "retail_orders")).inliers, ["product"], "total")
+    return top.selectExpr("rank AS product_rank", "product", "total AS revenue", "percent AS revenue_percent")
+
+
 def orders_revenue_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain cleaned order totals by price, quantity and discount, and compare that with price alone."""
     return compare_models(OrderCleaning(read_table(spark, data_dir, "retail_orders")).inliers, REVENUE_MODELS, "total")

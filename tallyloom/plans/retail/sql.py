@@ -104,6 +104,12 @@ SELECT (SELECT coalesce(sum(total), 0) FROM clean) AS revenue,
     (SELECT city FROM cities ORDER BY swing DESC, city LIMIT 1) AS seasonal_city,
     (SELECT max(swing) FROM cities) AS seasonal_range"""
 
+TOP_CLEAN_PRODUCTS = f"""{_STAGES}
+SELECT row_number() OVER (ORDER BY revenue DESC, product)::INT AS product_rank, *,
+    100 * revenue / nullif(sum(revenue) OVER (), 0) AS revenue_percent
+FROM (SELECT product, coalesce(sum(total), 0) AS revenue FROM clean WHERE product IS NOT NULL GROUP BY 1)
+QUALIFY product_rank <= 5"""
+
 CORRELATIONS = f"""{_STAGES},
 complete AS (SELECT * FROM clean WHERE price + quantity + discount + rating IS NOT NULL)""" + " UNION ALL ".join(
     f"""

@@ -24,6 +24,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if not name.startswith(("_", "."))]
 
 
+def count_parquet_files(spark: SparkSession, folder: str) -> int:
+    """The number of Parquet files directly in a folder; 0 for anything that is not a folder."""
+    system, pattern = _locate(spark, f"{folder}/*.parquet")
+    return len(system.globStatus(pattern) or ())
+
+
 def reads_few_small_files(df: DataFrame, count: int, size: int) -> bool:
     """Whether a table comes from fewer than ``count`` files, none of them larger than ``size`` bytes."""
     files = df._jdf.inputFiles()

@@ -36,12 +36,17 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as a file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with NaN as NULL.
+    """Read an input table with its declared schema and with NaN as NULL.
 
     Rows that miss one of the ``required`` columns are left out. Those columns need no conversion afterwards, so
     later filters on them are pushed down to the scan.
     """
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     optional = [column for column in table.columns if column not in required]
     return nan_to_null(table.where(all_known(table, required)), optional)

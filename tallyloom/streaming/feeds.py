@@ -7,26 +7,28 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyloom.functions.missing import nan_to_null
 from tallyloom.sources import filesystem
-from tallyloom.sources.files import Schema, create_once
+from tallyloom.sources.files import create_once
+from tallyloom.sources.tables import SCHEMAS, read_table, table_path
 
 
-def read_feed(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int) -> DataFrame:
-    """The files that arrive in ``folder`` as a stream with a declared schema, with NaN as NULL."""
-    return nan_to_null(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int, spool: str) -> DataFrame:
+    """An input table as a stream with its declared schema, in which the files now present make about ``batches``.
 
-
-def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, for backfills.
-
-    The table is copied to ``folder`` once. A restart finds the same files there, and any that were added since.
+    A folder of files is streamed where it lies. A table with too few files is first cut into the folder ``spool``,
+    once, and streamed from there. Either way a later run takes in the files that were added to the streamed folder.
     """
 
-    def land(path: str) -> None:
+    def cut(path: str) -> None:
+        table = read_table(spark, data_dir, name)
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
 
-    spark = table.sparkSession
-    create_once(spark, folder, land)
-    return read_feed(spark, folder, table.schema, max(1, math.ceil(len(filesystem.children(spark, folder)) / batches)))
+    folder = table_path(data_dir, name)
+    if filesystem.exists(spark, spool) or filesystem.count_parquet_files(spark, folder) < 2:
+        create_once(spark, spool, cut)
+        folder = spool
+    files_per_batch = max(1, math.ceil(filesystem.count_parquet_files(spark, folder) / batches))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return nan_to_null(reader.parquet(folder))
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -1,6 +1,6 @@
-"""Streaming jobs. Each replays a table from ``<out_dir>/arrivals/<table>`` and returns what it has stored.
+"""Streaming jobs. Each catches up with an input table and returns what it has stored.
 
-Run one again with the same ``out_dir`` to resume after a stop, or to take in files added to that folder.
+Run one again with the same ``out_dir`` to resume after a stop, or to take in files that have arrived since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +18,12 @@ from tallyloom.plans.magnetic.recordings import parse_lines, samples, score_samp
 from tallyloom.sources.files import load_or_create, read_parquet
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.workspace import JobOutput
-from tallyloom.streaming.feeds import catch_up, replay
+from tallyloom.streaming.feeds import catch_up, stream_table
 from tallyloom.streaming.sinks import StoredTable, id_blocks
 
 
 def _arrivals(output: JobOutput, data_dir: str, table: str, batches: int) -> DataFrame:
-    return replay(read_table(output.spark, data_dir, table), output.path(f"arrivals/{table}"), batches)
+    return stream_table(output.spark, data_dir, table, batches, spool=output.path(f"arrivals/{table}"))
 
 
 def stream_energy_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:

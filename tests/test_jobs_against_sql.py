@@ -32,6 +32,7 @@ EXPECTED = {
     retail_cleaning.orders_quality_index: retail_sql.QUALITY_INDEX,
     retail_cleaning.orders_top_cells: retail_sql.TOP_CELLS,
     retail_reports.orders_sales_report: retail_sql.SALES_HEADLINES,
+    retail_reports.orders_top_products: retail_sql.TOP_CLEAN_PRODUCTS,
     retail_reports.orders_correlations: retail_sql.CORRELATIONS,
     retail_reports.best_sales_month: retail_sql.BEST_MONTH,
     retail_reports.dedup_revenue_delta: retail_sql.REVENUE_LOST_TO_REPEATS,

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators import series as ops
@@ -112,12 +113,12 @@ def test_cusum_peaks_at_the_change_point(case):
     assert list(frame(ops.change_points(curves, "full"), "t").t) == sorted(peaks)
 
 
-def test_equal_blocks_give_earlier_blocks_the_extra_rows(case):
-    def blocks(values):
-        return np.repeat([1, 2, 3], [len(part) for part in np.array_split(values.to_numpy(), 3)])
-
-    series, groups = case
-    assert list(frame(equal_blocks(series, 3).table(), "t").block) == list(groups.t.transform(blocks))
+@pytest.mark.parametrize("n_rows", [3, 1000])
+def test_equal_blocks_are_those_of_ntile(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("xxhash64(id) AS id", "id % 7 = 0 AS rare")
+    for keys, strata in (([], []), (["rare"], [F.col("rare"), ~F.col("rare")])):
+        tiled = rows.withColumn("tile", F.ntile(6).over(Window.partitionBy(*keys).orderBy("id")))
+        assert tiled.where(F.col("tile") == equal_blocks(rows, "id", 6, strata)).count() == n_rows
 
 
 def test_haar_wavelet_keeps_the_energy_of_a_long_series(spark):
@@ -147,7 +148,7 @@ def test_plans_stay_small_with_thousands_of_ranges(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert len(series.pivots.levels) == 13
-    assert series.row_at(lambda n_rows: n_rows // 4).id == 25_000
+    assert series.numbered("position").rows.where(f"{RANGE} >= 0 AND position = id").count() == 100_000
 
 
 def test_sorting_spreads_a_flood_of_copies(spark):

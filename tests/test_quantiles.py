@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from tallyloom.operators.quantiles import column_quantiles, group_quantiles
+from tallyloom.operators.quantiles import column_quantiles, group_quantiles, order_statistics
 from tests.support import NAN
 
 PROBABILITIES = [0.0, 0.25, 0.5, 0.99, 1.0]
@@ -39,6 +39,12 @@ def test_groups_match_numpy(spark, shapes, slices):
         assert_allclose(found[name], np.quantile(values, PROBABILITIES), rtol=1e-15 if name == "narrow" else 1e-12)
 
 
+def test_integers_that_no_double_can_tell_apart(spark):
+    ids = spark.range(-50, 50).selectExpr(f"if(id < 0, {-(2**63)}L - id - 1, {2**63 - 1}L - id) AS id")
+    found = order_statistics(ids, ["id"], lambda count: [0, 7, count - 3, count], slices=4)["id"]
+    assert found == (100, {0: -(2**63), 7: 7 - 2**63, 97: 2**63 - 3})
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_missing_values_and_keys_are_skipped(spark):
     rows = [("a", 1.0, None), ("a", 1.001, None), ("a", NAN, None), ("b", None, None), (None, 5.0, None)]

@@ -88,3 +88,14 @@ def test_alerts_keep_their_baseline_after_a_stop(spark, awkward_dir, tmp_path):
     alerts = jobs.stream_magnetic_spikes(spark, write_table(tmp_path, "magnetic_lines", late), str(out_dir))
     earlier = rows_of(run_sql(awkward_dir, SPIKES))
     assert_rows(alerts, [*earlier, (99, 2, *next(row[2:] for row in earlier if row[4] == 900))])
+
+
+def test_a_folder_of_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
+    rows, folder = rows_of(read_table(spark, awkward_dir, "retail_orders")), tmp_path / "retail_orders.parquet"
+    folder.mkdir()
+    for parts in ((0, 1), (2,)):
+        for part in parts:
+            write_table(folder, "retail_orders", rows[part::3], file=f"part-{part}")
+        stored = jobs.stream_first_orders(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_matches_sql(stored, awkward_dir, FIRST_ORDERS)
+    assert not (tmp_path / "out" / "arrivals").exists()

@@ -8,6 +8,7 @@ import pytest
 
 from tallyloom.operators import synthetic
 from tallyloom.plans.energy.readings import sample_readings
+from tallyloom.plans.energy.series import synth_readings
 from tallyloom.plans.magnetic.jobs import FIELD_LEVELS, synth_magnetic_samples
 from tallyloom.plans.register.jobs import synth_consumers
 from tallyloom.plans.retail.profiling import approx_quality_index, synth_orders
@@ -53,6 +54,13 @@ def test_invented_consumers(spark, sample_dir):
     assert np.abs(np.corrcoef(ranks) - np.eye(3)).max() < 4 / math.sqrt(len(people))
 
 
+def test_invented_readings_have_the_planted_autocorrelation(spark, sample_dir):
+    readings = frame(synth_readings(spark, sample_dir), "consumer_id", "read_at", "reading_id")
+    assert readings.drift.corr(readings.groupby("consumer_id").drift.shift()) == pytest.approx(0.8, abs=0.02)
+    assert readings.power_kw.between(0.5, 10).all()
+    assert_shares(readings.category, [1 / 3] * 3)
+
+
 def test_invented_field_has_each_places_level(spark, sample_dir):
     for place, rows in frame(synth_magnetic_samples(spark, sample_dir)).groupby("place"):
         mean, _, spike_chance = FIELD_LEVELS[place]
