@@ -18,10 +18,10 @@ from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.models.networks import Dense, Lstm, Weights
 from tallyloom.operators.batches import as_matrix, as_vectors, chunks, vector
 from tallyloom.operators.columns import drop_missing
-from tallyloom.session import shuffle_partitions
 
 _ROWS_PER_CHUNK = 100_000
 _LEAST_ROWS_PER_TASK = 4_000
+_MOST_ROWS_PER_TASK = 2_000_000
 _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-7
 # Matrix products may differ in the last bits with a row's place in its batch. Rounding makes equal inputs agree.
@@ -101,7 +101,8 @@ def train(
         return model
 
     # Dealing the rows out in turn gives every partition a like mix, however the table was sorted.
-    tasks = min(shuffle_partitions(df.sparkSession), math.ceil(n_rows / _LEAST_ROWS_PER_TASK))
+    fewest, most = (math.ceil(n_rows / size) for size in (_MOST_ROWS_PER_TASK, _LEAST_ROWS_PER_TASK))
+    tasks = min(max(df.sparkSession.sparkContext.defaultParallelism, fewest), most)
     examples = complete.select(vector(inputs).alias("x"), vector(targets).alias("y")).repartition(tasks)
     examples = examples.sortWithinPartitions(F.xxhash64("x", "y")).persist()
     passes = math.ceil(schedule.least_steps * schedule.batch_size * tasks / n_rows)

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyloom.operators.ordering import Ordered
-from tallyloom.session import shuffle_partitions
+from tallyloom.session import spread
 
 
 def vector(cols: Sequence[Column | str]) -> Column:
@@ -60,8 +60,7 @@ def packed(series: Ordered, cols: Sequence[str]) -> DataFrame:
     """One row per short series: its keys, and each of ``cols`` as an array in series order."""
     if series.split:
         raise ValueError("a long series does not fit one row; resample it first")
-    # A fixed partition count keeps Spark from merging small partitions that take long to compute.
-    rows = series.rows.repartition(shuffle_partitions(series.rows.sparkSession), *series.keys)
+    rows = spread(series.rows, *series.keys)
     points = F.sort_array(F.collect_list(F.struct(*dict.fromkeys([*series.order, *cols]))))
     groups = rows.groupBy(*series.keys).agg(points.alias("_points")).where("size(_points) > 0")
     return groups.select(*series.keys, *[F.col(f"_points.{name}").alias(name) for name in cols])

@@ -1,32 +1,54 @@
 """Repairs: tidying labels, filling missing values, removing repeats and correcting values that break a rule."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyloom.functions.missing import nan_to_null
 from tallyloom.functions.text import tidy_label
 from tallyloom.operators.columns import update_where
-from tallyloom.operators.joins import balanced_join, size_in_bytes
+from tallyloom.operators.joins import balanced_join, measure
 from tallyloom.operators.quantiles import column_medians, group_quantiles
 from tallyloom.operators.scaling import fit_scales
 from tallyloom.sources.workspace import checkpointed
 
+Repair = Callable[[DataFrame], DataFrame]
+
+# Spark's own median counts each distinct value of a group, which is safe when there can be only so many.
+_FEW_VALUES = 1000
+
+
+def label_tidier(df: DataFrame, cols: Sequence[str]) -> Repair:
+    """Tidy each distinct spelling in ``cols`` once. The repair looks them up, in ``df`` or in any part of it."""
+    spellings = df.select(F.explode(F.array(*cols)).alias("spelling")).dropna().distinct()
+    changes = checkpointed(spellings.withColumn("_tidy", tidy_label("spelling")))
+    size = measure(changes)
+
+    def tidy(rows: DataFrame) -> DataFrame:
+        for name in cols:
+            joined = balanced_join(rows, changes.withColumnRenamed("spelling", name), [name], "left", size)
+            rows = joined.withColumn(name, F.col("_tidy")).drop("_tidy")
+        return rows
+
+    return tidy
+
 
 def normalize_labels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Strip and title-case label columns, so that ``" OLD town"`` and ``"old Town"`` become the same label.
 
-    Each distinct spelling is tidied once and looked up, which costs a large table a fraction of tidying every row.
-    On a stream or a small table, use the expression ``tidy_label`` directly.
+    Looking spellings up costs a large table a fraction of tidying every row. On a stream or a small table, use the
+    expression ``tidy_label`` directly.
     """
-    spellings = df.select(F.explode(F.array(*cols)).alias("spelling")).dropna().distinct()
-    changes = checkpointed(spellings.withColumn("_tidy", tidy_label("spelling")))
-    size = changes.agg(size_in_bytes(changes)).first()[0]
-    for name in cols:
-        joined = balanced_join(df, changes.withColumnRenamed("spelling", name), [name], "left", size)
-        df = joined.withColumn(name, F.col("_tidy")).drop("_tidy")
-    return df
+    return df.transform(label_tidier(df, cols))
+
+
+def _fill_by_group(df: DataFrame, fills: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Fill missing values from ``fills``, which has the keys and then one value for each of ``cols``."""
+    lookup = checkpointed(fills.toDF(*by, *[f"_{name}" for name in cols]))
+    joined = balanced_join(nan_to_null(df, cols), lookup, by, "left")
+    return joined.withColumns({name: F.coalesce(name, f"_{name}") for name in cols}).select(*df.columns)
 
 
 def impute_group_median(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -34,10 +56,8 @@ def impute_group_median(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -
 
     Values stay missing where the key is NULL or the group has no known value.
     """
-    medians = group_quantiles(df, cols, [0.5], by)
-    medians = checkpointed(medians.select(*by, *[F.col(name)[0].alias(f"_{name}") for name in cols]))
-    joined = balanced_join(nan_to_null(df, cols), medians, by, "left")
-    return joined.withColumns({name: F.coalesce(name, f"_{name}") for name in cols}).select(*df.columns)
+    medians = group_quantiles(df, cols, [0.5], by).select(*by, *[F.col(name)[0] for name in cols])
+    return _fill_by_group(df, medians, cols, by)
 
 
 def impute_global(df: DataFrame, cols: Sequence[str], strategy: str = "mean") -> DataFrame:
@@ -72,4 +92,7 @@ def reconcile(df: DataFrame, col: str, expected: Column, tolerance: float = 0.01
 
 def repair_range(df: DataFrame, col: str, by: Sequence[str], low: float = 1, high: float = 5) -> DataFrame:
     """Replace values that are missing or outside ``low`` to ``high`` by the median of their group's valid ones."""
-    return impute_group_median(update_where(df, ~F.col(col).between(low, high), col, None), [col], by)
+    valid = update_where(df, ~F.col(col).between(low, high), col, None)
+    if isinstance(df.schema[col].dataType, IntegralType) and high - low < _FEW_VALUES:
+        return _fill_by_group(valid, valid.groupBy(*by).agg(F.median(col)), [col], by)
+    return impute_group_median(valid, [col], by)

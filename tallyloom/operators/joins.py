@@ -27,6 +27,11 @@ def size_in_bytes(df: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")
 
 
+def measure(df: DataFrame) -> int:
+    """The ``size_in_bytes`` of a table."""
+    return df.agg(size_in_bytes(df)).first()[0]
+
+
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     """Hashes of the keys that would fill more than half a partition, each with the number of pieces it needs.
 
@@ -65,7 +70,7 @@ def balanced_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     if table_bytes is None:
-        table_bytes = table.agg(size_in_bytes(table)).first()[0]
+        table_bytes = measure(table)
     if table_bytes <= broadcast_limit(facts.sparkSession):
         joined = facts.join(F.broadcast(table), list(on), how)
     else:

@@ -17,6 +17,8 @@ STATE = ["word1", "word2"]
 # The successors of a state that occurs more often than this are indexed by that many slices of the unit interval.
 _COMMON = 2048
 _SLICES = 256
+# Every step scans the model, so it is keyed by one number instead of two words and a slice.
+_ENTRY = "xxhash64(word1, word2, slice) AS entry"
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -58,13 +60,15 @@ def _moves(corpus: DataFrame) -> DataFrame:
     # No word contains a space, so this state is free for finished walks to idle in.
     idle = corpus.sparkSession.range(1, numPartitions=1).selectExpr("' '", "' '", "''", "0D", "1D", "false")
     slices = f"if(common, sequence(int(low * {_SLICES}), int(high * {_SLICES})), array(-1))"
-    return staged(moves.union(idle).withColumn("slice", F.explode(F.expr(slices))).drop("common"))
+    listed = moves.union(idle).withColumn("slice", F.explode(F.expr(slices)))
+    return staged(listed.selectExpr(_ENTRY, "next_word", "low", "high"))
 
 
 def _advance(walks: DataFrame, moves: DataFrame, lot: Column, max_chars: int, size: int) -> DataFrame:
     """Draw one more word for all walks at once, and give up those that grow too long."""
     drawn = walks.withColumn("lot", lot).selectExpr("*", f"explode(array(-1, int(lot * {_SLICES}))) AS slice")
-    moved = balanced_join(moves, drawn, [*STATE, "slice"], table_bytes=2 * size).where("lot >= low AND lot < high")
+    offered = balanced_join(moves, drawn.selectExpr("*", _ENTRY), ["entry"], table_bytes=2 * size)
+    moved = offered.where("lot >= low AND lot < high")
     return moved.selectExpr(
         "walk",
         "concat_ws(' ', sentence, if(next_word = '', NULL, next_word)) AS sentence",

@@ -51,14 +51,12 @@ class Pivots:
 
     @classmethod
     def sampled(cls, df: DataFrame, order: Sequence[str], keys: Sequence[str]) -> "Pivots":
-        """Draw them in one pass: rows fall into a fixed number of random slots, and each slot keeps one at random."""
+        """Take them at even steps from a sorted sample of fixed size. Any pivots would give the same results."""
         depth = min(_MAX_LEVELS, (4 * shuffle_partitions(df.sparkSession) - 1).bit_length())
-        cols = [quoted(name) for name in (*keys, *order)]
-        lots = df.selectExpr(*cols, f"{_series_hash(keys)} AS _series", f"bigint(rand(0) * {2**53}) AS _draw")
-        winner = ", ".join(f"min_by({name}, _draw) AS {name}" for name in (*cols, "_series"))
-        n_slots = _SAMPLES_PER_RANGE * 2**depth
-        slots = lots.groupBy(F.col("_draw") % n_slots).agg(F.expr(f"struct({winner}) AS row"))
-        texts = slots.orderBy("row").select(F.to_json("row")).head(n_slots)
+        size = _SAMPLES_PER_RANGE * 2**depth
+        places = df.select(*keys, *order).sample(size / max(df.count(), size), seed=0)
+        described = F.to_json(F.struct("*", F.expr(_series_hash(keys)).alias("_series")))
+        texts = places.orderBy(*keys, *order).select(described).head(2 * size)
         drawn = [json.loads(text) for (text,) in texts] or [{"_series": 0}]
 
         sample, repeats = zip(*((row, len(list(copies))) for row, copies in groupby(drawn)))

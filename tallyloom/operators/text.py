@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.missing import nan_to_null
 from tallyloom.functions.text import letter_runs, terms, words
 from tallyloom.operators.encoding import label_encode
-from tallyloom.operators.joins import balanced_join, size_in_bytes
+from tallyloom.operators.joins import balanced_join, measure
 from tallyloom.sources.workspace import staged
 
 # A negated word counts the other way, at half its strength: "not good" is milder than "bad".
@@ -66,7 +66,7 @@ def sentiment(docs: DataFrame, keep: Sequence[str], text: str, lexicon: DataFram
     An intensifier scales the word after it. A negator before the word, or before its intensifier, turns it around.
     """
     entries = nan_to_null(lexicon.select("word", "polarity", "intensity", "is_negator"))
-    size = entries.agg(size_in_bytes(entries)).first()[0]
+    size = measure(entries)
     roles = {
         "word": ["polarity"],
         "word2": ["intensity", "is_negator AS _negated"],

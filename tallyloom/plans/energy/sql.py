@@ -33,8 +33,6 @@ calendar AS (
 
 DEMAND = f"{_READINGS} SELECT reading_id, read_at, consumer_id, {_DEMAND} AS demand_kw FROM readings"
 
-DISTINCT_DEMAND = f"SELECT DISTINCT * FROM ({DEMAND})"
-
 CACHE_ROWS = f"""{_READINGS}
 SELECT * REPLACE (power_kw::FLOAT AS power_kw), year(read_at)::INT AS read_year, month(read_at)::INT AS read_month,
     1.5 * readings.power_kw + 0.1 * temperature_c AS total_cost
@@ -110,10 +108,6 @@ DAILY_ENERGY = f"""{_READINGS}
 SELECT consumer_id, read_date, count(*) AS n_samples, 24 / count(*) * sum(power_kw) AS energy_kwh
 FROM usable GROUP BY 1, 2"""
 
-DAILY_TOTALS = f"""{_READINGS}
-SELECT consumer_id, read_date, count(*) AS n_readings, sum(power_kw) AS total_kw, max(power_kw) AS peak_kw
-FROM usable GROUP BY 1, 2"""
-
 DISTRICT_DEMAND = f"""{_READINGS}
 SELECT *, 100 * total_demand / nullif(sum(total_demand) OVER (PARTITION BY year_month), 0) AS month_percent
 FROM (

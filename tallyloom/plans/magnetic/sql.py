@@ -25,8 +25,6 @@ scored AS (
 
 SCORED_SAMPLES = f"{_SAMPLES} SELECT * FROM scored"
 
-SPIKES = f"{_SAMPLES} SELECT * EXCLUDE (is_spike) FROM scored WHERE is_spike"
-
 BOX_STATS = f"""{_SAMPLES},
 boxes AS (
     SELECT place, quantile_cont(magnitude, 0.25) AS q1, median(magnitude) AS q2, quantile_cont(magnitude, 0.75) AS q3,

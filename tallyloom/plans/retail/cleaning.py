@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import strict_date
 from tallyloom.functions.formulas import line_total
 from tallyloom.operators.aggregates import group_sum
-from tallyloom.operators.cleaning import dedup_first, impute_group_median, normalize_labels, reconcile, repair_range
+from tallyloom.operators.cleaning import dedup_first, impute_group_median, label_tidier, reconcile, repair_range
 from tallyloom.operators.joins import concat, lookup_join, side_by_side, unmatched_share
 from tallyloom.operators.ordering import Ordered
 from tallyloom.operators.outliers import Fences
@@ -24,11 +24,6 @@ VALID_RATINGS = (1, 5)
 ORDER_NUMBERS = ["quantity", "price", "discount", "rating", "total"]
 
 
-def tidy_orders(orders: DataFrame, *labels: str) -> DataFrame:
-    """Give the named label columns one spelling per label, and turn the date text into dates."""
-    return normalize_labels(orders, labels).withColumn("order_date", strict_date("order_date"))
-
-
 def _true_total() -> Column:
     return line_total("quantity", "price", "discount", missing_discount=None)
 
@@ -47,8 +42,11 @@ class OrderCleaning:
     @cached_property
     def reconciled(self) -> DataFrame:
         """The first row of each order, tidied, with its total recomputed. Stored, since later stages reread it."""
-        firsts = dedup_first(tidy_orders(self.imputed, "city", "product"), ["order_id"], ["row_id"])
-        return staged(reconcile(firsts, "total", _true_total()))
+        imputed, tidy = concurrently(
+            self.raw.sparkSession, lambda: self.imputed, lambda: label_tidier(self.raw, ["city", "product"])
+        )
+        firsts = dedup_first(tidy(imputed), ["order_id"], ["row_id"])
+        return staged(reconcile(firsts.withColumn("order_date", strict_date("order_date")), "total", _true_total()))
 
     @cached_property
     def is_outlier(self) -> Column:

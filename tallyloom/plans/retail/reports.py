@@ -25,7 +25,7 @@ from tallyloom.operators.ordering import Ordered
 from tallyloom.operators.ranking import leader, top_groups, top_with_other
 from tallyloom.operators.resampling import daily_means
 from tallyloom.operators.series import lag_regression, rolling_mean, running_total, share_reached
-from tallyloom.plans.retail.cleaning import OrderCleaning, tidy_orders
+from tallyloom.plans.retail.cleaning import OrderCleaning
 from tallyloom.session import concurrently
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.workspace import JobOutput, checkpointed
@@ -34,6 +34,12 @@ REVENUE_MODELS = {"full": ["price", "quantity", "discount"], "price_only": ["pri
 FLAGSHIP_CITIES = ("Velmora", "Ostrelle")
 
 
+def _dated_orders(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """The orders that have this label, tidied, with dates in place of the date text."""
+    orders = read_table(spark, data_dir, "retail_orders", [label, "order_date"])
+    return normalize_labels(orders, [label]).withColumn("order_date", strict_date("order_date"))
+
+
 def _product_profile(orders: DataFrame) -> DataFrame:
     names = ["n_totals", "revenue", "mean_total", "median_total", "stddev_total", "revenue_percent"]
     return group_profile(orders, ["product"], "total").toDF("product", *names)
@@ -91,7 +97,7 @@ def orders_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_sales_month(spark: SparkSession, data_dir: str, cities: Sequence[str] = FLAGSHIP_CITIES) -> DataFrame:
     """Find the month with the highest mean order total in the chosen cities."""
-    orders = tidy_orders(read_table(spark, data_dir, "retail_orders", ["city", "total"]), "city")
+    orders = _dated_orders(spark, data_dir, "city")
     return best_month(filter_in(orders, "city", cities), "order_date", "total").withColumnRenamed("mean", "mean_total")
 
 
@@ -127,7 +133,7 @@ def top_products_with_other(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum each city's revenue by month of the year, and mark the city with the strongest seasons."""
-    orders = tidy_orders(read_table(spark, data_dir, "retail_orders", ["city", "order_date"]), "city")
+    orders = _dated_orders(spark, data_dir, "city")
     cities = checkpointed(seasonal_range(orders, "order_date", ["city"], "total"))
     return cities.withColumn("most_seasonal", F.col("city") == cities.agg(leader("city", "seasonal_range")).scalar())
 
@@ -142,6 +148,6 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, predict the day's mean price from that of the previous day on which it was sold."""
-    orders = tidy_orders(read_table(spark, data_dir, "retail_orders", ["product", "order_date", "price"]), "product")
+    orders = _dated_orders(spark, data_dir, "product")
     prices = daily_means(orders, "order_date", ["price"], ["product"])
     return lag_regression(prices, "price").withColumnRenamed("next_value", "next_price")

@@ -226,9 +226,3 @@ SELECT product, count(*) AS n_pairs,
     CASE WHEN max(previous) - min(previous) >= 1e-9 THEN regr_slope(price, previous) END AS slope,
     avg(price) - slope * avg(previous) AS intercept, intercept + slope * arg_max(price, order_date) AS next_price
 FROM pairs WHERE previous IS NOT NULL GROUP BY 1"""
-
-FIRST_ORDERS = f"""{_ORDERS}
-SELECT order_id, row_id, order_date, city, product, recomputed AS total,
-    coalesce(abs(reported - recomputed) > 0.01, false) AS total_was_wrong
-FROM (SELECT *, total AS reported, quantity * price * (1 - coalesce(discount, 0)) AS recomputed FROM tidied)
-QUALIFY row_id = min(row_id) OVER (PARTITION BY order_id)"""

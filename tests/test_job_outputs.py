@@ -91,7 +91,7 @@ def test_magnetic_job_accounts_for_every_line_and_keeps_its_input(
 def test_every_cusum_curve_is_stored_and_ends_at_zero(spark, awkward_dir, tmp_path, stored):
     cusum_change_points(spark, awkward_dir, str(tmp_path))
     curves = stored("cusum_curves").toPandas().sort_values("read_date")
-    assert len(curves) == len(run_sql(awkward_dir, energy_sql.DAILY_TOTALS))
+    assert len(curves) == len(run_sql(awkward_dir, energy_sql.DAILY_ENERGY))
     assert curves.groupby("consumer_id").cusum.last().abs().max() < 1e-9
 
 

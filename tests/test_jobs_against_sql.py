@@ -23,6 +23,7 @@ from tallyloom.plans.reviews import sql as reviews_sql
 from tallyloom.plans.solar import jobs as solar
 from tallyloom.plans.solar import sql as solar_sql
 from tallyloom.streaming import jobs as streams
+from tallyloom.streaming import sql as streams_sql
 from tests.support import assert_matches_sql
 
 EXPECTED = {
@@ -89,10 +90,10 @@ EXPECTED = {
     reviews.markov_transitions: reviews_sql.MARKOV_TRANSITIONS,
     exchange.merge_three_sources: exchange_sql.MERGED_SOURCES,
     exchange.export_three_formats: exchange_sql.REGISTER_COPIES,
-    streams.stream_energy_demand: energy_sql.DISTINCT_DEMAND,
-    streams.stream_daily_totals: energy_sql.DAILY_TOTALS,
-    streams.stream_first_orders: retail_sql.FIRST_ORDERS,
-    streams.stream_magnetic_spikes: magnetic_sql.SPIKES,
+    streams.stream_energy_demand: streams_sql.DISTINCT_DEMAND,
+    streams.stream_daily_totals: streams_sql.DAILY_TOTALS,
+    streams.stream_first_orders: streams_sql.FIRST_ORDERS,
+    streams.stream_magnetic_spikes: streams_sql.SPIKES,
 }
 
 every_job = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)

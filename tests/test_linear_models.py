@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from tallyloom.models.linear import compare_models, logistic, ols
+from tallyloom.models.linear import bayesian_ridge, compare_models, logistic, ols
+from tallyloom.models.moments import Moments
 from tallyloom.operators.sampling import train_test_split
 from tallyloom.plans.energy.models import bayesian_power_regression
 from tallyloom.plans.retail.reports import REVENUE_MODELS, orders_revenue_models
@@ -86,6 +87,14 @@ def test_bayesian_ridge_is_at_its_fixed_point(spark, data_dir):
     assert fit.noise_precision == pytest.approx((len(x) - determined + 2e-6) / (rss + 2e-6), rel=1e-9)
 
 
+def test_bayesian_ridge_predicts_from_several_features(spark):
+    rows = spark.range(400).selectExpr("sin(id) AS a", "cos(2 * id) AS b", "1 + 3 * a - b AS truth")
+    noisy = rows.selectExpr("*", "truth + hash(a) / 1e10 AS y")
+    fit, *_ = bayesian_ridge(Moments.of(noisy, ["y", "a", "b"]), ["a", "b"], "y")
+    found = frame(rows.withColumn("guess", fit.prediction()))
+    assert_allclose(found.guess, found.truth, atol=0.05)
+
+
 def test_logistic_regression_matches_newtons_method(spark, data_dir):
     found = frame(jobs.default_logistic_regression(spark, data_dir), "profile_id")
     rows = load(data_dir, "risk_profiles").dropna(subset=[*INDICATORS, "defaulted"]).sort_values("profile_id")

@@ -5,13 +5,11 @@ import shutil
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyloom.plans.energy.sql import DAILY_TOTALS, DISTINCT_DEMAND
-from tallyloom.plans.magnetic.sql import SPIKES
-from tallyloom.plans.retail.sql import FIRST_ORDERS
 from tallyloom.sources import filesystem
 from tallyloom.sources.tables import read_table
 from tallyloom.streaming import jobs
 from tallyloom.streaming.sinks import StoredTable
+from tallyloom.streaming.sql import DAILY_TOTALS, DISTINCT_DEMAND, FIRST_ORDERS, SPIKES
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, write_table
 
 STREAMS = {

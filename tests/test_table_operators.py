@@ -11,7 +11,7 @@ from tallyloom.functions.formulas import square
 from tallyloom.functions.text import sentences
 from tallyloom.operators import columns
 from tallyloom.operators.aggregates import pivot_sum
-from tallyloom.operators.cleaning import impute_global, normalize_labels
+from tallyloom.operators.cleaning import impute_global, normalize_labels, repair_range
 from tallyloom.operators.encoding import label_encode, levels, one_hot
 from tallyloom.operators.outliers import box_stats, iqr_outliers, zscore_outliers
 from tallyloom.operators.quality import missing_report, quality_index
@@ -106,6 +106,14 @@ def test_global_imputation(spark):
         impute_global(values, ["x"], "mode")
 
 
+@pytest.mark.parametrize("kind", ["int", "double"])
+def test_values_out_of_range_take_their_groups_valid_median(spark, kind):
+    rows = [("a", 1), ("a", 4), ("a", 8), ("a", None), ("b", 0), (None, 5), (None, 9)]
+    ratings = spark.createDataFrame(rows, "g string, x int").withColumn("x", F.col("x").cast(kind))
+    expected = [("a", 1.0), ("a", 4.0), ("a", 2.5), ("a", 2.5), ("b", None), (None, 5.0), (None, None)]
+    assert_rows(repair_range(ratings, "x", ["g"]), expected)
+
+
 def test_missing_report_takes_any_column_name(spark):
     df = spark.createDataFrame([(NAN, ""), (None, ""), (1.0, ""), (2.0, "")], "`a.b ``c` double, text string")
     assert_rows(missing_report(df), [("a.b `c", 2, 50.0)])
