@@ -77,20 +77,20 @@ def _labels(edges: DataFrame, edges_per_task: int, depth: int = 0) -> DataFrame:
     if remaining == 0:
         return labels
     smaller = bridges.repartition(1) if remaining <= edges_per_task else bridges.distinct()
-    coarser = checkpointed(_labels(smaller, edges_per_task, depth + 1).toDF("label", "_coarser"))
+    coarser = _labels(smaller, edges_per_task, depth + 1).toDF("label", "_coarser")
     joined = balanced_join(labels, coarser, ["label"], "left")
-    return joined.select("node", F.coalesce("_coarser", "label").alias("label"))
+    return checkpointed(joined.select("node", F.coalesce("_coarser", "label").alias("label")))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` with its ``component_id``, the lowest id it is connected to, and the ``component_size``.
 
-    Nodes and edges may repeat, and the ends of the edges count as nodes. The graph is contracted around random
+    Nodes and edges may repeat, and every known end of an edge counts as a node. The graph is contracted around random
     centres (after Bögeholz, Brand and Todor 2020). Each level shrinks it by a constant factor, however long its
     chains are, so the levels together cost a small multiple of the first.
     """
     loops = nodes.selectExpr("node AS src", "node AS dst")
-    graph = edges.select("src", "dst").unionByName(loops).selectExpr("bigint(src)", "bigint(dst)").dropna()
-    labels = _labels(graph, edges_per_task)
+    graph = edges.selectExpr("coalesce(src, dst) AS src", "coalesce(dst, src) AS dst").unionByName(loops).dropna()
+    labels = _labels(graph.selectExpr("bigint(src)", "bigint(dst)"), edges_per_task)
     components = labels.groupBy("label").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
     return balanced_join(labels, checkpointed(components), ["label"]).drop("label")

@@ -14,14 +14,14 @@ from tallyloom.operators.columns import drop_missing
 from tallyloom.operators.joins import concat
 from tallyloom.operators.quantiles import order_statistics
 from tallyloom.session import small_table
-from tallyloom.sources.workspace import checkpointed
+from tallyloom.sources.workspace import checkpointed, staged
 
 # monotonically_increasing_id() keeps a row's number within its partition in the lower 33 bits.
 _ROW_BITS = 33
 
 
 def sort_rows(df: DataFrame, order: Sequence[str], position: str = "position", start: int = 0) -> DataFrame:
-    """Sort a table across all partitions and number its rows from ``start``, without gaps.
+    """Add each row's ``position`` in the sorted table, counted from ``start`` without gaps.
 
     Rows that tie take consecutive numbers. They are told apart by their input partition, so that even a flood of
     copies is spread over many tasks.
@@ -29,7 +29,7 @@ def sort_rows(df: DataFrame, order: Sequence[str], position: str = "position", s
     keys = [*order, "_origin"]
     ranged = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
     local = {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id() % 2**_ROW_BITS}
-    rows = checkpointed(ranged.withColumns(local).drop("_origin"))
+    rows = staged(ranged.withColumns(local).drop("_origin"))
 
     # One row per partition.
     sizes = rows.groupBy("_part").agg(F.count("*").alias("_size"))

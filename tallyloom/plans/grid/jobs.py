@@ -9,27 +9,25 @@ from tallyloom.sources.tables import read_table
 from tallyloom.sources.workspace import checkpointed
 
 
-def _mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ``node`` once for every time it is named, and whether that was in the register."""
-    registered = read_table(spark, data_dir, "consumers").selectExpr("consumer_id AS node", "true AS is_registered")
-    ends = read_table(spark, data_dir, "grid_links").selectExpr("explode(array(from_id, to_id))", "false")
-    return registered.union(ends).dropna()
-
-
-def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return undirected_edges(read_table(spark, data_dir, "grid_links"), "from_id", "to_id")
+def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The registered nodes, and the links as they were recorded."""
+    nodes = read_table(spark, data_dir, "consumers").selectExpr("consumer_id AS node")
+    return nodes, read_table(spark, data_dir, "grid_links").selectExpr("from_id AS src", "to_id AS dst")
 
 
 def grid_node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the links at every node, to find hubs and unconnected consumers."""
-    nodes = _mentions(spark, data_dir).groupBy("node").agg(F.bool_or("is_registered").alias("is_registered"))
-    summary = graph_summary(nodes, _links(spark, data_dir))
+    registered, links = _graph(spark, data_dir)
+    ends = links.selectExpr("explode(array(src, dst)) AS node", "false AS is_registered").dropna()
+    mentions = ends.unionByName(registered.withColumn("is_registered", F.lit(True)))
+    nodes = mentions.groupBy("node").agg(F.bool_or("is_registered").alias("is_registered"))
+    summary = graph_summary(nodes, undirected_edges(links, "src", "dst"))
     return summary.selectExpr("node AS node_id", "degree", "is_registered", "n_nodes", "n_links")
 
 
 def grid_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the grid into its connected networks, and tell whether it is all one."""
-    components = connected_components(_mentions(spark, data_dir), _links(spark, data_dir))
+    components = connected_components(*_graph(spark, data_dir))
     connected = components.agg(F.min("component_id") == F.max("component_id")).scalar()
     return components.withColumnRenamed("node", "node_id").withColumn("grid_is_connected", connected)
 
@@ -38,7 +36,7 @@ def island_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each connected network, give the even load per metered node and how much load would have to move."""
     readings = read_table(spark, data_dir, "meter_readings", ["consumer_id", "power_kw"])
     loads = readings.groupBy(F.col("consumer_id").alias("node")).agg(F.avg("power_kw").alias("load"))
-    components = connected_components(_mentions(spark, data_dir), _links(spark, data_dir))
+    components = connected_components(*_graph(spark, data_dir))
     nodes = checkpointed(components.join(loads, "node", "left").select("component_id", "load"))
     targets = checkpointed(nodes.dropna().groupBy("component_id").agg(F.avg("load").alias("target")))
     islands = balanced_join(nodes, targets, ["component_id"], "left").groupBy("component_id")
