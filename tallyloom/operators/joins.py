@@ -37,7 +37,8 @@ def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
 
     There can be at most twice as many as there are shuffle partitions, whatever the size of ``facts``.
     """
-    counts = facts.select(F.xxhash64(*on).alias("_key")).sample(_HOT_KEY_SAMPLE, seed=0).groupBy("_key").count()
+    keys = facts.select(F.xxhash64(*on).alias("_key"))
+    counts = keys.sample(fraction=_HOT_KEY_SAMPLE, seed=0).groupBy("_key").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     pieces = F.ceil(share * 2 * shuffle_partitions(facts.sparkSession)).cast("int")
     return checkpointed(counts.select("_key", pieces.alias("_pieces")).where("_pieces > 1"))

@@ -54,7 +54,7 @@ class Pivots:
         """Take them at even steps from a sorted sample of fixed size. Any pivots would give the same results."""
         depth = min(_MAX_LEVELS, (4 * shuffle_partitions(df.sparkSession) - 1).bit_length())
         size = _SAMPLES_PER_RANGE * 2**depth
-        places = df.select(*keys, *order).sample(size / max(df.count(), size), seed=0)
+        places = df.select(*keys, *order).sample(fraction=size / max(df.count(), size), seed=0)
         described = F.to_json(F.struct("*", F.expr(_series_hash(keys)).alias("_series")))
         texts = places.orderBy(*keys, *order).select(described).head(2 * size)
         drawn = [json.loads(text) for (text,) in texts] or [{"_series": 0}]

@@ -102,9 +102,9 @@ def block_means(df: DataFrame, col: str, order: str, n: int) -> DataFrame:
     are summed up as one run, and the copies on a border as another, which the blocks on both sides share.
     """
     count, firsts = order_statistics(df, [order], partial(_block_starts, n=n))[order]
-    run = _borders_passed(order, firsts.values(), ">=") + _borders_passed(order, firsts.values(), ">")
+    run_number = _borders_passed(order, firsts.values(), ">=") + _borders_passed(order, firsts.values(), ">")
     figures = [F.count("*"), F.min(order), F.max(order), sum_or_zero(col), F.count(col)]
-    summed = drop_missing(df, [order]).groupBy(run).agg(*figures)
+    summed = drop_missing(df, [order]).groupBy(run_number).agg(*figures)
     runs = sorted(summed.toDF("run", "size", "first", "last", "total", "n_values").collect())
     ends = list(accumulate(run.size for run in runs))
 

@@ -7,7 +7,7 @@ from tallyloom.models.isolation import isolation_forest
 from tallyloom.models.kmeans import kmeans
 from tallyloom.plans.energy.models import consumer_segments, energy_load_clusters, isolation_forest_anomalies
 from tallyloom.plans.energy.readings import MEASUREMENTS, approx_power_fences
-from tests.support import frame, load
+from tests.support import assert_rows, frame, load, rows_of
 
 
 def distances(points, centres):
@@ -34,6 +34,10 @@ def test_load_regimes(spark, data_dir):
     assert_allclose(found.squared_distance, np.bincount(squared.argmin(1), squared.min(1)))
 
 
+def test_load_regimes_are_repeatable(spark, sample_dir):
+    assert_rows(energy_load_clusters(spark, sample_dir), rows_of(energy_load_clusters(spark, sample_dir)))
+
+
 def test_a_tenth_of_the_readings_gives_nearly_the_best_centres(spark, sample_dir):
     points = load(sample_dir, "meter_readings")[MEASUREMENTS].dropna().to_numpy()
     assert frame(energy_load_clusters(spark, sample_dir)).squared_distance.sum() < 1.02 * lowest_cost(points, 3, 5)
