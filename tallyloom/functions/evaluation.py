@@ -1,5 +1,7 @@
 """Control over how often a costly expression is evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def computed_once(value: Column) -> Column:
     It does not push one below a generator.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body, or a lambda within it, mentions it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

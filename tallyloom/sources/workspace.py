@@ -4,17 +4,20 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.session import concurrently
+from tallyloom.session import concurrently, setting
 from tallyloom.sources import filesystem
 from tallyloom.sources.files import write_and_read
 
 log = logging.getLogger(__name__)
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
@@ -29,9 +32,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/tallyloom/{spark.sparkContext.applicationId}"
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/tallyloom/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -45,6 +52,22 @@ def staged(df: DataFrame) -> DataFrame:
     return write_and_read(df, fresh_folder(df.sparkSession, "stage"))
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A function like ``staged`` whose tables are removed when the block ends.
+
+    The shuffle files behind each table go as soon as it is written, so a job of many steps holds the disk space of
+    one step at a time. Checkpoint or write whatever must outlive the block.
+    """
+    with filesystem.temporary_folder(spark, _application_folder(spark)) as folder:
+
+        def stage(df: DataFrame) -> DataFrame:
+            with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+                return write_and_read(df, f"{folder}/{uuid.uuid4().hex}")
+
+        yield stage
+
+
 class JobOutput:
     """The folder of one job's tables and reports: ``out_dir``, or a fresh one in the shared folder."""
 
