@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import compress
 from math import ceil
 
 import numpy as np
@@ -16,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.exchange import Batches, map_columns
-from tallyloom.llm.latent import Terms, Weighting, fit_latent_space, terms_of
+from tallyloom.llm.latent import Weighting, fit_latent_space
 from tallyloom.llm.rows import KEY, KEY_SCHEMA, column, keyed_texts, text_of, unboxed, with_findings
-from tallyloom.llm.words import text_chunks
+from tallyloom.llm.words import Hashed, hashed_terms, text_chunks
 from tallyloom.sources.workspace import checkpointed
 
 _COSINES_AT_ONCE = 2**20
@@ -42,7 +43,7 @@ class Search:
     rank: int = 128
     passes: int = 1
     seed: int = 0
-    cosine: float = 0.3
+    cosine: float = 0.25
     block_bytes: int = 2**23
     share: float = 0.6
     share_with_answer: float = 0.4
@@ -52,17 +53,17 @@ class Search:
 
 def common_subsequence(a: Sequence[int], b: Sequence[int]) -> int:
     """The length of the longest common subsequence, with one bit for each element of ``a`` (Hyyrö 2004)."""
-    places = defaultdict(int)
-    for index, element in enumerate(a):
-        places[element] |= 1 << index
+    places = dict.fromkeys(b, 0)
+    for index in compress(range(len(a)), map(places.__contains__, a)):
+        places[a[index]] |= 1 << index
     unmatched = everything = (1 << len(a)) - 1
-    for element in b:
-        if matches := unmatched & places.get(element, 0):
-            unmatched = (unmatched + matches | unmatched - matches) & everything
+    for equal in filter(None, map(places.get, b)):
+        matches = unmatched & equal
+        unmatched = (unmatched + matches | unmatched - matches) & everything
     return len(a) - unmatched.bit_count()
 
 
-def _runs(terms: list[int], length: int) -> Iterator[tuple]:
+def _runs(terms: Sequence[int], length: int) -> Iterator[tuple]:
     return zip(*(terms[shift:] for shift in range(length)))
 
 
@@ -72,42 +73,43 @@ class ItemIndex:
     def __init__(self, items: pa.Table, weighting: Weighting, directions: np.ndarray, search: Search):
         self.weighting, self.directions, self.search = weighting, directions, search
         self.ids = items["item_id"].to_pylist()
-        self.texts, self.answers = (terms_of(items[name].combine_chunks()) for name in ("text", "answer"))
+        self.texts, self.answers = (hashed_terms(items[name].combine_chunks()) for name in ("text", "answer"))
         passages = weighting.passages(self.texts, search.width // 2)
         self.items, self.starts, latent = passages.owners, passages.starts, passages.times(directions)
         # The product with a probe is a passage's cosine with the item's low-rank image, as a share of the cosine that
         # the item itself has with it. A copy thus scores one, however little of the item the space has kept.
         self.probes = (latent / np.maximum((latent * latent).sum(axis=1, keepdims=True), 1e-6)).T
 
-    def candidates(self, terms: Terms) -> Iterator[tuple[int, int, int, float]]:
+    def candidates(self, terms: Hashed) -> Iterator[tuple[int, int, int, float]]:
         """For each close pair of passages: the text, the item, where the item would start in the text, the cosine."""
         passages = self.weighting.passages(terms, self.search.width // 2)
         latent, step = passages.times(self.directions), _COSINES_AT_ONCE // max(len(self.items), 1) + 1
         for first in range(0, len(latent), step):
             cosines = latent[first : first + step] @ self.probes
-            for row, probe in zip(*np.divmod(np.flatnonzero(cosines >= self.search.cosine), len(self.items))):
-                start = passages.starts[first + row] - self.starts[probe]
-                yield passages.owners[first + row], self.items[probe], start, cosines[row, probe]
+            rows, probes = np.divmod(np.flatnonzero(cosines >= self.search.cosine), len(self.items))
+            starts = passages.starts[first + rows] - self.starts[probes]
+            columns = passages.owners[first + rows], self.items[probes], starts, cosines[rows, probes]
+            yield from zip(*(values.tolist() for values in columns))
 
     def examine(self, text: np.ndarray, item: int, start: int) -> tuple[float, bool] | None:
         """If the item leaks near this place: the share of its terms that are there, and whether its answer is."""
-        search, wanted = self.search, self.texts.of(item).tolist()
-        answer = self.answers.of(item).tolist() or wanted[-_CLOSING_TERMS:]
+        search, wanted = self.search, tuple(self.texts.of(item).tolist())
+        answer = tuple(self.answers.of(item).tolist()) or wanted[-_CLOSING_TERMS:]
         slack = search.width + len(wanted) // 4
         region = text[max(start - slack, 0) : start + len(wanted) + len(answer) + slack].tolist()
         common = common_subsequence(wanted, region)
         if common < min(search.min_terms, len(wanted)):
             return None
-        share, answered = common / len(wanted), tuple(answer) in _runs(region, len(answer))
+        share, answered = common / len(wanted), answer in _runs(region, len(answer))
         copied = not set(_runs(wanted, search.verbatim)).isdisjoint(_runs(region, search.verbatim))
         return (share, answered) if copied or share >= (search.share_with_answer if answered else search.share) else None
 
 
 def _search_texts(batches: Batches, index: ItemIndex) -> Iterator[Sequence]:
     for batch in text_chunks(batches):
-        terms, closest, leaks = terms_of(batch["text"]), defaultdict(float), []
+        terms, closest, leaks = hashed_terms(batch["text"]), defaultdict(float), []
         for text, item, start, cosine in index.candidates(terms):
-            closest[text, item, start] = max(closest[text, item, start], float(cosine))
+            closest[text, item, start] = max(closest[text, item, start], cosine)
         for (text, item, start), cosine in closest.items():
             if evidence := index.examine(terms.of(text), item, start):
                 leaks.append((*(batch[name][text].as_py() for name in KEY), index.ids[item], cosine, *evidence))

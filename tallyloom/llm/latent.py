@@ -6,13 +6,11 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.exchange import Batches, summed
-from tallyloom.llm.words import changes, ranks_within, split_words, text_chunks
+from tallyloom.llm.words import Hashed, changes, hashed_terms, ranks_within, text_chunks
 
 # Terms are hashed to this many buckets, which bounds every array here whatever the vocabulary.
 BUCKETS = 2**17
@@ -21,23 +19,6 @@ _OVERSAMPLING = 16
 _PASSAGES_AT_ONCE = 32
 
 
-class Terms(NamedTuple):
-    """The hashed terms of several texts: those of text ``i`` are ``hashes[offsets[i]:offsets[i + 1]]``."""
-
-    hashes: np.ndarray
-    offsets: np.ndarray
-
-    def of(self, text: int) -> np.ndarray:
-        """The terms of one text."""
-        return self.hashes[self.offsets[text] : self.offsets[text + 1]]
-
-
-def terms_of(texts: pa.Array) -> Terms:
-    """The words of some texts, in lower case and with nothing but their letters and digits."""
-    words = split_words(texts, lambda words: pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+", ""))
-    return Terms(words.hashes(), words.offsets)
-
-
 class Passages(NamedTuple):
     """A sparse matrix with one row per passage: ``weights[i, j]`` stands in column ``columns[i, j]``."""
 
@@ -81,7 +62,7 @@ class Weighting:
         """The number of columns, the idle one included."""
         return int(self.column_of.max()) + 1
 
-    def passages(self, terms: Terms, stride: int) -> Passages:
+    def passages(self, terms: Hashed, stride: int) -> Passages:
         """Passages that start every ``stride`` terms and cover each text, as unit vectors of sublinear TF-IDF."""
         lengths = np.diff(terms.offsets)
         counts = (lengths > 0) * (1 + -(-np.maximum(lengths - self.width, 0) // stride))
@@ -107,7 +88,7 @@ def _count_terms(batches: Batches) -> Iterator[np.ndarray]:
     """For the corpus and for the queries: each bucket's document frequency, the number of texts and that of terms."""
     counts = np.zeros((2, BUCKETS + 2), np.int64)
     for batch in text_chunks(batches):
-        terms, side = terms_of(batch["text"]), batch["side"].to_numpy()
+        terms, side = hashed_terms(batch["text"]), batch["side"].to_numpy()
         lengths = np.diff(terms.offsets)
         pairs = np.sort(np.repeat(np.arange(len(batch)) * BUCKETS, lengths) + (terms.hashes % BUCKETS).view(np.int64))
         owners, buckets = np.divmod(pairs[changes(pairs)], BUCKETS)
@@ -121,7 +102,7 @@ def _gram_product(batches: Batches, weighting: Weighting, basis: np.ndarray, sca
     """A partition's part of ``Aᵀ A basis``, where the rows of ``A`` are the passages."""
     total = np.zeros_like(basis)
     for batch in text_chunks(batches):
-        passages = weighting.passages(terms_of(batch["text"]), weighting.width)
+        passages = weighting.passages(hashed_terms(batch["text"]), weighting.width)
         scale = scales[batch["side"].to_numpy()[passages.owners], None]
         passages.add_transposed_product(passages.times(basis) * scale, total)
     yield total

@@ -25,28 +25,27 @@ from pyspark.sql import functions as F
 from tallyloom.llm.exchange import Batches, local_repeats, map_columns, recurring
 from tallyloom.llm.rows import KEY, KEY_SCHEMA, NO_ID, keyed_texts, unboxed, with_findings
 from tallyloom.llm.signature_tree import SignatureTrees
-from tallyloom.llm.words import changes, offsets_of, ranks_within, split_words, text_chunks
+from tallyloom.llm.words import ODD, changes, hashed_words, offsets_of, ranks_within, text_chunks
 from tallyloom.operators.batches import as_ragged, scrambled
 from tallyloom.operators.graph import connected_components
 from tallyloom.operators.joins import balanced_join
 from tallyloom.sources.workspace import Stage, checkpointed, staging
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-
 # A set weighs at least this many shingles, which bounds the number of sets in a tree as well as their total size.
 _LIGHTEST_SET = 512
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of each text's distinct shingles, end to end, and how many each text has."""
-    words = split_words(texts)
-    lengths, owners = words.lengths, words.owners
+    words = hashed_words(texts)
+    lengths = np.diff(words.offsets)
+    owners = np.repeat(np.arange(len(texts)), lengths)
     # Zeros after each text keep shingles within it, and complete the only shingle of a short one.
     padded = np.zeros(len(owners) + width * (len(texts) + 1), np.uint64)
-    padded[np.arange(len(owners)) + width * owners] = words.hashes()
+    padded[np.arange(len(owners)) + width * owners] = words.hashes
     hashes = padded[:-width].copy()
     for shift in range(1, width):
-        hashes = hashes * _ODD + padded[shift : shift - width]
+        hashes = hashes * ODD + padded[shift : shift - width]
 
     counts = np.maximum(lengths - width + 1, lengths > 0)
     owners = np.repeat(np.arange(len(texts)), counts)

@@ -20,14 +20,13 @@ from tallyloom.functions.evaluation import let
 from tallyloom.llm.exchange import Batches, local_repeats, map_columns, recurring
 from tallyloom.llm.rows import KEY, KEY_SCHEMA, keyed_texts, unboxed, with_findings
 from tallyloom.llm.suffix_buckets import SuffixBuckets
-from tallyloom.llm.words import bytes_of, changes, text_chunks
+from tallyloom.llm.words import ODD, bytes_of, changes, text_chunks
 from tallyloom.operators.joins import balanced_join, measure
 from tallyloom.sources.workspace import Stage, checkpointed, staging
 
 # Windows are marked in blocks that fit the processor's cache. A block also bounds the length of a piece.
 _BLOCK = 2**15
 _SORT_BYTES = 2**17
-_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 # ``bytes`` is NULL for a piece that is known to repeat as a whole.
 _PIECES = f"{KEY_SCHEMA}, mark bigint, start int, stop int, bytes binary"
@@ -44,7 +43,7 @@ def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
 
 
 def _hash_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = (left * _ODD + right) * _ODD
+    mixed = (left * ODD + right) * ODD
     return mixed ^ (mixed >> 29)
 
 
@@ -55,7 +54,7 @@ def _marked_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int)
     place_bits = np.uint64(2 ** (_BLOCK + length).bit_length() - 1)
     runs = [np.zeros((5, 0), np.int64)]
     for base in range(0, len(data) - length + 1, _BLOCK):
-        hashes = _sliding(data[base : base + _BLOCK + length - 1] * _ODD, gram, _hash_pair)
+        hashes = _sliding(data[base : base + _BLOCK + length - 1] * ODD, gram, _hash_pair)
         ranked = hashes & ~place_bits | np.arange(len(hashes), dtype=np.uint64)
         places = _sliding(ranked, length - gram + 1, np.minimum) & place_bits
         marks = hashes.view(np.int64)[places.view(np.int64)]

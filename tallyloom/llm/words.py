@@ -7,16 +7,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyloom.operators.batches import scrambled
+
 SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 
 # Working arrays are some tens of times as large as the text they come from.
 CHUNK_BYTES = 2**21
 
+# An odd multiplier with evenly spread bits: 2^64 divided by the golden ratio.
+ODD = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def words_of(text: Column) -> Column:
     """The array of a text's words."""
@@ -80,17 +85,53 @@ class Words(NamedTuple):
         """The number of the text that each word stands in."""
         return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every task."""
-        distinct = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
 
-
-def split_words(texts: pa.Array, tidy: Callable[[pa.Array], pa.Array] | None = None) -> Words:
-    """Split texts without NULLs into words with A-Z in lower case. Words that ``tidy`` leaves empty are dropped."""
+def split_words(texts: pa.Array) -> Words:
+    """Split texts without NULLs into words with A-Z in lower case."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     encoded = pc.dictionary_encode(lists.flatten())
-    vocabulary, codes = tidy(encoded.dictionary) if tidy else encoded.dictionary, encoded.indices.to_numpy()
-    empty = np.flatnonzero((pc.binary_length(vocabulary).to_numpy() == 0)[codes])
+    vocabulary, codes = encoded.dictionary, encoded.indices.to_numpy()
+    # White space at either end of a text leaves an empty piece.
+    empty = np.flatnonzero(codes == pc.index(vocabulary, "").as_py())
     offsets = offsets_of(lists.value_lengths())
     return Words(vocabulary, np.delete(codes, empty), offsets - np.searchsorted(empty, offsets))
+
+
+class Hashed(NamedTuple):
+    """The words of several texts as 64-bit hashes that are the same in every task."""
+
+    hashes: np.ndarray
+    offsets: np.ndarray
+
+    def of(self, text: int) -> np.ndarray:
+        """The hashes of one text."""
+        return self.hashes[self.offsets[text] : self.offsets[text + 1]]
+
+
+def _hashed_runs(texts: pa.Array, belongs: Callable[[np.ndarray], np.ndarray]) -> Hashed:
+    """Hash each run of bytes that belong to words, eight bytes at a time."""
+    nothing, gap = (pa.scalar(text, texts.type) for text in ("", 8 * " "))
+    data, offsets = bytes_of(pc.binary_join_element_wise(texts, nothing, gap))
+    edges = np.flatnonzero(np.diff(belongs(data), prepend=False))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    octets = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+
+    def blocks(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return scrambled((octets[at] & _FIRST_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * ODD, 0)
+
+    hashes, long = blocks(starts, lengths), np.flatnonzero(lengths > 8)
+    counts = (lengths[long] - 1) // 8
+    word, skipped = np.repeat(long, counts), 8 * ranks_within(counts) + 8
+    np.add.at(hashes, word, blocks(starts[word] + skipped, lengths[word] - skipped))
+    return Hashed(hashes, np.searchsorted(starts, offsets))
+
+
+def hashed_words(texts: pa.Array) -> Hashed:
+    """The words of texts without NULLs, with A-Z in lower case."""
+    return _hashed_runs(pc.ascii_lower(texts), lambda byte: (byte != ord(" ")) & (byte - ord("\t") >= 5))
+
+
+def hashed_terms(texts: pa.Array) -> Hashed:
+    """The runs of letters and digits in texts without NULLs, in lower case."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
+    return _hashed_runs(plain, lambda byte: (byte > 127) | (byte - ord("a") < 26) | (byte - ord("0") < 10))
