@@ -202,16 +202,21 @@ def judge_quality(
     """
     text, language = text_of(text_col), column(language_col)
     comparable = language.isNull() | language.isin(list(references))
-    rows = boxed(spread(docs), text.alias("text"), comparable.alias("comparable"))
-    rows = rows.select("*", computed_once(_base_figures(F.col("text"))).alias("base"))
-    n_words = F.col("base.n_words")
-    failed = (n_words < limits.min_words) | (100 * F.col("base.n_repeat_words") > limits.max_repeat_percent * n_words)
-    judged = ~failed & F.col("comparable") & (n_words >= max(limits.min_judged_words, 1))
-    rows = rows.select("*", computed_once(F.when(judged, _nearest_reference(F.col("text"), references))).alias("nearest"))
 
-    def within(name: str, limit: float) -> Column:
-        return F.coalesce(F.col(name) ** 2 <= limit**2 + F.try_divide(F.lit(limits.noise), n_words), F.lit(True))
+    def fails(base: Column) -> Column:
+        repetitive = 100 * base["n_repeat_words"] > limits.max_repeat_percent * base["n_words"]
+        return (base["n_words"] < limits.min_words) | repetitive
+
+    def measures(base: Column) -> Column:
+        judged = ~fails(base) & comparable & (base["n_words"] >= max(limits.min_judged_words, 1))
+        return F.struct(base.alias("base"), F.when(judged, _nearest_reference(text, references)).alias("nearest"))
 
-    near = within("nearest.class_distance", limits.class_distance) & within("nearest.word_distance", limits.word_distance)
-    verdicts = failed.alias("base_failed"), (~failed & near).alias("kept")
-    return unboxed(rows, "base.*", *verdicts, "nearest.reference", "nearest.class_distance", "nearest.word_distance")
+    def within(name: str, limit: float) -> Column:
+        allowed = limit**2 + F.try_divide(F.lit(limits.noise), "found.base.n_words")
+        return F.coalesce(F.col(f"found.nearest.{name}") ** 2 <= allowed, F.lit(True))
+
+    rows = boxed(spread(docs), computed_once(let(_base_figures(text), measures)).alias("found"))
+    failed = fails(F.col("found.base"))
+    kept = ~failed & within("class_distance", limits.class_distance) & within("word_distance", limits.word_distance)
+    nearest = [f"found.nearest.{name}" for name in ("reference", "class_distance", "word_distance")]
+    return unboxed(rows, "found.base.*", failed.alias("base_failed"), kept.alias("kept"), *nearest)
