@@ -8,7 +8,7 @@ is thus a proper distribution over every training word and one unknown word, as
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from math import ceil, log
 from operator import itemgetter
 
@@ -29,7 +29,7 @@ RARE = 1
 SMOOTHING = 0.5
 
 _LONGEST_COMMON_WORD = 64
-_CHUNK_BYTES = 2**23
+_CHUNK_BYTES = 6 * 2**20
 
 
 @dataclass(frozen=True)
@@ -44,8 +44,8 @@ class Settings:
 
     common_words: int = 2**18
     named_words: int = 4094
-    classes: int = 48
-    hidden: int = 32
+    classes: int = 40
+    hidden: int = 16
     rounds: int = 4
     replica_tokens: int = 2**20
     steps: int = 128
@@ -177,17 +177,25 @@ def _score_texts(
     table, named_words = common.value, len(network.embedding) - 2
     log_counts = np.log10(np.append(table["n"].to_numpy(), 0) + SMOOTHING)
     end_mass, rare_mass = np.log10(_masses(table, named_words, n_documents, total_mass)[[END, RARE]])
-    for batch in text_chunks(batches, size=_CHUNK_BYTES):
-        words = split_words(batch["text"])
-        ranks, by_text = _ranks(words, table), partial(np.bincount, words.owners, minlength=len(batch))
+
+    def by_counts(chunk: pa.RecordBatch) -> tuple:
+        words = split_words(chunk["text"])
+        ranks, by_text = _ranks(words, table), partial(np.bincount, words.owners, minlength=len(chunk))
         is_other = ranks == len(table)
         n_others = by_text(is_other).astype(np.int64)
-        base = by_text(log_counts[ranks]) + end_mass - (words.lengths + 1) * np.log10(total_mass)
-        score = network.log_likelihoods(_encoded(words, ranks, named_words)) / log(10)
-        score += by_text((log_counts[ranks] - rare_mass) * (ranks >= named_words))
         others = pa.LargeListArray.from_arrays(offsets_of(n_others), words.vocabulary.take(words.codes[is_other]))
-        n_known = words.lengths - n_others + (n_documents > 0)
-        yield *batch.select(KEY).columns, words.lengths + 1, n_known, base, score, others
+        n_tokens, n_known = words.lengths + 1, words.lengths - n_others + (n_documents > 0)
+        base = by_text(log_counts[ranks]) + end_mass - n_tokens * np.log10(total_mass)
+        among_rare = by_text((log_counts[ranks] - rare_mass) * (ranks >= named_words))
+        columns = *chunk.select(KEY).columns, n_tokens, n_known, others, base
+        return _encoded(words, ranks, named_words), columns, among_rare
+
+    for batch in batches:
+        # The network takes as many steps as its longest text has tokens, so it gets a whole batch at a time.
+        texts, columns, among_rare = zip(*map(by_counts, text_chunks([batch], size=_CHUNK_BYTES)))
+        scores = network.log_likelihoods(list(chain(*texts))) / log(10) + np.concatenate(among_rare)
+        for own, (start, stop) in zip(columns, pairwise(offsets_of(list(map(len, texts))))):
+            yield *own, scores[start:stop]
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -201,7 +209,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
     common = spark.sparkContext.broadcast(model.common)
     figures = {"n_documents": model.n_documents, "total_mass": model.total_mass}
     score = partial(_score_texts, network=model.network, common=common, **figures)
-    schema = f"{KEY_SCHEMA}, n_tokens bigint, n_known bigint, base_score double, score double, others array<string>"
+    schema = f"{KEY_SCHEMA}, n_tokens bigint, n_known bigint, others array<string>, base_score double, score double"
     with staging(spark) as stage:
         scored = stage(map_columns(texts, score, schema).withColumn("serial", F.monotonically_increasing_id()))
         # The common words were settled in the tasks, so this join has no hot key.
