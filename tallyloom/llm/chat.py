@@ -63,6 +63,8 @@ class ChatTemplate:
             raise ValueError("escape and role_end must be two different single characters")
         if any(len(marker) < 2 or self.escape in marker or self.role_end in marker for marker in self.markers):
             raise ValueError("a marker needs two characters or more, and may hold neither escape nor role_end")
+        if any(self.turn_end.startswith(marker[at:]) for marker in self.markers for at in range(1, len(marker))):
+            raise ValueError("turn_end may not begin as a marker ends, or a text's last characters could complete one")
         if any(self.states[role] != state for moves in self.transitions.values() for role, state in moves.items()):
             raise ValueError("a role must always lead to the same state")
 
