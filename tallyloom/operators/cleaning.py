@@ -9,10 +9,9 @@ from pyspark.sql.types import IntegralType
 from tallyloom.functions.missing import nan_to_null
 from tallyloom.functions.text import tidy_label
 from tallyloom.operators.columns import update_where
-from tallyloom.operators.joins import balanced_join, measure
+from tallyloom.operators.joins import balanced_join, join_computed, measured
 from tallyloom.operators.quantiles import column_medians, group_quantiles
 from tallyloom.operators.scaling import fit_scales
-from tallyloom.sources.workspace import checkpointed
 
 Repair = Callable[[DataFrame], DataFrame]
 
@@ -23,8 +22,7 @@ _FEW_VALUES = 1000
 def label_tidier(df: DataFrame, cols: Sequence[str]) -> Repair:
     """Tidy each distinct spelling in ``cols`` once. The repair looks them up, in ``df`` or in any part of it."""
     spellings = df.select(F.explode(F.array(*cols)).alias("spelling")).dropna().distinct()
-    changes = checkpointed(spellings.withColumn("_tidy", tidy_label("spelling")))
-    size = measure(changes)
+    changes, size = measured(spellings.withColumn("_tidy", tidy_label("spelling")))
 
     def tidy(rows: DataFrame) -> DataFrame:
         for name in cols:
@@ -46,8 +44,7 @@ def normalize_labels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def _fill_by_group(df: DataFrame, fills: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Fill missing values from ``fills``, which has the keys and then one value for each of ``cols``."""
-    lookup = checkpointed(fills.toDF(*by, *[f"_{name}" for name in cols]))
-    joined = balanced_join(nan_to_null(df, cols), lookup, by, "left")
+    joined = join_computed(nan_to_null(df, cols), fills.toDF(*by, *[f"_{name}" for name in cols]), by, "left")
     return joined.withColumns({name: F.coalesce(name, f"_{name}") for name in cols}).select(*df.columns)
 
 

@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.missing import sum_or_zero
 from tallyloom.operators.batches import chunks, scrambled
-from tallyloom.operators.joins import balanced_join
-from tallyloom.sources.workspace import checkpointed
+from tallyloom.operators.joins import balanced_join, join_computed
+from tallyloom.sources.workspace import checkpointed, observed
 
 # The most edges that a task holds in memory at one time.
 EDGES_PER_TASK = 2_000_000
@@ -52,8 +53,8 @@ def _stars(batches: Iterator[pa.RecordBatch], seed: int, edges_per_task: int) ->
         yield pa.record_batch({"src": nodes, "dst": nodes[lowest_connected(len(nodes), *index.reshape(2, -1))]})
 
 
-def _contract(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
-    """Each ``node`` with the ``centres`` that it was given, at most one for each chunk of edges.
+def _contract(edges: DataFrame, seed: int, edges_per_task: int) -> tuple[DataFrame, int]:
+    """Each ``node`` with its ``centres``, at most one for each chunk of edges, and the number of centres beyond one.
 
     The first step works on the edges where they lie, which leaves a hub just one outgoing edge per chunk. The second
     brings each node's edges together, so that only the first of a whole neighbourhood can remain a centre.
@@ -65,19 +66,21 @@ def _contract(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
         return rows.sortWithinPartitions("src", "dst").mapInArrow(local, "src bigint, dst bigint")
 
     merged = as_stars(as_stars(edges).repartition("src"))
-    return checkpointed(merged.groupBy(F.col("src").alias("node")).agg(F.collect_set("dst").alias("centres")))
+    centres = merged.groupBy(F.col("src").alias("node")).agg(F.collect_set("dst").alias("centres"))
+    centres, (surplus,) = observed(centres, sum_or_zero(F.size("centres") - 1))
+    return centres, surplus
 
 
-def _labels(edges: DataFrame, edges_per_task: int, depth: int = 0) -> DataFrame:
-    """Each ``node`` with a ``label`` that it shares with exactly the nodes it is connected to."""
-    contracted = _contract(edges, depth, edges_per_task).withColumn("label", F.array_min("centres"))
+def component_labels(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, depth: int = 0) -> DataFrame:
+    """Each end of an edge as ``node``, with one node of its component as that component's ``label``."""
+    contracted, remaining = _contract(edges, depth, edges_per_task)
+    contracted = contracted.withColumn("label", F.array_min("centres"))
     bridges = contracted.select(F.col("label").alias("src"), F.explode("centres").alias("dst")).where("src != dst")
     labels = contracted.select("node", "label")
-    remaining = bridges.count()
     if remaining == 0:
         return labels
     smaller = bridges.repartition(1) if remaining <= edges_per_task else bridges.distinct()
-    coarser = _labels(smaller, edges_per_task, depth + 1).toDF("label", "_coarser")
+    coarser = component_labels(smaller, edges_per_task, depth + 1).toDF("label", "_coarser")
     joined = balanced_join(labels, coarser, ["label"], "left")
     return checkpointed(joined.select("node", F.coalesce("_coarser", "label").alias("label")))
 
@@ -91,6 +94,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int
     """
     loops = nodes.selectExpr("node AS src", "node AS dst")
     graph = edges.selectExpr("coalesce(src, dst) AS src", "coalesce(dst, src) AS dst").unionByName(loops).dropna()
-    labels = _labels(graph.selectExpr("bigint(src)", "bigint(dst)"), edges_per_task)
+    labels = component_labels(graph.selectExpr("bigint(src)", "bigint(dst)"), edges_per_task)
     components = labels.groupBy("label").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
-    return balanced_join(labels, checkpointed(components), ["label"]).drop("label")
+    return join_computed(labels, components, ["label"]).drop("label")

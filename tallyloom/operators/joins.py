@@ -1,5 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -9,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from tallyloom.functions.missing import quoted
 from tallyloom.session import broadcast_limit, shuffle_partitions
-from tallyloom.sources.workspace import checkpointed
+from tallyloom.sources.workspace import checkpointed, observed
 
 # The share of rows that is looked at to find hot keys. It steers the partitioning only, never the result.
 _HOT_KEY_SAMPLE = 0.02
@@ -32,6 +33,12 @@ def measure(df: DataFrame) -> int:
     return df.agg(size_in_bytes(df)).first()[0]
 
 
+def measured(df: DataFrame) -> tuple[DataFrame, int]:
+    """A table, checkpointed, and its ``size_in_bytes`` from the same pass."""
+    stored, (size,) = observed(df, size_in_bytes(df))
+    return stored, size
+
+
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     """Hashes of the keys that would fill more than half a partition, each with the number of pieces it needs.
 
@@ -44,42 +51,64 @@ def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     return checkpointed(counts.select("_key", pieces.alias("_pieces")).where("_pieces > 1"))
 
 
-def _salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    hot = F.broadcast(_hot_keys(facts, on))
+def _salted(
+    skewed: DataFrame, other: DataFrame, hot: DataFrame, on: Sequence[str], name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of each ``hot`` key into pieces, numbered in ``name``, and give every piece the other side's."""
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in on]))
-        return marked.join(hot, "_key", "left").withColumn("_salt", salt).drop("_key", "_pieces")
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", F.xxhash64(*[F.col(key).try_cast(skewed.schema[key].dataType) for key in on]))
+        return marked.join(F.broadcast(hot), "_key", "left").withColumn(name, salt).drop("_key", "_pieces")
 
     pieces = F.coalesce("_pieces", F.lit(1))
     # The partition id separates exact copies; unlike a random salt it is the same when a task runs again.
-    hashable = [quoted(field.name) for field in facts.schema if not isinstance(field.dataType, MapType)]
+    hashable = [quoted(name) for name, kind in skewed.dtypes if not re.search(r"map<|variant", kind)]
     one_piece = F.pmod(F.hash(F.spark_partition_id(), *hashable), pieces)
-    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-    return salted(facts, one_piece).join(salted(table, every_piece), [*on, "_salt"], how).drop("_salt")
+    return with_salt(skewed, one_piece), with_salt(other, F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+
+def _salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, both_skewed: bool) -> DataFrame:
+    left, right = _salted(facts, table, _hot_keys(facts, on), on, "_salt")
+    salts = ["_salt"]
+    if both_skewed:
+        right, left = _salted(right, left, _hot_keys(table, on), on, "_other_salt")
+        salts.append("_other_salt")
+    return left.join(right, [*on, *salts], how).drop(*salts)
 
 
 def balanced_join(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", table_bytes: int | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    table_bytes: int | None = None,
+    both_skewed: bool = False,
 ) -> DataFrame:
     """Join skewed ``facts`` to a lookup ``table`` of any size; ``how`` is inner, left, left_semi or left_anti.
 
     The table is measured, unless the caller has done so, and broadcast if the session's threshold allows. Otherwise
-    the rows of each hot key are dealt over several tasks, which all get that key's rows of the table. The table is
-    read twice, so checkpoint one that is costly to compute.
+    the rows of each hot key are dealt over several tasks, which all get that key's rows of the table. An inner join
+    can do the same for the table's hot keys, if it is ``both_skewed``. The table is read more than once, so checkpoint
+    one that is costly to compute.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in (("inner",) if both_skewed else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"a {how} join cannot be salted")
     if table_bytes is None:
         table_bytes = measure(table)
     if table_bytes <= broadcast_limit(facts.sparkSession):
         joined = facts.join(F.broadcast(table), list(on), how)
     else:
-        joined = _salted_join(facts, table, on, how)
+        joined = _salted_join(facts, table, on, how, both_skewed)
     added = [name for name in joined.columns if name not in facts.columns]
     return joined.selectExpr(*map(quoted, [*facts.columns, *added]))
 
 
+def join_computed(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``balanced_join`` to a table that is costly to compute. It is checkpointed and measured in one pass."""
+    stored, size = measured(table)
+    return balanced_join(facts, stored, on, how, size)
+
+
 def lookup_join(df: DataFrame, dim: DataFrame, on: Sequence[str], indicator: str = "match_kind") -> DataFrame:
     """Left join with an ``indicator`` column: ``both`` for rows with a partner, ``left_only`` for the rest."""
     joined = balanced_join(df, dim.withColumn(indicator, F.lit("both")), on, "left")
@@ -95,7 +124,7 @@ def unmatched_share(df: DataFrame, dim: DataFrame, on: Sequence[str]) -> DataFra
 
 def merge_sources(facts: DataFrame, *sources: tuple[DataFrame, Sequence[str]]) -> DataFrame:
     """Inner-join ``facts`` to each ``(table, key columns)`` in turn. Repeated keys multiply; NULL matches nothing."""
-    return reduce(lambda merged, source: balanced_join(merged, *source), sources, facts)
+    return reduce(lambda merged, source: balanced_join(merged, *source, both_skewed=True), sources, facts)
 
 
 def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:

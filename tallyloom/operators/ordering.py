@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from tallyloom.functions.evaluation import computed_once
 from tallyloom.functions.missing import quoted
-from tallyloom.operators.joins import balanced_join
+from tallyloom.operators.joins import join_computed
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.workspace import checkpointed
 
@@ -50,11 +50,11 @@ class Pivots:
     flooded: bool
 
     @classmethod
-    def sampled(cls, df: DataFrame, order: Sequence[str], keys: Sequence[str]) -> "Pivots":
+    def sampled(cls, df: DataFrame, order: Sequence[str], keys: Sequence[str], n_rows: int) -> "Pivots":
         """Take them at even steps from a sorted sample of fixed size. Any pivots would give the same results."""
         depth = min(_MAX_LEVELS, (4 * shuffle_partitions(df.sparkSession) - 1).bit_length())
         size = _SAMPLES_PER_RANGE * 2**depth
-        places = df.select(*keys, *order).sample(fraction=size / max(df.count(), size), seed=0)
+        places = df.select(*keys, *order).sample(fraction=size / max(n_rows, size), seed=0)
         described = F.to_json(F.struct("*", F.expr(_series_hash(keys)).alias("_series")))
         texts = places.orderBy(*keys, *order).select(described).head(2 * size)
         drawn = [json.loads(text) for (text,) in texts] or [{"_series": 0}]
@@ -90,9 +90,12 @@ class Ordered:
     pivots: Pivots | None = None
 
     @classmethod
-    def long(cls, df: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> "Ordered":
-        """Series of any length."""
-        return cls(df, tuple(order), tuple(keys), Pivots.sampled(df, order, keys)).arrange(df)
+    def long(
+        cls, df: DataFrame, order: Sequence[str], keys: Sequence[str] = (), n_rows: int | None = None
+    ) -> "Ordered":
+        """Series of any length. Knowing the table's ``n_rows``, even roughly, saves counting them."""
+        pivots = Pivots.sampled(df, order, keys, df.count() if n_rows is None else n_rows)
+        return cls(df, tuple(order), tuple(keys), pivots).arrange(df)
 
     @classmethod
     def short(cls, df: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> "Ordered":
@@ -217,8 +220,7 @@ class Ordered:
             totals = checkpointed(self.rows.agg(*named))
             return self.with_columns({name: totals.select(name).scalar() for name in aggregates})
         rows = self.rows.withColumn("_series", F.struct(*self.keys))
-        totals = checkpointed(rows.groupBy("_series").agg(*named))
-        return self.over(balanced_join(rows, totals, ["_series"]).drop("_series"))
+        return self.over(join_computed(rows, rows.groupBy("_series").agg(*named), ["_series"]).drop("_series"))
 
     def _lent_rows(self, count: int, to_later: bool) -> DataFrame:
         """Copies of the ``count`` rows before (or after) each piece, labelled with that piece's range."""

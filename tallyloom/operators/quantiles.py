@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegralType
 
 from tallyloom.functions.missing import quoted
 from tallyloom.operators.joins import balanced_join, size_in_bytes
-from tallyloom.sources.workspace import checkpointed
+from tallyloom.sources.workspace import observed
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -167,11 +167,11 @@ def group_quantiles(
     whole = {"_total": F.sum("_rows").over(Window.partitionBy(*keys)), "_before": F.lit(0)}
     buckets = _wanted(_histogram(values, keys, _FIRST_BUCKET).withColumns(whole), keys, probabilities)
     while True:
-        buckets = checkpointed(buckets)
-        mixed = buckets.where("_low < _high")
-        fullest, size = mixed.agg(F.max("_rows"), size_in_bytes(mixed)).first()
+        fullest_mixed = F.expr("max(if(_low < _high, _rows, NULL))")
+        buckets, (fullest, size) = observed(buckets, fullest_mixed, size_in_bytes(buckets))
         if fullest is None:
             break
+        mixed = buckets.where("_low < _high")
         inside = balanced_join(values, mixed, keys, table_bytes=size).where("_value BETWEEN _low AND _high")
         histogram = _histogram(inside, [*keys, "_total", "_before"], _FINER_BUCKET.format(slices))
         buckets = buckets.where("_low = _high").unionByName(_wanted(histogram, keys, probabilities))

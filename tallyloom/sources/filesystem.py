@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +27,23 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if not name.startswith(("_", "."))]
 
 
-def count_parquet_files(spark: SparkSession, folder: str) -> int:
-    """The number of Parquet files directly in a folder; 0 for anything that is not a folder."""
-    system, pattern = _locate(spark, f"{folder}/*.parquet")
-    return len(system.globStatus(pattern) or ())
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for a path, or None if Spark finds it in HDFS, an object store or the like."""
+    system, location = _locate(spark, path)
+    address = system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
 
 
 def reads_few_small_files(df: DataFrame, count: int, size: int) -> bool:
@@ -59,11 +72,29 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Make a new folder below ``parent`` that is removed with its contents when the application ends."""
+    folder = f"{parent}/stage-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read one small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(content)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
-    system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    write_bytes(spark, path, text.encode())

@@ -5,10 +5,10 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyloom.session import concurrently, setting
 from tallyloom.sources import filesystem
@@ -47,9 +47,27 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def observed(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """A ``checkpointed`` table with some aggregates of it, numbers or strings, which cost no pass of their own."""
+    # An ``Observation`` would leave the session unserialisable, and with it every MLlib model that has a summary.
+    watched = df.observe("figures", *[value.alias(f"_{i}") for i, value in enumerate(aggregates)])
+    stored = checkpointed(watched)
+    figures = watched._jdf.queryExecution().observedMetrics().apply("figures")
+    return stored, [figures.get(i) for i in range(len(aggregates))]
+
+
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder within the shared one, which is removed when the block ends."""
+    return filesystem.temporary_folder(spark, _application_folder(spark))
+
+
 def staged(df: DataFrame) -> DataFrame:
-    """Compute a large table once and keep it as Parquet, so that later passes read only the columns they need."""
-    return write_and_read(df, fresh_folder(df.sparkSession, "stage"))
+    """Compute a large table once and keep it as Parquet, so that later passes read only the columns they need.
+
+    The table lasts until the application ends. Use ``staging`` for one that is needed only for a while.
+    """
+    spark = df.sparkSession
+    return write_and_read(df, f"{filesystem.folder_until_exit(spark, _application_folder(spark))}/table")
 
 
 @contextmanager
@@ -59,7 +77,7 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     The shuffle files behind each table go as soon as it is written, so a job of many steps holds the disk space of
     one step at a time. Checkpoint or write whatever must outlive the block.
     """
-    with filesystem.temporary_folder(spark, _application_folder(spark)) as folder:
+    with scratch_folder(spark) as folder:
 
         def stage(df: DataFrame) -> DataFrame:
             with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import balanced_join, concat, lookup_join, merge_sources, unmatched_share
+from tallyloom.session import setting
 from tests.support import assert_rows, rows_of
 
 
@@ -60,3 +61,12 @@ def test_merging_and_stacking(spark):
     third = spark.createDataFrame([(10, True), (11, False)], "b int, c boolean")
     assert_rows(merge_sources(first, (second, ["id"]), (third, ["b"])), [(1, "p", 10, True), (1, "p", 11, False)])
     assert_rows(concat([third, third.select("c", "b")]), rows_of(third) * 2)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_key_that_is_hot_in_a_merged_source_is_spread_too(spark, facts, table):
+    merged = merge_sources(table, (facts, ["key"]))
+    assert_rows(merged, rows_of(table.join(facts, "key")))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        placed = merged.select("key", F.spark_partition_id()).distinct().collect()
+    assert sum(row.key == 0 for row in placed) > 2
