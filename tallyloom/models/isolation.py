@@ -2,18 +2,28 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED, Draws
 from tallyloom.operators.batches import as_matrix, vector
 from tallyloom.operators.columns import drop_missing
 from tallyloom.operators.quantiles import column_quantiles
-from tallyloom.session import spread
-from tallyloom.sources.workspace import staged
+from tallyloom.session import small_table, spread
+from tallyloom.sources.files import read_parquet, write_parquet
+from tallyloom.sources.workspace import staged, staging
+
+Tree = tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]
+
+_STORED = (
+    "features array<string>, "
+    "trees array<struct<levels: array<struct<feature: array<int>, cut: array<double>>>, lengths: array<double>>>, "
+    "typical double, threshold double"
+)
 
 
 def _expected_depth(size: np.ndarray) -> np.ndarray:
@@ -22,7 +32,7 @@ def _expected_depth(size: np.ndarray) -> np.ndarray:
     return np.where(size > 2, 2 * (np.log(several - 1) + np.euler_gamma - (several - 1) / several), size == 2)
 
 
-def _grow(points: np.ndarray, rng: np.random.Generator) -> tuple[list, np.ndarray]:
+def _grow(points: np.ndarray, rng: np.random.Generator) -> Tree:
     """One complete tree: the feature and cut of each node by level, and the path length of each leaf.
 
     A node whose points are all equal stops; its infinite cut passes everything on to its leftmost leaf.
@@ -42,23 +52,101 @@ def _grow(points: np.ndarray, rng: np.random.Generator) -> tuple[list, np.ndarra
     return levels, cuts_made + _expected_depth(np.bincount(at, minlength=len(cuts_made)))
 
 
-def _anomaly_score(pool: np.ndarray, features: Sequence[str], n_trees: int, sample_size: int, seed: int) -> Column:
-    rng, size = np.random.default_rng(seed), min(sample_size, len(pool))
-    trees = [_grow(rng.choice(pool, size, replace=False), rng) for _ in range(n_trees)]
-    typical = n_trees * (float(_expected_depth(np.array(size))) or 1.0)
+def _pool(complete: DataFrame, id_col: str, features: Sequence[str], size: int, seed: int) -> np.ndarray:
+    """The points of at most ``size`` ids, drawn evenly in one pass: the lowest and the highest lot of each slot."""
+    lots = complete.select(*features, Draws(id_col, seed).bits("isolation").alias("_lot"))
+    ends = [
+        F.struct(extreme("_lot").alias("lot"), vector([value_at(name, "_lot") for name in features]).alias("point"))
+        for extreme, value_at in ((F.min, F.min_by), (F.max, F.max_by))
+    ]
+    slots = lots.groupBy(F.pmod("_lot", F.lit(size // 2))).agg(F.array_distinct(F.array(*ends)).alias("ends"))
+    pool = slots.select(F.inline("ends")).toArrow().sort_by("lot")
+    return as_matrix(pool["point"]) if len(pool) else np.empty((0, len(features)))
 
-    @F.arrow_udf("double")
-    def score(vectors: pa.Array) -> pa.Array:
-        points = as_matrix(vectors)
-        flat, row_starts, lengths = points.ravel(), np.arange(len(points)) * points.shape[1], 0.0
-        for levels, path_lengths in trees:
-            at = 0
-            for feature, cut in levels:
-                at = 2 * at + (flat.take(row_starts + feature.take(at)) > cut.take(at))
-            lengths += path_lengths.take(at)
-        return pa.array(2.0 ** (-lengths / typical))
 
-    return score(vector(features))
+@dataclass(frozen=True)
+class IsolationForest:
+    """Trees over ``features``, the ``typical`` sum of their path lengths, and the score above which a row is unusual.
+
+    A forest that saw fewer than two rows has no trees and no threshold.
+    """
+
+    features: Sequence[str]
+    trees: Sequence[Tree]
+    typical: float
+    threshold: float | None = None
+
+    @classmethod
+    def grow(
+        cls,
+        df: DataFrame,
+        id_col: str,
+        features: Sequence[str],
+        n_trees: int = 100,
+        sample_size: int = 256,
+        seed: int = DEFAULT_SEED,
+    ) -> "IsolationForest":
+        """By design each tree learns from only ``sample_size`` random rows, out of ``n_trees`` times as many."""
+        pool = _pool(drop_missing(df, features), id_col, features, n_trees * sample_size, seed)
+        rng, size = np.random.default_rng(seed), min(sample_size, len(pool))
+        trees = [_grow(rng.choice(pool, size, replace=False), rng) for _ in range(n_trees if size > 1 else 0)]
+        return cls(list(features), trees, n_trees * float(_expected_depth(np.array(size))))
+
+    @classmethod
+    def fit(cls, df: DataFrame, id_col: str, features: Sequence[str], contamination: float = 0.01) -> "IsolationForest":
+        """Grow a forest, and set its threshold so that the share ``contamination`` of the ids lies above it."""
+        forest = cls.grow(df, id_col, features)
+        scores = forest.score(_once(drop_missing(df, features), id_col)).select("anomaly_score")
+        with staging(df.sparkSession) as stage:
+            return forest.calibrated(stage(scores), contamination)
+
+    def calibrated(self, scored: DataFrame, contamination: float) -> "IsolationForest":
+        """The same trees, with the exact quantile of some scores as threshold."""
+        (threshold,) = column_quantiles(scored, ["anomaly_score"], [1 - contamination])["anomaly_score"]
+        return replace(self, threshold=threshold)
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Add to the complete rows an ``anomaly_score`` from 0 to 1, which is NULL without trees."""
+        trees, typical = self.trees, self.typical
+
+        @F.arrow_udf("double")
+        def score(vectors: pa.Array) -> pa.Array:
+            points = as_matrix(vectors)
+            flat, row_starts, lengths = points.ravel(), np.arange(len(points)) * points.shape[1], 0.0
+            for levels, path_lengths in trees:
+                at = 0
+                for feature, cut in levels:
+                    at = 2 * at + (flat.take(row_starts + feature.take(at)) > cut.take(at))
+                lengths += path_lengths.take(at)
+            return pa.array(2.0 ** (-lengths / typical))
+
+        value = score(vector(self.features)) if trees else F.lit(None).cast("double")
+        return drop_missing(df, self.features).withColumn("anomaly_score", value)
+
+    def flag(self, scored: DataFrame) -> DataFrame:
+        """Add ``is_anomaly``: whether the score is known and above the threshold."""
+        return scored.withColumn("is_anomaly", F.coalesce(F.col("anomaly_score") > F.lit(self.threshold), F.lit(False)))
+
+    def judge(self, df: DataFrame) -> DataFrame:
+        """Score and flag the complete rows of a table or a stream."""
+        return self.flag(self.score(df))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the forest as a Parquet table of one row."""
+        trees = [([(f.tolist(), c.tolist()) for f, c in levels], lengths.tolist()) for levels, lengths in self.trees]
+        row = self.features, trees, self.typical, self.threshold
+        write_parquet(small_table(spark, [row], _STORED), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "IsolationForest":
+        """Read a stored forest."""
+        features, trees, typical, threshold = read_parquet(spark, path, _STORED).first()
+        trees = [([tuple(map(np.array, level)) for level in levels], np.array(lengths)) for levels, lengths in trees]
+        return cls(features, trees, typical, threshold)
+
+
+def _once(df: DataFrame, id_col: str) -> DataFrame:
+    return spread(df.dropDuplicates([id_col]), id_col)
 
 
 def isolation_forest(
@@ -72,16 +160,8 @@ def isolation_forest(
 ) -> DataFrame:
     """Add to the complete rows an ``anomaly_score`` from 0 to 1, and ``is_anomaly`` for the top ``contamination``.
 
-    By design each tree learns from only ``sample_size`` random rows. They come from a pool of at most
-    ``n_trees * sample_size`` rows, drawn evenly from the whole table in one pass. Every id is scored once.
+    Every id is scored once. A lone row is neither usual nor unusual, and scores one half.
     """
-    complete = drop_missing(df, features)
-    lots = complete.select(*features, Draws(id_col, seed).bits("isolation").alias("_lot"))
-    slots = lots.groupBy(F.pmod("_lot", F.lit(n_trees * sample_size)).alias("slot"))
-    pool = slots.agg(vector([F.min_by(name, "_lot") for name in features]).alias("point")).toArrow().sort_by("slot")
-    points = as_matrix(pool["point"]) if len(pool) else np.zeros((1, len(features)))
-
-    distinct = spread(complete.dropDuplicates([id_col]), id_col)
-    scored = staged(distinct.withColumn("anomaly_score", _anomaly_score(points, features, n_trees, sample_size, seed)))
-    (limit,) = column_quantiles(scored, ["anomaly_score"], [1 - contamination])["anomaly_score"]
-    return scored.withColumn("is_anomaly", F.col("anomaly_score") > F.lit(limit))
+    forest = IsolationForest.grow(df, id_col, features, n_trees, sample_size, seed)
+    scored = staged(forest.score(_once(drop_missing(df, features), id_col)).fillna(0.5, ["anomaly_score"]))
+    return forest.calibrated(scored, contamination).flag(scored)

@@ -11,24 +11,31 @@ from tallyloom.sources.files import create_once
 from tallyloom.sources.tables import SCHEMAS, read_table, table_path
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int, spool: str) -> DataFrame:
-    """An input table as a stream with its declared schema, in which the files now present make about ``batches``.
-
-    A folder of files is streamed where it lies. A table with too few files is first cut into the folder ``spool``,
-    once, and streamed from there. Either way a later run takes in the files that were added to the streamed folder.
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batches: int, spool: str, batch_bytes: int = 2**36
+) -> DataFrame:
+    """An input table as a stream with its declared schema.
+
+    A folder is always streamed where it lies, so a later run takes in the files that were added. The files now
+    present make about ``batches``, or more if a batch of several files would exceed ``batch_bytes``. A table that is
+    one plain file cannot grow: it is cut into the folder ``spool``, once, and replayed from there.
     """
-
-    def cut(path: str) -> None:
+    path = table_path(data_dir, name)
+    size, reader = filesystem.size(spark, path), spark.readStream.schema(SCHEMAS[name])
+    in_place, origin = filesystem.is_folder(spark, path), f"_CUT_FROM_{size}_BYTES"
+    if filesystem.exists(spark, spool) and (in_place or not filesystem.exists(spark, f"{spool}/{origin}")):
+        raise ValueError(f"{path} is no longer the file that this stream replayed; let new files arrive in a folder")
+    if in_place:
+        return nan_to_null(reader.option("maxBytesPerTrigger", min(size // batches + 1, batch_bytes)).parquet(path))
+
+    def cut(folder: str) -> None:
         table = read_table(spark, data_dir, name)
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-
-    folder = table_path(data_dir, name)
-    if filesystem.exists(spark, spool) or filesystem.count_parquet_files(spark, folder) < 2:
-        create_once(spark, spool, cut)
-        folder = spool
-    files_per_batch = max(1, math.ceil(filesystem.count_parquet_files(spark, folder) / batches))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return nan_to_null(reader.parquet(folder))
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
+        filesystem.write_text(spark, f"{folder}/{origin}", "")
+
+    create_once(spark, spool, cut)
+    files_per_batch = math.ceil(len(filesystem.children(spark, spool)) / max(batches, size / batch_bytes))
+    return nan_to_null(reader.option("maxFilesPerTrigger", max(1, files_per_batch)).parquet(spool))
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -3,23 +3,27 @@
 Run one again with the same ``out_dir`` to resume after a stop, or to take in files that have arrived since.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import strict_date, week_end
+from tallyloom.functions.dates import strict_date
 from tallyloom.functions.formulas import line_total
 from tallyloom.functions.text import tidy_label
+from tallyloom.models.isolation import IsolationForest
 from tallyloom.operators.cleaning import dedup_first, reconcile
 from tallyloom.operators.columns import drop_missing
 from tallyloom.operators.scaling import read_scales, scale_table
-from tallyloom.plans.energy.readings import demand_rows
+from tallyloom.plans.energy.readings import MEASUREMENTS, demand_rows
 from tallyloom.plans.energy.series import USABLE
 from tallyloom.plans.magnetic.recordings import parse_lines, samples, score_samples
-from tallyloom.sources.files import load_or_create, read_parquet
+from tallyloom.sources.files import create_once, load_or_create, read_parquet
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.workspace import JobOutput
 from tallyloom.streaming.feeds import catch_up, stream_table
-from tallyloom.streaming.sinks import StoredTable, id_blocks
+from tallyloom.streaming.sinks import AppendedTable, MergedTable
+
+# Readings before this time are the history from which usual behaviour is learnt.
+HISTORY_END = "2026-01-01 00:00:00"
 
 
 def _arrivals(output: JobOutput, data_dir: str, table: str, batches: int) -> DataFrame:
@@ -30,8 +34,8 @@ def stream_energy_demand(spark: SparkSession, data_dir: str, out_dir: str | None
     """Append the weather-adjusted demand of arriving readings to a stored table, each reading once."""
     output = JobOutput(spark, "stream", out_dir)
     demand = demand_rows(_arrivals(output, data_dir, "meter_readings", batches))
-    table = StoredTable(output.path("demand"), demand.schema, id_blocks("reading_id"))
-    catch_up(demand.writeStream.foreachBatch(table.append_new("reading_id")), output.path("checkpoints/demand"))
+    table = AppendedTable(output.path("demand"), demand.schema, "reading_id")
+    catch_up(demand.writeStream.foreachBatch(table.write), output.path("checkpoints/demand"))
     return table.read(spark)
 
 
@@ -50,10 +54,9 @@ def _add_up_days(days: DataFrame) -> DataFrame:
 def stream_daily_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Keep each consumer's daily power totals up to date as readings arrive, however late they are."""
     output = JobOutput(spark, "stream", out_dir)
-    readings = _arrivals(output, data_dir, "meter_readings", batches)
-    table = StoredTable(output.path("daily_totals"), _as_days(readings).schema, week_end("read_date"))
-    upsert = table.merge(_as_days, _add_up_days)
-    catch_up(readings.writeStream.foreachBatch(upsert), output.path("checkpoints/daily_totals"))
+    days = _as_days(_arrivals(output, data_dir, "meter_readings", batches))
+    table = MergedTable(output.path("daily_totals"), days.schema, _add_up_days)
+    catch_up(days.writeStream.foreachBatch(table.write), output.path("checkpoints/daily_totals"))
     return table.read(spark)
 
 
@@ -66,10 +69,9 @@ def _checked_orders(rows: DataFrame) -> DataFrame:
 def stream_first_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Keep one tidy row per order id as export rows arrive: the earliest in the export, even if it arrives last."""
     output = JobOutput(spark, "stream", out_dir)
-    rows = _arrivals(output, data_dir, "retail_orders", batches)
-    table = StoredTable(output.path("first_orders"), _checked_orders(rows).schema, id_blocks("order_id"))
-    upsert = table.merge(_checked_orders, lambda candidates: dedup_first(candidates, ["order_id"], ["row_id"]))
-    catch_up(rows.writeStream.foreachBatch(upsert), output.path("checkpoints/first_orders"))
+    rows = _checked_orders(_arrivals(output, data_dir, "retail_orders", batches))
+    table = MergedTable(output.path("first_orders"), rows.schema, lambda df: dedup_first(df, ["order_id"], ["row_id"]))
+    catch_up(rows.writeStream.foreachBatch(table.write), output.path("checkpoints/first_orders"))
     return table.read(spark)
 
 
@@ -87,3 +89,37 @@ def stream_magnetic_spikes(
     stored = output.path("magnetic_alerts")
     catch_up(alerts.writeStream.format("parquet").option("path", stored), output.path("checkpoints/magnetic_alerts"))
     return read_parquet(spark, stored, alerts.schema)
+
+
+def _in_history() -> Column:
+    return F.coalesce(F.col("read_at") < F.lit(HISTORY_END).cast("timestamp_ntz"), F.lit(False))
+
+
+def train_anomaly_model(readings: DataFrame, model_dir: str) -> None:
+    """Store an isolation forest of the readings' history with its threshold, unless ``model_dir`` holds one."""
+    history = readings.where(_in_history())
+    create_once(
+        readings.sparkSession,
+        model_dir,
+        lambda folder: IsolationForest.fit(history, "reading_id", MEASUREMENTS).save(readings.sparkSession, folder),
+    )
+
+
+def score_readings(readings: DataFrame, model_dir: str) -> DataFrame:
+    """Score a table or a stream of readings with the stored model."""
+    forest = IsolationForest.load(readings.sparkSession, model_dir)
+    scored = forest.judge(readings.select("reading_id", *MEASUREMENTS, _in_history().alias("in_history")))
+    threshold = F.lit(forest.threshold).cast("double").alias("threshold")
+    return scored.select("reading_id", *MEASUREMENTS, "in_history", "anomaly_score", threshold, "is_anomaly")
+
+
+def stream_reading_anomalies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Score each arriving reading once, against an isolation forest of past readings that is stored beforehand."""
+    output = JobOutput(spark, "stream", out_dir)
+    train_anomaly_model(read_table(spark, data_dir, "meter_readings", MEASUREMENTS), output.path("anomaly_model"))
+    scored = score_readings(_arrivals(output, data_dir, "meter_readings", batches), output.path("anomaly_model"))
+    table = AppendedTable(output.path("scored_readings"), scored.schema, "reading_id")
+    catch_up(scored.writeStream.foreachBatch(table.write), output.path("checkpoints/scored_readings"))
+    return table.read(spark)

@@ -1,80 +1,102 @@
-"""Partitioned Parquet tables as ``foreachBatch`` sinks. A batch that is run again after a crash counts only once."""
+"""Parquet tables as ``foreachBatch`` sinks. A batch that is run again after a crash counts only once."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.sources import filesystem
-from tallyloom.sources.files import read_parquet, write_parquet
-
-BatchWriter = Callable[[DataFrame, int], None]
-Step = Callable[[DataFrame], DataFrame]
+from tallyloom.sources.files import create_once
 
 _PARTITION = "part"
 
 
-def id_blocks(name: str, ids_per_block: int = 2**24, n_partitions: int = 4096) -> Column:
-    """Partition by runs of consecutive ids. Where ids rise over time, a batch then touches only a few partitions."""
-    return F.expr(f"pmod({name} DIV {ids_per_block}, {n_partitions})")
+def _read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema).limit(0)
 
 
 @dataclass(frozen=True)
-class StoredTable:
-    """A Parquet folder of which each batch reads and writes only the partitions that it touches.
+class AppendedTable:
+    """A Parquet folder that takes each value of an integer ``key`` once. It is its own state, so no row is too late.
 
-    ``partition`` must follow from a row's key, never be NULL and have a bounded number of integer or date values.
+    Runs of ``ids_per_block`` consecutive keys share one of ``n_partitions``, and files are sorted by key. A batch
+    looks only at the partitions that it touches, and there only at the files that overlap its range of keys.
     """
 
     path: str
     schema: StructType
-    partition: Column
+    key: str
+    ids_per_block: int = 2**18
+    n_partitions: int = 4096
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows; none before the first batch."""
-        if not filesystem.exists(spark, self.path):
-            return spark.createDataFrame([], self.schema)
-        return read_parquet(spark, self.path, self.schema).drop(_PARTITION)
-
-    def _touched(self, batch: DataFrame) -> DataFrame:
-        spark = batch.sparkSession
-        folders = set(filesystem.children(spark, self.path))
-        if folders:
-            folders &= {f"{_PARTITION}={value}" for (value,) in batch.select(self.partition).distinct().collect()}
-        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
-        return spark.read.schema(self.schema).parquet(*paths) if paths else batch.limit(0)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a partition few files, yet splits one that is too large for a task."""
-        return rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
-
-    def append_new(self, key: str) -> BatchWriter:
-        """Append the rows whose ``key`` is not stored yet. The table is the only state, so no watermark is needed."""
-
-        def write(batch: DataFrame, _batch_id: int) -> None:
-            fresh = batch.dropDuplicates([key]).join(self._touched(batch).select(key), key, "left_anti")
-            self._clustered(fresh).write.mode("append").partitionBy(_PARTITION).parquet(self.path)
-
-        return write
-
-    def merge(self, prepare: Step, combine: Step) -> BatchWriter:
-        """Upsert each batch. ``prepare`` gives it the table's columns; ``combine`` reduces rows to one per key.
-
-        The new contents of the touched partitions are written aside and marked with the batch's number before they
-        replace the old ones. A batch that finds its own mark only repeats that last step.
-        """
-        pending = f"{self.path}_pending"
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            spark, mark = batch.sparkSession, f"{pending}/_BATCH_{batch_id}"
-            if not filesystem.exists(spark, mark):
-                rows = prepare(batch)
-                write_parquet(self._clustered(combine(self._touched(rows).unionByName(rows))), pending)
-                filesystem.write_text(spark, mark, "")
-            merged = read_parquet(spark, pending, self.schema).withColumn(_PARTITION, self.partition)
-            replacing = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            replacing.partitionBy(_PARTITION).parquet(self.path)
-
-        return write
+        folders = [self.path] if filesystem.exists(spark, self.path) else []
+        return _read_folders(spark, folders, self.schema).drop(_PARTITION)
+
+    def write(self, batch: DataFrame, _batch_id: int) -> None:
+        """Append the rows whose key is not stored yet."""
+        spark, fresh = batch.sparkSession, batch.dropDuplicates([self.key])
+        partition = F.expr(f"pmod({self.key} DIV {self.ids_per_block}, {self.n_partitions})")
+        if present := set(filesystem.children(spark, self.path)):
+            touched, low, high = batch.agg(F.collect_set(partition), F.min(self.key), F.max(self.key)).first()
+            names = sorted(present & {f"{_PARTITION}={value}" for value in touched})
+            stored = _read_folders(spark, [f"{self.path}/{name}" for name in names], self.schema)
+            fresh = fresh.join(stored.where(F.col(self.key).between(low, high)), self.key, "left_anti")
+        # Rebalancing gives a partition few files, yet splits one that is too large for a task.
+        clustered = fresh.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        clustered.sortWithinPartitions(_PARTITION, self.key).write.parquet(self.path, "append", _PARTITION)
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A table of upserts, in which a batch writes only its own rows and no stored file is ever changed.
+
+    ``combine`` reduces rows to one per key, and must give the same result however they are grouped beforehand. The
+    combined rows of batches ``first`` to ``last`` form a *run*, a folder named ``batches-<first>-<last>``. Whenever
+    ``fan_in`` runs of equal length are complete they are compacted into one. A row is thus rewritten, and a reader
+    has runs to combine, only in the logarithm of the number of batches.
+    """
+
+    path: str
+    schema: StructType
+    combine: Callable[[DataFrame], DataFrame]
+    fan_in: int = 8
+
+    def _folder(self, first: int, last: int) -> str:
+        return f"{self.path}/batches-{first}-{last}"
+
+    def _runs(self, spark: SparkSession) -> list[tuple[int, int]]:
+        names = (re.fullmatch(r"batches-(\d+)-(\d+)", name) for name in filesystem.children(spark, self.path))
+        return sorted((int(name[1]), int(name[2])) for name in names if name)
+
+    def _current(self, spark: SparkSession, since: int = 0) -> list[str]:
+        """The longest runs, which hold every batch from ``since`` on once."""
+        folders = []
+        for first, last in dict(self._runs(spark)).items():
+            if first >= since:
+                folders.append(self._folder(first, last))
+                since = last + 1
+        return folders
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """One row per key; none before the first batch."""
+        return self.combine(_read_folders(spark, self._current(spark), self.schema))
+
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """The folders of compacted runs. They may be deleted once no earlier reader is at work."""
+        return sorted({self._folder(*run) for run in self._runs(spark)} - set(self._current(spark)))
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch as a run, unless that has been done, and compact the runs that it completes."""
+        spark, length = batch.sparkSession, 1
+        create_once(spark, self._folder(batch_id, batch_id), self.combine(batch).write.parquet)
+        while (batch_id + 1) % (length * self.fan_in) == 0:
+            length *= self.fan_in
+        if length > 1:
+            first = batch_id + 1 - length
+            rows = _read_folders(spark, self._current(spark, first), self.schema)
+            create_once(spark, self._folder(first, batch_id), self.combine(rows).write.parquet)

@@ -1,16 +1,18 @@
 """Batch sizes, crashes and late files must not change what the streams store."""
 
-import shutil
-
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tallyloom.plans.energy.readings import MEASUREMENTS
 from tallyloom.sources import filesystem
 from tallyloom.sources.tables import read_table
 from tallyloom.streaming import jobs
-from tallyloom.streaming.sinks import StoredTable
+from tallyloom.streaming.feeds import catch_up, stream_table
+from tallyloom.streaming.sinks import AppendedTable, MergedTable
 from tallyloom.streaming.sql import DAILY_TOTALS, DISTINCT_DEMAND, FIRST_ORDERS, SPIKES
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, write_table
+from tests.support import assert_matches_sql, assert_rows, frame, load, rows_of, run_sql, write_table
 
 STREAMS = {
     "demand": (jobs.stream_energy_demand, DISTINCT_DEMAND, "meter_readings"),
@@ -19,22 +21,30 @@ STREAMS = {
 }
 
 
+def arrive(data_dir, table, rows, file):
+    folder = data_dir / f"{table}.parquet"
+    folder.mkdir(exist_ok=True)
+    write_table(folder, table, rows, file=file)
+    return str(data_dir)
+
+
+def stored_files(folder):
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
+
+
 def crash_after_batch(monkeypatch, number):
     """Fail once a batch is in the table but before Spark has recorded that, so that it will be run again."""
 
-    def crashing(make_writer):
-        def make(*arguments):
-            def write(batch, batch_id):
-                make_writer(*arguments)(batch, batch_id)
-                if batch_id == number:
-                    raise RuntimeError("planned crash")
-
-            return write
+    def crashing(write):
+        def write_and_crash(table, batch, batch_id):
+            write(table, batch, batch_id)
+            if batch_id == number:
+                raise RuntimeError("planned crash")
 
-        return make
+        return write_and_crash
 
-    for method in ("append_new", "merge"):
-        monkeypatch.setattr(StoredTable, method, crashing(getattr(StoredTable, method)))
+    for kind in (AppendedTable, MergedTable):
+        monkeypatch.setattr(kind, "write", crashing(kind.write))
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -46,54 +56,98 @@ def test_a_batch_that_is_run_again_counts_once(spark, awkward_dir, tmp_path, mon
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path), batches=2), awkward_dir, sql)
 
 
-def test_a_crash_while_partitions_are_being_replaced_loses_nothing(spark, awkward_dir, tmp_path, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned crash"):
-        crash_after_batch(patch, 1)
-        jobs.stream_daily_totals(spark, awkward_dir, str(tmp_path))
-    shutil.rmtree(min((tmp_path / "daily_totals").glob("part=*")))
-    assert_matches_sql(jobs.stream_daily_totals(spark, awkward_dir, str(tmp_path)), awkward_dir, DAILY_TOTALS)
-
-
-def test_a_crash_before_the_merged_rows_are_marked_loses_nothing(spark, awkward_dir, tmp_path, monkeypatch):
-    write_text = filesystem.write_text
+def test_a_crash_before_a_run_has_its_name_loses_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+    rename = filesystem.rename
 
-    def fail_second_mark(session, path, text):
-        if path.endswith("_BATCH_1"):
+    def fail_second_run(session, source, target):
+        if target.endswith("batches-1-1"):
             raise RuntimeError("planned crash")
-        write_text(session, path, text)
+        rename(session, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned crash"):
-        patch.setattr(filesystem, "write_text", fail_second_mark)
+        patch.setattr(filesystem, "rename", fail_second_run)
         jobs.stream_daily_totals(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(jobs.stream_daily_totals(spark, awkward_dir, str(tmp_path)), awkward_dir, DAILY_TOTALS)
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_rows_that_arrive_after_a_stop_are_taken_in(spark, awkward_dir, tmp_path, name):
+def test_a_folder_that_began_with_one_file_takes_in_later_ones(spark, awkward_dir, tmp_path, name):
     job, sql, table = STREAMS[name]
     rows, out_dir = rows_of(read_table(spark, awkward_dir, table)), tmp_path / "out"
-    early_dir = write_table(tmp_path, table, rows[1::2])
-    job(spark, early_dir, str(out_dir), batches=1)
-    write_table(out_dir / "arrivals" / table, table, rows[::2], file="late")
-    assert_matches_sql(job(spark, early_dir, str(out_dir)), awkward_dir, sql)
+    job(spark, arrive(tmp_path, table, rows[1::2], "early"), str(out_dir))
+    assert_matches_sql(job(spark, arrive(tmp_path, table, rows[::2], "late"), str(out_dir)), awkward_dir, sql)
+    assert not (out_dir / "arrivals").exists()
 
 
-def test_alerts_keep_their_baseline_after_a_stop(spark, awkward_dir, tmp_path):
-    out_dir = tmp_path / "out"
-    jobs.stream_magnetic_spikes(spark, awkward_dir, str(out_dir))
+def test_alerts_for_a_late_file_keep_their_baseline(spark, awkward_dir, tmp_path):
+    rows, out_dir = rows_of(read_table(spark, awkward_dir, "magnetic_lines")), str(tmp_path / "out")
+    jobs.stream_magnetic_spikes(spark, arrive(tmp_path, "magnetic_lines", rows, "early"), out_dir)
     late = [(99, 2, "1e-1,900,0,0,Induction Hob")]
-    write_table(out_dir / "arrivals" / "magnetic_lines", "magnetic_lines", late, file="late")
-    alerts = jobs.stream_magnetic_spikes(spark, write_table(tmp_path, "magnetic_lines", late), str(out_dir))
+    alerts = jobs.stream_magnetic_spikes(spark, arrive(tmp_path, "magnetic_lines", late, "late"), out_dir)
     earlier = rows_of(run_sql(awkward_dir, SPIKES))
     assert_rows(alerts, [*earlier, (99, 2, *next(row[2:] for row in earlier if row[4] == 900))])
 
 
-def test_a_folder_of_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
-    rows, folder = rows_of(read_table(spark, awkward_dir, "retail_orders")), tmp_path / "retail_orders.parquet"
-    folder.mkdir()
-    for parts in ((0, 1), (2,)):
-        for part in parts:
-            write_table(folder, "retail_orders", rows[part::3], file=f"part-{part}")
-        stored = jobs.stream_first_orders(spark, str(tmp_path), str(tmp_path / "out"))
-    assert_matches_sql(stored, awkward_dir, FIRST_ORDERS)
-    assert not (tmp_path / "out" / "arrivals").exists()
+def test_a_replayed_file_that_has_changed_is_refused(spark, tmp_path):
+    spool, lines = str(tmp_path / "spool"), [(1, number, "line") for number in range(50)]
+    stream_table(spark, write_table(tmp_path, "magnetic_lines", lines[:1]), "magnetic_lines", 3, spool)
+    with pytest.raises(ValueError, match="no longer the file"):
+        stream_table(spark, write_table(tmp_path, "magnetic_lines", lines), "magnetic_lines", 3, spool)
+
+
+def test_batches_are_bounded_in_bytes(spark, tmp_path):
+    for number in range(4):
+        arrive(tmp_path, "magnetic_lines", [(number, 1, "line")], f"part-{number}")
+    stream = stream_table(spark, str(tmp_path), "magnetic_lines", 1, str(tmp_path / "spool"), batch_bytes=100)
+    sizes = []
+    catch_up(stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())), str(tmp_path / "state"))
+    assert sizes == [1, 1, 1, 1]
+
+
+def test_a_small_batch_adds_only_its_own_rows_and_touches_no_stored_file(spark, tmp_path):
+    large, small = spark.range(5000), spark.range(4998, 5003)
+    appended = AppendedTable(str(tmp_path / "appended"), large.schema, "id", ids_per_block=500)
+    merged = MergedTable(str(tmp_path / "merged"), large.schema, lambda df: df.distinct())
+    for table, n_written in ((appended, 3), (merged, 5)):
+        table.write(large, 0)
+        before = stored_files(tmp_path)
+        table.write(small, 1)
+        after = stored_files(tmp_path)
+        assert before.items() <= after.items()
+        assert spark.read.parquet(*map(str, after.keys() - before.keys())).count() == n_written
+        assert_rows(table.read(spark), list(zip(range(5003))))
+
+
+def test_compaction_leaves_few_runs_and_counts_each_batch_once(spark, tmp_path):
+    batch = spark.range(2, numPartitions=1).selectExpr("id", "1L AS n")
+    table = MergedTable(str(tmp_path), batch.schema, lambda df: df.groupBy("id").agg(F.sum("n").alias("n")), fan_in=2)
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6):
+        table.write(batch, batch_id)
+    assert_rows(table.read(spark), [(0, 7), (1, 7)])
+    current = {folder.name for folder in tmp_path.iterdir() if str(folder) not in table.superseded(spark)}
+    assert current == {"batches-0-3", "batches-4-5", "batches-6-6"}
+
+
+def test_readings_are_scored_once_against_their_stored_history(spark, sample_dir, tmp_path):
+    found = frame(jobs.stream_reading_anomalies(spark, sample_dir, str(tmp_path)), "reading_id")
+    readings = load(sample_dir, "meter_readings").dropna(subset=MEASUREMENTS)
+    readings = readings.drop_duplicates().sort_values("reading_id")
+    assert list(found.reading_id) == list(readings.reading_id)
+    assert list(found.in_history) == list(readings.read_at < jobs.HISTORY_END)
+    history = found[found.in_history]
+    assert list(set(found.threshold)) == [pytest.approx(history.anomaly_score.quantile(0.99))]
+    assert list(found.is_anomaly) == list(found.anomaly_score > found.threshold)
+    points = history[MEASUREMENTS]
+    remoteness = np.linalg.norm((points - points.mean()) / points.std(), axis=1)
+    assert remoteness[history.is_anomaly].mean() > 2 * remoteness[~history.is_anomaly].mean()
+
+    everything = read_table(spark, sample_dir, "meter_readings").distinct()
+    jobs.train_anomaly_model(everything.where("year(read_at) < 2026"), str(tmp_path / "again"))
+    again = frame(jobs.score_readings(everything, str(tmp_path / "again")), "reading_id")
+    assert again.equals(found)
+
+
+def test_a_single_past_reading_gives_no_scores(spark, tmp_path):
+    rows = [(1, np.datetime64("2025-12-31", "us"), 1, 2.0, 3.0, None)] * 2 + [(2, None, 1, 9.0, 9.0, None)]
+    found = jobs.stream_reading_anomalies(spark, write_table(tmp_path, "meter_readings", rows))
+    assert_rows(found, [(1, 2.0, 3.0, True, None, None, False), (2, 9.0, 9.0, False, None, None, False)])
