@@ -1,60 +1,49 @@
 """K-means clustering on unscaled features.
 
-Restarting on the whole table would take hundreds of passes. The starts are tried instead on a weighted summary of
-fixed size, a lightweight coreset (Bachem, Lucic and Krause 2018), and only the best is refined on all rows.
+All starts advance together: one aggregate over all points draws the next seed of each, or moves the centres of each.
+Only the centres are collected, and they do not depend on the order or the partitioning of the rows.
 """
 
-from collections.abc import Sequence
+import json
+import logging
+from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.draws import DEFAULT_SEED
+from tallyloom.functions.draws import DEFAULT_SEED, Draws
 from tallyloom.functions.formulas import squared_distance
-from tallyloom.operators.batches import as_matrix, vector
+from tallyloom.operators.batches import vector
 from tallyloom.operators.columns import drop_missing
+from tallyloom.sources.workspace import checkpointed
 
-Centre = tuple[float, ...]
-
-CORESET_SIZE = 4096
-
-_MAX_ITERATIONS = 100
-# Refining stops once a pass over the table lowers the cost by less than this share.
-_LEAST_GAIN = 1e-3
-
+log = logging.getLogger(__name__)
 
-def _coreset(points: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """About ``size`` points with weights. Far-flung points are likelier to be drawn, so small clusters are kept."""
-    features = points.columns
-    means, variances = (vector([stat(name) for name in features]) for stat in (F.avg, F.var_pop))
-    count, mean, variance = points.agg(F.count("*"), means, variances).first()
-    if count == 0:
-        return np.empty((0, len(features))), np.empty(0)
-    remoteness = squared_distance(features, mean) / (sum(variance) or 1.0)
-    chances = points.select(vector(features).alias("point"), ((1 + remoteness) * size / (2 * count)).alias("chance"))
-    drawn = chances.where(F.rand(seed) < F.col("chance")).toArrow()
-    distinct, copies = np.unique(as_matrix(drawn["point"]), axis=0, return_inverse=True)
-    return distinct, np.bincount(copies, 1 / np.minimum(drawn["chance"], 1))
+Centre = tuple[float, ...]
 
 
-def _one_start(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> tuple[float, list[Centre]]:
-    """Seed by k-means++ and run Lloyd's algorithm on weighted points. Returns the cost and the centres."""
+def _nearest(points: DataFrame, starts: Mapping[int, Sequence[Centre]], dimensions: int) -> DataFrame:
+    """Each point once for every ``start``, with its nearest ``cluster`` there and its squared ``distance`` from it."""
+    # As one constant, new centres do not make Spark generate new code.
+    listed = F.explode(F.from_json(F.lit(json.dumps(starts)), "map<string, array<array<double>>>"))
+    squares = [
+        " + ".join("{0} * {0}".format(f"(x{axis} - value[{centre}][{axis}])") for axis in range(dimensions))
+        for centre in range(max(map(len, starts.values())))
+    ]
+    measured = points.select("*", listed).selectExpr("*", f"array({', '.join(squares) or '1D'}) AS distances")
+    closest = "array_position(distances, array_min(distances)) - 1 AS cluster", "array_min(distances) AS distance"
+    return measured.selectExpr(*points.columns, "int(key) AS start", *closest)
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points.T[:, None] - centres.T[:, :, None]) ** 2).sum(0)
 
-    centres, odds = points[:0], weights
-    while len(centres) < k and odds.any():
-        centres = np.vstack([centres, rng.choice(points, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(0)
-    for _ in range(_MAX_ITERATIONS):
-        nearest = distances(centres).argmin(0)
-        members = (nearest == np.unique(nearest)[:, None]) * weights
-        previous, centres = centres, members @ points / members.sum(1, keepdims=True)
-        if np.array_equal(previous, centres):
-            break
-    return weights @ distances(centres).min(0), list(map(tuple, centres.tolist()))
+def _seeded(points: DataFrame, axes: Sequence[str], k: int, restarts: int, seed: int) -> dict[int, list[Centre]]:
+    """K-means++: of exponential waiting times divided by the points' weights, the shortest makes a weighted draw."""
+    starts = {start: [] for start in range(restarts)}
+    for turn in range(k):
+        wait = Draws(F.struct("start", *axes), seed).exponential(f"seed{turn}") / F.expr("copies * distance")
+        apart = _nearest(points, starts, len(axes)).where("distance > 0")
+        for start, point in apart.groupBy("start").agg(F.min_by(vector(axes), wait)).collect():
+            starts[start].append(tuple(point))
+    return starts
 
 
 def kmeans(
@@ -63,25 +52,34 @@ def kmeans(
     k: int,
     restarts: int = 10,
     seed: int = DEFAULT_SEED,
-    coreset_size: int = CORESET_SIZE,
+    tolerance: float = 1e-3,
+    max_iterations: int = 300,
 ) -> list[Centre]:
-    """The centres of the best of several starts, in ascending order; fewer than ``k`` if the distinct points are."""
-    points = drop_missing(df.select(*features))
-    summary, weights = _coreset(points, coreset_size, seed)
-    if not len(summary):
-        return []
-    rng = np.random.default_rng(seed)
-    _, centres = min(_one_start(summary, weights, k, rng) for _ in range(restarts))
-
-    scatter = F.count("*") * sum(map(F.var_pop, features))
-    figures = [vector([F.avg(name) for name in features]), F.sum("squared_distance"), scatter]
-    for _ in range(_MAX_ITERATIONS):
-        clusters = assign_clusters(points, features, centres).groupBy("cluster").agg(*figures).collect()
-        _, means, costs, new_costs = zip(*clusters)
-        centres = sorted(map(tuple, means))
-        if sum(new_costs) >= (1 - _LEAST_GAIN) * sum(costs):
+    """The centres of the best of several starts, in ascending order; fewer than ``k`` if the distinct points are.
+
+    A start stops once a pass lowers its cost by less than the share ``tolerance``. Reaching ``max_iterations`` first
+    is logged as a warning. A start that has left a centre without points loses to any that has not.
+    """
+    axes = [f"x{axis}" for axis in range(len(features))]
+    numbers = drop_missing(df, features).select(*[F.col(name).cast("double") for name in features]).toDF(*axes)
+    points = checkpointed(numbers.groupBy(*axes).agg(F.count("*").alias("copies")))
+    moving = {start: centres for start, centres in _seeded(points, axes, k, restarts, seed).items() if centres}
+    means, reached = vector([F.expr(f"sum(copies * {axis}) / sum(copies)") for axis in axes]), {}
+    for _ in range(max_iterations):
+        if not moving:
             break
-    return centres
+        clusters = _nearest(points, moving, len(axes)).groupBy("start", "cluster")
+        clusters = sorted(clusters.agg(means.alias("mean"), F.expr("sum(copies * distance) AS cost")).collect())
+        for start, centres in list(moving.items()):
+            own = {row.cluster: row for row in clusters if row.start == start}
+            cost, before = sum(row.cost for row in own.values()), reached.get(start)
+            reached[start] = (-len(own), cost, sorted(centres[cluster] for cluster in own))
+            moving[start] = [tuple(own[i].mean) if i in own else centre for i, centre in enumerate(centres)]
+            if moving[start] == centres or (before and cost >= (1 - tolerance) * before[1]):
+                del moving[start]
+    if moving:
+        log.warning("k-means: %d of %d starts still moved after %d iterations", len(moving), restarts, max_iterations)
+    return min(reached.values())[2] if reached else []
 
 
 def assign_clusters(df: DataFrame, features: Sequence[str], centres: Sequence[Centre]) -> DataFrame:

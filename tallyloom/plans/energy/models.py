@@ -10,6 +10,7 @@ from tallyloom.models.kmeans import assign_clusters, kmeans
 from tallyloom.models.linear import bayesian_ridge, least_squares
 from tallyloom.models.moments import Moments
 from tallyloom.models.neural import lstm_predict
+from tallyloom.operators.columns import drop_missing
 from tallyloom.operators.ordering import Ordered
 from tallyloom.operators.sampling import sample_rows
 from tallyloom.plans.energy.readings import MEASUREMENTS
@@ -25,9 +26,8 @@ def _loads(spark: SparkSession, data_dir: str) -> Ordered:
 
 def load_regimes(readings: DataFrame, k: int = 3, fraction: float = 0.1) -> DataFrame:
     """Centres of power and temperature fitted on a sample, each with the size and spread of its cluster in all rows."""
-    sample = sample_rows(readings.select(*MEASUREMENTS), None, fraction)
-    # A handful of readings may leave the sample empty.
-    centres = kmeans(sample, MEASUREMENTS, k) or kmeans(readings, MEASUREMENTS, k)
+    sample = sample_rows(drop_missing(readings, MEASUREMENTS), "reading_id", fraction, never_empty=True)
+    centres = kmeans(sample, MEASUREMENTS, k)
     clusters = assign_clusters(readings, MEASUREMENTS, centres).groupBy(
         F.col("cluster").alias("cluster_no"),
         F.col("centre")[0].alias("centre_power"),

@@ -5,8 +5,15 @@ from numpy.testing import assert_allclose
 
 from tallyloom.models.isolation import isolation_forest
 from tallyloom.models.kmeans import kmeans
-from tallyloom.plans.energy.models import consumer_segments, energy_load_clusters, isolation_forest_anomalies
+from tallyloom.plans.energy.models import (
+    consumer_segments,
+    energy_load_clusters,
+    isolation_forest_anomalies,
+    load_regimes,
+)
 from tallyloom.plans.energy.readings import MEASUREMENTS, approx_power_fences
+from tallyloom.sources.tables import read_table
+from tallyloom.sources.workspace import staged
 from tests.support import assert_rows, frame, load, rows_of
 
 
@@ -34,8 +41,9 @@ def test_load_regimes(spark, data_dir):
     assert_allclose(found.squared_distance, np.bincount(squared.argmin(1), squared.min(1)))
 
 
-def test_load_regimes_are_repeatable(spark, sample_dir):
-    assert_rows(energy_load_clusters(spark, sample_dir), rows_of(energy_load_clusters(spark, sample_dir)))
+def test_load_regimes_do_not_depend_on_the_order_of_the_rows(spark, sample_dir):
+    reversed_rows = read_table(spark, sample_dir, "meter_readings").orderBy("reading_id", ascending=False)
+    assert_rows(load_regimes(staged(reversed_rows)), rows_of(energy_load_clusters(spark, sample_dir)))
 
 
 def test_a_tenth_of_the_readings_gives_nearly_the_best_centres(spark, sample_dir):
@@ -54,9 +62,19 @@ def test_consumer_segments(spark, data_dir):
     assert squared.min(1).sum() < 1.05 * lowest_cost(points, 4, 200)
 
 
-def test_a_tiny_distant_cluster_survives_the_summary(spark):
+def test_a_tiny_distant_cluster_is_found(spark):
     points = spark.range(50_000).selectExpr("if(id < 3, 1e4, id % 2 * 10) AS x")
-    assert kmeans(points, ["x"], 3, coreset_size=200) == [(0.0,), (10.0,), (1e4,)]
+    assert kmeans(points, ["x"], 3) == [(0.0,), (10.0,), (1e4,)]
+
+
+def test_a_rare_fourth_pair_gets_its_centre(spark):
+    points = spark.range(100_000).selectExpr("if(id = 7, 1.1D, id % 3) AS x", "1D AS y")
+    assert kmeans(points, ["x", "y"], 4) == [(0, 1), (1, 1), (1.1, 1), (2, 1)]
+
+
+def test_reaching_the_iteration_limit_is_reported(spark, caplog):
+    kmeans(spark.range(100), ["id"], 3, max_iterations=1)
+    assert "still moved" in caplog.text
 
 
 def test_fewer_distinct_points_than_centres(spark):
