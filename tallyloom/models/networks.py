@@ -37,6 +37,11 @@ class Dense:
         """One row of outputs for each row of inputs."""
         return self._activations(weights, x)[-1]
 
+    def loss(self, weights: Weights, x: np.ndarray, y: np.ndarray) -> float:
+        """The mean loss of a row."""
+        miss = np.abs(self.outputs(weights, x) - y)
+        return (-np.log(np.maximum(1 - miss, 1e-15)) if self.log_loss else miss**2).sum() / len(x)
+
     def gradients(self, weights: Weights, x: np.ndarray, y: np.ndarray) -> Weights:
         """Backpropagation."""
         *layers, output = self._activations(weights, x)
@@ -76,6 +81,10 @@ class Lstm:
         """One output for each row of inputs, which lists a sequence from its oldest value."""
         return self._unroll(weights, x)[0] @ weights[2] + weights[3]
 
+    def loss(self, weights: Weights, x: np.ndarray, y: np.ndarray) -> float:
+        """The mean loss of a row."""
+        return ((self.outputs(weights, x) - y) ** 2).mean()
+
     def gradients(self, weights: Weights, x: np.ndarray, y: np.ndarray) -> Weights:
         """Backpropagation through time."""
         hidden, steps = self._unroll(weights, x)

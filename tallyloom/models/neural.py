@@ -42,7 +42,7 @@ def classification_scores(scored: DataFrame, label: str) -> DataFrame:
 
 
 def autoencode(
-    df: DataFrame, features: Sequence[str], hidden: int = 5, schedule: Schedule = Schedule(least_steps=300)
+    df: DataFrame, features: Sequence[str], hidden: int = 5, schedule: Schedule = Schedule(steps=256)
 ) -> DataFrame:
     """Learn to reproduce features between 0 and 1 through ``hidden`` units, from the complete rows.
 
@@ -62,7 +62,7 @@ def lstm_predict(
     col: str,
     lookback: int = 1,
     units: int = 10,
-    schedule: Schedule = Schedule(batch_size=256, least_steps=200, learning_rate=0.02),
+    schedule: Schedule = Schedule(learning_rate=0.02),
 ) -> DataFrame:
     """Train one LSTM on all series to predict a value from the ``lookback`` values before it.
 

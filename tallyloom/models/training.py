@@ -2,8 +2,10 @@
 
 In each epoch every partition runs Adam over its own rows from the same starting weights, and Spark averages the
 results. An epoch is thus one job, however many mini-batches it has, and only one set of weights is collected.
+The partitions follow from the rows alone, so the same rows and seed give the same network on any cluster.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -18,10 +20,12 @@ from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.models.networks import Dense, Lstm, Weights
 from tallyloom.operators.batches import as_matrix, as_vectors, chunks, vector
 from tallyloom.operators.columns import drop_missing
+from tallyloom.operators.sampling import dealt, even_partitions
+from tallyloom.sources.workspace import checkpointed
+
+log = logging.getLogger(__name__)
 
 _ROWS_PER_CHUNK = 100_000
-_LEAST_ROWS_PER_TASK = 4_000
-_MOST_ROWS_PER_TASK = 2_000_000
 _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-7
 # Matrix products may differ in the last bits with a row's place in its batch. Rounding makes equal inputs agree.
@@ -30,12 +34,18 @@ _OUTPUT_DECIMALS = 9
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long to train. Small partitions are passed over repeatedly to reach ``least_steps`` in each epoch."""
+    """How to train. An epoch is one pass over all rows, which each partition takes in ``steps`` mini-batches.
+
+    An epoch *stalls* if it lowers the loss on all rows by less than the share ``tolerance``. Each stall divides the
+    learning rate by three, and stall number ``patience`` ends training with the best weights seen. Reaching
+    ``max_epochs`` first is logged as a warning.
+    """
 
-    epochs: int = 5
-    batch_size: int = 128
-    least_steps: int = 60
+    steps: int = 128
     learning_rate: float = 0.01
+    tolerance: float = 0.02
+    patience: int = 3
+    max_epochs: int = 200
     seed: int = DEFAULT_SEED
 
 
@@ -69,23 +79,42 @@ class TrainedNetwork:
 
 
 def _train_partition(
-    batches: Iterator[pa.RecordBatch], model: TrainedNetwork, schedule: Schedule, epoch: int, passes: int
+    batches: Iterator[pa.RecordBatch], model: TrainedNetwork, batch_size: int, rate: float, seed: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
+    """A partition's share of the average of the new weights, and last of the mean loss of the old ones."""
     flat = np.concatenate(model.weights, axis=None)
     weights, momentum, energy = model.shaped(flat), np.zeros_like(flat), np.zeros_like(flat)
-    rate = schedule.learning_rate * (1 + math.cos(math.pi * epoch / schedule.epochs)) / 2
-    rng, (fast, slow) = np.random.default_rng([schedule.seed, epoch]), _ADAM_DECAYS
-    n_rows = step = 0
+    rng, (fast, slow) = np.random.default_rng(seed), _ADAM_DECAYS
+    n_rows = step = loss = 0
     for chunk in chunks(batches, _ROWS_PER_CHUNK):
         x, y = model.scaled(chunk["x"]), as_matrix(chunk["y"])
-        visits = np.concatenate([rng.permutation(len(x)) for _ in range(passes)])
-        for batch in np.array_split(visits, math.ceil(len(visits) / schedule.batch_size)):
+        loss += model.network.loss(model.weights, x, y) * len(x)
+        for batch in np.array_split(rng.permutation(len(x)), math.ceil(len(x) / batch_size)):
             gradient, step = np.concatenate(model.network.gradients(weights, x[batch], y[batch]), axis=None), step + 1
             momentum += (1 - fast) * (gradient - momentum)
             energy += (1 - slow) * (gradient**2 - energy)
             flat -= rate * momentum / (1 - fast**step) / (np.sqrt(energy / (1 - slow**step)) + _ADAM_EPSILON)
         n_rows += len(x)
-    yield pa.record_batch({"place": np.arange(len(flat)), "share": flat * n_rows / model.n_rows})
+    yield pa.record_batch({"place": np.arange(len(flat) + 1), "share": np.append(flat * n_rows, loss) / model.n_rows})
+
+
+def _descend(examples: DataFrame, model: TrainedNetwork, schedule: Schedule) -> TrainedNetwork:
+    batch_size = math.ceil(model.n_rows / even_partitions(model.n_rows) / schedule.steps)
+    best, lowest, stalls = model, math.inf, 0
+    for epoch in range(schedule.max_epochs):
+        pace = {"batch_size": batch_size, "rate": schedule.learning_rate / 3**stalls, "seed": [schedule.seed, epoch]}
+        shares = examples.mapInArrow(partial(_train_partition, model=model, **pace), "place bigint, share double")
+        # Decimals add up to the same sum in any order.
+        total = F.sum(F.col("share").cast("decimal(38, 18)")).cast("double").alias("total")
+        *weights, loss = shares.groupBy("place").agg(total).toArrow().sort_by("place")["total"].to_pylist()
+        stalls += loss > (1 - schedule.tolerance) * lowest
+        if loss < lowest:
+            best, lowest = model, loss
+        if stalls == schedule.patience:
+            return best
+        model = replace(model, weights=model.shaped(np.array(weights)))
+    log.warning("the loss, %g, was still falling after %d epochs", lowest, schedule.max_epochs)
+    return best
 
 
 def train(
@@ -94,24 +123,12 @@ def train(
     """Train a network on all rows whose inputs and targets are known. Without such rows it stays untrained."""
     complete = drop_missing(df, [*inputs, *targets])
     figures = [vector([F.coalesce(stat(name), F.lit(0.0)) for name in inputs]) for stat in (F.avg, F.stddev_pop)]
-    n_rows, centre, spread = complete.agg(F.count("*"), *figures).first()
+    n_rows, *scaling = complete.agg(F.count("*"), *figures).first()
+    # Single precision drops the last digits, which depend on the order of summation.
+    centre, spread = np.array(scaling, np.float32).astype(float)
     weights = network.initial(np.random.default_rng(schedule.seed))
-    model = TrainedNetwork(network, weights, np.array(centre), np.where(np.array(spread) > 0, spread, 1.0), n_rows)
+    model = TrainedNetwork(network, weights, centre, np.where(spread > 0, spread, 1.0), n_rows)
     if n_rows == 0:
         return model
-
-    # Dealing the rows out in turn gives every partition a like mix, however the table was sorted.
-    fewest, most = (math.ceil(n_rows / size) for size in (_MOST_ROWS_PER_TASK, _LEAST_ROWS_PER_TASK))
-    tasks = min(max(df.sparkSession.sparkContext.defaultParallelism, fewest), most)
-    examples = complete.select(vector(inputs).alias("x"), vector(targets).alias("y")).repartition(tasks)
-    examples = examples.sortWithinPartitions(F.xxhash64("x", "y")).persist()
-    passes = math.ceil(schedule.least_steps * schedule.batch_size * tasks / n_rows)
-    try:
-        for epoch in range(schedule.epochs):
-            local = partial(_train_partition, model=model, schedule=schedule, epoch=epoch, passes=passes)
-            shares = examples.mapInArrow(local, "place bigint, share double")
-            average = shares.groupBy("place").agg(F.sum("share").alias("weight")).toArrow().sort_by("place")
-            model = replace(model, weights=model.shaped(average["weight"].to_numpy()))
-    finally:
-        examples.unpersist()
-    return model
+    examples = dealt(complete, complete.columns, n_rows).select(vector(inputs).alias("x"), vector(targets).alias("y"))
+    return _descend(checkpointed(examples), model, schedule)

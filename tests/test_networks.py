@@ -6,6 +6,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from tallyloom.models.networks import Dense, Lstm
 from tallyloom.models.neural import lstm_predict, mlp_classify
+from tallyloom.models.training import Schedule, train
 from tallyloom.operators.ordering import Ordered
 from tallyloom.plans.energy.models import lstm_next_day
 from tallyloom.plans.energy.sql import DAILY_LOAD_FEATURES
@@ -32,6 +33,7 @@ def squared_error(output, truth):
 def test_gradients_match_finite_differences(network, n_outputs, loss):
     rng = np.random.default_rng(0)
     weights, x, y = network.initial(rng), rng.normal(size=(9, 3)), rng.integers(2, size=(9, n_outputs))
+    assert network.loss(weights, x, y) == pytest.approx(loss(network.outputs(weights, x), y))
     for part, gradient in zip(weights, network.gradients(weights, x, y), strict=True):
         for place in np.ndindex(part.shape):
             losses = []
@@ -48,6 +50,14 @@ def test_averaging_over_partitions_learns_a_rule_that_no_line_separates(spark):
     assert (unseen.predicted == unseen.truth).mean() > 0.97
 
 
+def test_the_same_rows_give_the_same_network_however_they_are_partitioned(spark, caplog):
+    points = spark.range(150_000).selectExpr("id", "sin(id) AS a", "cos(3.7 * id) AS b", "int(a * b > 0) AS y")
+    network, schedule = Dense((2, 8, 1), log_loss=True), Schedule(max_epochs=3)
+    first, second = (train(points.repartition(n), "ab", "y", network, schedule) for n in (1, 23))
+    assert_array_equal(np.concatenate(first.weights, axis=None), np.concatenate(second.weights, axis=None))
+    assert "still falling" in caplog.text
+
+
 def test_nothing_is_predicted_without_labels(spark):
     unlabelled = spark.range(3).selectExpr("double(id) AS a", "int(NULL) AS y")
     assert mlp_classify(unlabelled, ["a"], "y").where("probability IS NULL AND predicted IS NULL").count() == 3
