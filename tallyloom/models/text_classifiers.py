@@ -1,76 +1,123 @@
-"""Two-class models of term counts. They learn from the documents labelled 0 or 1 and classify all documents.
-
-Documents must have unique ids. Scores and predictions are NULL unless both classes have examples.
-"""
+"""Two-class linear models of term counts. They learn from the documents labelled 0 or 1, which need unique ids."""
 
+import logging
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
-from pyspark.ml.feature import CountVectorizer, HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.missing import sum_or_zero
 from tallyloom.functions.text import terms
-from tallyloom.operators.joins import balanced_join, size_in_bytes
+from tallyloom.operators.joins import balanced_join
+from tallyloom.operators.sampling import dealt, sample_at_most
 from tallyloom.operators.series import NOISE
 from tallyloom.operators.text import term_counts
-from tallyloom.sources.workspace import checkpointed, staged
+from tallyloom.session import small_table
+from tallyloom.sources.files import read_parquet, write_parquet
+from tallyloom.sources.workspace import checkpointed, observed
+
+log = logging.getLogger(__name__)
 
 CLASSES = [0, 1]
 
+_WEIGHTS = "term string, weight double"
+_CONSTANTS = "intercept double, threshold double"
 
-def _class_sizes(docs: DataFrame, label: str) -> tuple[int, int]:
-    return docs.agg(*[F.count_if(F.col(label) == value) for value in CLASSES]).first()
 
+@dataclass(frozen=True)
+class TermModel:
+    """A table of each ``term`` and its ``weight``, of any size, an ``intercept``, and the score that class 1 exceeds.
+
+    A model that has not seen both classes has no intercept, and gives NULL scores.
+    """
 
-def _verdicts(docs: DataFrame, keep: list[str], name: str, score: Column, threshold: float = 0.0) -> DataFrame:
-    scored = docs.select(*keep, score.cast("double").alias(name))
-    return scored.withColumn("predicted", (F.col(name) > threshold).cast("int"))
+    weights: DataFrame
+    intercept: float | None
+    threshold: float = 0.0
 
+    def classify(self, docs: DataFrame, keep: Sequence[str], text: str, score: str) -> DataFrame:
+        """The columns ``keep``, which identify a document, its ``score`` and ``predicted``. Unseen terms count 0."""
+        known = balanced_join(term_counts(docs, keep, text), self.weights, ["term"], "left")
+        # Decimals add up to the same sum in any order, so equal counts give equal scores.
+        evidence = sum_or_zero(F.expr("cast(n_occurrences * weight AS decimal(28, 15))")).cast("double")
+        scored = known.groupBy(*keep).agg((evidence + F.lit(self.intercept)).alias(score))
+        return scored.withColumn("predicted", (F.col(score) > self.threshold).cast("int"))
 
-def naive_bayes(docs: DataFrame, id_col: str, text: str, label: str) -> DataFrame:
-    """Multinomial naive Bayes with add-one smoothing: each document's ``log_odds`` of class 1, and ``predicted``.
+    def save(self, folder: str) -> None:
+        """Store the model, replacing an earlier one."""
+        write_parquet(self.weights, f"{folder}/weights")
+        constants = small_table(self.weights.sparkSession, [(self.intercept, self.threshold)], _CONSTANTS)
+        write_parquet(constants, f"{folder}/constants")
 
-    The model is a table with one row per term, so the vocabulary may be of any size.
-    """
-    negatives, positives = _class_sizes(docs, label)
-    if not (negatives and positives):
-        return _verdicts(docs, [id_col, label], "log_odds", F.lit(None))
-    counts = staged(term_counts(docs, [id_col, label], text))
-    in_class = [sum_or_zero(F.when(F.col(label) == c, F.col("n_occurrences"))).alias(f"in{c}") for c in CLASSES]
-    model = checkpointed(counts.where(F.col(label).isin(CLASSES)).dropna(subset="term").groupBy("term").agg(*in_class))
-    size, n_terms, all0, all1 = model.agg(size_in_bytes(model), F.count("*"), *map(sum_or_zero, ["in0", "in1"])).first()
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TermModel":
+        """Read a stored model."""
+        constants = read_parquet(spark, f"{folder}/constants", _CONSTANTS).first()
+        return cls(read_parquet(spark, f"{folder}/weights", _WEIGHTS), *constants)
 
-    evidence = F.log((F.col("in1") + 1) / (F.col("in0") + 1) * ((all0 + n_terms) / max(all1 + n_terms, 1)))
-    known = balanced_join(counts, model, ["term"], "left", size)
-    summed = known.groupBy(id_col, label).agg(sum_or_zero(F.col("n_occurrences") * evidence).alias("evidence"))
-    return _verdicts(summed, [id_col, label], "log_odds", F.col("evidence") + math.log(positives / negatives), NOISE)
 
+def _class_sizes(docs: DataFrame, label: str) -> tuple[int, int]:
+    return docs.agg(*[F.count_if(F.col(label) == value) for value in CLASSES]).first()
 
-def linear_svm(
-    docs: DataFrame, id_col: str, text: str, label: str, c: float = 1.0, max_weights: int = 2**20, iterations: int = 50
-) -> DataFrame:
-    """A linear support vector classifier on unscaled counts: each document's ``decision_value``, and ``predicted``.
 
-    It minimises ``c`` times the summed hinge loss plus half the squared weights. Each term has its own weight while
-    the vocabulary has at most ``max_weights`` terms; a larger one is hashed into that many, so no term is dropped.
-    """
+def fit_naive_bayes(docs: DataFrame, text: str, label: str) -> TermModel:
+    """Multinomial naive Bayes with add-one smoothing, from all labelled documents. It scores the log odds of 1."""
     negatives, positives = _class_sizes(docs, label)
     if not (negatives and positives):
-        return _verdicts(docs, [id_col, label], "decision_value", F.lit(None))
-    listed = staged(docs.select(id_col, label, F.coalesce(terms(text), F.array()).alias("terms")))
-    training = listed.where(F.col(label).isin(CLASSES))
-    n_terms = training.select(F.explode("terms")).distinct().count()
-    if 0 < n_terms <= max_weights:
-        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=n_terms).fit(training)
-    else:
-        counter = HashingTF(inputCol="terms", outputCol="features", numFeatures=max_weights if n_terms else 1)
-
-    # Every iteration is a job, so the examples are stored in few partitions and without the vocabulary's lineage.
-    n_examples = negatives + positives
-    examples = staged(counter.transform(training).select(label, "features").hint("rebalance"))
-    classifier = LinearSVC(labelCol=label, regParam=1 / (c * n_examples), standardization=False, maxIter=iterations)
-    scored = classifier.fit(examples).transform(counter.transform(listed))
-    return _verdicts(scored, [id_col, label], "decision_value", vector_to_array("rawPrediction")[1])
+        return TermModel(small_table(docs.sparkSession, [], _WEIGHTS), None)
+    occurrences = docs.where(F.col(label).isin(CLASSES)).select(label, F.explode(terms(text)).alias("term"))
+    counts = occurrences.groupBy("term").agg(*[F.count_if(F.col(label) == c).alias(f"in{c}") for c in CLASSES])
+    counts, (n_terms, all0, all1) = observed(counts, F.count("*"), sum_or_zero("in0"), sum_or_zero("in1"))
+    weight = F.log((F.col("in1") + 1) / (F.col("in0") + 1) * ((all0 + n_terms) / max(all1 + n_terms, 1)))
+    return TermModel(counts.select("term", weight.alias("weight")), math.log(positives / negatives), NOISE)
+
+
+def fit_linear_svm(
+    docs: DataFrame,
+    id_col: str,
+    text: str,
+    label: str,
+    c: float = 1.0,
+    max_examples: int = 1_000_000,
+    tolerance: float = 1e-3,
+    max_iterations: int = 5000,
+) -> TermModel:
+    """Minimise ``c`` times the summed hinge loss plus half the squared weights, on unscaled counts.
+
+    It learns from the labelled documents, or from about ``max_examples`` of them drawn by id, and every term in those
+    has a weight of its own. The fit stops when the objective has settled to within ``tolerance`` of its first value.
+    Reaching ``max_iterations`` before that is logged as a warning.
+    """
+    spark, (negatives, positives) = docs.sparkSession, _class_sizes(docs, label)
+    if not (negatives and positives):
+        return TermModel(small_table(spark, [], _WEIGHTS), None)
+    training = sample_at_most(docs.where(F.col(label).isin(CLASSES)), id_col, max_examples, negatives + positives)
+    # The empty term is once in every document. It gets no weight, and keeps the vocabulary from being empty.
+    listed = F.array_append(F.coalesce(terms(text), F.array()), "").alias("terms")
+    training = dealt(training, [id_col], min(negatives + positives, max_examples)).select(label, listed)
+    training, (n_examples,) = observed(training, F.count("*"))
+    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1).fit(training)
+
+    limits = {"tol": tolerance, "maxIter": max_iterations}
+    classifier = LinearSVC(labelCol=label, regParam=1 / (c * n_examples), standardization=False, **limits)
+    # Every iteration is a job, so the examples are stored without the vocabulary's lineage.
+    fitted = classifier.fit(checkpointed(counter.transform(training).select(label, "features")))
+    if fitted.summary().totalIterations >= max_iterations:
+        log.warning("the support vector classifier had not settled after %d iterations", max_iterations)
+    weights = pa.table({"term": counter.vocabulary, "weight": fitted.coefficients.toArray()})
+    return TermModel(spark.createDataFrame(weights).where("term != ''"), fitted.intercept)
+
+
+def naive_bayes(docs: DataFrame, id_col: str, text: str, label: str) -> DataFrame:
+    """Fit naive Bayes, and give every document its ``log_odds`` of class 1 and ``predicted``."""
+    return fit_naive_bayes(docs, text, label).classify(docs, [id_col, label], text, "log_odds")
+
+
+def linear_svm(docs: DataFrame, id_col: str, text: str, label: str, **options) -> DataFrame:
+    """``fit_linear_svm`` with these options, and give every document its ``decision_value`` and ``predicted``."""
+    return fit_linear_svm(docs, id_col, text, label, **options).classify(docs, [id_col, label], text, "decision_value")

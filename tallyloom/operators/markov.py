@@ -1,8 +1,9 @@
 """A Markov model of sentences whose state is the last two words. The empty string marks beginnings and ends."""
 
+import json
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED, Draws
@@ -10,16 +11,17 @@ from tallyloom.functions.text import sentences
 from tallyloom.operators.joins import balanced_join
 from tallyloom.operators.ordering import Ordered
 from tallyloom.operators.text import with_predecessors
-from tallyloom.sources.workspace import checkpointed, staged
+from tallyloom.sources.files import read_parquet
+from tallyloom.sources.workspace import observed, scratch_folder, staged
 
 STATE = ["word1", "word2"]
 
 # The successors of a state that occurs more often than this are indexed by that many slices of the unit interval.
 _COMMON = 2048
 _SLICES = 256
-# Every step scans the model, so it is keyed by one number instead of two words and a slice.
-_ENTRY = "xxhash64(word1, word2, slice) AS entry"
-_STEPS_PER_CHECKPOINT = 5
+# Moves are looked up by one number instead of two words and a slice.
+_ENTRY = "xxhash64(word1, word2, {slice})"
+_WALKS_PER_TASK = 2**18
 
 
 def split_sentences(docs: DataFrame, text: str) -> DataFrame:
@@ -33,68 +35,79 @@ def _count_transitions(corpus: DataFrame) -> DataFrame:
     return staged(runs.groupBy(*STATE, "next_word").agg(F.count("*").alias("n_occurrences")))
 
 
-def _with_sums(corpus: DataFrame) -> DataFrame:
-    """The transitions with the ``running`` and the ``total`` count of their state, however many successors it has."""
-    successors = Ordered.long(_count_transitions(corpus), ["next_word"], STATE)
-    return successors.running_sum(F.col("n_occurrences"), "running", "total").table()
+def _with_sums(corpus: DataFrame) -> tuple[DataFrame, int]:
+    """The transitions with the ``running`` and the ``total`` count of their state, and how many they are."""
+    counts = _count_transitions(corpus)
+    successors = Ordered.long(counts, ["next_word"], STATE, n_rows := counts.count())
+    return successors.running_sum(F.col("n_occurrences"), "running", "total").table(), n_rows
 
 
 def markov_transitions(corpus: DataFrame) -> DataFrame:
     """How often each ``next_word`` follows ``word1`` and ``word2`` in the sentences, and its ``probability``."""
-    return _with_sums(corpus).selectExpr(*STATE, "next_word", "n_occurrences", "n_occurrences / total AS probability")
+    transitions, _ = _with_sums(corpus)
+    return transitions.selectExpr(*STATE, "next_word", "n_occurrences", "n_occurrences / total AS probability")
 
 
-def _moves(corpus: DataFrame) -> DataFrame:
-    """The model laid out for drawing: each transition owns the lots from ``low`` to below ``high`` of its state.
+def _store_moves(corpus: DataFrame, folder: str, moves_per_shard: int) -> tuple[DataFrame, int]:
+    """The model laid out for drawing, in one folder per ``shard`` of its entries, and the number of shards.
 
-    Those of a common state are listed under each ``slice`` that they overlap, so a walk meets few of them. Those of
-    other states are all listed under -1.
+    Each transition owns the lots from ``low`` to below ``high`` of its state. Those of a common state are listed under
+    each slice that they overlap, so a walk meets few of them. Those of other states are all listed under slice -1.
     """
-    moves = _with_sums(corpus).selectExpr(
-        *STATE,
-        "next_word",
-        "(running - n_occurrences) / total AS low",
-        "running / total AS high",
-        f"total > {_COMMON} AS common",
-    )
-    # No word contains a space, so this state is free for finished walks to idle in.
-    idle = corpus.sparkSession.range(1, numPartitions=1).selectExpr("' '", "' '", "''", "0D", "1D", "false")
-    slices = f"if(common, sequence(int(low * {_SLICES}), int(high * {_SLICES})), array(-1))"
-    listed = moves.union(idle).withColumn("slice", F.explode(F.expr(slices)))
-    return staged(listed.selectExpr(_ENTRY, "next_word", "low", "high"))
-
-
-def _advance(walks: DataFrame, moves: DataFrame, lot: Column, max_chars: int, size: int) -> DataFrame:
-    """Draw one more word for all walks at once, and give up those that grow too long."""
-    drawn = walks.withColumn("lot", lot).selectExpr("*", f"explode(array(-1, int(lot * {_SLICES}))) AS slice")
-    offered = balanced_join(moves, drawn.selectExpr("*", _ENTRY), ["entry"], table_bytes=2 * size)
-    moved = offered.where("lot >= low AND lot < high")
-    return moved.selectExpr(
+    transitions, n_rows = _with_sums(corpus)
+    moves = transitions.selectExpr("*", "(running - n_occurrences) / total AS low", "running / total AS high")
+    slices = f"if(total > {_COMMON}, sequence(int(low * {_SLICES}), int(high * {_SLICES})), array(-1))"
+    listed, shards = moves.selectExpr("*", f"explode({slices}) AS slice"), n_rows // moves_per_shard + 1
+    listed = listed.selectExpr(f"{_ENTRY.format(slice='slice')} AS entry", "next_word", "low", "high")
+    listed = listed.selectExpr("*", f"int(pmod(entry, {shards})) AS shard")
+    listed.hint("rebalance", "shard").write.parquet(folder, partitionBy="shard")
+    return read_parquet(corpus.sparkSession, folder, listed.schema), shards
+
+
+def _advance(walks: DataFrame, moves: DataFrame, max_chars: int, size: int) -> DataFrame:
+    """Draw one more word for all live walks at once, and give up those that grow too long."""
+    drawn = walks.select("*", F.explode("entries").alias("entry"))
+    moved = balanced_join(moves, drawn, ["entry"], table_bytes=2 * size).where("lot >= low AND lot < high")
+    moved = moved.selectExpr(
         "walk",
-        "concat_ws(' ', sentence, if(next_word = '', NULL, next_word)) AS sentence",
-        "if(next_word = '', ' ', word2) AS word1",
-        "if(next_word = '', ' ', next_word) AS word2",
-    ).where(f"char_length(sentence) <= {max_chars}")
+        "concat_ws(' ', sentence, nullif(next_word, '')) AS sentence",
+        "word2 AS word1",
+        "next_word AS word2",
+        "next_word != '' AS live",
+    )
+    return moved.where(f"char_length(sentence) <= {max_chars}").union(walks.where("NOT live").select(moved.columns))
 
 
 def markov_sentences(
-    corpus: DataFrame, n: int, max_chars: int = 50, tries: int = 10, seed: int = DEFAULT_SEED
+    corpus: DataFrame,
+    n: int,
+    max_chars: int = 50,
+    tries: int = 10,
+    seed: int = DEFAULT_SEED,
+    moves_per_shard: int = 2**18,
 ) -> DataFrame:
     """Generate sentences ``sentence_no`` 1 to ``n`` in the style of the corpus.
 
     Each ``sentence`` is the first of ``tries`` random walks that has at most ``max_chars`` characters and is not
-    itself in the corpus; NULL if none succeeds.
+    itself in the corpus; NULL if none succeeds. A step reads at most two shards of about ``moves_per_shard``
+    transitions for each live walk, however large the model is. The shards have no effect on the result.
     """
-    spark, moves, draw = corpus.sparkSession, _moves(corpus), Draws("walk", seed)
-    walks = spark.range(n * tries).selectExpr("id AS walk", "string(NULL) AS sentence", "'' AS word1", "'' AS word2")
+    spark, draw = corpus.sparkSession, Draws("walk", seed)
+    start = "id AS walk", "string(NULL) AS sentence", "'' AS word1", "'' AS word2", "true AS live"
+    walks, tasks = spark.range(n * tries).selectExpr(*start), n * tries // _WALKS_PER_TASK + 1
     # A walk holds its sentence and two of its words, at up to four bytes a character.
-    size = n * tries * (64 + 8 * max_chars)
-    for step in count(1):
-        walks = _advance(walks, moves, draw.uniform(f"word{step}"), max_chars, size)
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            walks = checkpointed(walks)
-            if walks.where("word2 != ' '").isEmpty():
+    size = n * tries * (96 + 8 * max_chars)
+    wanted = ", ".join(_ENTRY.format(slice=place) for place in ("-1", f"int(lot * {_SLICES})"))
+    with scratch_folder(spark) as folder:
+        moves, shards = _store_moves(corpus, f"{folder}/moves", moves_per_shard)
+        needed = [F.expr(f"collect_set(pmod(get(entries, {side}), {shards}))") for side in (0, 1)]
+        for step in count(1):
+            walks = walks.withColumn("lot", draw.uniform(f"word{step}"))
+            walks = walks.selectExpr("*", f"if(live, array({wanted}), NULL) AS entries").coalesce(max(tasks, shards))
+            walks, (listed,) = observed(walks, F.to_json(F.array_union(*needed)))
+            if not (visited := json.loads(listed)):
                 break
+            walks = _advance(walks, moves.where(F.col("shard").isin(visited)), max_chars, size)
 
     copies = balanced_join(corpus, walks.select("sentence").distinct(), ["sentence"], "left_semi", size).distinct()
     original = walks.join(copies, "sentence", "left_anti")

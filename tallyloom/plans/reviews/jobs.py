@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.models.text_classifiers import linear_svm, naive_bayes
+from tallyloom.models.text_classifiers import (
+    CLASSES,
+    TermModel,
+    fit_linear_svm,
+    fit_naive_bayes,
+    linear_svm,
+    naive_bayes,
+)
 from tallyloom.operators import markov, text
 from tallyloom.operators.cleaning import dedup_first, normalize_labels
+from tallyloom.operators.sampling import train_test_split
 from tallyloom.operators.series import NOISE
 from tallyloom.plans.retail.cleaning import VALID_RATINGS
-from tallyloom.session import spread
+from tallyloom.session import concurrently, spread
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.workspace import JobOutput
+from tallyloom.sources.workspace import JobOutput, staging
 
 
 def _reviews(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -40,6 +48,40 @@ def review_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_svm(_reviews(spark, data_dir, "liked"), "review_id", "body", "liked")
 
 
+def train_review_models(reviews: DataFrame, model_dir: str) -> None:
+    """Fit both classifiers on distinct reviews and store each with its vocabulary, replacing earlier ones."""
+    concurrently(
+        reviews.sparkSession,
+        lambda: fit_naive_bayes(reviews, "body", "liked").save(f"{model_dir}/bayes"),
+        lambda: fit_linear_svm(reviews, "review_id", "body", "liked").save(f"{model_dir}/svm"),
+    )
+
+
+def score_reviews(reviews: DataFrame, model_dir: str) -> DataFrame:
+    """Add the scores and predictions of both stored models to distinct reviews."""
+    scored = reviews
+    for name, score in (("bayes", "log_odds"), ("svm", "decision_value")):
+        model = TermModel.load(reviews.sparkSession, f"{model_dir}/{name}")
+        verdicts = model.classify(reviews, ["review_id"], "body", score)
+        scored = scored.join(verdicts.withColumnRenamed("predicted", f"{name}_predicted"), "review_id")
+    return scored
+
+
+def review_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store both classifiers, score all reviews with the stored ones and report their accuracy on a held-out fifth."""
+    output, labelled = JobOutput(spark, "reviews", out_dir), F.coalesce(F.col("liked").isin(CLASSES), F.lit(False))
+    with staging(spark) as stage:
+        reviews = stage(_reviews(spark, data_dir, "liked"))
+        split = train_test_split(reviews.where(labelled), "review_id")
+        roles = split.selectExpr(*reviews.columns, "if(is_test, 'test', 'train') AS role")
+        roles = roles.union(reviews.where(~labelled).withColumn("role", F.lit("new")))
+        train_review_models(split.where("NOT is_test"), output.path("models"))
+        scored = output.table("scored_reviews", score_reviews(roles, output.path("models")).drop("body"))
+    accuracies = [f"avg(int({name}_predicted = liked)) AS {name}_accuracy" for name in ("bayes", "svm")]
+    output.report("test_accuracy", scored.where("role = 'test'").selectExpr("count(*) AS n_reviews", *accuracies))
+    return scored
+
+
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each review's sentiment from the lexicon, with intensifiers and negation."""
     return text.sentiment(_reviews(spark, data_dir), ["review_id"], "body", read_table(spark, data_dir, "lexicon"))

@@ -1,10 +1,12 @@
+import json
 import re
 from collections import Counter
 
 import pytest
+from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
-from tallyloom.models.text_classifiers import linear_svm, naive_bayes
+from tallyloom.models.text_classifiers import fit_linear_svm, linear_svm, naive_bayes
 from tallyloom.operators import markov
 from tallyloom.plans.reviews import jobs
 from tallyloom.plans.reviews.sql import MARKOV_TRANSITIONS
@@ -21,15 +23,41 @@ def test_svm_classifies_all_reviews(spark, data_dir):
     assert found.groupby(reviews.body.fillna("")).decision_value.nunique().max() == 1
 
 
-@pytest.mark.parametrize("max_weights", [2**20, 2048], ids=["own weights", "hashed"])
-def test_svm_on_held_out_reviews(spark, sample_dir, max_weights):
+def test_svm_on_held_out_reviews(spark, sample_dir):
     reviews = read_table(spark, sample_dir, "reviews", ["liked"]).distinct()
     hidden = reviews.withColumn("shown", F.expr("if(review_id % 5 = 0, NULL, liked)"))
-    unseen = linear_svm(hidden, "review_id", "body", "shown", max_weights=max_weights).where("shown IS NULL")
+    unseen = linear_svm(hidden, "review_id", "body", "shown").where("shown IS NULL")
     found = frame(unseen.join(reviews, "review_id"))
     assert (found.predicted == found.liked).mean() > found.liked.value_counts(normalize=True).max() + 0.05
 
 
+@pytest.mark.parametrize("max_examples", [1000, 50])
+def test_unseen_terms_leave_the_svm_score_unchanged(spark, max_examples, caplog):
+    docs = spark.range(400).selectExpr("id", "concat(if(id % 2 = 0, 'bad', 'good'), ' own', id) AS text", "id % 2 AS y")
+    model = fit_linear_svm(docs, "id", "text", "y", max_examples=max_examples)
+    assert model.weights.count() == pytest.approx(2 + min(400, max_examples), abs=20)
+    assert "not settled" not in caplog.text
+    probes = spark.createDataFrame(enumerate(["", "never seen", "good", "good novelty"]), "id int, text string")
+    empty, unseen, good, good_and_unseen = frame(model.classify(probes, ["id"], "text", "score"), "id").score
+    assert empty == unseen < good == good_and_unseen
+
+
+def test_stored_models_score_new_reviews_and_report_their_accuracy(spark, sample_dir, tmp_path):
+    reviews = read_table(spark, sample_dir, "reviews").distinct()
+    scored = jobs.review_model_scoring(spark, sample_dir, str(tmp_path))
+    found = frame(scored, "review_id")
+    test = found[found.role == "test"]
+    assert len(found) == reviews.count() and len(test) == -(-found.liked.count() // 5)
+    assert list(found.role == "new") == list(found.liked.isna())
+    (report,) = json.loads((tmp_path / "test_accuracy.json").read_text())
+    assert 0.65 < report["svm_accuracy"] == pytest.approx((test.svm_predicted == test.liked).mean())
+
+    shown = scored.selectExpr("review_id", "if(role = 'train', liked, NULL) AS shown").join(reviews, "review_id")
+    assert_allclose(found.log_odds, frame(naive_bayes(shown, "review_id", "body", "shown"), "review_id").log_odds)
+    again = frame(jobs.score_reviews(reviews.select("review_id", "body"), str(tmp_path / "models")), "review_id")
+    assert list(again.decision_value) == list(found.decision_value)
+
+
 @pytest.mark.parametrize("classify", [naive_bayes, linear_svm])
 def test_one_class_gives_no_verdicts(spark, classify):
     docs = spark.createDataFrame([(1, "aa bb", 1), (2, "aa", None)], "id int, text string, y int")
@@ -74,3 +102,11 @@ def test_words_are_drawn_in_proportion_to_their_counts(spark, copies):
         "c m n y": 0.03,
     }
     assert {sentence: count / 5000 for sentence, count in found.items()} == pytest.approx(chances, abs=0.025)
+
+
+def test_a_step_reads_only_the_shards_that_its_walks_need(spark, monkeypatch):
+    corpus = spark.range(600).selectExpr("concat_ws(' ', id % 30, id % 100, 'n', id) AS sentence")
+    whole, advance, offered = rows_of(markov.markov_sentences(corpus, 2, tries=1)), markov._advance, []
+    monkeypatch.setattr(markov, "_advance", lambda *given: offered.append(given[1].count()) or advance(*given))
+    assert_rows(markov.markov_sentences(corpus, 2, tries=1, moves_per_shard=30), whole)
+    assert 0 < max(offered) < 4 * 2 * 30
