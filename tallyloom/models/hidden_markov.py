@@ -4,6 +4,7 @@ The recursions run over time, so the series of a batch are fitted side by side:
 series, and shorter series are padded with steps that carry no evidence.
 """
 
+import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,7 +18,6 @@ from tallyloom.operators.ordering import Ordered
 from tallyloom.operators.series import NOISE
 
 _SERIES_PER_FIT = 512
-_MAX_ITERATIONS = 50
 _LEAST_IMPROVEMENT = 0.01
 # Floors that keep a state from collapsing onto one value, as a share of the series' variance, or dying out.
 _LEAST_VARIANCE = 1e-3
@@ -63,13 +63,13 @@ def _improve(model: _Model, x: np.ndarray, present: np.ndarray) -> tuple[np.ndar
     return ((np.log(scale) + peak) * present).sum((0, 1)), _estimate(x, forward * backward * present, moves)
 
 
-def _fit(x: np.ndarray, present: np.ndarray, states: int) -> tuple[np.ndarray, _Model]:
+def _fit(x: np.ndarray, present: np.ndarray, states: int, max_iterations: int) -> tuple[np.ndarray, _Model]:
     """Fit standardised series, starting from lasting states around the mean. Each series stops on its own."""
     ones = np.ones((states, x.shape[2]))
     lasting = 0.8 * np.eye(states) + 0.2 / states
     model = _Model(np.linspace(-0.8, 0.8, states)[:, None] * ones, ones / 2, ones / states, lasting[:, :, None] * ones)
     likelihood, active = np.full(x.shape[2], -np.inf), np.arange(x.shape[2])
-    for remaining in reversed(range(_MAX_ITERATIONS)):
+    for remaining in reversed(range(max_iterations)):
         current = _Model(*(part.take(active, -1) for part in model))
         reached, better = _improve(current, x.take(active, -1), present.take(active, -1))
         rising = reached - likelihood[active] > _LEAST_IMPROVEMENT
@@ -78,6 +78,8 @@ def _fit(x: np.ndarray, present: np.ndarray, states: int) -> tuple[np.ndarray, _
             break
         for part, update in zip(model, better):
             part[..., active] = update[..., rising]
+    if len(active):
+        logging.getLogger(__name__).warning("%d series still improved after %d iterations", len(active), max_iterations)
     return likelihood, model
 
 
@@ -95,7 +97,7 @@ def _most_likely_path(model: _Model, x: np.ndarray, present: np.ndarray) -> np.n
     return np.array(path[::-1])
 
 
-def _describe(series: list[np.ndarray], states: int) -> list[pa.Array]:
+def _describe(series: list[np.ndarray], states: int, max_iterations: int) -> list[pa.Array]:
     lengths = np.array([len(values) for values in series])
     centre, spread = np.array([(values.mean(), values.std()) for values in series]).T
     present = np.arange(lengths.max()) < lengths[:, None]
@@ -103,7 +105,7 @@ def _describe(series: list[np.ndarray], states: int) -> list[pa.Array]:
     standardized[present] = (np.concatenate(series) - centre.repeat(lengths)) / spread.repeat(lengths)
     x, mask = standardized.T[:, None], present.T[:, None]
 
-    likelihood, model = _fit(x, mask, states)
+    likelihood, model = _fit(x, mask, states, max_iterations)
     by_mean = model.mean.argsort(0)
     path = np.take_along_axis(by_mean.argsort(0), _most_likely_path(model, x, mask), 0)
     per_state = (centre + spread * model.mean, spread * np.sqrt(model.variance), model.start, model.moves.diagonal().T)
@@ -115,10 +117,13 @@ def _describe(series: list[np.ndarray], states: int) -> list[pa.Array]:
     ]
 
 
-def hidden_states(series: Ordered, col: str, states: int = 2, min_length: int = 28) -> DataFrame:
+def hidden_states(
+    series: Ordered, col: str, states: int = 2, min_length: int = 28, max_iterations: int = 500
+) -> DataFrame:
     """One row per series that is long enough and not constant, with its fitted model and most likely ``states``.
 
-    States are numbered by ascending mean; the parameter arrays hold one value per state.
+    States are numbered by ascending mean; the parameter arrays hold one value per state. A fit stops when its
+    likelihood settles. If it reaches ``max_iterations`` first, the task logs a warning.
     """
     output = keyed_schema(
         series,
@@ -131,7 +136,7 @@ def hidden_states(series: Ordered, col: str, states: int = 2, min_length: int =
         for batch in batches:
             for start in range(0, len(batch), _SERIES_PER_FIT):
                 part = batch.slice(start, _SERIES_PER_FIT)
-                columns = [*part.select(keys).columns, *_describe(as_ragged(part[col]), states)]
+                columns = [*part.select(keys).columns, *_describe(as_ragged(part[col]), states, max_iterations)]
                 yield pa.record_batch(columns, names=output.names)
 
     varied = (F.size(col) >= min_length) & (F.array_max(col) - F.array_min(col) > NOISE)

@@ -107,9 +107,8 @@ def cross_correlate(series: Ordered, x: str, y: str, max_lag: int | None = None)
     """
 
     def correlate(xs: np.ndarray, ys: np.ndarray) -> tuple:
-        lags = np.arange(1 - len(xs), len(xs))
-        wanted = np.abs(lags) <= (len(xs) if max_lag is None else max_lag)
-        lags, sums = lags[wanted], np.correlate(xs, ys, "full")[wanted]
+        reach = len(xs) - 1 if max_lag is None else min(max_lag, len(xs) - 1)
+        lags, sums = np.arange(-reach, reach + 1), np.correlate(np.pad(xs, reach), ys, "valid")
         return lags, sums, lags == lags[sums.argmax()]
 
     return map_series(series, [x, y], correlate, "lag_steps int, correlation double, is_peak boolean")

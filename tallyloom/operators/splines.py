@@ -1,5 +1,7 @@
 """Curves through short series: resampling onto an even grid, and smooth filling of gaps."""
 
+from itertools import combinations_with_replacement
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -7,7 +9,6 @@ from tallyloom.operators.batches import map_series
 from tallyloom.operators.ordering import Ordered
 
 _ROWS_PER_SEGMENT = 3
-_MAX_SEGMENTS = 1000
 
 
 def _solve_tridiagonal(lower: list, diagonal: list, upper: list, right: list) -> np.ndarray:
@@ -21,6 +22,22 @@ def _solve_tridiagonal(lower: list, diagonal: list, upper: list, right: list) ->
     return np.array(right)
 
 
+def _solve_pentadiagonal(bands: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve a symmetric, positive definite system, in which ``bands[k, i]`` is the entry at ``(i, i + k)``."""
+    size = len(right)
+    diagonal, first, second, x = np.pad([*bands, right], ((0, 0), (0, 2))).tolist()
+    for i in range(size):
+        near, far = first[i] / diagonal[i], second[i] / diagonal[i]
+        diagonal[i + 1] -= near * first[i]
+        first[i + 1] -= near * second[i]
+        diagonal[i + 2] -= far * second[i]
+        x[i + 1] -= near * x[i]
+        x[i + 2] -= far * x[i]
+    for i in reversed(range(size)):
+        x[i] = (x[i] - first[i] * x[i + 1] - second[i] * x[i + 2]) / diagonal[i]
+    return np.array(x[:size])
+
+
 def _cubic(x: np.ndarray, y: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The interpolating cubic spline with not-a-knot ends (de Boor 1978), solved for its slopes at the knots."""
     h = np.diff(x)
@@ -62,7 +79,7 @@ def regrid(series: Ordered, col: str, n: int = 50) -> DataFrame:
 def _smooth_quadratic(values: np.ndarray, smoothing: float) -> np.ndarray:
     """A penalised quadratic B-spline (Eilers and Marx 1996) through the known values, evaluated at every position."""
     known = ~np.isnan(values)
-    segments = int(np.clip(len(values) // _ROWS_PER_SEGMENT, 1, _MAX_SEGMENTS))
+    segments = max(len(values) // _ROWS_PER_SEGMENT, 1)
     place = np.linspace(0, segments, len(values))
     segment = np.minimum(place.astype(int), segments - 1)
     t = place - segment
@@ -70,12 +87,13 @@ def _smooth_quadratic(values: np.ndarray, smoothing: float) -> np.ndarray:
     columns = segment[:, None] + np.arange(3)
 
     # Only bends are penalised, so values on a straight line are reproduced exactly.
-    bends = np.diff(np.eye(segments + 2), 2, axis=0)
-    normal, right = smoothing * bends.T @ bends, np.zeros(segments + 2)
-    w, c = weights[known], columns[known]
-    np.add.at(normal, (c[:, :, None], c[:, None, :]), w[:, :, None] * w[:, None, :])
-    np.add.at(right, c, w * values[known, None])
-    return (weights * np.linalg.solve(normal, right)[columns]).sum(axis=1)
+    bends = np.tile(np.sqrt(smoothing) * np.array([1, -2, 1]), (segments, 1))
+    rows, starts = np.vstack([weights[known], bends]), np.append(segment[known], np.arange(segments))
+    bands = np.zeros((3, segments + 2))
+    for a, b in combinations_with_replacement(range(3), 2):
+        bands[b - a] += np.bincount(starts + a, rows[:, a] * rows[:, b], segments + 2)
+    right = np.bincount(columns[known].ravel(), (weights * values[:, None])[known].ravel(), segments + 2)
+    return (weights * _solve_pentadiagonal(bands, right)[columns]).sum(axis=1)
 
 
 def interpolate_spline(series: Ordered, col: str, smoothing: float = 1.0) -> DataFrame:

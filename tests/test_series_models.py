@@ -163,6 +163,15 @@ def test_the_smoothing_spline_recovers_held_out_values_better_than_lines(spark):
     assert (filled.x - curve)[filled.was_filled].std() < 0.7 * (noisy.interpolate() - curve)[filled.was_filled].std()
 
 
+def test_the_smoothing_spline_is_as_close_on_a_long_series_as_on_a_short_one(spark):
+    def mean_error(days):
+        curve = pd.Series(100 * np.sin(np.arange(days) * np.pi / 10))
+        filled = frame(interpolate_spline(one_series(spark, x=curve.mask(np.arange(days) % 7 == 3)), "x"), "index")
+        return (filled.x - curve)[filled.was_filled].abs().mean()
+
+    assert mean_error(12_000) == pytest.approx(mean_error(3000), rel=0.02)
+
+
 def test_a_trailing_signal_peaks_at_a_negative_lag(spark):
     pulses = one_series(spark, x=[0.0, 2.0, 0.0, 0.0], y=[0.0, 0.0, 3.0, 1.0])
     assert_rows(cross_correlate(pulses, "x", "y", max_lag=1), [(-1, 6.0, True), (0, 0.0, False), (1, 0.0, False)])
