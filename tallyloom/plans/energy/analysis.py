@@ -15,7 +15,7 @@ from tallyloom.plans.energy.readings import MEASUREMENTS, category_totals
 from tallyloom.session import concurrently, spread
 from tallyloom.sources.files import scan_aggregate, write_csv
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.workspace import JobOutput, staged
+from tallyloom.sources.workspace import JobOutput, staging
 
 TARIFF = "1.5 * power_kw + 0.1 * temperature_c"
 THINNING_STEP = 3
@@ -59,15 +59,17 @@ def _power_summary(readings: DataFrame) -> DataFrame:
 def energy_load_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the readings from CSV, store reports and a cache, and return the network's analysed daily load."""
     output = JobOutput(spark, "energy", out_dir)
-    readings = staged(output.table(_EXPORT, _readings(spark, data_dir), "csv"))
-    daily, *_ = concurrently(
-        spark,
-        lambda: output.table("network_load", network_load(readings)),
-        lambda: output.table("category_totals", category_totals(readings)),
-        lambda: output.table("readings_cache", _cache_rows(readings)),
-        lambda: output.report("power_summary", _power_summary(readings)),
-        lambda: output.report("load_regimes", load_regimes(readings)),
-    )
+    with staging(spark) as stage:
+        # Parsing the CSV once into columns is cheaper than parsing it again for each of the reports' passes.
+        readings = stage(output.table(_EXPORT, _readings(spark, data_dir), "csv"))
+        daily, *_ = concurrently(
+            spark,
+            lambda: output.table("network_load", network_load(readings)),
+            lambda: output.table("category_totals", category_totals(readings)),
+            lambda: output.table("readings_cache", _cache_rows(readings)),
+            lambda: output.report("power_summary", _power_summary(readings)),
+            lambda: output.report("load_regimes", load_regimes(readings)),
+        )
     if not daily.where("filled_kw IS NULL").isEmpty():
         raise ValueError("the daily load still has gaps after filling")
     return daily

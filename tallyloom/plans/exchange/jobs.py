@@ -11,12 +11,12 @@ from tallyloom.session import concurrently, spread
 from tallyloom.sources.databases import read_sql, write_sql
 from tallyloom.sources.files import FORMATS, read_json, write_json
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.workspace import JobOutput
+from tallyloom.sources.workspace import JobOutput, staged
 
 
 def _through_json_arrays(df: DataFrame, path: str) -> DataFrame:
     write_json(df, path, as_arrays=True)
-    return read_json(df.sparkSession, path, df.schema, as_arrays=True)
+    return staged(read_json(df.sparkSession, path, df.schema, as_arrays=True))
 
 
 def _through_sql(df: DataFrame, url: str, table: str) -> DataFrame:

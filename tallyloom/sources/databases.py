@@ -1,111 +1,21 @@
-"""SQL tables, read and written by the executors.
+"""SQL tables. A URL that starts with ``jdbc:`` goes through Spark's JDBC source; anything else is an SQLite file."""
 
-A URL that starts with ``jdbc:`` goes through Spark's JDBC source. Anything else is the path of an SQLite file,
-which needs no server but must lie on a file system that every executor has mounted.
-"""
+from contextlib import closing
 
-import sqlite3
-import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
-from pathlib import Path
-from urllib.parse import urlparse
-
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, BooleanType, DataType, DoubleType, FloatType, IntegralType, StructType
+from pyspark.sql.types import StructType
 
 from tallyloom.functions.missing import nan_to_null, quoted
 from tallyloom.session import shuffle_partitions
-
-# Spark's types for the four storage classes of SQLite. Dates, timestamps and decimals are stored as text.
-_STORAGE_CLASSES = {"bigint": "INTEGER", "double": "REAL", "binary": "BLOB", "string": "TEXT"}
-
-_ROWIDS_PER_TASK = 500_000
-_ROWS_PER_FETCH = 10_000
-_LOCK_WAIT_SECONDS = 3600
-
-
-def _storage_type(kind: DataType) -> str:
-    if isinstance(kind, (IntegralType, BooleanType)):
-        return "bigint"
-    if isinstance(kind, (DoubleType, FloatType)):
-        return "double"
-    return "binary" if isinstance(kind, BinaryType) else "string"
-
-
-def _identifier(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
-
-
-def _sqlite_file(url: str) -> Path:
-    parts = urlparse(url)
-    if parts.scheme not in ("", "file"):
-        raise ValueError(f"SQLite cannot open {url}; give a path on a mounted file system or a jdbc: URL")
-    return Path(parts.path if parts.scheme else url).absolute()
-
-
-@contextmanager
-def _transaction(file: Path, writing: bool = False) -> Iterator[sqlite3.Connection]:
-    uri = f"{file.as_uri()}?mode={'rwc' if writing else 'ro'}"
-    with closing(sqlite3.connect(uri, uri=True, timeout=_LOCK_WAIT_SECONDS, isolation_level=None)) as database:
-        database.execute("BEGIN IMMEDIATE" if writing else "BEGIN")
-        yield database
-        database.execute("COMMIT")
-
-
-def _write_sqlite(df: DataFrame, file: Path, table: str) -> None:
-    """Load a new table and swap it in. Each task commits its rows with a receipt, so a retry adds nothing."""
-    load = uuid.uuid4().hex
-    incoming, receipts = _identifier(f"incoming_{load}"), _identifier(f"receipts_{load}")
-    types = {field.name: _storage_type(field.dataType) for field in df.schema}
-    columns = ", ".join(f"{_identifier(name)} {_STORAGE_CLASSES[kind]}" for name, kind in types.items())
-
-    def insert(rows: Iterator) -> None:
-        part = TaskContext.get().partitionId()
-        with _transaction(file, writing=True) as database:
-            if database.execute(f"INSERT OR IGNORE INTO {receipts} VALUES (?)", [part]).rowcount:
-                database.executemany(f"INSERT INTO {incoming} VALUES ({', '.join('?' * len(types))})", rows)
-
-    file.parent.mkdir(parents=True, exist_ok=True)
-    with _transaction(file, writing=True) as database:
-        database.execute(f"CREATE TABLE {incoming} ({columns})")
-        database.execute(f"CREATE TABLE {receipts} (part INTEGER PRIMARY KEY)")
-    df.select(*[F.col(quoted(name)).cast(kind) for name, kind in types.items()]).foreachPartition(insert)
-    with _transaction(file, writing=True) as database:
-        database.execute(f"DROP TABLE {receipts}")
-        database.execute(f"DROP TABLE IF EXISTS {_identifier(table)}")
-        database.execute(f"ALTER TABLE {incoming} RENAME TO {_identifier(table)}")
-
-
-def _read_sqlite(spark: SparkSession, file: Path, table: str, schema: StructType) -> DataFrame:
-    """Give each task a range of row ids to fetch."""
-    stored = StructType.fromDDL(", ".join(f"{quoted(field.name)} {_storage_type(field.dataType)}" for field in schema))
-    arrow_schema, source = to_arrow_schema(stored), _identifier(table)
-    query = f"SELECT {', '.join(map(quoted, schema.names))} FROM {source} WHERE rowid BETWEEN ? AND ?"
-    with _transaction(file) as database:
-        low = database.execute(f"SELECT min(rowid) FROM {source}").fetchone()[0] or 0
-        high = database.execute(f"SELECT max(rowid) FROM {source}").fetchone()[0] or 0
-    span = high - low + 1
-    tasks = min(1 + span // _ROWIDS_PER_TASK, shuffle_partitions(spark))
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task in (number for batch in batches for number in batch["id"].to_pylist()):
-            with _transaction(file) as database:
-                cursor = database.execute(query, [low + span * task // tasks, low + span * (task + 1) // tasks - 1])
-                while rows := cursor.fetchmany(_ROWS_PER_FETCH):
-                    yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
-
-    return spark.range(tasks, numPartitions=tasks).mapInArrow(fetch, stored)
+from tallyloom.sources import sqlite
 
 
 def _read_jdbc(spark: SparkSession, url: str, table: str, partition_col: str | None) -> DataFrame:
-    whole = spark.read.jdbc(url, table)
+    reader = spark.read.option("preferTimestampNTZ", True)
+    whole = reader.jdbc(url, table)
     low, high = whole.agg(F.min(partition_col), F.max(partition_col)).first() if partition_col else (None, None)
-    return whole if low is None else spark.read.jdbc(url, table, partition_col, low, high, shuffle_partitions(spark))
+    return whole if low is None else reader.jdbc(url, table, partition_col, low, high, shuffle_partitions(spark))
 
 
 def write_sql(df: DataFrame, url: str, table: str) -> None:
@@ -113,16 +23,32 @@ def write_sql(df: DataFrame, url: str, table: str) -> None:
     if url.startswith("jdbc:"):
         nan_to_null(df).write.jdbc(url, table, mode="overwrite")
     else:
-        _write_sqlite(df, _sqlite_file(url), table)
+        sqlite.write(df, url, table)
 
 
 def read_sql(
-    spark: SparkSession, url: str, table: str, schema: StructType | str, partition_col: str | None = None
+    spark: SparkSession, url: str, table: str, schema: StructType | str | None = None, partition_col: str | None = None
 ) -> DataFrame:
-    """Read the declared columns of an SQL table. Over JDBC, an integer ``partition_col`` makes the read parallel."""
+    """Read the columns in ``schema``, or all columns with the types that the database declares.
+
+    Over JDBC, an integer ``partition_col`` makes the read parallel.
+    """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if url.startswith("jdbc:"):
         stored = _read_jdbc(spark, url, table, partition_col)
     else:
-        stored = _read_sqlite(spark, _sqlite_file(url), table, schema)
-    return stored.select(*[F.col(quoted(field.name)).cast(field.dataType).alias(field.name) for field in schema])
+        stored, schema = sqlite.read(spark, url, table, schema)
+    fields = schema or stored.schema
+    return stored.select(*[F.col(quoted(field.name)).cast(field.dataType).alias(field.name) for field in fields])
+
+
+def table_names(spark: SparkSession, url: str) -> list[str]:
+    """The names of a database's tables in alphabetical order; over JDBC, those of the connection's own schema."""
+    if not url.startswith("jdbc:"):
+        return sorted(sqlite.table_names(spark, url))
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        listing, names = connection.getMetaData().getTables(None, connection.getSchema(), "%", None), []
+        while listing.next():
+            if listing.getString("TABLE_TYPE") in ("TABLE", "BASE TABLE"):
+                names.append(listing.getString("TABLE_NAME"))
+    return sorted(names)

@@ -1,15 +1,16 @@
 """CSV, JSON and Parquet folders. What a writer stores, the matching reader returns unchanged."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.functions.missing import nan_to_null, sum_or_zero
+from tallyloom.functions.missing import nan_to_null, quoted, sum_or_zero
 from tallyloom.sources import filesystem
 
 Schema = StructType | str
@@ -21,22 +22,44 @@ _MICROSECONDS = {
 }
 
 # RFC 4180: a header line, doubled quotes, and spaces that belong to their field.
-_CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# What keeps a record on one line, and the file that marks a folder as written in this way.
+_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
+_ESCAPED = "_LINE_BREAKS_PERCENT_ENCODED"
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the folder at ``path`` by CSV files with headers. NULL is an empty field, the empty string ``""``."""
-    df.write.mode("overwrite").options(**_CSV_DIALECT, **_MICROSECONDS, lineSep="\n").csv(path)
 
+def _replaced(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    def in_column(name: str) -> Column:
+        return reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), pairs, F.col(quoted(name)))
 
-def read_csv(spark: SparkSession, path: str, schema: Schema | None = None, multiline: bool = True) -> DataFrame:
-    """Read CSV files with headers; without a ``schema`` the types are inferred in an extra pass.
+    return df.withColumns({name: in_column(name) for name, kind in df.dtypes if kind == "string"})
 
-    ``multiline`` allows line breaks within quotes and gives each file to one task. Turn it off to split huge files.
+
+def write_csv(df: DataFrame, path: str, multiline: bool = False) -> None:
+    """Replace the folder at ``path`` by CSV files with headers. NULL is an empty field, the empty string ``""``.
+
+    Line breaks and percent signs in texts are percent-encoded, so that a reader can split the files anywhere. With
+    ``multiline`` they stay as they are, for programs that expect plain RFC 4180.
+    """
+    rows = df if multiline else _replaced(df, list(_ESCAPES.items()))
+    rows.write.mode("overwrite").options(**CSV_DIALECT, **_MICROSECONDS, lineSep="\n").csv(path)
+    if not multiline:
+        filesystem.write_text(df.sparkSession, f"{path}/{_ESCAPED}", "")
+
+
+def read_csv(spark: SparkSession, path: str, schema: Schema | None = None, multiline: bool = False) -> DataFrame:
+    """Read CSV files with headers, a large one by many tasks. Without a ``schema`` an extra pass infers the types.
+
+    A field that does not fit its type fails the job, with its record in the message. ``multiline`` allows raw line
+    breaks within quotes, and gives each file to one task.
     """
     # Spark reads "" as NULL unless NULL has a marker of its own. This one cannot occur in the files.
-    options = {**_CSV_DIALECT, "multiLine": multiline, "nullValue": uuid.uuid4().hex}
-    return nan_to_null(spark.read.options(**options).csv(path, schema=schema, inferSchema=schema is None))
+    options = {**CSV_DIALECT, "multiLine": multiline, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
+    rows = nan_to_null(spark.read.options(**options).csv(path, schema=schema, inferSchema=schema is None))
+    if filesystem.exists(spark, f"{path}/{_ESCAPED}"):
+        return _replaced(rows, [(code, character) for character, code in reversed(_ESCAPES.items())])
+    return rows
 
 
 def _as_one_array(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,9 +136,11 @@ def load_or_create(
     return read(spark, path, schema)
 
 
-def scan_aggregate(spark: SparkSession, path: str, col: str, schema: Schema | None = None) -> DataFrame:
+def scan_aggregate(
+    spark: SparkSession, path: str, col: str, schema: Schema | None = None, multiline: bool = False
+) -> DataFrame:
     """Count, sum and average one column of CSV files of any size: ``n_rows``, ``n_values``, ``total``, ``mean``."""
-    values = nan_to_null(read_csv(spark, path, schema).select(F.col(col).cast("double").alias("value")))
+    values = nan_to_null(read_csv(spark, path, schema, multiline).select(F.col(col).cast("double").alias("value")))
     return values.agg(
         F.count("*").alias("n_rows"),
         F.count("value").alias("n_values"),

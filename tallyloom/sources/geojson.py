@@ -1,29 +1,34 @@
 """GeoJSON feature collections (RFC 7946) as one row per feature. Geometries stay JSON text."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
 
-# Spark stops reading at the end of the first JSON value. Within this envelope, any text after it is an error.
-_ENVELOPE = "collection struct<features: array<variant>>, complete boolean"
+from tallyloom.functions.evaluation import computed_once, let
+from tallyloom.functions.missing import quoted
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def features_of(geojson: str) -> Column:
-    """The features of a collection; NULL if the text is not complete, valid JSON with a ``features`` array."""
-    parsed = F.from_json(F.concat(F.lit('{"collection":'), geojson, F.lit(',"complete":true}')), _ENVELOPE, _STRICT)
-    # Passing through a lambda keeps Catalyst from parsing the text once for each field.
-    return F.transform(F.array(parsed), lambda whole: F.when(whole["complete"], whole["collection"]["features"]))[0]
+    """The JSON text of each feature; NULL if the text is not complete, valid JSON with a ``features`` array."""
+    # Spark stops reading at the end of the first JSON value. So the text is parsed as the first of exactly two
+    # elements of an array, and cannot supply the second itself because it does not know its key.
+    seal = f"seal_{uuid.uuid4().hex}"
+    sealed = F.concat(F.lit("["), geojson, F.lit(f',{{"{seal}":true}}]'))
+    parsed = F.from_json(sealed, f"array<struct<features: array<string>, {seal}: boolean>>", _STRICT)
+    return let(parsed, lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1)[seal], F.get(pair, 0)["features"]))
 
 
 def _property(name: str, kind: DataType) -> Column:
-    path = f"$.properties['{name}']"
+    value = F.col("_feature.properties")[name]
     if not isinstance(kind, NumericType):
-        return F.try_variant_get("_feature", path, kind.simpleString())
+        return F.try_variant_get(value, "$", kind.simpleString())
     # The JSON text of a string keeps its quotes, so only true numbers survive the cast.
-    text = F.to_json(F.try_variant_get("_feature", path, "variant"))
+    text = F.to_json(value)
     if isinstance(kind, IntegralType):
         number = text.try_cast("decimal(38, 18)")
         return F.when(number % 1 == 0, number.try_cast(kind))
@@ -33,16 +38,18 @@ def _property(name: str, kind: DataType) -> Column:
 def geo_features(sheets: DataFrame, keep: Sequence[str], geojson: str, properties: str) -> DataFrame:
     """One row per feature: ``feature_no``, the declared ``properties``, ``geometry_type`` and ``geometry_json``.
 
-    An absent property is NULL, and so is a numeric one that holds no such number. Unreadable texts give no rows.
+    An absent property is NULL, and so is a numeric one that holds no such number. Of a repeated key the last value
+    counts. Unreadable texts give no rows.
     """
-    features = sheets.select(*keep, F.posexplode(features_of(geojson)).alias("feature_no", "_feature"))
-    geometry = F.to_json(F.try_variant_get("_feature", "$.geometry", "variant"))
-    return features.select(
+    declared = StructType.fromDDL(properties)
+    layout = f"geometry string, properties struct<{', '.join(f'{quoted(name)}: variant' for name in declared.names)}>"
+    features = sheets.select(*keep, F.posexplode(features_of(geojson)).alias("feature_no", "_text"))
+    return features.withColumn("_feature", computed_once(F.from_json("_text", layout))).select(
         *keep,
         "feature_no",
-        *[_property(field.name, field.dataType).alias(field.name) for field in StructType.fromDDL(properties)],
-        F.try_variant_get("_feature", "$.geometry.type", "string").alias("geometry_type"),
-        F.nullif(geometry, F.lit("null")).alias("geometry_json"),
+        *[_property(field.name, field.dataType).alias(field.name) for field in declared],
+        F.from_json("_feature.geometry", "type string")["type"].alias("geometry_type"),
+        F.col("_feature.geometry").alias("geometry_json"),
     )
 
 

@@ -7,11 +7,12 @@ from decimal import Decimal
 import pytest
 
 from tallyloom.plans.media.jobs import gdp_per_capita
-from tallyloom.sources import files
-from tallyloom.sources.databases import read_sql, write_sql
-from tallyloom.sources.geojson import read_geo_features
+from tallyloom.session import setting
+from tallyloom.sources import files, filesystem
+from tallyloom.sources.databases import read_sql, table_names, write_sql
+from tallyloom.sources.geojson import geo_features, read_geo_features
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.workspace import shared_folder, staged
+from tallyloom.sources.workspace import shared_folder, staged, staging
 from tests.awkward_tables import TRICKY_TEXTS
 from tests.support import assert_rows, load, rows_of
 
@@ -19,7 +20,7 @@ from tests.support import assert_rows, load, rows_of
 @pytest.fixture
 def tricky(spark):
     moment = datetime(2026, 3, 8, 2, 30, 0, 1)
-    texts = [*TRICKY_TEXTS, '"', '""', "\r", "\\N", "x" * 70_000]
+    texts = [*TRICKY_TEXTS, '"', '""', "\r", "\\N", "%0A\r\n%25", "x" * 70_000]
     rows = [
         (text, 2**62 + i, 0.1 + i / 3, moment, date(1999, 12, 31), i % 2 == 0, Decimal("1.50"))
         for i, text in enumerate(texts)
@@ -53,6 +54,20 @@ def test_csv_from_other_programs_is_read_with_inferred_types(spark, tmp_path, mu
     assert_rows(df, [(1, 2.5, "a,b"), (2, None, None), (3, None, "c")])
 
 
+def test_one_csv_file_with_line_breaks_in_its_texts_is_read_by_many_tasks(spark, tmp_path):
+    rows = spark.range(3000, numPartitions=1).selectExpr("id", "concat('a\\n', id, ',\\r') AS text")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "10000"):
+        stored = files.write_and_read(rows, str(tmp_path), "csv")
+        assert len(stored.inputFiles()) == 1 < 5 < stored.rdd.getNumPartitions()
+        assert_rows(stored, rows_of(rows))
+
+
+def test_a_damaged_csv_field_is_reported(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("id,x\n1,2.5\n2,oops\n")
+    with pytest.raises(Exception, match="oops"):
+        files.read_csv(spark, str(tmp_path), "id int, x double").collect()
+
+
 def test_existing_data_is_never_rebuilt(spark, tmp_path):
     path = str(tmp_path / "input")
     assert files.load_or_create(spark, path, lambda: spark.range(3), "id bigint", "csv").count() == 3
@@ -78,9 +93,14 @@ def test_a_large_sqlite_table_is_read_in_ranges(spark, tmp_path):
     assert_rows(df, list(zip(ids)))
 
 
-def test_sqlite_needs_a_mounted_file_system(spark):
-    with pytest.raises(ValueError, match="jdbc"):
-        write_sql(spark.range(1), "hdfs://cluster/shop.db", "items")
+def test_sqlite_in_a_store_that_only_hadoop_can_open(spark, tricky, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shop.link./data", tmp_path.as_uri())
+    url = "viewfs://shop/data/shop.db"
+    for name, rows in (("items", tricky.limit(3)), ("other", spark.range(0)), ("items", tricky)):
+        write_sql(rows, url, name)
+    assert table_names(spark, url) == ["items", "other"]
+    assert read_sql(spark, url, "items").dtypes == tricky.dtypes
+    assert_rows(read_sql(spark, url, "items"), rows_of(tricky), tolerance=0)
 
 
 def test_jdbc_with_an_embedded_database(spark):
@@ -104,6 +124,21 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in staged(spark.range(5)).inputFiles())
 
 
+def test_staged_tables_go_with_their_scope(spark):
+    with staging(spark) as stage:
+        stored = stage(spark.range(5)).inputFiles()
+        assert stored and all(filesystem.exists(spark, file) for file in stored)
+    assert not any(filesystem.exists(spark, file) for file in stored)
+
+
+def test_geojson_must_be_one_whole_value_but_may_repeat_keys(spark):
+    # Made-up sheets, all but the first corrupted on purpose.
+    sheet = '{"features":[{"properties":{"n":1,"n":2,"x":{"k":1,"k":2}},"geometry":{"type":"A","type":"B"}},7]}'
+    texts = [sheet + tail for tail in ("", ',"x":1', ",{}", "]", ',"complete":true}')] + [sheet[:-1], f"[{sheet}]"]
+    features = geo_features(spark.createDataFrame(enumerate(texts), "id int, text string"), ["id"], "text", "n int")
+    assert_rows(features.drop("geometry_json"), [(0, 0, 2, "B"), (0, 1, None, None)])
+
+
 def parsed_features(text):
     def refuse(constant):
         raise ValueError(constant)
