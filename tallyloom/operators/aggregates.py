@@ -10,10 +10,10 @@ from tallyloom.functions.dates import year_month
 from tallyloom.functions.formulas import percent
 from tallyloom.functions.missing import nan_to_null, sum_or_zero
 from tallyloom.operators.columns import calendar_parts, drop_missing
-from tallyloom.operators.joins import balanced_join
+from tallyloom.operators.joins import join_computed
 from tallyloom.operators.quality import downcast_error
 from tallyloom.operators.quantiles import QUARTILES, column_quantiles, group_quantiles
-from tallyloom.sources.workspace import checkpointed
+from tallyloom.sources.workspace import checkpointed, observed
 
 
 def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -47,11 +47,11 @@ def with_percent(groups: DataFrame, col: str, out: str, within: Sequence[str] =
 
     The groups are checkpointed, so the table behind them is scanned once.
     """
-    groups = checkpointed(groups)
+    groups, (whole,) = observed(groups, F.sum(col).cast("double"))
     if not within:
-        return groups.withColumn(out, percent(col, groups.agg(F.sum(col)).scalar()))
-    wholes = checkpointed(groups.groupBy(*within).agg(F.sum(col).alias("_whole")))
-    return balanced_join(groups, wholes, within, "left").withColumn(out, percent(col, "_whole")).drop("_whole")
+        return groups.withColumn(out, percent(col, F.lit(whole).cast("double")))
+    wholes = groups.groupBy(*within).agg(F.sum(col).alias("_whole"))
+    return join_computed(groups, wholes, within, "left").withColumn(out, percent(col, "_whole")).drop("_whole")
 
 
 def group_profile(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
@@ -69,16 +69,20 @@ def group_profile(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
 
 
 def group_delta(before: DataFrame, after: DataFrame, by: Sequence[str], col: str) -> DataFrame:
-    """What each group lost between ``before`` and ``after``: both sums, ``sum_removed`` and ``rows_removed``."""
+    """What each group lost between ``before`` and ``after``: both sums, ``sum_removed`` and ``rows_removed``.
 
-    def totals(df: DataFrame, stage: str) -> DataFrame:
-        figures = {"rows": F.count("*"), "values": F.count_if(F.col(col) != 0), "sum": sum_or_zero(col)}
-        return drop_missing(df, by).groupBy(*by).agg(*[agg.alias(f"{name}_{stage}") for name, agg in figures.items()])
+    Equal values cancel by count before anything is summed, so a small loss stays exact beside a huge total.
+    """
+
+    def marked(df: DataFrame, was_there: int) -> DataFrame:
+        marks = F.lit(was_there).alias("_was"), F.lit(1 - was_there).alias("_stays")
+        return drop_missing(df, by).select(*by, F.col(col).alias("_value"), *marks)
 
-    both = totals(before, "before").join(totals(after, "after"), list(by), "full").fillna(0)
-    # The same values added in another order may differ in the last digit, which is no loss.
-    removed = F.expr("if(values_before = values_after, 0, sum_before - sum_after) AS sum_removed")
-    return both.select(*by, "sum_before", "sum_after", removed, F.expr("rows_before - rows_after AS rows_removed"))
+    both = marked(before, 1).union(marked(after, 0)).groupBy(*by, "_value")
+    counts = both.agg(F.sum("_was").alias("_was"), F.sum("_stays").alias("_stays"))
+    times = {"before": F.col("_was"), "after": F.col("_stays"), "removed": F.expr("_was - _stays")}
+    sums = [sum_or_zero(F.col("_value") * count).alias(f"sum_{name}") for name, count in times.items()]
+    return counts.groupBy(*by).agg(*sums, F.sum(times["removed"]).alias("rows_removed"))
 
 
 def calendar_totals(df: DataFrame, ts: str, by: Sequence[str], col: str, prefix: str = "") -> DataFrame:

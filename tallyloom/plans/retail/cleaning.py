@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import strict_date
@@ -14,15 +14,20 @@ from tallyloom.operators.ordering import Ordered
 from tallyloom.operators.outliers import Fences
 from tallyloom.operators.quality import cleaning_impact, missing_report, quality_index
 from tallyloom.operators.ranking import top_cells
-from tallyloom.operators.scaling import fit_scales
+from tallyloom.operators.scaling import Scale
 from tallyloom.operators.series import running_total
-from tallyloom.session import concurrently
+from tallyloom.session import concurrently, small_table
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.workspace import JobOutput, staged
 
 VALID_RATINGS = (1, 5)
 ORDER_NUMBERS = ["quantity", "price", "discount", "rating", "total"]
 
+_FINDINGS = (
+    "repeats_removed bigint, wrong_totals bigint, mean_total_gap double, outliers_removed bigint, "
+    "invalid_ratings bigint, mean_rating_before double"
+)
+
 
 def _true_total() -> Column:
     return line_total("quantity", "price", "discount", missing_discount=None)
@@ -58,11 +63,6 @@ class OrderCleaning:
         """The reconciled orders without price outliers, marked if they are ``undated``."""
         return self.reconciled.where(~self.is_outlier).withColumn("undated", F.isnull("order_date"))
 
-    @cached_property
-    def timeline(self) -> Ordered:
-        """The inliers by date and then by their place in the export, the undated ones last."""
-        return Ordered.long(self.inliers, ["undated", "order_date", "row_id"])
-
     @cached_property
     def rated(self) -> DataFrame:
         """The inliers, with missing and impossible ratings set to their product's median."""
@@ -70,33 +70,41 @@ class OrderCleaning:
 
     def enriched(self, catalog: DataFrame) -> DataFrame:
         """The clean table: the rated orders with running total, unit cost, scaled price and month."""
-        rated, scales, timeline = concurrently(
+        rated, checked = concurrently(
             self.inliers.sparkSession,
             lambda: lookup_join(self.rated, catalog.select("product", "unit_cost"), ["product"]),
-            lambda: fit_scales(self.inliers, ["price"]),
-            lambda: self.timeline,
+            lambda: self._checked,
         )
+        timeline = Ordered.long(self.inliers, ["undated", "order_date", "row_id"], n_rows=checked.n_orders)
         summed = running_total(timeline.arrange(rated), "total", "cum_total").table()
         return summed.select(
             *self.raw.columns,
             "cum_total",
             "unit_cost",
-            scales["price"].minmax("price").alias("price_norm"),
+            Scale(None, None, *checked.price_range).minmax("price").alias("price_norm"),
             F.month("order_date").alias("order_month"),
         )
 
-    def findings(self) -> DataFrame:
-        """One row with what validating the reconciled orders found."""
+    @cached_property
+    def _checked(self) -> Row:
+        """The number of reconciled orders, the range of the inliers' prices and the findings, all from one scan."""
         kept = ~self.is_outlier
         valid_rating = F.coalesce(F.col("rating").between(*VALID_RATINGS), F.lit(False))
-        return self.reconciled.agg(
-            (self.raw.agg(F.count("*")).scalar() - F.count("*")).alias("repeats_removed"),
-            F.count_if("total_was_wrong").alias("wrong_totals"),
-            F.avg("total_gap").alias("mean_total_gap"),
-            F.count_if(self.is_outlier).alias("outliers_removed"),
-            F.count_if(kept & ~valid_rating).alias("invalid_ratings"),
-            F.avg(F.when(kept, F.col("rating"))).alias("mean_rating_before"),
+        findings = F.struct(
+            F.count_if("total_was_wrong"),
+            F.avg("total_gap"),
+            F.count_if(self.is_outlier),
+            F.count_if(kept & ~valid_rating),
+            F.avg(F.when(kept, F.col("rating"))),
         )
+        prices = F.struct(*[extreme(F.when(kept, F.col("price"))) for extreme in (F.min, F.max)])
+        figures = F.count("*").alias("n_orders"), prices.alias("price_range"), findings.alias("findings")
+        return self.reconciled.agg(*figures).first()
+
+    def findings(self) -> DataFrame:
+        """One row with what validating the reconciled orders found."""
+        row = self.raw.count() - self._checked.n_orders, *self._checked.findings
+        return small_table(self.raw.sparkSession, [row], _FINDINGS)
 
 
 def orders_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

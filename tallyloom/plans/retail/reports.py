@@ -1,13 +1,14 @@
 """Revenue reports. Those named ``orders_*`` work on the cleaned orders, the others on totals as reported."""
 
+import math
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import strict_date
 from tallyloom.functions.formulas import percent
-from tallyloom.functions.missing import sum_or_zero
 from tallyloom.functions.text import tidy_label
 from tallyloom.models.linear import compare_models, corr_matrix
 from tallyloom.operators.aggregates import (
@@ -26,7 +27,7 @@ from tallyloom.operators.ranking import leader, top_groups, top_with_other
 from tallyloom.operators.resampling import daily_means
 from tallyloom.operators.series import lag_regression, rolling_mean, running_total, share_reached
 from tallyloom.plans.retail.cleaning import OrderCleaning
-from tallyloom.session import concurrently
+from tallyloom.session import concurrently, small_table
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.workspace import JobOutput, checkpointed
 
@@ -50,24 +51,42 @@ def _daily_revenue(orders: DataFrame) -> Ordered:
     return rolling_mean(Ordered.short(days, ["order_date"]), "revenue", "rolling_mean")
 
 
-def _half_of_revenue(timeline: Ordered) -> DataFrame:
-    """Undated orders come last, so the earliest date past the halfway mark is that of the first order past it."""
-    revenue = F.lit(timeline.rows.agg(sum_or_zero("total")).first()[0])
-    past_half = running_total(timeline, "total", "cum_total").rows.where(F.col("cum_total") >= revenue / 2)
-    return past_half.agg(revenue.alias("revenue"), F.min("order_date").alias("half_revenue_date"))
+def _half_of_revenue(orders: DataFrame) -> tuple[float, date | None]:
+    """All revenue, and the date of the first order at which the running total has reached half of it.
+
+    The days' sums, of which the calendar bounds the number, nearly always settle that. Only an earlier day whose
+    refunds might hide a crossing has its orders looked at one by one. Undated orders come last.
+    """
+    days = orders.dropna(subset="total").groupBy("order_date").agg(F.sum("total"), F.sum(F.greatest("total", F.lit(0))))
+    days = days.collect()
+    revenue, before, sure, doubtful = math.fsum(net for _, net, _ in days), 0.0, None, {}
+    for day, net, takings in sorted(row for row in days if row.order_date):
+        if before + net >= revenue / 2:
+            sure = day
+            break
+        if before + takings >= revenue / 2:
+            doubtful[day] = before
+        before += net
+    if not doubtful:
+        return revenue, sure
+    openings = small_table(orders.sparkSession, list(doubtful.items()), "order_date date, opening double")
+    within = Ordered.long(orders.join(F.broadcast(openings), "order_date"), ["row_id"], ["order_date"])
+    past_half = running_total(within, "total", "so_far").rows.where(F.expr("opening + so_far") >= revenue / 2)
+    return revenue, past_half.agg(F.min("order_date")).first()[0] or sure
 
 
 def orders_sales_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the product, daily and seasonal revenue tables of the cleaned orders, and return the headline figures."""
     cleaning = OrderCleaning(read_table(spark, data_dir, "retail_orders"))
     output, orders = JobOutput(spark, "sales", out_dir), cleaning.inliers
-    products, cities, halfway, _ = concurrently(
+    products, cities, (revenue, half_date), _ = concurrently(
         spark,
         lambda: output.table("product_revenue", _product_profile(orders)),
         lambda: output.table("city_month_revenue", seasonal_range(orders, "order_date", ["city"], "total")),
-        lambda: checkpointed(_half_of_revenue(cleaning.timeline)),
+        lambda: _half_of_revenue(orders),
         lambda: output.table("daily_revenue", _daily_revenue(orders).table()),
     )
+    halfway = F.lit(revenue).alias("revenue"), F.to_date(F.lit(half_date and str(half_date))).alias("half_revenue_date")
     top_product = products.agg(
         leader("product", "revenue").alias("top_product"),
         percent(F.max("revenue"), F.sum("revenue")).alias("top_product_percent"),
@@ -75,7 +94,7 @@ def orders_sales_report(spark: SparkSession, data_dir: str, out_dir: str | None
     top_city = cities.agg(
         leader("city", "seasonal_range").alias("seasonal_city"), F.max("seasonal_range").alias("seasonal_range")
     )
-    return side_by_side(halfway, top_product, top_city)
+    return side_by_side(top_product.select(*halfway, "*"), top_city)
 
 
 def orders_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
