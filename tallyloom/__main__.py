@@ -6,6 +6,7 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,31 +14,35 @@ from tallyloom import plans, streaming
 from tallyloom.session import build_session
 from tallyloom.sources.workspace import JobOutput
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def _is_job(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
+def jobs_in(module: ModuleType, reading: str = "data_dir") -> Jobs:
+    """A module's own public functions that need only ``spark`` and a parameter named ``reading``, by name."""
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All public functions of ``(spark, data_dir)`` among the batch and the streaming jobs, by name."""
-    jobs = {}
-    for package in (plans, streaming):
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if function.__module__ == module.name and _is_job(function):
-                    jobs[name] = function
-    return jobs
+    def is_job(function: Callable) -> bool:
+        parameters = inspect.signature(function).parameters.values()
+        required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+        return required == ["spark", reading] and function.__module__ == module.__name__
 
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: function for name, function in functions if not name.startswith("_") and is_job(function)}
 
-def main(arguments: Sequence[str] | None = None) -> None:
+
+def find_jobs(reading: str = "data_dir") -> Jobs:
+    """All batch and streaming jobs over a ``data_dir`` of tables, or all those that import a ``source``."""
+    found = (pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    modules = [importlib.import_module(module.name) for package in found for module in package]
+    return {name: job for module in modules for name, job in jobs_in(module, reading).items()}
+
+
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None, program: str = "tallyloom") -> None:
     """Run one job and show the start of its result; with ``--out``, store the result under the job's name."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs() | find_jobs("source")
     listing = "\n".join(f"  {name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
-    parser = ArgumentParser("tallyloom", epilog=f"jobs:\n{listing}", formatter_class=RawTextHelpFormatter)
+    parser = ArgumentParser(program, epilog=f"jobs:\n{listing}", formatter_class=RawTextHelpFormatter)
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs listed below")
-    parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder with the input tables")
+    parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of input tables, or what is to be imported")
     parser.add_argument("--out", metavar="OUT_DIR", help="the folder for the result and the job's other outputs")
     options = parser.parse_args(arguments)
 

@@ -9,6 +9,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# A decimal number with an optional sign and exponent.
+DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+
 
 def _matches(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
@@ -46,3 +49,9 @@ def letter_runs(text: Column | str) -> Column:
 def sentences(text: Column | str) -> Column:
     """The sentences of a text, with single spaces between words. A word ending in ``.``, ``!`` or ``?`` closes one."""
     return F.array_remove(F.split(F.array_join(words(text), " "), r"(?<=[.!?]) "), "")
+
+
+def finite_number(text: Column) -> Column:
+    """The value of a text that is a finite ``DECIMAL`` and nothing else; otherwise NULL."""
+    value = text.try_cast("double")
+    return F.when(text.rlike(rf"\A{DECIMAL}\z") & (F.abs(value) < float("inf")), value)

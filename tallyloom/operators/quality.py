@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from tallyloom.functions.formulas import percent
 from tallyloom.functions.missing import nan_to_null, quoted
@@ -12,6 +13,11 @@ from tallyloom.operators.joins import side_by_side
 # A sketch with 2^16 registers counts distinct values with a standard error of 0.4%.
 _SKETCH_BITS = 16
 
+COLUMN_DESCRIPTION = (
+    "column_name string, column_no int, column_type string, n_rows bigint, n_nulls bigint, n_distinct bigint, "
+    "mean_value double, n_chars bigint, latest timestamp_ntz"
+)
+
 
 def missing_report(df: DataFrame) -> DataFrame:
     """``column_name``, ``n_missing`` and ``missing_percent`` for each column that has NULL or NaN values."""
@@ -73,3 +79,25 @@ def cleaning_impact(before: DataFrame, after: DataFrame, cols: Sequence[str]) ->
 def downcast_error(col: str) -> Column:
     """An aggregate: the signed error that storing a column as 32-bit floats would put into its mean."""
     return F.avg(F.col(col).cast("float").cast("double") - F.col(col))
+
+
+def describe_columns(df: DataFrame) -> DataFrame:
+    """One row of ``COLUMN_DESCRIPTION`` per column, with exact counts, from a single scan.
+
+    Numbers have a ``mean_value``, strings their ``n_chars`` and timestamps their ``latest``; otherwise these are NULL.
+    """
+
+    def description(number: int, field: StructField) -> Column:
+        value, kind, nothing = F.col(quoted(field.name)), field.dataType.simpleString(), F.lit(None)
+        return F.struct(
+            *map(F.lit, (field.name, number, kind)),
+            F.count("*"),
+            F.count_if(value.isNull()),
+            F.count_distinct(value),
+            F.avg(value) if isinstance(field.dataType, NumericType) else nothing,
+            F.sum(F.length(value)) if kind == "string" else nothing,
+            F.max(value) if kind.startswith("timestamp") else nothing,
+        ).cast(StructType.fromDDL(COLUMN_DESCRIPTION))
+
+    columns = F.array(*[description(*numbered) for numbered in enumerate(df.schema, 1)])
+    return df.agg(columns.alias("columns")).select(F.inline("columns"))

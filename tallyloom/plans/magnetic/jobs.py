@@ -8,9 +8,10 @@ from tallyloom.operators.columns import update_where
 from tallyloom.operators.outliers import anomaly_timeline, box_stats
 from tallyloom.operators.ranking import first_rows
 from tallyloom.operators.synthetic import synth_field
-from tallyloom.plans.magnetic.recordings import AXES, parse_lines, samples, score_samples
+from tallyloom.plans.magnetic.recordings import AXES, named_samples, parse_lines, samples, score_samples
 from tallyloom.session import concurrently
 from tallyloom.sources.files import load_or_create
+from tallyloom.sources.headed import read_headed
 from tallyloom.sources.tables import SCHEMAS, read_table
 from tallyloom.sources.workspace import JobOutput, staged
 
@@ -77,6 +78,23 @@ def magnetic_survey(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return scored
 
 
+def import_recordings(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+    """Combine a folder of CSV recordings with differing named columns into one table of scored samples.
+
+    Lines with the wrong number of fields are set aside in the table ``quarantined_lines``.
+    """
+    output, (_, lines) = JobOutput(spark, "magnetic", out_dir), read_headed(spark, source)
+    fits = F.size("fields") == F.size("names")
+    scored = output.table("imported_samples", score_samples(named_samples(lines.where(fits))))
+    concurrently(
+        spark,
+        lambda: output.table("quarantined_lines", lines.where(~fits).select("file", "line")),
+        lambda: output.report("spike_count", scored.agg(F.count_if("is_spike").alias("n_spikes"))),
+        lambda: output.report("first_spikes", first_rows(scored.where("is_spike"), ["file_id", "line_no"], 5)),
+    )
+    return scored
+
+
 def magnetic_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare field strengths between places with the figures of a box plot."""
     return _boxes(staged(_samples(spark, data_dir).select("place", "magnitude")))

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.evaluation import computed_once
+from tallyloom.functions.formulas import magnitude
+from tallyloom.functions.text import DECIMAL, finite_number
 from tallyloom.operators.columns import vector_magnitude
 from tallyloom.operators.outliers import zscore_outliers
 from tallyloom.operators.scaling import Scale
+from tallyloom.sources.headed import field
 
 AXES = ["field_x", "field_y", "field_z"]
 SAMPLE_COLUMNS = ["file_id", "line_no", "time_s", "place", "magnitude"]
 
 _NUMBERS = ["time_s", *AXES]
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_SAMPLE_LINE = rf"\A(?:{_DECIMAL},){{4}}[^,]++\z"
+_SAMPLE_LINE = rf"\A(?:{DECIMAL},){{4}}[^,]++\z"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -27,6 +29,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return vector_magnitude(parsed.withColumn("kind", kind), AXES)
 
 
+def named_samples(lines: DataFrame) -> DataFrame:
+    """The samples in the lines of ``read_headed``, whatever the order of each file's columns.
+
+    Where a file has a ``magnitude`` column, that ``was_supplied`` and is kept even if it is empty. Elsewhere it is
+    computed from the axes. A field that is absent or holds no number is NULL.
+    """
+    numbers = [finite_number(field(name)).alias(name) for name in [*_NUMBERS, "magnitude"]]
+    ids = [field(name).try_cast("bigint").alias(name) for name in ("file_id", "line_no")]
+    supplied = F.array_contains("names", "magnitude").alias("was_supplied")
+    typed = lines.select(*ids, *numbers, field("place").alias("place"), supplied)
+    strength = F.when(F.col("was_supplied"), F.col("magnitude")).otherwise(magnitude(AXES))
+    return typed.select(*SAMPLE_COLUMNS[:-1], "was_supplied", strength.alias("magnitude"))
+
+
 def samples(parsed: DataFrame) -> DataFrame:
     """The samples among parsed lines."""
     return parsed.where("kind = 'sample'").select(*SAMPLE_COLUMNS)
