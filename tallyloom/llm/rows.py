@@ -39,9 +39,11 @@ def boxed(df: DataFrame, *working: Column) -> DataFrame:
 
 def unboxed(df: DataFrame, *results: Column | str) -> DataFrame:
     """The columns in ``row`` followed by ``results``, which replace those of the same name."""
-    taken = {name.lower() for name in df.select(*results).columns}
-    names = [name for name in df.schema["row"].dataType.names if name.lower() not in taken]
-    return df.select(*[F.col("row")[name].alias(name) for name in names], *results)
+    # The results are computed first. Beside the unpacked columns they could mistake one for a working column.
+    computed = df.select("row", *results)
+    added = computed.columns[1:]
+    names = [name for name in df.schema["row"].dataType.names if name.lower() not in map(str.lower, added)]
+    return computed.select(*[F.col("row")[name].alias(name) for name in names], *map(column, added))
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, id_col: str, text_col: str) -> DataFrame:
