@@ -216,7 +216,8 @@ def audit_conversations(
     ``formatted_chars`` and ``n_violations``. A digest cannot be computed in parts, so a conversation streams through
     one task, turn by turn.
     """
-    turns = formatted.select(column(conversation_col).cast("bigint").alias("conv_id"), "position", "segments", "violation")
+    conv_id = column(conversation_col).cast("bigint").alias("conv_id")
+    turns = formatted.select(conv_id, "position", "segments", "violation")
     schema = (
         "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
         "formatted_chars bigint, n_violations bigint"

@@ -102,7 +102,8 @@ class ItemIndex:
             return None
         share, answered = common / len(wanted), answer in _runs(region, len(answer))
         copied = not set(_runs(wanted, search.verbatim)).isdisjoint(_runs(region, search.verbatim))
-        return (share, answered) if copied or share >= (search.share_with_answer if answered else search.share) else None
+        needed = search.share_with_answer if answered else search.share
+        return (share, answered) if copied or share >= needed else None
 
 
 def _search_texts(batches: Batches, index: ItemIndex) -> Iterator[Sequence]:
@@ -154,4 +155,5 @@ def find_leaks(
     found = found.groupBy(*KEY, "item_id").agg(*[F.max(name).alias(name) for name in figures])
     found = found.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("item_id", *figures))).alias("leaks"))
     contaminated, leaks = F.col("leaks").isNotNull(), F.coalesce("leaks", F.array())
-    return unboxed(with_findings(docs, found, id_col, text_col), contaminated.alias("contaminated"), leaks.alias("leaks"))
+    rows = with_findings(docs, found, id_col, text_col)
+    return unboxed(rows, contaminated.alias("contaminated"), leaks.alias("leaks"))

@@ -17,9 +17,9 @@ from tallyloom.llm.rows import boxed, column, text_of, unboxed
 from tallyloom.llm.web import attribute, first_tag, host_of, visible_text
 from tallyloom.llm.words import bytes_of, text_chunks
 from tallyloom.operators.batches import as_vectors
-from tallyloom.operators.joins import balanced_join
+from tallyloom.operators.joins import join_computed
 from tallyloom.session import spread
-from tallyloom.sources.workspace import Stage, checkpointed, staging
+from tallyloom.sources.workspace import checkpointed, staging
 
 # Country suffixes, by the language that most of their sites use.
 SUFFIXES = {
@@ -38,6 +38,7 @@ SUFFIXES = {
 
 _BUCKET_BITS = 16
 _LEVELS = ["suffix", "domain", "host"]
+_PAGE = ["url_print", "html_print"]
 
 
 @dataclass(frozen=True)
@@ -111,17 +112,17 @@ def _posterior(likelihoods: Column, prior: Column) -> Column:
     return _normalised(F.zip_with(relative, prior, lambda likelihood, chance: likelihood * chance))
 
 
-def _votes_by_host(pages: DataFrame, n_languages: int, stage: Stage) -> tuple[DataFrame, list[float]]:
+def _votes_by_host(pages: DataFrame, n_languages: int) -> tuple[DataFrame, list[float]]:
     """Each host's summed ``vote`` beside those of its domain and its suffix, and the sum over all pages."""
 
     def sum_of(name: str) -> Column:
         return F.array(*[F.coalesce(F.sum(F.col(name)[index]), F.lit(0.0)) for index in range(n_languages)])
 
-    result = hosts = stage(pages.groupBy(*_LEVELS).agg(sum_of("vote").alias("host_votes")))
+    hosts = checkpointed(pages.groupBy(*_LEVELS).agg(sum_of("vote").alias("host_votes")))
+    result = hosts.where("host != ''")
     for level in _LEVELS[:-1]:
-        coarser = stage(hosts.groupBy(level).agg(sum_of("host_votes").alias(f"{level}_votes")))
-        result = balanced_join(result, coarser, [level])
-    return stage(result.where("host != ''").drop(*_LEVELS[:-1])), hosts.agg(sum_of("host_votes")).first()[0]
+        result = join_computed(result, hosts.groupBy(level).agg(sum_of("host_votes").alias(f"{level}_votes")), [level])
+    return result.drop(*_LEVELS[:-1]), hosts.agg(sum_of("host_votes")).first()[0]
 
 
 def _smoothed(votes: Column, parent: Column, strength: float) -> Column:
@@ -170,7 +171,7 @@ def identify_languages(
     texts = spread(pages).select(*key, host, declared, visible_text(html).alias("text"))
     schema = "url_print bigint, html_print bigint, host string, declared string, likelihoods array<double>"
     uniform = F.lit([1 / len(model.languages)] * len(model.languages))
-    evidence = map_columns(texts, partial(_weigh_texts, model=model), schema).dropDuplicates(["url_print", "html_print"])
+    evidence = map_columns(texts, partial(_weigh_texts, model=model), schema).dropDuplicates(_PAGE)
     evidence = evidence.withColumns(
         {
             "domain": F.substring_index("host", ".", -2),
@@ -184,19 +185,18 @@ def identify_languages(
 
     with staging(pages.sparkSession) as stage:
         evidence = stage(evidence)
-        votes, all_votes = _votes_by_host(evidence, len(model.languages), stage)
+        votes, all_votes = _votes_by_host(evidence, len(model.languages))
         by_suffix = [F.col("suffix").isin(*suffixes.get(name, ())) for name in model.languages]
         prior = _hinted(_smoothed(F.lit(all_votes), uniform, strength), by_suffix, suffix_accuracy)
         for level in _LEVELS:
             prior = _smoothed(F.col(f"{level}_votes"), prior, strength)
         prior = _hinted(prior, [F.col("declared") == name for name in model.languages], markup_accuracy)
-        fused = balanced_join(evidence, votes, ["host"], "left")
+        fused = join_computed(evidence, votes, ["host"], "left")
         fused = fused.withColumn("posterior", _posterior(F.col("likelihoods"), prior)).select(
-            "url_print",
-            "html_print",
+            *_PAGE,
             best("posterior").alias("language"),
             F.array_max("posterior").alias("confidence"),
             F.when(F.array_max("vote") > F.array_min("vote"), best("vote")).alias("text_language"),
         )
         fused = checkpointed(fused)
-    return unboxed(boxed(pages, *key).join(fused, ["url_print", "html_print"], "left"), *results)
+    return unboxed(boxed(pages, *key).join(fused, _PAGE, "left"), *results)

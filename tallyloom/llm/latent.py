@@ -38,7 +38,8 @@ class Passages(NamedTuple):
     def add_transposed_product(self, matrix: np.ndarray, total: np.ndarray) -> None:
         """Add the product of the transpose and a dense matrix to ``total``."""
         entries = np.flatnonzero(self.weights)
-        columns, entries = np.divmod(np.sort(self.columns.ravel()[entries] * self.weights.size + entries), self.weights.size)
+        by_column = np.sort(self.columns.ravel()[entries] * self.weights.size + entries)
+        columns, entries = np.divmod(by_column, self.weights.size)
         weights, rows = self.weights.ravel()[entries], entries // self.weights.shape[1]
         starts = np.flatnonzero(changes(columns)).tolist()
         for start, stop in zip(starts, [*starts[1:], len(entries)]):
@@ -98,7 +99,9 @@ def _count_terms(batches: Batches) -> Iterator[np.ndarray]:
     yield counts
 
 
-def _gram_product(batches: Batches, weighting: Weighting, basis: np.ndarray, scales: np.ndarray) -> Iterator[np.ndarray]:
+def _gram_product(
+    batches: Batches, weighting: Weighting, basis: np.ndarray, scales: np.ndarray
+) -> Iterator[np.ndarray]:
     """A partition's part of ``Aᵀ A basis``, where the rows of ``A`` are the passages."""
     total = np.zeros_like(basis)
     for batch in text_chunks(batches):
@@ -126,7 +129,8 @@ def fit_latent_space(
     weighting = Weighting(idf, np.cumsum(asked) * asked, width)
 
     shape = (weighting.n_columns, min(rank + _OVERSAMPLING, weighting.n_columns))
-    product, scales = np.random.default_rng(seed).normal(size=shape), (width / np.maximum(n_terms, 1)).astype(np.float32)
+    scales = (width / np.maximum(n_terms, 1)).astype(np.float32)
+    product = np.random.default_rng(seed).normal(size=shape)
     for _ in range(passes):
         basis = np.ascontiguousarray(np.linalg.qr(product).Q, np.float32)
         multiply = partial(_gram_product, weighting=weighting, basis=basis, scales=scales)

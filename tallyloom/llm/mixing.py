@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.rows import boxed, column, text_of, unboxed
 from tallyloom.llm.words import first_words, words_of
-from tallyloom.operators.joins import balanced_join
+from tallyloom.operators.joins import join_computed
 from tallyloom.session import shuffle_partitions, spread
 from tallyloom.sources.workspace import checkpointed
 
@@ -37,7 +37,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: flo
     everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spent = F.coalesce(F.sum(F.when(F.col("weight") > 0, limit)).over(before), F.lit(0))
     open_weight = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0))
-    sources = sources.withColumn("rate", F.try_divide(share * F.sum("source_size").over(everything) - spent, open_weight))
+    wanted = share * F.sum("source_size").over(everything)
+    sources = sources.withColumn("rate", F.try_divide(wanted - spent, open_weight))
     target = F.least(limit, F.col("weight") * F.coalesce(F.max("rate").over(everything), F.lit(0)))
     return sources.select("source_key", "source_size", target.alias("target"))
 
@@ -75,8 +76,8 @@ def plan_mix(
     ranges = checkpointed(rows.groupBy("source_key", "range").agg(F.sum("size").alias("words")))
     sizes = ranges.groupBy("source_key").agg(F.sum("words").alias("source_size"))
     earlier = F.sum("words").over(Window.partitionBy("source_key").orderBy("range")) - F.col("words")
-    targets = checkpointed(_targets(sizes, weights, share, max_epochs))
-    ranges = balanced_join(ranges.withColumn("earlier", earlier), targets, ["source_key"])
+    targets = _targets(sizes, weights, share, max_epochs)
+    ranges = join_computed(ranges.withColumn("earlier", earlier), targets, ["source_key"])
 
     in_range = Window.partitionBy("source_key", "range").orderBy("draw", F.col("row")[id_col])
     ahead = F.col("earlier") + F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")

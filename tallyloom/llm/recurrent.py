@@ -124,8 +124,8 @@ class Network:
             passed = of_state * (1 - update)
             of_candidate = passed * (1 - candidate * candidate)
             of_recalled = of_candidate * reset
-            errors = np.concatenate([passed * update * (before - candidate), of_recalled * recalled * (1 - reset),
-                                     of_candidate])
+            of_update, of_reset = passed * update * (before - candidate), of_recalled * recalled * (1 - reset)
+            errors = np.concatenate([of_update, of_reset, of_candidate])
             result.from_input += errors @ embedded
             result.gate_bias[:, 0] += errors.sum(axis=1)
             of_inputs[:, step] = self.from_input.T @ errors

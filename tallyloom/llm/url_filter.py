@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyloom.functions.evaluation import computed_once
 from tallyloom.llm.rows import boxed, text_of, unboxed
 from tallyloom.llm.web import ascii_lower, attribute, first_tag, host_of, live_markup, path_of
-from tallyloom.operators.graph import connected_components
-from tallyloom.operators.joins import balanced_join
-from tallyloom.sources.workspace import Stage, checkpointed, staging
+from tallyloom.operators.graph import component_labels
+from tallyloom.operators.joins import balanced_join, join_computed, measure, size_in_bytes
+from tallyloom.sources.workspace import checkpointed, observed, staging
 
 # Query parameters that tell where a visitor came from and do not select content.
 _TRACKING = r"utm_\w+|gclid|fbclid"
@@ -51,7 +51,7 @@ def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     return links.select("src", computed_once(plain_address(target)).alias("dst")).where("src != dst")
 
 
-def _longest_rules(addresses: DataFrame, rules: DataFrame, stage: Stage) -> DataFrame:
+def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """For each ``node`` that a rule fits, the longest such ``rule`` and whether it ``allows``."""
     allows = F.when(F.col("action").isin("allow", "block"), F.col("action") == "allow")
     rules = rules.where("host != '' AND action IS NOT NULL").select(
@@ -59,11 +59,13 @@ def _longest_rules(addresses: DataFrame, rules: DataFrame, stage: Stage) -> Data
         text_of("path").alias("prefix"),
         allows.otherwise(F.raise_error(F.concat(F.lit("unknown action: "), "action"))).alias("allows"),
     )
-    rules = stage(rules.distinct())
-    most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    parts = addresses.select("node", path_of(F.col("url")).alias("path"), computed_once(host_of(F.col("url"))))
-    domains = F.expr(f"array_distinct(transform(sequence(1, {most_labels}), n -> substring_index(col, '.', -n)))")
-    fitting = balanced_join(parts.select("node", "path", F.explode(domains).alias("domain")), rules, ["domain"])
+    labels = F.coalesce(F.max(F.size(F.split("domain", r"\."))), F.lit(1))
+    rules, (size, most_labels) = observed(rules.distinct(), size_in_bytes(rules), labels)
+    url = F.col("url")
+    parts = addresses.select("node", path_of(url).alias("path"), computed_once(host_of(url)).alias("host"))
+    domains = F.expr(f"array_distinct(transform(sequence(1, {most_labels}), n -> substring_index(host, '.', -n)))")
+    parts = parts.select("node", "path", F.explode(domains).alias("domain"))
+    fitting = balanced_join(parts, rules, ["domain"], table_bytes=size)
     rule = F.concat("domain", "prefix")
     best = F.max(F.struct(F.length(rule), "allows", F.length("domain"), rule.alias("rule"))).alias("best")
     winners = fitting.where(F.col("path").startswith(F.col("prefix"))).groupBy("node").agg(best)
@@ -75,19 +77,21 @@ def _judged_addresses(urls: DataFrame, rules: DataFrame, links: DataFrame) -> Da
         links = stage(links.select("src", "dst").where("src != '' AND dst != ''"))
         addresses = urls.union(links.select(F.explode(F.array("src", "dst")))).distinct()
         addresses = stage(addresses.withColumn("node", F.monotonically_increasing_id()))
+        size = measure(addresses)
         for end in ("src", "dst"):
-            links = balanced_join(links, addresses.toDF(end, f"{end}_node"), [end])
-        edges = links.selectExpr("src_node AS src", "dst_node AS dst")
-        classes = connected_components(addresses.select("node"), edges)
-        ruled = stage(addresses.join(classes, "node").join(_longest_rules(addresses, rules, stage), "node", "left"))
-        blocks = stage(ruled.where("NOT allows").groupBy("component_id").agg(F.min("url").alias("blocked_alias")))
+            links = stage(balanced_join(links, addresses.toDF(end, f"{end}_node"), [end], table_bytes=size).drop(end))
+        labels = component_labels(links.selectExpr("src_node AS src", "dst_node AS dst"))
+        ruled = addresses.join(labels, "node", "left").join(_longest_rules(addresses, rules), "node", "left")
+        ruled = stage(ruled.withColumn("label", F.coalesce("label", "node")))
+        blocked = F.min(F.when(~F.col("allows"), F.col("url"))).alias("blocked_alias")
+        classes = ruled.groupBy("label").agg(blocked, (F.count("*") - 1).alias("n_aliases")).where("n_aliases > 0")
         allows = F.coalesce("allows", F.col("blocked_alias").isNull())
-        judged = balanced_join(ruled, blocks, ["component_id"], "left").select(
+        judged = join_computed(ruled, classes, ["label"], "left").select(
             "url",
             "rule",
             F.when(allows, "allow").otherwise("block").alias("verdict"),
             F.when(F.col("rule").isNull(), F.col("blocked_alias")).alias("blocked_alias"),
-            (F.col("component_size") - 1).alias("n_aliases"),
+            F.coalesce("n_aliases", F.lit(0)).alias("n_aliases"),
         )
         return checkpointed(judged)
 

@@ -15,10 +15,9 @@ from tallyloom.llm.exchange import Batches, map_columns
 from tallyloom.llm.rows import column, text_of
 from tallyloom.llm.warc_records import DamagedArchive, Record, digest, encode_record, read_records
 from tallyloom.llm.words import CHUNK_BYTES, text_chunks
-from tallyloom.operators.joins import balanced_join
+from tallyloom.operators.joins import join_computed
 from tallyloom.session import spread
 from tallyloom.sources import filesystem
-from tallyloom.sources.workspace import checkpointed
 
 RECORD_SCHEMA = (
     "file string, offset bigint, record_type string, record_id string, refers_to_record string, page_id bigint, "
@@ -98,10 +97,11 @@ def write_warc(
     page = F.struct("page_id", "url")
     copies = pages.where(F.length("payload") >= revisit_from_bytes).groupBy("content")
     originals = copies.agg(F.max(page).alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pages = balanced_join(pages, checkpointed(originals), ["content"], "left")
+    pages = join_computed(pages, originals, ["content"], "left")
     original = F.when(F.col("original") != page, F.col("original")).alias("original")
-    records = map_columns(pages.select("page_id", "url", "payload", original), partial(_as_lines, date=date), "r binary")
-    records.select(F.col("r").cast("string")).write.text(folder, compression="none", lineSep="\0")
+    pages = pages.select("page_id", "url", "payload", original)
+    records = map_columns(pages, partial(_as_lines, date=date), "record binary")
+    records.select(F.col("record").cast("string")).write.text(folder, compression="none", lineSep="\0")
     for name in filesystem.children(pages.sparkSession, folder):
         filesystem.rename(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
@@ -164,6 +164,6 @@ def resolve_revisits(records: DataFrame, fill: Sequence[str] = ("payload_bytes",
     wanted = records.selectExpr("refers_to_record AS record_id").dropna().distinct()
     responses = records.where("record_type = 'response'").join(wanted, "record_id", "left_semi")
     responses = responses.groupBy("record_id").agg(F.first(F.struct("page_id", *fill)))
-    joined = balanced_join(records, checkpointed(responses.toDF("refers_to_record", "response")), ["refers_to_record"], "left")
+    joined = join_computed(records, responses.toDF("refers_to_record", "response"), ["refers_to_record"], "left")
     filled = {name: F.coalesce(name, f"response.{name}") for name in fill}
     return joined.withColumns({**filled, "refers_to": F.col("response.page_id")}).drop("response")

@@ -65,7 +65,8 @@ def test_the_machine_finds_each_violation(spark):
 
 def test_the_audit_of_nulls_ties_repeats_and_a_long_text(spark):
     long = "é<|im_start|>" * 20_000
-    rows = [(1, 1, "assistant", "b"), (1, 1, "assistant", "a"), *[(1, 0, "user", None)] * 2, (None, 0, "assistant", long)]
+    rows = [(1, 1, "assistant", "b"), (1, 1, "assistant", "a"), *[(1, 0, "user", None)] * 2]
+    rows.append((None, 0, "assistant", long))
     expected = [
         (1, 4, sha256("user\n\nuser\n\nassistant\na\nassistant\nb\n"), 2, sha256("ab"), 124, 2),
         (None, 1, sha256(f"assistant\n{long}\n"), len(long), sha256(long), len(long) + 20_033, 1),

@@ -55,7 +55,8 @@ def test_the_search_recalls_what_brute_force_finds_with_more_items_than_dimensio
     corpus = [within_prose(seed, text) for seed, text in enumerate(reworded[:200])]
     tables = (documents(spark, list(zip(texts)), "text string") for texts in (corpus, items))
     weighting, directions = fit_latent_space(*tables, rank=128, width=32, passes=1, seed=0)
-    index = ItemIndex(pa.table({"item_id": range(400), "text": items, "answer": [""] * 400}), weighting, directions, Search())
+    block = pa.table({"item_id": range(400), "text": items, "answer": [""] * 400})
+    index = ItemIndex(block, weighting, directions, Search())
     found = {(text, item) for text, item, _, _ in index.candidates(hashed_terms(pa.array(corpus)))}
     (texts, left), (asked, right) = dense(weighting, corpus, 16), dense(weighting, items, 16)
     exact = {(texts[row], asked[column]) for row, column in np.argwhere(left @ right.T >= Search().cosine)}
@@ -66,7 +67,7 @@ def test_the_search_recalls_what_brute_force_finds_with_more_items_than_dimensio
 def test_copies_paraphrases_answers_and_odd_rows(spark):
     first, second, long = prose(1, 40), prose(2, 30), prose(3, 400)
     half = edited(second, range(1, 30, 2))
-    items = [(1, first, None), (1, first, None), (2, second, "Forty-two!"), (None, long, ""), (3, None, "x"), (4, "", "")]
+    items = [*[(1, first, None)] * 2, (2, second, "Forty-two!"), (None, long, ""), (3, None, "x"), (4, "", "")]
     expected = [
         (1, within_prose(1, first.upper().replace(" ", ", ")), [1]),
         (2, within_prose(2, edited(first, range(0, 40, 4))), [1]),

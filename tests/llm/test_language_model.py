@@ -78,9 +78,11 @@ def test_odd_rows_and_an_untrained_network(spark):
 
 
 def test_the_job_counts_exactly_and_beats_the_baseline_on_held_out_documents(spark, sample_dir):
-    docs, found = load(sample_dir, "documents").sort_values("doc_id"), frame(recurrent_scores(spark, sample_dir), "doc_id")
+    docs = load(sample_dir, "documents").sort_values("doc_id")
+    found = frame(recurrent_scores(spark, sample_dir), "doc_id")
     held_out = np.array([zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id in docs.doc_id])
     assert list(found.held_out) == list(held_out)
-    assert_allclose(found[["n_tokens", "n_known", "base_score"]], list(unigram_figures(docs.text[~held_out], docs.text)))
+    expected = list(unigram_figures(docs.text[~held_out], docs.text))
+    assert_allclose(found[["n_tokens", "n_known", "base_score"]], expected)
     assert set(found.train_tokens) == {found.n_tokens[~held_out].sum()}
     assert (found.score > found.base_score)[held_out].mean() > 0.9

@@ -55,7 +55,8 @@ def test_odd_rows_chains_and_crowds(spark):
     texts += [f"{prose(5, 60)} {prose(seed, 30)}" for seed in range(10, 40)]
     rows = list(zip(rng.sample(range(-50, 1000), len(texts)), texts))
     rows += [(None, base), (None, prose(6, 9)), (None, None), rows[0], rows[3], (rows[3][0], prose(7, 9))]
-    result = jaccard_classes(with_clashes(documents(spark, rows), "component_id"), count_links=True, tree_shingles=2**13)
+    docs = with_clashes(documents(spark, rows), "component_id")
+    result = jaccard_classes(docs, count_links=True, tree_shingles=2**13)
     found = result.collect()
     assert len(found) == len(rows)
     assert [(row.n_shingles, row.component_id, row.n_links) for row in found] == list(classes_by_brute_force(found))

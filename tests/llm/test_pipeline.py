@@ -47,10 +47,16 @@ def test_every_decision_takes_effect(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("stage", "ids"),
-    zip(dict(corpus_pipeline.STAGES).values(), [{2, 3}, {None, 1, 2, 3}, {None, 1, 3}, {None, 1, 2, 3}, {2, 3}]),
+    [
+        (corpus_pipeline.keep_good_quality, {2, 3}),
+        (corpus_pipeline.keep_one_of_each_class, {None, 1, 2, 3}),
+        (corpus_pipeline.cut_repeated_passages, {None, 1, 3}),
+        (corpus_pipeline.drop_contaminated, {None, 1, 2, 3}),
+        (corpus_pipeline.mix_sources, {2, 3}),
+    ],
 )
 def test_each_stage_takes_odd_rows(spark, tmp_path, stage, ids):
-    rows = [(None,) * 5, (1, "", "", "", 0), *[(2, prose(1, 90), "en", "a", 1)] * 2, (3, prose(2, 20_000), None, None, None)]
+    rows = [(None,) * 5, (1, "", "", "", 0), *[(2, prose(1, 90), "en", "a", 1)] * 2, (3, prose(2, 20_000), *[None] * 3)]
     docs = with_clashes(documents(spark, rows, jobs.SCHEMAS["documents"]), "kept", "size", "contaminated")
     result = stage(spark, docs, write_corpus(tmp_path))
     assert result.columns[:5] == corpus_pipeline.COLUMNS

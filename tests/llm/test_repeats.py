@@ -73,7 +73,8 @@ def test_overfull_shards_are_split_without_loss(spark, length, shard_bytes):
     rng = random.Random(0)
     noise = ["".join(rng.choices("abé", k=rng.randint(0, 40))) for _ in range(600)]
     rows = [(i, f"{noise[i]}a common line{noise[-i]}{chr(0x400 + i)}") for i in range(300)]
-    assert_matches_brute_force(remove_repeats(documents(spark, rows), length, shard_bytes=shard_bytes).collect(), length)
+    found = remove_repeats(documents(spark, rows), length, shard_bytes=shard_bytes)
+    assert_matches_brute_force(found.collect(), length)
 
 
 def test_the_kept_text_drops_characters_that_a_cut_went_through(spark):

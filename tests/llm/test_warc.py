@@ -77,7 +77,8 @@ def test_odd_pages_read_back_unchanged_from_plain_gzip_files(spark, tmp_path):
     assert sum(gzip.decompress(file.read_bytes()).count(b"WARC-Type: re") for file in folder.glob("*.warc.gz")) == 7
     for stream_from_bytes in (0, 2**26):
         records = resolve_revisits(read_warc(spark, str(folder), stream_from_bytes=stream_from_bytes))
-        found = records.where("record_type != 'warcinfo'").select("page_id", "url", "payload", "record_type", "refers_to")
+        records = records.where("record_type != 'warcinfo'")
+        found = records.select("page_id", "url", "payload", "record_type", "refers_to")
         assert_rows(found, [(*row[:2], (row[2] or "").encode(), *row[3:]) for row in expected])
     with pytest.raises(AnalysisException, match="already exists"):
         write_warc(pages, str(folder), DATE)

@@ -14,7 +14,7 @@ TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=20).map("".join), ma
 
 @pytest.mark.parametrize(
     ("hashed", "split"),
-    [(hashed_words, lambda text: words(text, lower=True)), (hashed_terms, lambda text: re.findall(r"\w+", text.lower()))],
+    [(hashed_words, lambda text: words(text, True)), (hashed_terms, lambda text: re.findall(r"\w+", text.lower()))],
 )
 @given(TEXTS)
 def test_hashes_agree_exactly_where_words_do(hashed, split, texts):
