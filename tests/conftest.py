@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"{QUICK_COMPILER} -Dderby.system.home={scratch}",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time shows up any result that leans on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
@@ -37,6 +38,8 @@ def no_broadcast(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
