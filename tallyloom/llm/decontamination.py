@@ -24,6 +24,8 @@ from tallyloom.sources.workspace import checkpointed
 
 _COSINES_AT_ONCE = 2**20
 _CLOSING_TERMS = 4
+# Even the shortest item takes a latent vector, so each counts as this much more than its text.
+_ITEM_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -142,7 +144,7 @@ def find_leaks(
         (text_of(answer_col) if answer_col else F.lit("")).alias("answer"),
     )
     items = checkpointed(items.distinct())
-    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 8)).first()[0] or 1
+    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + _ITEM_BYTES)).first()[0] or 1
     space = fit_latent_space(texts, items, search.rank, search.width, search.passes, search.seed)
 
     def leaks_of(block: int, blocks: int) -> DataFrame:
