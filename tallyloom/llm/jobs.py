@@ -81,11 +81,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_alias", "n_aliases")
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and tell the language of every page."""
-    model = fit_text_model(read_corpus_table(spark, data_dir, "documents"))
-    pages = identify_languages(read_corpus_table(spark, data_dir, "pages"), model)
-    return pages.select("page_id", "language", "confidence", "text_language")
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from the documents' labels, and tell the language of every page and every document.
+
+    A row has either a ``doc_id`` or a ``page_id``. A document is a page without markup whose host is its source, so
+    its result can fill in a missing label or show up a wrong one.
+    """
+    docs, pages = (read_corpus_table(spark, data_dir, name) for name in ("documents", "pages"))
+    plain = docs.selectExpr("doc_id", "'source://' || source AS url", "replace(text, '<', ' ') AS html")
+    found = identify_languages(plain.unionByName(pages, allowMissingColumns=True), fit_text_model(docs))
+    return found.select("doc_id", "page_id", "language", "confidence", "text_language")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

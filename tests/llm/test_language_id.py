@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm.jobs import page_languages, read_corpus_table
+from tallyloom.llm.jobs import read_corpus_table, text_languages
 from tallyloom.llm.language_id import fit_text_model, identify_languages
 from tests.llm.corpora import assert_clashes_survive, documents, prose, with_clashes
 from tests.support import assert_rows, frame, load
@@ -61,4 +61,7 @@ def test_held_out_documents_are_identified_by_their_text(spark, sample_dir):
 
 def test_the_job_agrees_with_the_declared_languages(spark, sample_dir):
     declared = [re.search('lang="(..)"', html)[1] for html in load(sample_dir, "pages").sort_values("page_id").html]
-    assert (frame(page_languages(spark, sample_dir), "page_id").language == declared).mean() > 0.95
+    found = frame(text_languages(spark, sample_dir), "page_id", "doc_id")
+    assert (found.dropna(subset="page_id").language == declared).mean() > 0.95
+    labels = load(sample_dir, "documents").sort_values("doc_id").lang
+    assert (found.dropna(subset="doc_id").language == list(labels)).mean() > 0.97

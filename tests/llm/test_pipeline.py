@@ -10,7 +10,7 @@ JOBS = [
     jobs.repeated_passages,
     jobs.source_mix,
     jobs.url_verdicts,
-    jobs.page_languages,
+    jobs.text_languages,
     jobs.near_duplicate_classes,
     jobs.archive_round_trip,
     jobs.quality_verdicts,
