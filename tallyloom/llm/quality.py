@@ -1,6 +1,6 @@
 """Judging the quality of documents by how far their histograms lie from those of a language, in SQL functions alone."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -20,7 +20,7 @@ REPEAT_WINDOW = 5
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's typical shares of the character classes, and the shares of its common words among all terms."""
+    """A language's typical shares of the character classes, and those of its common words, taken as written."""
 
     class_shares: Sequence[float]
     word_shares: Mapping[str, float]
@@ -47,22 +47,25 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _terms(text: Column) -> Column:
-    """The runs of letters, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
-
-
 def _class_shares(text: Column) -> Column:
-    """The share of each class in a text that is not empty. Each class is counted by removing it from what is left."""
+    """The share of each class in a text that is not empty.
+
+    Each class is counted by removing it from what is left. Most of a text is a to z and the plain space, which go
+    first and together, so that the slower Unicode patterns see little.
+    """
 
     def lengths(rest: Column, classes: Sequence[str]) -> Column:
         if not classes:
-            return F.array(F.length(rest), F.lit(0))
+            return F.array(F.lit(0))
         shorter = F.regexp_replace(rest, f"[{classes[0]}]+", "")
-        return F.concat(F.array(F.length(rest)), let(shorter, lambda rest: lengths(rest, classes[1:])))
+        return let(shorter, lambda rest: F.concat(F.array(F.length(rest)), lengths(rest, classes[1:])))
+
+    def shares(figures: Column) -> Column:
+        total, spaces, *left = (figures[index] for index in range(len(CHARACTER_CLASSES) + 3))
+        return F.array(*[(more - less) / total for more, less in pairwise([total, left[0] + spaces, *left[1:]])])
 
-    steps = list(pairwise(range(len(CHARACTER_CLASSES) + 2)))
-    return let(lengths(text, CHARACTER_CLASSES), lambda n: F.array(*[(n[a] - n[b]) / n[0] for a, b in steps]))
+    plain = F.array(F.length(text), F.size(F.split(text, " ")) - 1)
+    return let(F.concat(plain, lengths(F.regexp_replace(text, "[a-z ]+", ""), CHARACTER_CLASSES)), shares)
 
 
 def jensen_shannon(shares: Column, expected: Sequence[float]) -> Column:
@@ -99,87 +102,97 @@ def fit_references(
         raise ValueError(f"more than {max_languages} languages")
 
     texts = texts.where(F.col("language").isin([row.language for row in typical]))
-    counts = texts.select("language", F.explode(_terms(F.col("text"))).alias("term")).groupBy("language", "term").count()
+    counts = texts.select("language", F.explode(words_of(F.col("text"))).alias("word"))
+    counts = counts.groupBy("language", "word").count()
     # Spark keeps only each task's first few words per language before this window brings a language together.
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "term"))
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
     first = counts.withColumn("rank", rank).where(F.col("rank") <= common_words)
     totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
-    words = sorted(first.join(totals, "language").selectExpr("language", "rank", "term", "count / total").collect())
+    words = sorted(first.join(totals, "language").selectExpr("language", "rank", "word", "count / total").collect())
     return {
         row.language: Reference(
             [share / (sum(row.shares) or 1) for share in row.shares],
-            {term: share for language, _, term, share in words if language == row.language},
+            {word: share for language, _, word, share in words if language == row.language},
         )
         for row in sorted(typical)
     }
 
 
-def _repeat_words(words: Column) -> Column:
-    """The number of words that lie in a window which occurs twice or more."""
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key occurs more than once. Sorting them must bring equal keys together."""
 
-    def covered(windows: Column) -> Column:
-        places = F.sort_array(F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at"))))
-        return let(let(places, repeated_starts), span_lengths)
+    def twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, at: key(own).isin([key(F.get(ordered, at + step)) for step in (-1, 1)]))
 
-    def repeated_starts(places: Column) -> Column:
-        def has_twin(place: Column, index: Column) -> Column:
-            return place["window"].isin(F.get(places, index - 1)["window"], F.get(places, index + 1)["window"])
+    return let(F.sort_array(values), twins)
 
-        return F.sort_array(F.filter(places, has_twin)["at"])
 
-    def span_lengths(starts: Column) -> Column:
-        # LEAST skips the NULL that follows the last start.
-        return _sum(F.transform(starts, lambda at, index: F.least(F.get(starts, index + 1) - at, F.lit(REPEAT_WINDOW))))
+def _repeat_words(words: Column) -> Column:
+    """The number of words that lie in a window which occurs twice or more.
 
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    windows = F.transform(firsts, lambda _, at: F.concat_ws(" ", *[words[at + k] for k in range(REPEAT_WINDOW)]))
-    count = let(windows, lambda own: F.when(F.size(F.array_distinct(own)) < F.size(own), covered(own)).otherwise(0))
-    return count.cast("bigint")
+    Hashes of their first two and last two words rule out nearly all windows. The others are compared word by word.
+    """
 
+    def spelled_out(at: Column) -> Column:
+        return F.struct(F.array_join(F.slice(words, at + 1, REPEAT_WINDOW), " ").alias("window"), at.alias("at"))
 
-def _base_figures(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
+    def span_lengths(starts: Column) -> Column:
+        # LEAST skips the NULL that follows the last start.
+        return _sum(F.transform(starts, lambda at, index: F.least(F.get(starts, index + 1) - at, F.lit(REPEAT_WINDOW))))
 
-    def figures(words: Column) -> Column:
-        values = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")),
-            "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
-            "n_repeat_words": _repeat_words(words),
-        }
-        return F.struct(*[value.cast("bigint").alias(name) for name, value in values.items()])
+    def covered(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda value, at: F.shiftleft(value, 31) + at)
+        suspects = _with_twins(placed, lambda value: F.shiftright(value, 31))
+        windows = F.transform(suspects, lambda value: spelled_out(value.bitwiseAND(2**31 - 1).cast("int")))
+        return let(F.sort_array(_with_twins(windows, lambda own: own["window"])["at"]), span_lengths)
 
-    return let(words_of(text), figures)
+    def paired(values: Column, distance: int) -> Column:
+        count = F.greatest(F.size(values) - distance, F.lit(0))
+        left, right = F.slice(values, 1, count), F.slice(values, 1 + distance, count)
+        return F.zip_with(left, right, lambda a, b: F.xxhash64(a, b))
 
+    hashes = let(paired(words, 1), lambda pairs: paired(pairs, REPEAT_WINDOW - 2))
+    return let(hashes, lambda own: F.when(F.size(F.array_distinct(own)) < F.size(own), covered(own)).otherwise(0))
 
-def _nearest_reference(text: Column, references: Mapping[str, Reference]) -> Column:
-    """Both distances to the language whose common words fit a text best, and that language."""
-    vocabulary = sorted({word for reference in references.values() for word in reference.word_shares})
 
-    def word_shares(terms: Column) -> Column:
-        def histogram(found: Column) -> Column:
-            def entry(word: Column) -> Column:
-                return F.struct(word, (F.size(found) - F.size(F.array_remove(found, word))) / F.size(terms))
+def _base_figures(text: Column, words: Column) -> Column:
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
+    values = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")),
+        "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
+        "n_repeat_words": _repeat_words(words),
+    }
+    return F.struct(*[value.cast("bigint").alias(name) for name, value in values.items()])
 
-            return F.map_from_entries(F.transform(F.array_distinct(found), entry))
 
-        return let(F.filter(terms, lambda term: term.isin(vocabulary)), histogram)
+def _distances(text: Column, words: Column, label: Column, references: Mapping[str, Reference]) -> Column:
+    """The language of whose common words the text has the most different ones, and both distances to it."""
 
-    def distances(own: Column, language: str, reference: Reference) -> Column:
-        words, expected = F.lit(list(reference.word_shares)).cast("array<string>"), reference.word_shares.values()
-        shares = F.transform(words, lambda word: F.coalesce(own["words"][word], F.lit(0.0)))
+    def distances_to(language: str, found: Column, classes: Column) -> Column:
+        reference, n_found, n_words = references[language], F.size(found), F.size(words)
+        common, expected = F.lit(list(reference.word_shares)).cast("array<string>"), reference.word_shares.values()
+        shares = F.transform(common, lambda word: (n_found - F.size(F.array_remove(found, word))) / n_words)
         shares = let(shares, lambda shares: F.array_append(shares, F.greatest(1 - _sum(shares), F.lit(0.0))))
         return F.struct(
-            jensen_shannon(shares, [*expected, max(1 - sum(expected), 0)]).alias("word_distance"),
             F.lit(language).alias("reference"),
-            jensen_shannon(own["classes"], reference.class_shares).alias("class_distance"),
+            jensen_shannon(classes, reference.class_shares).alias("class_distance"),
+            jensen_shannon(shares, [*expected, max(1 - sum(expected), 0)]).alias("word_distance"),
         )
 
-    if not references:
-        return F.lit(None).cast("struct<word_distance: double, reference: string, class_distance: double>")
-    histograms = F.struct(let(_terms(text), word_shares).alias("words"), _class_shares(text).alias("classes"))
-    return let(histograms, lambda own: F.array_min(F.array(*[distances(own, *named) for named in references.items()])))
+    def to_nearest(own: Column) -> Column:
+        hits = [F.size(F.array_intersect(own["found"], F.lit(list(references[name].word_shares)))) for name in names]
+        hits = [2 * count + label.eqNullSafe(name).cast("int") for count, name in zip(hits, names)]
+        choices = [distances_to(name, own["found"], own["classes"]) for name in names]
+        place = let(F.array(*hits), lambda hits: F.array_position(hits, F.array_max(hits)))
+        return let(place, lambda at: F.coalesce(*[F.when(at == i, choice) for i, choice in enumerate(choices, 1)]))
+
+    if not (names := sorted(references)):
+        return F.lit(None).cast("struct<reference: string, class_distance: double, word_distance: double>")
+    vocabulary = sorted({word for reference in references.values() for word in reference.word_shares})
+    found = F.filter(words, lambda word: word.isin(vocabulary))
+    return let(F.struct(found.alias("found"), _class_shares(text).alias("classes")), to_nearest)
 
 
 def judge_quality(
@@ -193,8 +206,9 @@ def judge_quality(
 
     Adds the base figures ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (those of ``SYMBOLS``),
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words`` (words in five-word windows that
-    occur twice or more) and ``base_failed``. Then come the nearest ``reference``, the first by name in a tie, and the
-    ``class_distance`` and ``word_distance`` to it. Taking the nearest forgives a wrong or missing language label.
+    occur twice or more) and ``base_failed``. Then come the ``reference`` language and the ``class_distance`` and
+    ``word_distance`` to it. It is the one with the most common words in the text, so a wrong or missing language
+    label does no harm. Ties go to the label, and then to the first name.
 
     The distances are NULL, and do not count against a document, if it failed the base rules, is too short to judge or
     is labelled with a language that has no reference. A NULL or empty text has no words and fails. Each row is judged
@@ -207,15 +221,17 @@ def judge_quality(
         repetitive = 100 * base["n_repeat_words"] > limits.max_repeat_percent * base["n_words"]
         return (base["n_words"] < limits.min_words) | repetitive
 
-    def measures(base: Column) -> Column:
+    def measures(words: Column, base: Column) -> Column:
         judged = ~fails(base) & comparable & (base["n_words"] >= max(limits.min_judged_words, 1))
-        return F.struct(base.alias("base"), F.when(judged, _nearest_reference(text, references)).alias("nearest"))
+        nearest = F.when(judged, _distances(text, words, language, references))
+        return F.struct(base.alias("base"), nearest.alias("nearest"))
 
     def within(name: str, limit: float) -> Column:
         allowed = limit**2 + F.try_divide(F.lit(limits.noise), "found.base.n_words")
         return F.coalesce(F.col(f"found.nearest.{name}") ** 2 <= allowed, F.lit(True))
 
-    rows = boxed(spread(docs), computed_once(let(_base_figures(text), measures)).alias("found"))
+    found = let(words_of(text), lambda words: let(_base_figures(text, words), lambda base: measures(words, base)))
+    rows = boxed(spread(docs), computed_once(found).alias("found"))
     failed = fails(F.col("found.base"))
     kept = ~failed & within("class_distance", limits.class_distance) & within("word_distance", limits.word_distance)
     nearest = [f"found.nearest.{name}" for name in ("reference", "class_distance", "word_distance")]

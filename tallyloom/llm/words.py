@@ -25,7 +25,10 @@ _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 def words_of(text: Column) -> Column:
     """The array of a text's words."""
-    return F.regexp_extract_all(text, F.lit(f"{NOT_SPACE}+"), 0)
+    # Replacing and splitting at single characters needs no regular expression, and takes half the time.
+    for separator in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def first_words(text: Column, count: Column) -> Column:
