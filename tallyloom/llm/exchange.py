@@ -2,15 +2,18 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyloom.llm.rows import KEY
 from tallyloom.llm.words import changes
+from tallyloom.session import setting
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -33,6 +36,11 @@ def map_columns(df: DataFrame, kernel: Callable[[Batches], Iterable[Sequence]],
     return df.mapInArrow(run, fields)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Until the block ends, hand tasks at most 16 MiB of rows at a time, unless a single row is larger."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+
+
 def summed(df: DataFrame, kernel: Callable[[Batches], Iterable[np.ndarray]], size: int, dtype: type) -> np.ndarray:
     """The sum of all arrays of ``size`` values that ``kernel`` yields for the partitions of a table.
 
@@ -74,7 +82,12 @@ def local_repeats(marks: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np
     return rows, repeated, owners[rows] * repeated
 
 
-def recurring(rows: DataFrame) -> DataFrame:
-    """The rows whose ``mark`` occurs more than once, given the columns of ``local_repeats``. Some come twice."""
+def recurring(texts: DataFrame, kernel: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
+    """Of the rows that ``kernel`` draws from keyed texts, those whose ``mark`` occurs more than once; some twice.
+
+    The kernel yields the columns of ``schema`` and then the two of ``local_repeats``.
+    """
+    # Sorted rows form the same batches when a task runs again, so its output fits that of the first attempt.
+    rows = map_columns(texts.sortWithinPartitions(*KEY), kernel, f"{schema}, repeated boolean, salt bigint")
     meetings = F.count("*").over(Window.partitionBy("mark", "salt"))
     return rows.withColumn("meetings", meetings).where("repeated OR meetings > 1").drop("repeated", "salt", "meetings")

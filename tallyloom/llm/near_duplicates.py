@@ -14,21 +14,21 @@ Signature trees find every link. The rest of this module decides which sets must
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
+from hashlib import blake2b
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.exchange import Batches, local_repeats, map_columns, recurring
+from tallyloom.llm.exchange import Batches, local_repeats, map_columns, recurring, small_batches
 from tallyloom.llm.rows import KEY, KEY_SCHEMA, NO_ID, keyed_texts, unboxed, with_findings
 from tallyloom.llm.signature_tree import SignatureTrees
 from tallyloom.llm.words import ODD, changes, hashed_words, offsets_of, ranks_within, text_chunks
 from tallyloom.operators.batches import as_ragged, scrambled
-from tallyloom.operators.graph import connected_components
-from tallyloom.operators.joins import balanced_join
+from tallyloom.operators.graph import component_labels
+from tallyloom.operators.joins import balanced_join, join_computed
 from tallyloom.sources.workspace import Stage, checkpointed, staging
 
 # A set weighs at least this many shingles, which bounds the number of sets in a tree as well as their total size.
@@ -81,21 +81,32 @@ def _keep_promising(batches: Batches, width: int, threshold: Fraction) -> Iterat
         shingles, sizes = shingle_sets(batch["text"], width)
         promising = (sizes > 0) & (batch["count"].to_numpy() >= _witnesses(_least_overlap(sizes, threshold)))
         sets = pa.LargeListArray.from_arrays(offsets_of(sizes * promising), shingles[np.repeat(promising, sizes)])
-        digests = [xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None for own in as_ragged(sets)]
+        digests = [blake2b(own, digest_size=16).digest() if len(own) else None for own in as_ragged(sets)]
         yield *batch.select(KEY).columns, sizes, digests, sets
 
 
-def _document_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _document_sets(texts: DataFrame, width: int, threshold: Fraction, stage: Stage) -> DataFrame:
     """Every document's ``size``, and the ``shingles`` and their ``digest`` for those that may have a partner."""
     # Documents that share an owner add up their counts, which can only let more of them through.
     texts = texts.withColumn("owner", F.coalesce(F.nullif("row_id", F.lit(NO_ID)), "row_print"))
     show = partial(_show_shingles, width=width, threshold=threshold)
-    shared = recurring(map_columns(texts, show, "owner bigint, mark bigint, repeated boolean, salt bigint"))
-    counted = texts.join(shared.groupBy("owner").count(), "owner", "left").fillna(0, ["count"])
+    shared = recurring(texts, show, "owner bigint, mark bigint")
+    counted = texts.join(stage(shared.groupBy("owner").count()), "owner", "left").fillna(0, ["count"])
     keep = partial(_keep_promising, width=width, threshold=threshold)
     return map_columns(counted, keep, f"{KEY_SCHEMA}, size bigint, digest binary, shingles array<bigint>")
 
 
+def _rows_and_nodes(texts: DataFrame, width: int, threshold: Fraction, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """Each ``KEY`` with its ``n_rows`` and its set's digest, and each distinct set that may have a partner."""
+    with staging(texts.sparkSession) as briefly:
+        sets = briefly(_document_sets(texts, width, threshold, briefly))
+        rows = sets.groupBy(*KEY, "size", "digest").agg(F.count("*").alias("n_rows"))
+        nodes = sets.where("digest IS NOT NULL").groupBy("digest", "size").agg(
+            F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("copies"), F.first("shingles").alias("shingles")
+        )
+        return stage(rows), stage(nodes.withColumn("node", F.monotonically_increasing_id()))
+
+
 def _rarest_shingles(nodes: DataFrame, threshold: Fraction, stage: Stage) -> DataFrame:
     """For each node that can still link: the shared shingles among which it must meet any partner (``probes``), how
     many of them suffice for a partner that is no smaller (``n_indexed``), and the lowest node that holds one."""
@@ -118,14 +129,14 @@ def _rarest_shingles(nodes: DataFrame, threshold: Fraction, stage: Stage) -> Dat
     return prefixes.where("size(prefix) > 0").select("node", probes, "n_indexed", hub)
 
 
-def _trees(members: DataFrame, tree_shingles: int, stage: Stage, overlapping: bool = False) -> DataFrame:
+def _trees(members: DataFrame, tree_shingles: int, overlapping: bool = False) -> DataFrame:
     """Deal the sets of each ``gathering`` into ``n_trees`` rows of bounded weight, each a list of ``sets``.
 
     If ``overlapping``, every set is also in the next tree, so that links within trees can connect the gathering.
     """
     weight = F.sum(F.greatest("size", F.lit(_LIGHTEST_SET)))
     split = members.groupBy("gathering").agg(F.ceil(weight / tree_shingles).alias("n_trees")).where("n_trees > 1")
-    members = balanced_join(members, stage(split), ["gathering"], "left").fillna(1, ["n_trees"])
+    members = join_computed(members, split, ["gathering"], "left").fillna(1, ["n_trees"])
     own = F.pmod(F.xxhash64("node"), F.col("n_trees"))
     tree = F.explode(F.array_distinct(F.array(own, (own + 1) % F.col("n_trees")))) if overlapping else own
     dealt = members.withColumn("tree", tree).repartition("gathering", "tree")
@@ -135,7 +146,7 @@ def _trees(members: DataFrame, tree_shingles: int, stage: Stage, overlapping: bo
 
 def _meetings(hosts: DataFrame, guests: DataFrame, tree_shingles: int, stage: Stage) -> DataFrame:
     """Each tree of ``hosts`` (``sets``) beside each tree of ``guests`` (``others``) in the same gathering."""
-    left, right = (stage(_trees(side, tree_shingles, stage)) for side in (hosts, guests))
+    left, right = (stage(_trees(side, tree_shingles)) for side in (hosts, guests))
 
     def for_each_tree(trees: DataFrame, opposite: DataFrame) -> DataFrame:
         counted = trees.drop("n_trees").join(opposite.select("gathering", "n_trees").distinct(), "gathering")
@@ -170,13 +181,12 @@ def _spanning_links(trees: DataFrame, threshold: Fraction) -> DataFrame:
     return map_columns(trees, traverse, "src bigint, dst bigint")
 
 
-def _relabelled(labels: DataFrame, edges: DataFrame, stage: Stage) -> DataFrame:
-    """Give the lowest ``label`` of a connected set of labels to all of them."""
+def _relabelled(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """Replace the labels that the edges connect by one of them."""
     if edges.isEmpty():
         return labels
-    merged = connected_components(edges.select(F.col("src").alias("node")).limit(0), edges)
-    joined = balanced_join(labels, stage(merged.selectExpr("node AS label", "component_id")), ["label"], "left")
-    return stage(joined.withColumn("label", F.coalesce("component_id", "label")).drop("component_id"))
+    joined = balanced_join(labels, component_labels(edges).toDF("label", "merged"), ["label"], "left")
+    return checkpointed(joined.select("node", F.coalesce("merged", "label").alias("label")))
 
 
 def _neighbouring_classes(prefixes: DataFrame, labels: DataFrame) -> DataFrame:
@@ -195,8 +205,8 @@ def _classes(nodes: DataFrame, threshold: Fraction, tree_shingles: int, stage: S
     """Each ``node`` with a ``label`` that it shares with exactly the nodes that links lead to."""
     prefixes = stage(_rarest_shingles(nodes, threshold, stage))
     gathered = nodes.join(prefixes.selectExpr("node", "node AS label", "hub AS gathering"), "node")
-    edges = _spanning_links(_trees(gathered, tree_shingles, stage, overlapping=True).select("sets"), threshold)
-    labels = _relabelled(nodes.selectExpr("node", "node AS label"), stage(edges), stage)
+    edges = _spanning_links(_trees(gathered, tree_shingles, overlapping=True).select("sets"), threshold)
+    labels = _relabelled(nodes.selectExpr("node", "node AS label"), stage(edges))
 
     visits = stage(_neighbouring_classes(prefixes, labels))
     if visits.isEmpty():
@@ -204,7 +214,7 @@ def _classes(nodes: DataFrame, threshold: Fraction, tree_shingles: int, stage: S
     hosting = visits.selectExpr("gathering", "gathering AS label").distinct()
     members = stage(balanced_join(labels, visits.union(hosting), ["label"]).join(nodes, "node"))
     hosts, guests = members.where("gathering = label"), members.where("gathering != label")
-    return _relabelled(labels, stage(_spanning_links(_meetings(hosts, guests, tree_shingles, stage), threshold)), stage)
+    return _relabelled(labels, stage(_spanning_links(_meetings(hosts, guests, tree_shingles, stage), threshold)))
 
 
 def _link_counts(members: DataFrame, threshold: Fraction, tree_shingles: int, stage: Stage) -> DataFrame:
@@ -222,6 +232,31 @@ def _link_counts(members: DataFrame, threshold: Fraction, tree_shingles: int, st
     return counts.groupBy("node").agg((F.sum("partners") - 1).alias("n_links"))
 
 
+def _findings(texts: DataFrame, similarity: float, width: int, count_links: bool, tree_shingles: int) -> DataFrame:
+    """The results for each ``KEY``, with its ``n_rows`` and whether it ``leads`` its class."""
+    if not 0 < similarity <= 1 or width < 1:
+        raise ValueError("the threshold must be above 0 and at most 1, and the width at least 1")
+    threshold = Fraction(similarity).limit_denominator(10**6)
+    with staging(texts.sparkSession) as stage, small_batches(texts.sparkSession):
+        rows, nodes = _rows_and_nodes(texts, width, threshold, stage)
+        members = nodes.join(_classes(nodes, threshold, tree_shingles, stage), "node")
+        if count_links:
+            members = members.join(stage(_link_counts(members, threshold, tree_shingles, stage)), "node")
+        members = checkpointed(members.drop("size", "shingles"))
+        classes = join_computed(members, members.groupBy("label").agg(F.min("first").alias("leader")), ["label"])
+        linked = join_computed(rows.where("digest IS NOT NULL"), classes, ["digest"])
+        leader = F.coalesce("leader", F.struct(*KEY))
+        results = linked.unionByName(rows.where("digest IS NULL"), allowMissingColumns=True).select(
+            *KEY,
+            "n_rows",
+            (leader == F.struct(*KEY)).alias("leads"),
+            F.col("size").alias("n_shingles"),
+            F.nullif(leader["row_id"], F.lit(NO_ID)).alias("component_id"),
+            *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
+        )
+        return checkpointed(results)
+
+
 def jaccard_classes(
     docs: DataFrame,
     threshold: float = 0.75,
@@ -262,35 +297,3 @@ def drop_near_duplicates(
     leaders = with_findings(docs, findings, id_col, text_col).where("leads")
     repeated = leaders.where("n_rows > 1").dropDuplicates(KEY)
     return unboxed(leaders.where("n_rows = 1").unionByName(repeated))
-
-
-def _findings(texts: DataFrame, similarity: float, width: int, count_links: bool, tree_shingles: int) -> DataFrame:
-    """The results for each ``KEY``, with its ``n_rows`` and whether it ``leads`` its class."""
-    if not 0 < similarity <= 1 or width < 1:
-        raise ValueError("the threshold must be above 0 and at most 1, and the width at least 1")
-    threshold = Fraction(similarity).limit_denominator(10**6)
-    with staging(texts.sparkSession) as stage:
-        sets = stage(_document_sets(texts, width, threshold))
-        distinct = sets.where("digest IS NOT NULL").groupBy("digest", "size")
-        first, copies = F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("copies")
-        nodes = distinct.agg(first, copies, F.first("shingles").alias("shingles"))
-        nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()))
-
-        members = nodes.join(_classes(nodes, threshold, tree_shingles, stage), "node")
-        if count_links:
-            members = members.join(stage(_link_counts(members, threshold, tree_shingles, stage)), "node")
-        leaders = stage(members.groupBy("label").agg(F.min("first").alias("leader")))
-        classes = balanced_join(members.drop("size", "shingles"), leaders, ["label"])
-
-        rows = sets.groupBy(*KEY, "size", "digest").agg(F.count("*").alias("n_rows"))
-        linked = balanced_join(rows.where("digest IS NOT NULL"), stage(classes), ["digest"])
-        leader = F.coalesce("leader", F.struct(*KEY))
-        results = linked.unionByName(rows.where("digest IS NULL"), allowMissingColumns=True).select(
-            *KEY,
-            "n_rows",
-            (leader == F.struct(*KEY)).alias("leads"),
-            F.col("size").alias("n_shingles"),
-            F.nullif(leader["row_id"], F.lit(NO_ID)).alias("component_id"),
-            *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
-        )
-        return checkpointed(results)

@@ -117,8 +117,8 @@ def _recut_pieces(batches: Batches, length: int, gram: int) -> Iterator[Sequence
 
 def _candidate_pieces(texts: DataFrame, length: int, gram: int) -> DataFrame:
     """The pieces of all windows whose mark recurs."""
-    schema = f"{KEY_SCHEMA}, mark bigint, start int, stop int, repeated boolean, salt bigint"
-    runs = recurring(map_columns(texts, partial(_mark_texts, length=length, gram=gram), schema))
+    schema = f"{KEY_SCHEMA}, mark bigint, start int, stop int"
+    runs = recurring(texts, partial(_mark_texts, length=length, gram=gram), schema)
     wanted = runs.groupBy(*KEY).agg(F.collect_set(F.struct("mark", "start", "stop")).alias("runs"))
     return map_columns(texts.join(wanted, KEY), _cut_pieces, _PIECES)
 
