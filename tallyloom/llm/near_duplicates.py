@@ -91,7 +91,9 @@ def _document_sets(texts: DataFrame, width: int, threshold: Fraction, stage: Sta
     texts = texts.withColumn("owner", F.coalesce(F.nullif("row_id", F.lit(NO_ID)), "row_print"))
     show = partial(_show_shingles, width=width, threshold=threshold)
     shared = recurring(texts, show, "owner bigint, mark bigint")
-    counted = texts.join(stage(shared.groupBy("owner").count()), "owner", "left").fillna(0, ["count"])
+    # The counts have a row for nearly every document, so they are not broadcast at any size.
+    counts = stage(shared.groupBy("owner").count()).hint("shuffle_hash")
+    counted = texts.join(counts, "owner", "left").fillna(0, ["count"])
     keep = partial(_keep_promising, width=width, threshold=threshold)
     return map_columns(counted, keep, f"{KEY_SCHEMA}, size bigint, digest binary, shingles array<bigint>")
 
