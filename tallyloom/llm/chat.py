@@ -8,6 +8,8 @@ from functools import partial, reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,12 @@ from tallyloom.llm.rows import boxed, column, text_of, unboxed
 # The most consecutive turn numbers of one conversation that a task orders at one time.
 _TURNS_PER_BLOCK = 256
 
+_DIGEST = (
+    "digest struct<n_turns: bigint, turns_sha256: binary, loss_chars: bigint, loss_sha256: binary, "
+    "formatted_chars: bigint, n_violations: bigint>"
+)
+_TURN = "turn struct<segments: array<struct<text: string, loss: boolean>>, violation: string>"
+
 
 def _literal(text: str) -> str:
     """A pattern for exactly this text, in Java's syntax."""
@@ -152,8 +160,9 @@ def format_turns(
 ) -> DataFrame:
     """Check and format every turn. A conversation's text is its turns' ``segments`` in order of ``position``.
 
-    Also adds the machine's ``state`` after the turn, and its ``violation``: ``unknown_role``, ``out_of_order``,
-    ``unfinished`` (a last turn that leaves the conversation incomplete) or NULL. Faulty turns are formatted too.
+    Also adds the conversation's ``n_turns``, the machine's ``state`` after the turn, and its ``violation``:
+    ``unknown_role``, ``out_of_order``, ``unfinished`` (a last turn that leaves the conversation incomplete) or NULL.
+    Faulty turns are formatted too.
 
     A NULL role or text is empty, and the rows without a conversation id form one conversation. Turns without a
     number come last, ties are ordered by role and text, and repeated rows each count as a turn.
@@ -173,7 +182,8 @@ def format_turns(
         .when(F.col("last") & ~state.isin(*template.accepting), "unfinished")
     )
     segments = template.segments(role, F.col("text")).alias("segments")
-    return unboxed(_in_order(rows), "position", state.alias("state"), violation.alias("violation"), segments)
+    checks = state.alias("state"), violation.alias("violation")
+    return unboxed(_in_order(rows), "position", F.col("total").alias("n_turns"), *checks, segments)
 
 
 def valid_conversations(formatted: DataFrame, conversation_col: str = "conv_id") -> DataFrame:
@@ -196,13 +206,33 @@ def _digest(turns: Iterable[dict], template: ChatTemplate) -> tuple:
         loss_chars += len(masked)
         formatted_chars += len(formatted)
         violations += turn["violation"] is not None
-    return n_turns, said.hexdigest(), loss_chars, learnt.hexdigest(), formatted_chars, violations
-
-
-def _digest_conversations(batches: Batches, template: ChatTemplate) -> Iterator[Sequence]:
-    turns = (turn for batch in batches for turn in batch.to_pylist())
-    rows = ((conv_id, *_digest(own, template)) for conv_id, own in groupby(turns, itemgetter("conv_id")))
-    while chunk := list(islice(rows, 4096)):
+    return n_turns, said.digest(), loss_chars, learnt.digest(), formatted_chars, violations
+
+
+def _digest_at_hand(batches: Batches, template: ChatTemplate) -> Iterator[Sequence]:
+    """The digest of each conversation that lies whole in one sorted batch, and the turns of all others."""
+    for batch in batches:
+        ids, positions, turns = batch["conv_id"], batch["position"], batch["turn"]
+        owners, lengths = ids.to_pylist(), batch["n_turns"].to_pylist()
+        whole, digests, left = [], [], np.ones(len(batch), bool)
+        for first in np.flatnonzero(positions.to_numpy() == 0).tolist():
+            stop = first + lengths[first]
+            if stop <= len(batch) and owners[stop - 1] == owners[first]:
+                whole.append(owners[first])
+                digests.append(_digest(turns[first:stop].to_pylist(), template))
+                left[first:stop] = False
+        yield whole, [0] * len(whole), [None] * len(whole), digests
+        yield ids.filter(left), positions.filter(left), turns.filter(left), [None] * int(left.sum())
+
+
+def _digest_the_rest(batches: Batches, template: ChatTemplate) -> Iterator[Sequence]:
+    def digests() -> Iterator[tuple]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (conv_id, digest), own in groupby(rows, itemgetter("conv_id", "digest")):
+            yield conv_id, tuple(digest.values()) if digest else _digest(map(itemgetter("turn"), own), template)
+
+    finished = digests()
+    while chunk := list(islice(finished, 4096)):
         yield list(zip(*chunk))
 
 
@@ -213,14 +243,16 @@ def audit_conversations(
 
     ``n_turns`` and ``turns_sha256`` (of role, line feed, text and line feed for each turn) come from parsing the
     formatted text. ``loss_chars`` and ``loss_sha256`` are of the unescaped text under the loss mask. Then follow
-    ``formatted_chars`` and ``n_violations``. A digest cannot be computed in parts, so a conversation streams through
-    one task, turn by turn.
+    ``formatted_chars`` and ``n_violations``.
+
+    A conversation that one task holds whole, as ``format_turns`` leaves the short ones, is digested there and its text
+    is not shuffled again. A digest cannot be computed in parts, so each other one streams through a task, turn by turn.
     """
-    conv_id = column(conversation_col).cast("bigint").alias("conv_id")
-    turns = formatted.select(conv_id, "position", "segments", "violation")
-    schema = (
-        "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-        "formatted_chars bigint, n_violations bigint"
-    )
-    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return map_columns(ordered, partial(_digest_conversations, template=template), schema)
+    conv_id, order = column(conversation_col).cast("bigint").alias("conv_id"), ["conv_id", "position"]
+    turns = formatted.select(conv_id, "position", "n_turns", F.struct("segments", "violation").alias("turn"))
+    at_hand, the_rest = (partial(kernel, template=template) for kernel in (_digest_at_hand, _digest_the_rest))
+    schema = f"conv_id bigint, position bigint, {_TURN}, {_DIGEST}"
+    gathered = map_columns(turns.sortWithinPartitions(order), at_hand, schema).repartition("conv_id")
+    digests = map_columns(gathered.sortWithinPartitions(order), the_rest, f"conv_id bigint, {_DIGEST}")
+    in_hex = {name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")}
+    return digests.select("conv_id", "digest.*").withColumns(in_hex)

@@ -7,6 +7,7 @@ import pytest
 
 from tallyloom.llm.chat import ChatTemplate, audit_conversations, format_turns, valid_conversations
 from tallyloom.llm.jobs import SCHEMAS
+from tallyloom.session import setting
 from tests.llm.corpora import assert_clashes_survive, documents, with_clashes
 from tests.support import assert_rows
 
@@ -74,6 +75,17 @@ def test_the_audit_of_nulls_ties_repeats_and_a_long_text(spark):
     assert_rows(audit_conversations(format_turns(turns(spark, rows))), expected)
 
 
+@pytest.mark.parametrize("scattered", [False, True])
+def test_the_audit_is_the_same_wherever_conversations_are_cut(spark, scattered):
+    lengths = {None: 3, -1: 700, **{conv_id: conv_id % 6 + 1 for conv_id in range(60)}}
+    said = {key: [(("user", "assistant")[i % 2], f"{key}/{i}") for i in range(n)] for key, n in lengths.items()}
+    formatted = format_turns(turns(spark, [(key, i, *turn) for key in said for i, turn in enumerate(said[key])]))
+    expected = [(key, len(own), sha256("".join(f"{a}\n{b}\n" for a, b in own))) for key, own in said.items()]
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "2k"):
+        found = audit_conversations(formatted.repartition(3) if scattered else formatted)
+        assert_rows(found.select("conv_id", "n_turns", "turns_sha256"), expected)
+
+
 @pytest.mark.parametrize(
     "fault",
     [{"escape": "|"}, {"turn_end": "#"}, {"turn_end": "]]"}, {"transitions": {"a": {"x": "b"}, "b": {"x": "a"}}}],
