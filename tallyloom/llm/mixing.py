@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.missing import sum_or_zero
 from tallyloom.llm.rows import boxed, column, text_of, unboxed
 from tallyloom.llm.words import first_words, words_of
 from tallyloom.operators.joins import join_computed
+from tallyloom.operators.ordering import Ordered
 from tallyloom.session import shuffle_partitions, spread
-from tallyloom.sources.workspace import checkpointed
+from tallyloom.sources.workspace import checkpointed, observed
 
 
 def _source_key(source: Column) -> Column:
@@ -19,28 +21,29 @@ def _source_key(source: Column) -> Column:
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float], source_col: str = "source") -> DataFrame:
     """A ``weight`` for each ``source`` in the documents: the pattern, repeated, in order of name with NULL last."""
-    sources = docs.select(column(source_col).alias("source")).distinct()
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return sources.withColumn("weight", F.lit([float(weight) for weight in pattern])[place % len(pattern)])
+    source = column(source_col)
+    sources = docs.select(source.isNull().alias("unnamed"), source.alias("source")).distinct()
+    sources, (n_sources,) = observed(sources, F.count("*"))
+    numbered = Ordered.long(sources, ["unnamed", "source"], n_rows=n_sources).numbered("place").table()
+    cycle = F.lit([float(weight) for weight in pattern])
+    return numbered.select("source", cycle[F.col("place") % len(pattern)].alias("weight"))
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> DataFrame:
-    """Each source's ``target``. Both tables have one row per source, so the windows here are small.
+    """Each source's ``target``: its weight times a common rate, or its limit if that is lower.
 
-    Sources reach their limit in order of size per weight. Supposing that exactly those before a source have reached
-    it gives a number of words per unit of weight that is never too large, and the right supposition gives the largest.
+    What the sources at their limit cannot give is shared among the others, until that no longer raises the rate. Each
+    sharing is one aggregate and a few suffice, so there may be as many sources as documents.
     """
     weights = weights.groupBy(_source_key(F.col("source"))).agg(F.sum("weight").cast("double").alias("weight"))
     sources = sizes.join(weights.where("weight > 0 AND NOT isnan(weight)"), "source_key", "left").fillna(0, ["weight"])
-    limit, order = F.col("source_size") * float(max_epochs), Window.orderBy(F.try_divide("source_size", "weight"))
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    spent = F.coalesce(F.sum(F.when(F.col("weight") > 0, limit)).over(before), F.lit(0))
-    open_weight = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0))
-    wanted = share * F.sum("source_size").over(everything)
-    sources = sources.withColumn("rate", F.try_divide(wanted - spent, open_weight))
-    target = F.least(limit, F.col("weight") * F.coalesce(F.max("rate").over(everything), F.lit(0)))
-    return sources.select("source_key", "source_size", target.alias("target"))
+    sources, (words, open_weight) = observed(sources, sum_or_zero("source_size"), sum_or_zero("weight"))
+    weight, limit = F.col("weight"), F.col("source_size") * float(max_epochs)
+    rate = spent = 0.0
+    while open_weight and (higher := (share * words - spent) / open_weight) > rate:
+        rate, full = higher, weight * higher > limit
+        spent, open_weight = sources.agg(sum_or_zero(F.when(full, limit)), sum_or_zero(F.when(~full, weight))).first()
+    return sources.select("source_key", "source_size", F.least(limit, weight * rate).alias("target"))
 
 
 def plan_mix(

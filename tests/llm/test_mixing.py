@@ -49,6 +49,23 @@ def test_odd_rows(spark):
     assert_clashes_survive(plan, found)
 
 
+def test_as_many_sources_as_documents_stay_spread_over_tasks(spark, no_broadcast):
+    docs = documents(spark, [(i, "a " * (2000 // (i + 1)), f"host{i}") for i in range(1500)], SCHEMA)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        weights = cyclic_weights(docs, (5, 2, 1))
+        tasks = Counter(row.task for row in weights.selectExpr("*", "spark_partition_id() AS task").collect())
+    assert max(tasks.values()) < 750
+    found = plan_mix(docs, weights).collect()
+    targets = targets_by_resharing({row.source: row.size for row in found})
+    assert {row.source: row.target for row in found} == pytest.approx(targets)
+
+
+def test_a_mix_larger_than_all_limits_takes_every_epoch(spark):
+    docs = documents(spark, [(1, "a b", "x"), (2, "c d e", "y"), (3, None, "z")], SCHEMA)
+    plan = plan_mix(docs, cyclic_weights(docs, (5, 2, 1)), share=10)
+    assert_rows(plan.select("doc_id", "taken"), [(1, 6), (2, 9), (3, 0)])
+
+
 def test_the_mix_repeats_epochs_and_cuts_the_last_document(spark):
     docs = documents(spark, [(1, " a\tb\n c d", "rare"), (2, "e f g h i j k", "unwanted")], SCHEMA)
     weights = small_table(spark, [("rare", 1.0), ("absent", 9.0), ("unwanted", None)], "source string, weight double")
