@@ -1,6 +1,7 @@
 """Tables of images, one per row: ``height``, ``width``, ``channels`` and row-major blue-green-red ``pixels``."""
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from tallyloom.operators.graph import lowest_connected
 
 # The luma weights of ITU-R BT.601 for blue, green and red, in thousandths.
 _LUMA = (114, 587, 299)
+# Results are handed back after this many pixels, so that a worker holds little besides the batch it was sent.
+_PIECE_PIXELS = 2**18
 
 
 def image_fault() -> Column:
@@ -26,6 +29,16 @@ def image_fault() -> Column:
     )
 
 
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch of valid images, each closed once it reaches ``_PIECE_PIXELS``."""
+    start = held = 0
+    for stop, (height, width) in enumerate(zip(batch["height"].to_pylist(), batch["width"].to_pylist()), 1):
+        held += height * width
+        if held >= _PIECE_PIXELS or stop == len(batch):
+            yield batch.slice(start, stop - start)
+            start, held = stop, 0
+
+
 def _map_gray(images: DataFrame, id_col: str, kernel: Callable[[np.ndarray], tuple], schema: str) -> DataFrame:
     """Apply ``kernel`` to the gray version of each valid image. It returns one plane of bytes and one number."""
     kept = [id_col, "height", "width"]
@@ -35,12 +48,16 @@ def _map_gray(images: DataFrame, id_col: str, kernel: Callable[[np.ndarray], tup
         colours = np.frombuffer(pixels, np.uint8).reshape(height, width, 3)
         return ((colours @ np.array(_LUMA, np.int32) + 500) // 1000).astype(np.uint8)
 
+    def convert(piece: pa.RecordBatch) -> pa.RecordBatch:
+        rows = zip(*(piece[name].to_pylist() for name in ("height", "width", "pixels")))
+        planes, figures = zip(*(kernel(gray(*row)) for row in rows))
+        results = [pa.array([plane.tobytes() for plane in planes]), pa.array(figures)]
+        # A slice would keep the whole batch alive while the next one is read, so these columns are copied.
+        labels = piece.select(kept).take(np.arange(len(piece)))
+        return pa.record_batch([*labels.columns, *results], names=output.names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            rows = zip(*(batch[name].to_pylist() for name in ("height", "width", "pixels")))
-            planes, figures = zip(*(kernel(gray(*row)) for row in rows))
-            results = [pa.array([plane.tobytes() for plane in planes]), pa.array(figures)]
-            yield pa.record_batch([*batch.select(kept).columns, *results], names=output.names)
+        return map(convert, chain.from_iterable(map(_pieces, batches)))
 
     return images.where(image_fault().isNull()).select(*kept, "pixels").mapInArrow(run, output)
 

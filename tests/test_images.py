@@ -1,9 +1,11 @@
 """Image jobs against pixel-by-pixel Python."""
 
 import math
+import weakref
 from fractions import Fraction
 from itertools import product
 
+from tallyloom.operators.images import _map_gray
 from tallyloom.plans.media.jobs import photo_edges, photo_grayscale
 from tallyloom.sources.tables import read_table
 from tests.support import assert_rows
@@ -48,6 +50,20 @@ def test_grayscale(spark, data_dir):
     assert_rows(photo_grayscale(spark, data_dir), expected)
 
 
+def test_a_worker_holds_few_results_of_a_large_batch(spark):
+    shape = ["128 AS height", "128 AS width", "3 AS channels"]
+    flat = spark.range(500, numPartitions=1).selectExpr("id", *shape, "binary(repeat(char(id % 100), 49152)) AS pixels")
+    alive = []
+
+    def count_held(gray):
+        alive.append(weakref.ref(gray))
+        return gray, sum(plane() is not None for plane in alive)
+
+    found = _map_gray(flat, "id", count_held, "gray binary, n_held bigint").collect()
+    assert [(row.id, row.gray) for row in found] == [(i, bytes([i % 100]) * 128**2) for i in range(500)]
+    assert max(row.n_held for row in found) <= 32
+
+
 def test_edges_and_the_list_of_skipped_photos(spark, data_dir, tmp_path):
     masks = [(photo_id, h, w, edge_mask(gray, h, w)) for photo_id, h, w, gray in gray_photos(spark, data_dir)]
     assert_rows(photo_edges(spark, data_dir, str(tmp_path)), [(*row, row[-1].count(255)) for row in masks])
